@@ -1,50 +1,46 @@
-"""Decoding feed bytes: UTF-8, or any single-byte code page that extends ASCII.
+"""Decoding feed bytes in any character set that the JVM knows."""
 
-Spark's ``decode`` knows few character sets and no Windows code page. Decoding therefore has two steps.
-``to_characters`` gives text with the right length, tabs and spaces, which is all that splitting and checking
-need. ``to_unicode`` then maps the remaining characters, and is paid only for fields that are kept.
-"""
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import codecs
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 FEED_ENCODING = "cp1250"
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
-_ASCII = bytes(range(128))
-_UPPER_HALF = bytes(range(128, 256))
-
-
-def _is_utf8(encoding: str) -> bool:
-    return codecs.lookup(encoding).name == "utf-8"
+_DECODING_SETTINGS = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
+_settings_lock = threading.Lock()
 
 
-def _upper_half(encoding: str) -> str:
-    """The characters of bytes 128 to 255, with U+FFFD where the code page defines none."""
-    decoder = codecs.getincrementaldecoder(encoding)
-    characters = [decoder("replace").decode(bytes([byte])) for byte in _ASCII + _UPPER_HALF]
-    if characters[:128] != list(_ASCII.decode("ascii")) or not all(characters):
-        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
-    return "".join(characters[128:])
+@contextmanager
+def lenient_decoding(spark: SparkSession) -> Iterator[None]:
+    """Let ``decode`` take Windows code pages, and read undecodable bytes as U+FFFD.
 
-
-def undefined_bytes(encoding: str) -> bytes:
-    """The bytes to which a single-byte code page gives no character."""
-    return bytes(byte for byte, char in zip(_UPPER_HALF, _upper_half(encoding)) if char == REPLACEMENT)
+    Spark 4 allows both only through session settings. A ``decode`` keeps the settings under which its DataFrame
+    was defined, so they are put back on leaving the block. Decoding as Latin-1 and mapping the characters with
+    ``translate`` would need no setting, but takes several times as long.
+    """
+    with _settings_lock:
+        previous = {name: spark.conf.get(name, None) for name in _DECODING_SETTINGS}
+        try:
+            for name in previous:
+                spark.conf.set(name, "true")
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
-def to_characters(data: Column, encoding: str) -> Column:
-    """Text with one character for each encoded character of ``data``; ASCII is already right."""
-    if _is_utf8(encoding):
-        return F.make_valid_utf8(data.cast("string"))
-    return F.decode(data, "ISO-8859-1")
+def check_encoding(encoding: str) -> None:
+    """Lines are cut and trimmed as bytes, so tabs, line ends and spaces must be encoded as in ASCII."""
+    if "\t\r\n ".encode(encoding) != b"\t\r\n ":
+        raise ValueError(f"feeds cannot be read as {encoding}, which does not extend ASCII")
 
 
-def to_unicode(name: str, encoding: str) -> Column:
-    """Finish decoding a column that came from ``to_characters``."""
-    if _is_utf8(encoding):
-        return F.col(name)
-    mapped = F.translate(name, _UPPER_HALF.decode("latin-1"), _upper_half(encoding))
-    return F.when(F.expr(f"octet_length({name}) > length({name})"), mapped).otherwise(F.col(name))
+def undefined_bytes(code_page: str) -> bytes:
+    """The bytes to which a single-byte code page gives no character."""
+    return bytes(byte for byte in range(256) if bytes([byte]).decode(code_page, "replace") == REPLACEMENT)

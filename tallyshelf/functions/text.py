@@ -64,4 +64,5 @@ def to_date(name: str) -> Column:
 
 def month_key(name: str) -> Column:
     """The ``yyyyMM`` of a date, of a timestamp without zone, or of a date written as ``yyyy-MM-dd``."""
-    return F.expr(f"replace(left(CAST({name} AS string), 7), '-')")
+    text = f"CAST({name} AS string)"
+    return F.expr(f"concat(substring({text}, 1, 4), substring({text}, 6, 2))")

@@ -22,7 +22,7 @@ from tallyshelf.functions.text import (
     trimmed,
 )
 from tallyshelf.operators.joins import skew_join
-from tallyshelf.schemas import BOOKS, FACT_COLUMNS, SALES, Field
+from tallyshelf.schemas import BOOKS, FACT_COLUMNS, FACT_SCHEMA, SALES, Field
 
 BOOK_KEY = ("batch_id", "book_id")
 AMOUNTS = ("unit_price", "netto_value", "vat", "brutto_value")
@@ -45,6 +45,14 @@ def _is_fit(fields: tuple[Field, ...]) -> Column:
     return F.isnull(F.coalesce(*map(_problem, fields)))
 
 
+def _as_stored(name: str) -> Column:
+    return F.col(name).try_cast(FACT_SCHEMA[name].dataType)
+
+
+def _terms() -> Column:
+    return F.struct("country", _as_stored("vat").alias("vat"))
+
+
 def trim_sales(sales: DataFrame) -> DataFrame:
     """Trim the sales' fields and add ``fit``: whether the sale's own values can be stored."""
     return sales.withColumns({"fit": _is_fit(SALES.fields), **trim_all(SALES.columns)})
@@ -59,11 +67,10 @@ def summarise_books(books: DataFrame) -> DataFrame:
     listings = books.where(~is_blank("book_id")).withColumns(
         {"fit": _is_fit(_BOOK_TERMS), **trim_all(["book_id", "country", "netto_value"])}
     )
-    terms = F.struct("country", to_number("vat", "decimal(18,2)").alias("vat"))
     return listings.groupBy(*BOOK_KEY).agg(
         F.count("*").alias("listings"),
         F.count_if("fit").alias("fit_listings"),
-        F.max(F.when(F.col("fit"), terms)).alias("terms"),
+        F.max(F.when(F.col("fit"), _terms())).alias("terms"),
         F.min("netto_value").alias("least_price"),
         F.max("netto_value").alias("greatest_price"),
         F.every(is_number("vat")).alias("rates_readable"),
@@ -79,32 +86,33 @@ def with_book(trimmed_sales: DataFrame, books: DataFrame) -> DataFrame:
 
 
 def with_fact_types(rows: DataFrame) -> DataFrame:
-    """Cast trimmed sales that carry their book's ``terms`` to the fact's columns.
+    """Cast fit, trimmed sales that carry their book's ``terms`` to the fact's columns.
 
     Amounts are rounded to two places and never recomputed. Ids and the quantity stay text.
     """
-    amounts = {name: to_number(name, "decimal(18,2)") for name in AMOUNTS if name in SALES.columns}
+    typed = ("sale_date", "unit_price", "netto_value", "brutto_value")
     return rows.withColumns(
         {
             "country": F.col("terms.country"),
             "vat": F.col("terms.vat"),
             "sale_month": month_key("sale_date"),
-            "sale_date": to_date("sale_date"),
-            **amounts,
+            **{name: _as_stored(name) for name in typed},
         }
     )
 
 
-def fit_pairs(sales: DataFrame, books: DataFrame) -> DataFrame:
-    """One typed fact row, with its ``batch_id``, for every fit pair."""
-    terms = F.struct(trimmed("country").alias("country"), to_number("vat", "decimal(18,2)").alias("vat"))
-    listings = books.where(_is_fit(_BOOK_TERMS) & ~is_blank("book_id")).select(
-        "batch_id", trimmed("book_id").alias("book_id"), terms.alias("terms")
-    )
-    pairs = skew_join(trim_sales(sales).where("fit"), listings, BOOK_KEY)
+def typed_pairs(trimmed_sales: DataFrame, books: DataFrame) -> DataFrame:
+    """One fact row, with its ``batch_id``, for each pair of these sales and books, all of which must be fit."""
+    listings = books.withColumns(trim_all(["book_id", "country"])).where("book_id != ''")
+    pairs = skew_join(trimmed_sales, listings.select(*BOOK_KEY, _terms().alias("terms")), BOOK_KEY)
     return with_fact_types(pairs).select("batch_id", *FACT_COLUMNS)
 
 
+def fit_pairs(sales: DataFrame, books: DataFrame) -> DataFrame:
+    """One fact row, with its ``batch_id``, for every fit pair. Other pairs are left out."""
+    return typed_pairs(trim_sales(sales).where("fit"), books.where(_is_fit(_BOOK_TERMS)))
+
+
 def _field_problems(rows: DataFrame, fields: tuple[Field, ...], ids: list[str]) -> DataFrame:
     checks = [
         F.struct(

@@ -1,22 +1,22 @@
 """The fact's history: what each batch changed, every version of each sale, and restated months.
 
-``writes`` is always that of an ``upsert.Load``, and ``fact`` is the fact before that load.
+``fact`` is always the fact before the ``writes`` are applied.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.text import month_key
-from tallyshelf.operators.upsert import transitions
+from tallyshelf.operators.upsert import Writes, transitions
 from tallyshelf.schemas import FACT_COLUMNS, TOTAL
 
 
 def signed_rows() -> Column:
     """Generate a change's ``row`` before, with ``sign`` -1, and after, with 1. Either row may be null."""
-    return F.expr("stack(2, -1, before, 1, after) AS (sign, row)")
+    return F.expr("inline(array(struct(-1 AS sign, before AS row), struct(1 AS sign, after AS row)))")
 
 
-def change_log(fact: DataFrame, writes: DataFrame) -> DataFrame:
+def change_log(fact: DataFrame, writes: Writes) -> DataFrame:
     """One row per batch and id: ``insert``, ``update``, ``delete`` or ``unchanged``, with the new values.
 
     Replaying the rows in batch order turns ``fact`` into the fact after the load.
@@ -41,7 +41,7 @@ def change_log(fact: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def versions(fact: DataFrame, writes: DataFrame) -> DataFrame:
+def versions(fact: DataFrame, writes: Writes) -> DataFrame:
     """Every version of each sale, valid from ``from_batch`` up to but not including ``to_batch``.
 
     Stored rows have no ``from_batch`` and current rows no ``to_batch``. An unchanged resend continues its
@@ -50,7 +50,8 @@ def versions(fact: DataFrame, writes: DataFrame) -> DataFrame:
     stored = fact.select("sales_id", F.struct(*FACT_COLUMNS).alias("row"))
     in_load_order = Window.partitionBy("sales_id").orderBy(F.asc_nulls_first("batch_id"))
     return (
-        writes.unionByName(stored, allowMissingColumns=True)
+        writes.rows()
+        .unionByName(stored, allowMissingColumns=True)
         .withColumn("before", F.lag("row").over(in_load_order))
         .where("row IS DISTINCT FROM before")
         .select(
@@ -71,7 +72,7 @@ def fact_as_of(history: DataFrame, batch_id: int) -> DataFrame:
     return history.where(started & not_ended).select(*FACT_COLUMNS)
 
 
-def restatements(fact: DataFrame, writes: DataFrame, batches: DataFrame) -> DataFrame:
+def restatements(fact: DataFrame, writes: Writes, batches: DataFrame) -> DataFrame:
     """How each listed batch changes the totals of months that had ended before it was delivered."""
     open_months = batches.select("batch_id", month_key("delivered_at").alias("open_month"))
     return (

@@ -20,7 +20,7 @@ def _one_edit_apart(forms: DataFrame) -> DataFrame:
         forms.where("form != ''")
         .selectExpr("form AS form_a", "explode(sequence(1, length(form))) AS gap")
         .withColumn("key", F.expr("xxhash64(overlay(form_a PLACING '' FROM gap FOR 1))"))
-        # Spark would judge this side by its size before the explode, and might broadcast it.
+        # Spark would estimate this side from its size before the explode, and might broadcast it.
         .hint("merge")
     )
     others = shortened.withColumnRenamed("form_a", "form_b")

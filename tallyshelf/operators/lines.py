@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.encoding import FEED_ENCODING, to_characters, to_unicode, undefined_bytes
+from tallyshelf.functions.encoding import FEED_ENCODING, check_encoding, lenient_decoding, undefined_bytes
 from tallyshelf.functions.evaluation import computed_once
 from tallyshelf.operators.constraints import staging_problem
 from tallyshelf.schemas import Feed
@@ -21,6 +21,15 @@ _ENDS_IN_CR = "endswith(line_bytes, X'0D')"
 _WITHOUT_CR = f"if({_ENDS_IN_CR}, substring(line_bytes, 1, length(line_bytes) - 1), line_bytes)"
 
 
+def _split_lines(lines: DataFrame, feed: Feed, encoding: str) -> DataFrame:
+    check_encoding(encoding)
+    data_lines = lines.where("line_no != 1 AND line_bytes != X'' AND line_bytes != X'0D'")
+    with lenient_decoding(lines.sparkSession):
+        split = data_lines.withColumn("fields", computed_once(F.split(F.decode(F.expr(_WITHOUT_CR), encoding), "\t")))
+    fields = {name: F.expr(f"get(fields, {position})") for position, name in enumerate(feed.columns)}
+    return split.withColumns({"field_count": F.size("fields"), **fields}).drop("fields")
+
+
 def parse_lines(lines: DataFrame, feed: Feed, encoding: str = FEED_ENCODING) -> DataFrame:
     """Split every data line into the feed's fields, and tell whether it can be staged.
 
@@ -33,30 +42,22 @@ def parse_lines(lines: DataFrame, feed: Feed, encoding: str = FEED_ENCODING) ->
 
     There is no shuffle, and ``lines`` may be a stream.
     """
-    text = to_characters(F.expr(_WITHOUT_CR), encoding)
-    fields = {name: F.expr(f"get(_fields, {position})") for position, name in enumerate(feed.columns)}
-    problems = {field.name: staging_problem(field) for field in feed.fields}
-    first_bad_column = F.coalesce(*[F.when(F.isnotnull(problem), name) for name, problem in problems.items()])
-    complete = F.col("field_count") == len(feed.fields)
+    first_problem = F.coalesce(
+        F.when(F.col("field_count") != len(feed.fields), "field_count"),
+        *[F.concat(staging_problem(field), F.lit(f" {field.name}")) for field in feed.fields],
+    )
     return (
-        lines.where("line_no != 1 AND line_bytes != X'' AND line_bytes != X'0D'")
-        .withColumn("_fields", computed_once(F.split(text, "\t")))
-        .withColumns({"field_count": F.size("_fields"), **fields})
-        .withColumns(
-            {
-                "reason": F.when(complete, F.coalesce(*problems.values())).otherwise("field_count"),
-                "column_name": F.when(complete, first_bad_column),
-            }
-        )
-        .withColumns({name: to_unicode(name, encoding) for name in feed.columns})
-        .drop("_fields")
+        _split_lines(lines, feed, encoding)
+        .withColumn("problem", computed_once(F.split(first_problem, " ")))
+        .withColumns({"reason": F.get("problem", 0), "column_name": F.get("problem", 1)})
+        .drop("problem")
     )
 
 
 def feed_rows(lines: DataFrame, feed: Feed, encoding: str = FEED_ENCODING) -> DataFrame:
     """The fields of every line that has the right number of them. Nothing else is checked."""
-    parsed = parse_lines(lines, feed, encoding)
-    return parsed.where(F.col("field_count") == len(feed.fields)).select(*LINE_KEY, *feed.columns)
+    split = _split_lines(lines, feed, encoding)
+    return split.where(F.col("field_count") == len(feed.fields)).select(*LINE_KEY, *feed.columns)
 
 
 def rejected_lines(parsed: DataFrame, feed: Feed) -> DataFrame:

@@ -8,14 +8,16 @@ Whether a batch commits depends on that batch alone, never on the fact. So any n
 one pass, and the last committed batch that names an id determines its row. There is no loop over batches.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.text import trim_all
 from tallyshelf.operators.deliveries import among
-from tallyshelf.operators.fact import trim_sales, with_book, with_fact_types
-from tallyshelf.schemas import FACT_COLUMNS
+from tallyshelf.operators.fact import trim_sales, typed_pairs, with_book
+from tallyshelf.schemas import FACT_COLUMNS, SALES
 from tallyshelf.sources.scratch import materialize
 
 
@@ -41,94 +43,107 @@ class Verdict:
 
 
 @dataclass(frozen=True)
-class Load:
-    """The verdict on each batch, in load order, and the ``writes`` of those that commit.
+class Writes:
+    """What some batches do to the fact.
 
-    ``writes`` has one row per ``batch_id`` and ``sales_id``. Its column ``row`` holds the twelve fact values
-    that the batch gives the id, or null if the batch only deletes it.
+    ``inserts`` holds fact rows with their ``batch_id``. ``deletes`` holds the ``batch_id`` and ``sales_id`` of ids
+    that a batch removes without inserting them again. An id stands at most once per batch in the two together.
+    ``ids`` names every ``sales_id`` in either, and is far cheaper to compute.
     """
 
-    verdicts: list[Verdict]
-    writes: DataFrame
+    inserts: DataFrame
+    deletes: DataFrame
+    ids: DataFrame
 
+    def rows(self, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+        """``batch_id``, ``sales_id`` and ``row``: a struct of the columns, which is null for a delete."""
+        inserts = self.inserts.select("batch_id", "sales_id", F.struct(*columns).alias("row"))
+        return inserts.unionByName(self.deletes, allowMissingColumns=True)
 
-def _verdicts(staged: DataFrame) -> list[Verdict]:
-    per_id = staged.groupBy("batch_id", "sales_id").agg(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("listings") == 0).alias("orphans"),
-        F.sum("listings").alias("pairs"),
-        F.sum(F.expr("listings - if(fit, fit_listings, 0)")).alias("unfit"),
-    )
-    per_batch = per_id.groupBy("batch_id").agg(
-        F.sum("rows").alias("staged_rows"),
-        F.sum("orphans").alias("orphan_rows"),
-        F.sum("unfit").alias("unfit_pairs"),
-        F.count_if(F.col("pairs") > 1).alias("conflicting_ids"),
-    )
-    return [Verdict(**row.asDict()) for row in sorted(per_batch.collect())]
+    def last(self) -> DataFrame:
+        """Of ``rows``, that of the last batch which names each id."""
+        place = F.row_number().over(Window.partitionBy("sales_id").orderBy(F.desc("batch_id")))
+        return self.rows().withColumn("place", place).where("place = 1").drop("place")
 
 
-def as_writes(sales: DataFrame) -> DataFrame:
-    """Turn trimmed sales that carry their book's ``terms`` into writes. Without terms, a sale deletes."""
-    row = F.when(F.isnotnull("terms"), F.struct(*FACT_COLUMNS))
-    return with_fact_types(sales).select("batch_id", "sales_id", row.alias("row"))
+@dataclass(frozen=True)
+class Load:
+    """The verdict on each batch, in load order, and the writes of those that commit."""
 
+    verdicts: list[Verdict]
+    writes: Writes
 
-def prepare_load(sales: DataFrame, books: DataFrame) -> Load:
-    """Check types and keys of every batch in ``sales``, and work out what the sound ones write."""
-    staged = with_book(trim_sales(sales), books)
-    verdicts = _verdicts(staged)
-    committed = staged.where(among("batch_id", [verdict.batch_id for verdict in verdicts if verdict.committed]))
-    # In a committed batch an id has at most one pair, but it may have any number of orphan copies.
-    writes = as_writes(committed).groupBy("batch_id", "sales_id").agg(F.first("row", True).alias("row"))
-    return Load(verdicts, materialize(writes, "writes"))
+
+def _tally(sales: DataFrame, books: DataFrame) -> DataFrame:
+    """The figures of ``Verdict`` per batch, with a row of its own for each id that has no pair at all."""
+    return (
+        with_book(trim_sales(sales), books)
+        .groupBy("batch_id", "sales_id")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col("listings") == 0).alias("orphans"),
+            F.sum("listings").alias("pairs"),
+            F.sum(F.expr("listings - if(fit, fit_listings, 0)")).alias("unfit"),
+        )
+        .groupBy("batch_id", F.expr("if(pairs = 0, sales_id, NULL)").alias("sales_id"))
+        .agg(
+            F.sum("rows").alias("staged_rows"),
+            F.sum("orphans").alias("orphan_rows"),
+            F.sum("unfit").alias("unfit_pairs"),
+            F.count_if(F.col("pairs") > 1).alias("conflicting_ids"),
+        )
+    )
 
 
-def last_writes(writes: DataFrame) -> DataFrame:
-    """For each sale id, the write of the last batch that names it."""
-    newest_first = Window.partitionBy("sales_id").orderBy(F.desc("batch_id"))
-    return writes.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
+def prepare_load(sales: DataFrame, books: DataFrame) -> Load:
+    """Check types and keys of every batch in ``sales``, and work out what the sound ones write."""
+    tally = materialize(_tally(sales, books), "load-tally")
+    per_batch = tally.groupBy("batch_id").sum("staged_rows", "orphan_rows", "unfit_pairs", "conflicting_ids")
+    verdicts = [Verdict(*figures) for figures in sorted(per_batch.collect())]
+
+    committed = among("batch_id", [verdict.batch_id for verdict in verdicts if verdict.committed])
+    sales = sales.where(committed).withColumns(trim_all(SALES.columns))
+    writes = Writes(
+        inserts=typed_pairs(sales, books.where(committed)),
+        deletes=tally.where(committed).select("batch_id", "sales_id").dropna(),
+        ids=sales.select("sales_id").distinct(),
+    )
+    return Load(verdicts, writes)
 
 
-def _stored_rows(fact: DataFrame, writes: DataFrame) -> DataFrame:
+def _stored_rows(fact: DataFrame, writes: Writes, columns: Sequence[str]) -> DataFrame:
     """The fact rows whose ids are written to. Only these take part in the shuffles that follow."""
-    named = fact.join(writes.select("sales_id"), "sales_id", "left_semi")
-    return named.select("sales_id", F.struct(*FACT_COLUMNS).alias("row"))
+    return fact.join(writes.ids, "sales_id", "left_semi").select("sales_id", F.struct(*columns).alias("row"))
 
 
-def transitions(fact: DataFrame, writes: DataFrame) -> DataFrame:
+def transitions(fact: DataFrame, writes: Writes, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """For each write, the id's fact row just ``before`` and just ``after`` the batch; null if it has none.
 
     An id has at most one write per batch, so the window is bounded by the number of batches.
     """
-    timeline = writes.unionByName(_stored_rows(fact, writes), allowMissingColumns=True)
+    timeline = writes.rows(columns).unionByName(_stored_rows(fact, writes, columns), allowMissingColumns=True)
     in_load_order = Window.partitionBy("sales_id").orderBy(F.asc_nulls_first("batch_id"))
     return timeline.select(
         "batch_id", "sales_id", F.lag("row").over(in_load_order).alias("before"), F.col("row").alias("after")
     ).where("batch_id IS NOT NULL")
 
 
-def net_changes(fact: DataFrame, writes: DataFrame) -> DataFrame:
+def net_changes(fact: DataFrame, writes: Writes) -> DataFrame:
     """The ids whose row differs once all batches are applied, with the row ``before`` and ``after``."""
-    before = _stored_rows(fact, writes).withColumnRenamed("row", "before")
-    after = last_writes(writes).withColumnRenamed("row", "after")
+    before = fact.select("sales_id", F.struct(*FACT_COLUMNS).alias("before"))
+    after = writes.last().withColumnRenamed("row", "after")
     return after.join(before, "sales_id", "left").where("before IS DISTINCT FROM after")
 
 
-def batch_effects(fact: DataFrame, writes: DataFrame) -> DataFrame:
+def batch_effects(fact: DataFrame, writes: Writes) -> DataFrame:
     """Per committed batch: rows deleted (replaced ones included), rows inserted and the change in gross."""
-    stored = fact.join(writes.select("sales_id"), "sales_id", "left_semi").select("sales_id", "brutto_value")
-    timeline = writes.select("batch_id", "sales_id", "row.brutto_value").unionByName(
-        stored, allowMissingColumns=True
-    )
-    in_load_order = Window.partitionBy("sales_id").orderBy(F.asc_nulls_first("batch_id"))
+    gross_change = F.zeroifnull("after.brutto_value") - F.zeroifnull("before.brutto_value")
     return (
-        timeline.withColumn("old_gross", F.lag("brutto_value").over(in_load_order))
-        .where("batch_id IS NOT NULL")
+        transitions(fact, writes, ["brutto_value"])
         .groupBy("batch_id")
         .agg(
-            F.count("old_gross").alias("deleted_rows"),
-            F.count("brutto_value").alias("inserted_rows"),
-            F.sum(F.zeroifnull("brutto_value") - F.zeroifnull("old_gross")).alias("gross_change"),
+            F.count("before").alias("deleted_rows"),
+            F.count("after").alias("inserted_rows"),
+            F.sum(gross_change).alias("gross_change"),
         )
     )

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.evaluation import computed_once
 from tallyshelf.functions.text import trim_all
 from tallyshelf.operators.deliveries import Deliveries
 from tallyshelf.operators.fact import trim_sales, with_book
@@ -149,18 +150,16 @@ def screen_sales(deliveries: Deliveries) -> DataFrame:
     """Decide for each single sale of the listed batches whether it can be loaded.
 
     ``reason`` is the first rule that the sale offends; failing that ``repeated_book`` if it has several
-    pairs, ``unfit`` if its one pair is unfit, else null. ``sent`` holds the fields before trimming.
+    pairs, ``unfit`` if its one pair is unfit, else null. A sale with a reason has its untrimmed fields in ``sent``.
     """
     repeated = offending_values(deliveries, SALES_UNIQUE_ID)
     sales = trim_sales(deliveries.sales.withColumn("sent", F.struct(*SALES.columns)))
     sales = with_book(_with_today(sales, deliveries.batches), deliveries.books)
     sales = skew_join(sales, repeated, ["batch_id", "sales_id"], "left")
-    broken_rules = [
-        F.when(F.isnotnull("bad_rows") if rule is SALES_UNIQUE_ID else rule.offends(), rule.name)
-        for rule in SALE_ROW_RULES
-    ]
-    unloadable = F.when(F.col("listings") > 1, "repeated_book").when(
-        F.expr("NOT fit OR fit_listings = 0"), "unfit"
-    )
-    reason = F.coalesce(*broken_rules, unloadable)
-    return sales.select("batch_id", *SALES.columns, "terms", "sent", reason.alias("reason"))
+    checks = {rule.name: rule.offends() for rule in SALE_ROW_RULES if rule is not SALES_UNIQUE_ID}
+    checks |= {"repeated_book": F.expr("listings > 1"), "unfit": F.expr("NOT fit OR fit_listings = 0")}
+    sales = sales.withColumn("reason", F.when(F.isnotnull("bad_rows"), SALES_UNIQUE_ID.name))
+    for reason, applies in checks.items():
+        # As one expression, the checks would become a method too large for the JVM to compile.
+        sales = sales.withColumn("reason", computed_once(F.coalesce("reason", F.when(applies, reason))))
+    return sales.select("batch_id", *SALES.columns, "terms", F.expr("if(reason IS NULL, NULL, sent) AS sent"), "reason")

@@ -13,6 +13,7 @@ findings AS (
     FROM batches LEFT JOIN failures USING (batch_id) GROUP BY batch_id
 )"""
 
+_LISTED = "batch_id IN (SELECT batch_id FROM batches)"
 _COMMITS = "(batch_id IN (FROM committed) OR batch_id NOT IN (SELECT batch_id FROM sales))"
 
 LOAD_BOOKS_JOB = f"""
@@ -32,7 +33,7 @@ FROM findings f WHERE batch_id NOT IN (FROM rejected_sales)
 UNION ALL SELECT batch_id, 'rejected', 0, NULL, NULL, 0 FROM batches WHERE batch_id IN (FROM rejected_sales)"""
 
 PUBLISH_JOB = f"""
-WITH {FROM_FEEDS}, {_FINDINGS}, {upsert()},
+WITH {FROM_FEEDS}, {_FINDINGS}, {upsert(_LISTED)},
 sizes AS (
     SELECT d.batch_id, count(*) AS n, sum(brutto_value) AS gross
     FROM batches d JOIN lives l
@@ -51,7 +52,7 @@ WITH {FROM_FILES}, {upsert("batch_id NOT IN (FROM rejected_books)")}
 SELECT * EXCLUDE (batch_id), batch_id AS drop_id FROM final_fact"""
 
 RESUME_PUBLISH_JOB = f"""
-WITH {FROM_FEEDS}, {_FINDINGS}, {upsert()},
+WITH {FROM_FEEDS}, {_FINDINGS}, {upsert(_LISTED)},
 live AS (SELECT batch_id, count(*) AS n, sum(brutto_value) AS gross FROM final_fact GROUP BY ALL)
 SELECT batch_id, failed_suites AS log_headers, all_values AS log_details, {_COMMITS} AS committed,
     coalesce(n, 0) AS live_sales, coalesce(gross, 0)::DECIMAL(28,2) AS live_gross

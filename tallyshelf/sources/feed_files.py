@@ -21,13 +21,23 @@ from tallyshelf.sources.scratch import materialize
 
 ROWS_PER_FILE = 500_000
 
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zstd?)$"
 _RECORD = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
 
 
-def find_drops(spark: SparkSession, inbox: str) -> dict[int, str]:
-    """The folders in ``inbox`` that are named by a number, by that drop id."""
-    names = Location(spark, inbox).children()
-    return {int(name): f"{inbox}/{name}" for name in names if name.isascii() and name.isdigit()}
+def find_drops(spark: SparkSession, inbox: str, drop_id: int | None = None) -> dict[int, str]:
+    """The folders in ``inbox`` that are named by a number, by that id; or ``inbox`` itself as ``drop_id``."""
+    if not Location(spark, inbox).exists():
+        raise FileNotFoundError(f"{inbox} does not exist")
+    if drop_id is not None:
+        return {drop_id: inbox}
+    names = [name for name in Location(spark, inbox).children() if name.isascii() and name.isdigit()]
+    drops = {int(name): f"{inbox}/{name}" for name in names}
+    if not drops:
+        raise FileNotFoundError(f"{inbox} has no folder that is named by a drop id")
+    if len(drops) < len(names):
+        raise ValueError(f"{inbox} has several folders for one drop id")
+    return drops
 
 
 def _read_drop(spark: SparkSession, drop_id: int, folder: str, names: list[str]) -> DataFrame:
@@ -59,11 +69,21 @@ def read_lines(spark: SparkSession, drops: Mapping[int, str], feed: Feed) -> Dat
         return empty_frame(spark, LINES_SCHEMA)
 
     records = materialize(reduce(DataFrame.union, parts), f"{feed.name}-lines")
-    splits = records.groupBy("drop_id", *SPLIT).agg(F.count("*").alias("lines"), F.min("position").alias("first"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("drop_id", "path").orderBy("split_start"))
-    offsets = splits.withColumn("offset", lines_so_far - F.col("lines") - F.col("first") + 1)
-    return records.join(materialize(offsets, "splits"), ["drop_id", *SPLIT]).selectExpr(
-        "drop_id", "file_name", "position + offset AS line_no", "value AS line_bytes"
+    whole_file = Window.partitionBy("drop_id", "path")
+    lines_before = F.sum("lines").over(whole_file.orderBy("split_start")) - F.col("lines")
+    # The text source swallows a UTF-8 byte order mark. Its three bytes then show as missing from the file's
+    # lines, or two of them if the last line has no LF. They are put back, so that the header check sees them.
+    lost_mark = (F.col("file_size") - F.sum("bytes").over(whole_file)).isin(2, 3) & ~F.col("path").rlike(_COMPRESSED)
+    splits = (
+        records.groupBy("drop_id", *SPLIT, "file_size")
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first"), F.sum(F.length("value") + 1).alias("bytes"))
+        .select("drop_id", *SPLIT, (lines_before - F.col("first") + 1).alias("shift"), lost_mark.alias("lost_mark"))
+    )
+    return records.join(materialize(splits, "splits"), ["drop_id", *SPLIT]).selectExpr(
+        "drop_id",
+        "file_name",
+        "position + shift AS line_no",
+        "if(lost_mark AND position + shift = 1, concat(X'EFBBBF', value), value) AS line_bytes",
     )
 
 
@@ -115,6 +135,8 @@ def read_exported_records(spark: SparkSession, folder: str) -> DataFrame:
 
     A quoted field may span lines, so each file is read by one task. The writer bounds the size of the files.
     """
+    if not any(name.startswith("batch_id=") for name in Location(spark, folder).children()):
+        return empty_frame(spark, schema(batch_id=LONG, record_text=TEXT))
     files = spark.read.schema(schema(value=TEXT, batch_id=LONG)).text(folder, wholetext=True)
     records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("place", "record_text")
     return files.select("batch_id", records).where("place > 0").drop("place")

@@ -21,7 +21,7 @@ from tallyshelf.sources.records import SPLIT, read_records
 def write_report(fact: DataFrame, report: Report, folder: str) -> None:
     """Write one report to ``<folder>/<report name>``, in place of an earlier one."""
     # The text writer must end each row with something, and every row ends with ">" anyway.
-    rows = document(fact, report).selectExpr("trim(TRAILING '>' FROM xml)")
+    rows = document(fact, report).selectExpr("string(substring(binary(xml), 1, octet_length(xml) - 1))")
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", 0)
     writer.text(f"{folder}/{report.name}", lineSep=">")
 
@@ -40,42 +40,45 @@ def _parse(element: Column, attributes: Sequence[str], children: Sequence[str] =
 
 
 def _with_ancestors(records: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """Give each record, per level, the latest start tag at or before it, in a column named like the tag.
+    """Add a struct per level, named like its tag, with the keys in the latest start tag up to each record.
 
-    Tags are carried forward within each split. A split that begins inside a parent takes the tag from a
-    summary with one row per split, so no task ever holds a whole parent.
+    Keys are carried forward within each split. A split that begins inside a parent takes them from a summary
+    with one row per split, so no task ever holds a whole parent.
     """
-    tags = [level.tag for level in levels]
-    records = records.withColumns({tag: F.regexp_substr("value", F.lit(f"<{tag} [^>]*")) for tag in tags})
-    last_in_split = records.groupBy("report", *SPLIT).agg(
-        *[F.max_by(tag, F.when(F.isnotnull(tag), F.col("position"))).alias(tag) for tag in tags]
-    )
+    start_tags = {level.tag: F.regexp_substr("value", F.lit(f"<{level.tag} [^>]*")) for level in levels}
+    keys = {level.tag: _parse(F.concat(level.tag, F.lit("/>")), level.keys) for level in levels}
+    records = records.withColumns(start_tags)
+
     earlier_splits = Window.partitionBy("report").orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    inherited = last_in_split.select(
-        *SPLIT, *[F.last(tag, ignorenulls=True).over(earlier_splits).alias(f"_{tag}") for tag in tags]
+    inherited = (
+        records.groupBy("report", *SPLIT)
+        .agg(*[F.max_by(tag, F.when(F.isnotnull(tag), F.col("position"))).alias(tag) for tag in keys])
+        .withColumns(keys)
+        .select(*SPLIT, *[F.last(tag, ignorenulls=True).over(earlier_splits).alias(f"_{tag}") for tag in keys])
     )
     so_far = Window.partitionBy(*SPLIT).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    return records.join(inherited, list(SPLIT)).withColumns(
-        {tag: F.coalesce(F.last(tag, ignorenulls=True).over(so_far), f"_{tag}") for tag in tags}
+    return (
+        records.withColumns(keys)
+        .join(inherited, list(SPLIT))
+        .withColumns({tag: F.coalesce(F.last(tag, ignorenulls=True).over(so_far), f"_{tag}") for tag in keys})
     )
 
 
 def read_report(spark: SparkSession, report: Report, folder: str) -> DataFrame:
     """Read a report that ``write_report`` wrote back into typed fact rows, named by ``report``."""
     end_tag = f"</{report.sale_tag}>"
-    records = (
-        read_records(spark, [f"{folder}/{report.name}"], separator=end_tag)
-        .withColumn("report", F.lit(report.name))
-        .where(~F.col("value").endswith(f"</{report.root}>"))
-    )
+    records = read_records(spark, [f"{folder}/{report.name}"], end_tag).withColumn("report", F.lit(report.name))
     if report.levels:
         records = _with_ancestors(records, report.levels)
     start = F.instr("value", f"<{report.sale_tag}{' ' if report.sale_attributes else '>'}")
-    sale = F.concat(F.substr("value", start), F.lit(end_tag))
-    parts = {"sale": _parse(sale, report.sale_attributes, report.sale_children)}
-    parts |= {level.tag: _parse(F.concat(level.tag, F.lit("/>")), level.keys) for level in report.levels}
-    parsed = records.withColumns(parts).select("report", *[f"{part}.*" for part in parts])
-    return parsed.select("report", *FACT_COLUMNS)
+    sale = _parse(F.concat(F.substr("value", start), F.lit(end_tag)), report.sale_attributes, report.sale_children)
+    return (
+        # The last record of a part file may hold only parents' tags.
+        records.where(start > 0)
+        .withColumn("sale", sale)
+        .select("report", "sale.*", *[f"{level.tag}.*" for level in report.levels])
+        .select("report", *FACT_COLUMNS)
+    )
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

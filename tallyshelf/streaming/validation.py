@@ -22,7 +22,7 @@ def validate_arrivals(
 ) -> StreamingQuery:
     """Keep ``VIOLATIONS`` equal to what the seven sale rules find in all rows so far of the listed batches.
 
-    Six rules judge each row on its own, so their counts just add up. Uniqueness is checked again over the ids of
+    Six rules look at each row on its own, so their counts just add up. Uniqueness is checked again over the ids of
     the batches that got new rows, which finds copies however far apart they arrive. Other batches are neither
     read nor rewritten.
     """
