@@ -23,18 +23,18 @@ from tallyshelf.sources.warehouse import STAGING
 
 def read_books_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the catalogue files' lines into their nine text columns."""
-    return feed_rows(Dataset(spark, data_dir).read("books_file_lines"), BOOKS)
+    return feed_rows(Dataset(spark, data_dir).read_spread("books_file_lines"), BOOKS)
 
 
 def read_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the sales files' lines into their nine text columns."""
-    return feed_rows(Dataset(spark, data_dir).read("sales_file_lines"), SALES)
+    return feed_rows(Dataset(spark, data_dir).read_spread("sales_file_lines"), SALES)
 
 
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every line that makes a load fail, with the reason, so that its sender can repair it."""
     data = Dataset(spark, data_dir)
-    lines = {BOOKS: data.read("books_file_lines"), SALES: data.read("sales_file_lines")}
+    lines = {BOOKS: data.read_spread("books_file_lines"), SALES: data.read_spread("sales_file_lines")}
     return load.quarantine_lines(data.scratch_warehouse(), lines).drop("line_bytes")
 
 

@@ -11,22 +11,22 @@ from tallyshelf.sources.xml_files import read_reports, write_reports
 
 def report_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every sale as one element with all twelve fact columns."""
-    return reports.sale_pieces(Dataset(spark, data_dir).read("sales_fact"), reports.FLAT)
+    return reports.sale_pieces(Dataset(spark, data_dir).read_spread("sales_fact"), reports.FLAT)
 
 
 def report_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the sales nested under each client, one piece per sale."""
-    return reports.sale_pieces(Dataset(spark, data_dir).read("sales_fact"), reports.BY_CLIENT)
+    return reports.sale_pieces(Dataset(spark, data_dir).read_spread("sales_fact"), reports.BY_CLIENT)
 
 
 def report_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the sales nested under client and book, one piece per sale."""
-    return reports.sale_pieces(Dataset(spark, data_dir).read("sales_fact"), reports.BY_BOOK)
+    return reports.sale_pieces(Dataset(spark, data_dir).read_spread("sales_fact"), reports.BY_BOOK)
 
 
 def report_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the sales nested under each country, one piece per sale."""
-    return reports.sale_pieces(Dataset(spark, data_dir).read("sales_fact"), reports.BY_COUNTRY)
+    return reports.sale_pieces(Dataset(spark, data_dir).read_spread("sales_fact"), reports.BY_COUNTRY)
 
 
 def xml_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,10 +94,10 @@ def books_gross_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every feed column per batch, to spot drift before a rule fails."""
     data = Dataset(spark, data_dir)
-    books = diagnostics.column_profile(data.read("books_feed"), BOOKS)
-    return books.union(diagnostics.column_profile(data.read("sales_feed"), SALES))
+    books = diagnostics.column_profile(data.read_spread("books_feed"), BOOKS)
+    return books.union(diagnostics.column_profile(data.read_spread("sales_feed"), SALES))
 
 
 def fact_consistency_check(spark: SparkSession, data_dir: str, today: date = date(2025, 1, 1)) -> DataFrame:
     """Find the bad rows that have reached the stored fact."""
-    return diagnostics.fact_problems(Dataset(spark, data_dir).read("sales_fact"), today)
+    return diagnostics.fact_problems(Dataset(spark, data_dir).read_spread("sales_fact"), today)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf import schemas
 from tallyshelf.operators.deliveries import Deliveries
+from tallyshelf.sources.files import Location
 from tallyshelf.sources.scratch import scratch_path
 from tallyshelf.sources.store import Table
 from tallyshelf.sources.warehouse import Warehouse
@@ -22,6 +23,8 @@ SCHEMAS = {
     "error_log_details": schemas.LOG_DETAILS_SCHEMA,
 }
 
+_FEWEST_ROWS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -36,6 +39,19 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """Like ``read``, for work that costs much per row.
+
+        Spark cannot split a row group, so a lone file with few of them would leave most cores idle. Only such a
+        file is shuffled; any other table is read as it is.
+        """
+        rows, location = self.read(name), Location(self.spark, self.path(name))
+        if not location.is_file():
+            return rows
+        groups = location.parquet_row_groups()
+        tasks = min(self.spark.sparkContext.defaultParallelism, sum(groups) // _FEWEST_ROWS_PER_TASK)
+        return rows.repartition(tasks) if tasks > 3 * len(groups) else rows
+
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """The table as a stream of its files, including those that are added later."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
@@ -46,10 +62,10 @@ class Dataset:
 
     def feeds(self) -> tuple[DataFrame, DataFrame]:
         """The staged sales and the staged books, of listed and unlisted batches alike."""
-        return self.read("sales_feed"), self.read("books_feed")
+        return self.read_spread("sales_feed"), self.read_spread("books_feed")
 
     def deliveries(self) -> Deliveries:
-        return Deliveries(self.read("feed_batches"), self.read("books_feed"), self.read("sales_feed"))
+        return Deliveries(self.read("feed_batches"), self.read_spread("books_feed"), self.read_spread("sales_feed"))
 
     def scratch_warehouse(self, *tables: Table) -> Warehouse:
         """A new warehouse in which ``tables`` start with this dataset's rows."""

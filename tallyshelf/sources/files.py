@@ -21,6 +21,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def children(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         if not self.exists():
@@ -34,6 +37,15 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_row_groups(self) -> list[int]:
+        """The number of rows in each row group of this Parquet file."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._fs.getConf()))
+        try:
+            return [group.getRowCount() for group in reader.getRowGroups()]
+        finally:
+            reader.close()
+
     def write_new_text(self, text: str) -> None:
         """Create this file so that it appears complete or not at all. It must not exist yet."""
         draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")._path
