@@ -109,6 +109,7 @@ def _publish(spark: SparkSession, options: Options) -> bool:
     outcome = publish(warehouse, load.staged_deliveries(warehouse.snapshot()), options.gate, _stamp(options))
     batches = outcome.batches.where(among("batch_id", outcome.new_batch_ids))
     batches.orderBy("batch_id").show(len(outcome.new_batch_ids), truncate=False)
+    print(f"reports: {warehouse.current_reports()}")
     return batches.where("NOT committed OR log_details > 0").isEmpty()
 
 
@@ -118,13 +119,14 @@ def _run(spark: SparkSession, options: Options) -> bool:
     results = feeds_to_reports(
         warehouse, inbox.drops, inbox.lines(BOOKS), inbox.lines(SALES), options.encoding, options.gate, _stamp(options)
     )
+    print(f"reports: {warehouse.current_reports()}")
     return all([_report(result, cause) for result, cause in results])
 
 
 def _reports(spark: SparkSession, options: Options) -> bool:
     """Write the four XML reports from the stored fact."""
     warehouse = Warehouse(spark, options.warehouse)
-    write_reports(warehouse.read(FACT), warehouse.reports_folder)
+    print(f"reports: {write_reports(warehouse.read(FACT), warehouse.reports_folder)}")
     return True
 
 
@@ -143,11 +145,20 @@ def _purge_log(spark: SparkSession, options: Options) -> bool:
     return True
 
 
+def _list_obsolete(spark: SparkSession, options: Options) -> bool:
+    """List the folders of earlier versions and editions. They can be removed while no job is running."""
+    for folder in Warehouse(spark, options.warehouse).obsolete_folders():
+        print(folder)
+    return True
+
+
 def _query(spark: SparkSession, options: Options) -> bool:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = QUERIES[options.name](spark, options.input)
-    if options.output:
-        result.write.parquet(options.output)
+    query = QUERIES[options.name]
+    writes_tables = options.output and "output_dir" in inspect.signature(query).parameters
+    result = query(spark, options.input, output_dir=options.output) if writes_tables else query(spark, options.input)
+    if options.result:
+        result.write.parquet(options.result)
     else:
         result.show(options.rows, truncate=False)
     return True
@@ -183,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, stored, stamped, gated)
     add("reports", _reports, stored)
     add("show-log", _show_log, stored, shown)
+    add("list-obsolete", _list_obsolete, stored)
     add("purge-log", _purge_log, stored).add_argument("--before", type=datetime.fromisoformat)
 
     generate = add("generate", _generate)
@@ -194,7 +206,8 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, shown)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--input", required=True, help="the folder of the tables")
-    query.add_argument("--output", help="a new folder for the result as Parquet, instead of printing it")
+    query.add_argument("--output", help="where a query that stores tables or files keeps them; default: scratch")
+    query.add_argument("--result", help="a new folder for the result as Parquet, instead of printing it")
     return parser
 
 

@@ -77,16 +77,11 @@ def _check(parsed: DataFrame, feed: Feed, drop_ids: Sequence[int]) -> dict[int,
     return intakes
 
 
-def _stage(
-    update: Update, feed: Feed, lines: DataFrame, times: dict[int, str], encoding: str
-) -> dict[int, Intake]:
-    parsed = parse_lines(lines, feed, encoding)
-    intakes = _check(parsed, feed, list(times))
-    if accepted := {drop_id: time for drop_id, time in times.items() if intakes[drop_id].accepted}:
-        rows = parsed.where(among("drop_id", accepted))
-        update.replace_partitions(STAGING[feed], rows, {str(drop_id) for drop_id in accepted})
-        update.notes[f"staged_{feed.name}"] = _staged_drops(update, feed) | accepted
-    return intakes
+def _stage(update: Update, feed: Feed, parsed: DataFrame, times: Mapping[int, str]) -> None:
+    """Replace the staged rows of the drops in ``times``."""
+    rows = parsed.where(among("drop_id", times))
+    update.replace_partitions(STAGING[feed], rows, {str(drop_id) for drop_id in times})
+    update.notes[f"staged_{feed.name}"] = {**_staged_drops(update, feed), **times}
 
 
 def _as_deliveries(state: Snapshot, times: Mapping[int, str], with_books: Sequence[int]) -> Deliveries:
@@ -115,10 +110,15 @@ def _load(
 ) -> list[DropResult]:
     """Stage the feeds in ``lines``, and validate the drops in which one of ``validated`` is accepted."""
     times = _delivery_times(drops)
+    parsed = {feed: parse_lines(rows, feed, encoding) for feed, rows in lines.items()}
+    checks = [partial(_check, rows, feed, list(times)) for feed, rows in parsed.items()]
+    intakes = dict(zip(lines, run_together(warehouse.spark, *checks)))
+    accepted = {feed: [drop for drop in times if intakes[feed][drop].accepted] for feed in lines}
+
     with warehouse.update() as update:
-        steps = [partial(_stage, update, feed, rows, times, encoding) for feed, rows in lines.items()]
-        intakes = dict(zip(lines, run_together(update.spark, *steps)))
-        accepted = {feed: [drop for drop in times if intakes[feed][drop].accepted] for feed in lines}
+        for feed in (BOOKS, SALES):
+            if accepted.get(feed):
+                _stage(update, feed, parsed[feed], {drop: times[drop] for drop in accepted[feed]})
         _mark_unpublished(update, [drop for ids in accepted.values() for drop in ids])
 
         due = {drop: times[drop] for feed in validated for drop in accepted[feed]}

@@ -2,12 +2,14 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.amounts import NET_TOLERANCE, gross_amount, net_amount
-from tallyshelf.functions.text import is_number, is_valid_id, month_key, to_number, trim_all, trimmed
+from tallyshelf.functions.text import is_number, is_valid_id, month_key, to_number, trim_all
 from tallyshelf.operators import rules
 from tallyshelf.operators.fact import BOOK_KEY, with_book
 from tallyshelf.operators.joins import skew_join
@@ -35,26 +37,27 @@ def repeated_sales(sales: DataFrame) -> DataFrame:
 def amount_mismatches(sales: DataFrame, books: DataFrame) -> DataFrame:
     """Stated and expected amounts for each sale and listing that fail the price, net or gross rule.
 
-    Sales are checked against the summary of their book first, and only those that fail meet its listings.
+    The work follows the size of the result. Sales are checked against the summary of their book, those that fail
+    against its distinct prices and rates, and only the combinations that fail are repeated for each listing.
     """
-    suspects = (
-        with_book(sales.withColumns(trim_all(SALES.columns)), books)
-        .where(
-            rules.SALES_PRICE_MATCHES.offends()
-            | rules.SALES_NET_RECONCILES.offends()
-            | rules.SALES_GROSS_RECONCILES.offends()
-        )
-        .select("batch_id", *SALES.columns)
+    amount_rules = (rules.SALES_PRICE_MATCHES, rules.SALES_NET_RECONCILES, rules.SALES_GROSS_RECONCILES)
+    suspects = with_book(sales.withColumns(trim_all(SALES.columns)), books).where(
+        reduce(or_, [rule.offends() for rule in amount_rules])
     )
-    listings = books.select(
-        "batch_id",
-        trimmed("book_id").alias("book_id"),
-        trimmed("netto_value").alias("book_price"),
-        trimmed("vat").alias("vat"),
-    ).where("book_id != ''")
-    has_book = F.isnotnull("book_price")
+    suspects = materialize(suspects.select("batch_id", *SALES.columns, "listings"), "suspect-sales")
+
+    terms = ["book_id", "book_price", "vat"]
+    listings = books.withColumnRenamed("netto_value", "book_price").select("batch_id", *terms)
+    listings = listings.withColumns(trim_all(terms)).where("book_id != ''")
+    flags = {
+        "price_wrong": F.expr("vat IS NOT NULL AND unit_price != book_price"),
+        "net_wrong": rules.net_is_wrong(),
+        "gross_wrong": F.isnotnull("vat") & rules.gross_is_wrong(to_number("vat")),
+    }
+    failing = skew_join(suspects, listings.distinct(), BOOK_KEY).where(reduce(or_, flags.values()))
     return (
-        skew_join(suspects, listings, BOOK_KEY, "left")
+        skew_join(failing, listings, listings.columns)
+        .unionByName(suspects.where("listings = 0"), allowMissingColumns=True)
         .select(
             "batch_id",
             "sales_id",
@@ -67,11 +70,8 @@ def amount_mismatches(sales: DataFrame, books: DataFrame) -> DataFrame:
             "vat",
             "brutto_value",
             gross_amount(to_number("netto_value"), to_number("vat")).alias("expected_gross"),
-            (has_book & F.expr("unit_price != book_price")).alias("price_wrong"),
-            rules.net_is_wrong().alias("net_wrong"),
-            (has_book & rules.gross_is_wrong(to_number("vat"))).alias("gross_wrong"),
         )
-        .where("price_wrong OR net_wrong OR gross_wrong")
+        .withColumns(flags)
     )
 
 

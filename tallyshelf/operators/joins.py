@@ -21,6 +21,9 @@ def skew_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Keys appear once, with the left's values.
     """
+    left_types, right_types = ([side.schema[key].dataType.simpleString() for key in keys] for side in (left, right))
+    if left_types != right_types:
+        raise TypeError(f"the keys {list(keys)} would hash differently as {left_types} and as {right_types}")
     key_hash = F.expr(f"xxhash64({', '.join(keys)})")
     renamed = {key: f"_right_{key}" for key in ("_hash", *keys)}
     conditions = [f"{key} = {other}" for key, other in renamed.items()] + ([f"({where})"] if where else [])

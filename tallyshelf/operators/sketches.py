@@ -14,7 +14,7 @@ _HLL_LOG_REGISTERS = 15
 _KLL_SIZE = 16_384
 
 # Four keys per 64-bit word, with five bits each, give about 0.5% false positives.
-KEYS_PER_WORD = 4
+_KEYS_PER_WORD = 4
 _BITS_PER_KEY = 5
 
 
@@ -82,17 +82,20 @@ def _key_bits() -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))
 
 
-def id_filter(fact: DataFrame, words: int) -> DataFrame:
+def id_filter(fact: DataFrame) -> DataFrame:
     """A blocked Bloom filter of the sale ids, as a table of 64-bit words.
 
     All bits of an id lie in one word (Putze, Sanders and Singler, 2007). The filter is built by an aggregation
     and probed by a join, so it never has to fit on one machine.
     """
-    return fact.groupBy(_word(words)).agg(F.bit_or(_key_bits()).alias("bits"))
+    words = fact.count() // _KEYS_PER_WORD + 1
+    size = F.lit(words).cast("bigint").alias("words")
+    return fact.groupBy(_word(words)).agg(F.bit_or(_key_bits()).alias("bits"), size)
 
 
-def probe_ids(sales: DataFrame, bloom: DataFrame, words: int) -> DataFrame:
+def probe_ids(sales: DataFrame, bloom: DataFrame) -> DataFrame:
     """For each staged sale id, whether ``id_filter`` may hold it. False means that the sale is surely new."""
+    (words,) = bloom.select("words").first() or (1,)
     ids = sales.groupBy(trimmed("sales_id").alias("sales_id")).agg(F.count("*").alias("row_count"))
     missing_bits = _key_bits().bitwiseAND(F.bitwise_not(F.zeroifnull("bits")))
     return (

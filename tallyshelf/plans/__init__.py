@@ -1,6 +1,6 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of Parquet tables.
 
-The input tables are never changed. A query that has to write does so in a new scratch folder and returns
-what it reads back. Beside each module, ``*_sql.py`` states the same results in plain DuckDB SQL, which the
-tests compare with.
+The input tables are never changed. A query that writes does so under its ``output_dir``, or else in scratch space,
+and returns what it reads back. Beside each module, ``*_sql.py`` states the same results in plain DuckDB SQL, which
+the tests compare with.
 """

@@ -13,19 +13,21 @@ from tallyshelf.sources.dataset import Dataset
 from tallyshelf.sources.warehouse import LOG_DETAILS, LOG_HEADERS
 
 
-def audit_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the batches' validation failures to the existing log, and sum up every header afterwards."""
     data = Dataset(spark, data_dir)
-    warehouse, deliveries = data.scratch_warehouse(LOG_HEADERS, LOG_DETAILS), data.deliveries()
+    warehouse, deliveries = data.warehouse(LOG_HEADERS, LOG_DETAILS, root=output_dir), data.deliveries()
     with warehouse.update() as update:
         log_failures(update, first_failures(deliveries), deliveries.batches)
     stored = warehouse.snapshot()
     return log_summary(stored.read(LOG_HEADERS), stored.read(LOG_DETAILS))
 
 
-def audit_purge(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 1)) -> DataFrame:
+def audit_purge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = datetime(2024, 1, 1)
+) -> DataFrame:
     """Purge the log up to ``cutoff`` and then wholly, measuring both stored tables at each stage."""
-    warehouse = Dataset(spark, data_dir).scratch_warehouse(LOG_HEADERS, LOG_DETAILS)
+    warehouse = Dataset(spark, data_dir).warehouse(LOG_HEADERS, LOG_DETAILS, root=output_dir)
     stages = {"before": warehouse.snapshot()}
     for stage, before in (("after_cutoff", cutoff), ("after_full", None)):
         with warehouse.update() as update:

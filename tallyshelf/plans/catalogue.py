@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.operators import catalogue
 from tallyshelf.sources.dataset import Dataset
-from tallyshelf.sources.scratch import materialize
+from tallyshelf.sources.store import Store
 
 
 def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,9 +12,10 @@ def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.catalogue_changes(Dataset(spark, data_dir).read("books_feed"))
 
 
-def catalogue_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history of each book's price and tax rate, which a replaced catalogue would lose."""
-    return materialize(catalogue.price_history(Dataset(spark, data_dir).read("books_feed")), "price-history")
+    history = catalogue.price_history(Dataset(spark, data_dir).read("books_feed"))
+    return Store(spark, output_dir).save("price_history", history)
 
 
 def price_at_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:

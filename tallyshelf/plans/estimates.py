@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyshelf.operators import sketches
 from tallyshelf.operators.sampling import stratified_sample
 from tallyshelf.sources.dataset import Dataset
-from tallyshelf.sources.scratch import materialize
+from tallyshelf.sources.store import Store
 
 
-def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_clients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of the buyers per country and month, and estimate their number at three levels."""
-    stored = materialize(sketches.client_sketches(Dataset(spark, data_dir).read("sales_fact")), "client-sketches")
-    return sketches.distinct_client_estimates(stored)
+    summaries = sketches.client_sketches(Dataset(spark, data_dir).read("sales_fact"))
+    return sketches.distinct_client_estimates(Store(spark, output_dir).save("client_sketches", summaries))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +24,11 @@ def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.best_sellers(Dataset(spark, data_dir).read("sales_feed"))
 
 
-def approx_known_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_known_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a Bloom filter of the fact's ids, and use it to tell surely new sales from possible corrections."""
     data = Dataset(spark, data_dir)
-    fact = data.read("sales_fact")
-    words = fact.count() // sketches.KEYS_PER_WORD + 1
-    stored = materialize(sketches.id_filter(fact, words), "sale-id-filter")
-    return sketches.probe_ids(data.read("sales_feed"), stored, words)
+    bloom = Store(spark, output_dir).save("sale_id_filter", sketches.id_filter(data.read("sales_fact")))
+    return sketches.probe_ids(data.read("sales_feed"), bloom)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:

@@ -1,6 +1,7 @@
 """Building the typed fact, upserting batches into it, and keeping its history."""
 
 from dataclasses import asdict
+from statistics import median_high
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,7 @@ from tallyshelf.operators.upsert import batch_effects, prepare_load
 from tallyshelf.schemas import FACT_SCHEMA, LONG, TOTAL, schema
 from tallyshelf.session import control_frame
 from tallyshelf.sources.dataset import Dataset
-from tallyshelf.sources.scratch import materialize
-from tallyshelf.sources.store import Table
+from tallyshelf.sources.store import Store, Table
 from tallyshelf.sources.warehouse import FACT
 
 _VERDICT_SCHEMA = schema(
@@ -42,19 +42,19 @@ def fact_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_conflicts(*Dataset(spark, data_dir).feeds())
 
 
-def upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply every batch to the fact, and return the stored result with the batch that wrote each row."""
     data = Dataset(spark, data_dir)
-    warehouse = data.scratch_warehouse(FACT)
+    warehouse = data.warehouse(FACT, root=output_dir)
     with warehouse.update() as update:
         upsert_batches(update, *data.feeds())
     return warehouse.read(FACT)
 
 
-def upsert_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_all_or_nothing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Commit or roll back each batch as a whole, and account for every staged row."""
     data = Dataset(spark, data_dir)
-    with data.scratch_warehouse(FACT).update() as update:
+    with data.warehouse(FACT, root=output_dir).update() as update:
         before = update.read(FACT)
         load = upsert_batches(update, *data.feeds())
     verdicts = [{**asdict(verdict), "committed": verdict.committed} for verdict in load.verdicts]
@@ -62,21 +62,21 @@ def upsert_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_frame(spark, verdicts, _VERDICT_SCHEMA).join(effects, "batch_id", "left").fillna(0)
 
 
-def upsert_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the sound rows of every batch and set the others aside; return each sale's outcome."""
     data = Dataset(spark, data_dir)
-    with data.scratch_warehouse(FACT).update() as update:
+    with data.warehouse(FACT, root=output_dir).update() as update:
         return upsert_sound_rows(update, data.deliveries())
 
 
-def upsert_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_month_partitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the fact by month, apply every batch, and tell which months had to be rewritten."""
     data = Dataset(spark, data_dir)
     table = Table("sales_by_month", FACT_SCHEMA, partition_by="sale_month")
-    warehouse = data.scratch_warehouse()
-    with warehouse.update() as start:
+    store = Store(spark, output_dir)
+    with store.update() as start:
         start.replace(table, data.read("sales_fact").hint("rebalance", "sale_month"))
-    with warehouse.update() as end:
+    with store.update() as end:
         upsert_batches(end, *data.feeds(), table)
 
     def total_at_end(column: str):
@@ -97,18 +97,27 @@ def upsert_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_change_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store what each committed batch changed in the fact, for systems downstream."""
     data = Dataset(spark, data_dir)
     changes = history.change_log(data.read("sales_fact"), prepare_load(*data.feeds()).writes)
-    return materialize(changes, "sales-changes")
+    return Store(spark, output_dir).save("sales_changes", changes)
 
 
-def fact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of each sale, so that the fact can be read as of any batch."""
     data = Dataset(spark, data_dir)
     versions = history.versions(data.read("sales_fact"), prepare_load(*data.feeds()).writes)
-    return materialize(versions, "sales-history")
+    return Store(spark, output_dir).save("sales_history", versions)
+
+
+def fact_as_of_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Show the fact as it stood just after a batch; by default, after the middle one of all batches of sales."""
+    data = Dataset(spark, data_dir)
+    load = prepare_load(*data.feeds())
+    if batch_id is None:
+        batch_id = median_high([verdict.batch_id for verdict in load.verdicts] or [0])
+    return history.fact_as_of(history.versions(data.read("sales_fact"), load.writes), batch_id)
 
 
 def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

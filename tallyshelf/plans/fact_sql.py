@@ -140,6 +140,9 @@ SELECT {FACT_LIST}, version::INTEGER AS version_no, first(batch_id ORDER BY batc
     last(ended ORDER BY batch_id NULLS FIRST) AS to_batch
 FROM numbered GROUP BY ALL"""
 
+_MIDDLE_BATCH = "(SELECT list(DISTINCT batch_id ORDER BY batch_id)[count(DISTINCT batch_id) // 2 + 1] FROM sales)"
+FACT_AS_OF_BATCH = f"WITH {FROM_FEEDS}, {upsert(f'batch_id <= {_MIDDLE_BATCH}')} SELECT {FACT_LIST} FROM final_fact"
+
 MONTH_RESTATEMENTS = f"""
 WITH {FROM_FEEDS}, {upsert()},
 movements AS (

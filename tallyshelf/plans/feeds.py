@@ -31,11 +31,11 @@ def read_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_rows(Dataset(spark, data_dir).read_spread("sales_file_lines"), SALES)
 
 
-def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_feed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every line that makes a load fail, with the reason, so that its sender can repair it."""
     data = Dataset(spark, data_dir)
     lines = {BOOKS: data.read_spread("books_file_lines"), SALES: data.read_spread("sales_file_lines")}
-    return load.quarantine_lines(data.scratch_warehouse(), lines).drop("line_bytes")
+    return load.quarantine_lines(data.warehouse(root=output_dir), lines).drop("line_bytes")
 
 
 def feed_encoding_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +45,10 @@ def feed_encoding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.union(inspect_files(data.read("sales_file_lines"), SALES))
 
 
-def stage_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the sales staging table from each drop in turn, and return what it holds at the end."""
     data = Dataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
+    warehouse = data.warehouse(root=output_dir)
     load.refresh_staging(warehouse, SALES, data.read("file_drops"), data.read("sales_file_lines"))
     return warehouse.read(STAGING[SALES])
 
@@ -60,18 +60,18 @@ def staging_constraint_violations(spark: SparkSession, data_dir: str) -> DataFra
     return books.union(constraint_violations(data.read("sales_feed"), SALES))
 
 
-def export_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_sales_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the sales as tab-separated files, one folder per batch, and return the written records."""
-    folder = scratch_path(spark, "export")
-    feed_files.write_feed_by_batch(Dataset(spark, data_dir).read("sales_feed"), SALES, folder)
-    return feed_files.read_exported_records(spark, folder)
+    sales = Dataset(spark, data_dir).read("sales_feed")
+    edition = feed_files.export_batches(sales, SALES, output_dir or scratch_path(spark, "export"))
+    return feed_files.read_exported_records(spark, edition)
 
 
-def generate_books_feed(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+def generate_books_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1) -> DataFrame:
     """Make and write a valid test catalogue with as many books as the fact has."""
     size = Dataset(spark, data_dir).read("sales_fact").select("book_id").distinct().count()
     books = generate.generate_books(spark, size, seed)
-    feed_files.write_feed(books, BOOKS, scratch_path(spark, "generated-books"))
+    feed_files.write_feed(books, BOOKS, output_dir or scratch_path(spark, "generated-books"))
     return books
 
 
@@ -82,7 +82,7 @@ def generate_clients(spark: SparkSession, data_dir: str, seed: int = 1) -> DataF
 
 
 def generate_sales_feed(
-    spark: SparkSession, data_dir: str, seed: int = 1, today: date = date(2025, 1, 1)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1, today: date = date(2025, 1, 1)
 ) -> DataFrame:
     """Make and write valid test sales, with as many sales, books and clients as the fact has."""
     fact = Dataset(spark, data_dir).read("sales_fact")
@@ -90,7 +90,7 @@ def generate_sales_feed(
         spark, fact.count, fact.select("book_id").distinct().count, fact.select(*CLIENT).distinct().count
     )
     sales = generate.generate_sales(spark, *sizes, today, seed)
-    feed_files.write_feed(sales, SALES, scratch_path(spark, "generated-sales"))
+    feed_files.write_feed(sales, SALES, output_dir or scratch_path(spark, "generated-sales"))
     return sales
 
 

@@ -13,14 +13,14 @@ from tallyshelf.models.segments import segment
 from tallyshelf.models.unusual import score_sales
 from tallyshelf.operators.validation import screen_sales
 from tallyshelf.sources.dataset import Dataset
-from tallyshelf.sources.scratch import materialize, scratch_path
+from tallyshelf.sources.scratch import materialize
 from tallyshelf.sources.store import Store
 
 
-def predict_genre(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Predict each book's genre without using its own. The model is kept in ``store_dir`` for later use."""
+def predict_genre(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict each book's genre without using its own. The model is kept in ``output_dir`` for later use."""
     described = materialize(genre.describe_books(Dataset(spark, data_dir).read("books_feed")), "book-words")
-    with Store(spark, store_dir or scratch_path(spark, "models")).update() as update:
+    with Store(spark, output_dir).update() as update:
         update.replace(genre.GENRE_MODEL, genre.train(described))
     return genre.predict(described, update.read(genre.GENRE_MODEL), trained_on_these=True)
 

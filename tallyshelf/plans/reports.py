@@ -29,11 +29,15 @@ def report_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sale_pieces(Dataset(spark, data_dir).read_spread("sales_fact"), reports.BY_COUNTRY)
 
 
-def xml_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_sales_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nest the sales under each client as arrays of typed structs, in pages, for consumers that do not want XML."""
+    return reports.sale_pages(Dataset(spark, data_dir).read("sales_fact"), reports.BY_CLIENT)
+
+
+def xml_reports_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the four reports as files, and read them back into typed rows."""
-    folder = scratch_path(spark, "reports")
-    write_reports(Dataset(spark, data_dir).read("sales_fact"), folder)
-    return read_reports(spark, folder)
+    edition = write_reports(Dataset(spark, data_dir).read("sales_fact"), output_dir or scratch_path(spark, "reports"))
+    return read_reports(spark, edition)
 
 
 def stale_report_sections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,15 @@ _BY_COUNTRY = _nested(
 )
 REPORT_BY_COUNTRY = f"SELECT country, sales_id, {_BY_COUNTRY} AS xml FROM sales_fact"
 
+CLIENT_SALES_PAGES = f"""
+SELECT client_name, client_nip, page_no,
+    list(struct_pack(sales_id, country, sale_month, sale_date, book_id, {_AMOUNTS.replace(" ", ", ")})
+        ORDER BY sales_id) AS sales
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY client_name, client_nip ORDER BY sales_id) + 99) // 100 AS page_no
+    FROM sales_fact
+) GROUP BY ALL"""
+
 _READ_BACK = ", ".join(
     f"{_allowed(field.name)} AS {field.name}" if field.dataType == TEXT else field.name for field in FACT_SCHEMA
 )

@@ -1,11 +1,13 @@
-"""The streaming jobs, each run over the files that have arrived so far and answered from its stored tables."""
+"""The streaming jobs, each run over the files that have arrived so far and answered from its stored tables.
+
+Given the ``output_dir`` of an earlier run, a job continues from there and reads only the new files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.operators.lines import LINE_KEY
 from tallyshelf.sources.dataset import Dataset
-from tallyshelf.sources.scratch import scratch_path
 from tallyshelf.sources.store import Store
 from tallyshelf.sources.warehouse import REJECTED_LINES
 from tallyshelf.streaming.enrichment import ENRICHED_SALES, enrich_arrivals
@@ -16,14 +18,9 @@ from tallyshelf.streaming.totals import WEEKLY_TOTALS, total_arrivals
 from tallyshelf.streaming.validation import VIOLATIONS, validate_arrivals
 
 
-def _open(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[Dataset, Store]:
-    """With the ``store_dir`` of an earlier run, a job continues from there and reads only the new files."""
-    return Dataset(spark, data_dir), Store(spark, store_dir or scratch_path(spark, "stream"))
-
-
-def stream_load_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_load_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage sales lines as they arrive, and count each file's staged and quarantined lines."""
-    data, store = _open(spark, data_dir, store_dir)
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     stage_arrivals(data.stream("sales_file_lines"), store).awaitTermination()
     return (
         store.read(STAGED_LINES)
@@ -38,46 +35,46 @@ def stream_load_sales(spark: SparkSession, data_dir: str, store_dir: str | None
     )
 
 
-def stream_validate_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_validate_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check sales against the rules as they arrive, and keep the offending values up to date."""
-    data, store = _open(spark, data_dir, store_dir)
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     books, batches = data.read("books_feed"), data.read("feed_batches")
     validate_arrivals(data.stream("sales_feed"), books, batches, store).awaitTermination()
     return store.read(VIOLATIONS)
 
 
-def stream_join_feeds(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_join_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich sales with their book when both feeds arrive as streams, whichever comes first."""
-    data, store = _open(spark, data_dir, store_dir)
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     enrich_arrivals(data.stream("sales_feed"), data.stream("books_feed"), store).awaitTermination()
     return store.read(ENRICHED_SALES)
 
 
-def stream_upsert_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_upsert_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the fact current from a stream of sales, even when batches arrive out of order."""
-    data, store = _open(spark, data_dir, store_dir)
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     with store.update() as update:
         update.create(LIVE_FACT, adopt=data.path("sales_fact"))
     upsert_arrivals(data.stream("sales_feed"), data.read("books_feed"), store).awaitTermination()
     return store.read(LIVE_FACT)
 
 
-def stream_weekly_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_weekly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep weekly sales totals current while late sales and corrections arrive."""
-    data, store = _open(spark, data_dir, store_dir)
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     total_arrivals(data.stream("sales_feed"), store).awaitTermination()
     return store.read(WEEKLY_TOTALS)
 
 
-def stream_resent_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_resent_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track the sale ids that are sent more than once, and whether their content changes."""
-    data, store = _open(spark, data_dir, store_dir)
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     track_resends(data.stream("sales_feed"), store).awaitTermination()
     return store.read(RESENT_SALES)
 
 
-def stream_late_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def stream_late_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor how late sales reach the loader, per batch."""
-    data, store = _open(spark, data_dir, store_dir)
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     track_lateness(data.stream("sales_feed"), data.read("feed_batches"), store).awaitTermination()
     return store.read(LATENESS)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyshelf import schemas
 from tallyshelf.operators.deliveries import Deliveries
 from tallyshelf.sources.files import Location
-from tallyshelf.sources.scratch import scratch_path
 from tallyshelf.sources.store import Table
 from tallyshelf.sources.warehouse import Warehouse
 
@@ -67,7 +66,6 @@ class Dataset:
     def deliveries(self) -> Deliveries:
         return Deliveries(self.read("feed_batches"), self.read_spread("books_feed"), self.read_spread("sales_feed"))
 
-    def scratch_warehouse(self, *tables: Table) -> Warehouse:
-        """A new warehouse in which ``tables`` start with this dataset's rows."""
-        adopt = {table: self.path(table.name) for table in tables}
-        return Warehouse(self.spark, scratch_path(self.spark, "warehouse"), adopt)
+    def warehouse(self, *tables: Table, root: str | None = None) -> Warehouse:
+        """The warehouse at ``root``, or else in scratch space. If it is new, ``tables`` start with our rows."""
+        return Warehouse(self.spark, root, adopt={table: self.path(table.name) for table in tables})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.schemas import LINES_SCHEMA, LONG, TEXT, Feed, schema
 from tallyshelf.session import empty_frame
+from tallyshelf.sources.editions import new_edition
 from tallyshelf.sources.files import Location
 from tallyshelf.sources.records import SPLIT, read_records
 from tallyshelf.sources.scratch import materialize
@@ -102,12 +103,11 @@ def _write_with_headers(
     """``row_index`` counts from 0 in each task and folder, which tells the rows that will start a file."""
     header = F.when(F.col("row_index") % rows_per_file == 0, f"{feed.header}\r\n").otherwise("")
     lines = numbered.select(*folders_by, F.concat(header, "record").alias("value"))
-    options = {"maxRecordsPerFile": rows_per_file, "partitionOverwriteMode": "static"}
-    lines.write.mode("overwrite").options(**options).partitionBy(*folders_by).text(folder, lineSep="\r\n")
+    lines.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*folders_by).text(folder, lineSep="\r\n")
 
 
 def write_feed(rows: DataFrame, feed: Feed, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write UTF-8 files with a header and CRLF line ends, in place of an earlier export. Nothing is shuffled.
+    """Write UTF-8 files with a header and CRLF line ends into a new folder. Nothing is shuffled.
 
     Spark's CSV writer would change the data: it rewrites line breaks inside fields and quotes a leading ``#``.
     """
@@ -116,8 +116,11 @@ def write_feed(rows: DataFrame, feed: Feed, folder: str, rows_per_file: int = RO
     _write_with_headers(numbered, feed, folder, [], rows_per_file)
 
 
-def write_feed_by_batch(rows: DataFrame, feed: Feed, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Like ``write_feed``, with a subfolder per ``batch_id``. A large batch is written by many tasks."""
+def export_batches(rows: DataFrame, feed: Feed, folder: str, rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Replace the export in ``folder`` by a new edition, with a subfolder per ``batch_id``, and return its path.
+
+    Files are as in ``write_feed``. A large batch is written by many tasks.
+    """
     writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     writer = (F.pmod("batch_id", F.lit(writers)) + F.spark_partition_id()) % writers
     one_run_of_files = Window.partitionBy("batch_id", "writer").orderBy("writer")
@@ -127,16 +130,18 @@ def write_feed_by_batch(rows: DataFrame, feed: Feed, folder: str, rows_per_file:
         .withColumn("row_index", F.row_number().over(one_run_of_files) - 1)
         .sortWithinPartitions("batch_id", "row_index")
     )
-    _write_with_headers(numbered, feed, folder, ["batch_id"], rows_per_file)
+    with new_edition(rows.sparkSession, folder) as edition:
+        _write_with_headers(numbered, feed, edition, ["batch_id"], rows_per_file)
+    return edition
 
 
-def read_exported_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact text of each record that ``write_feed_by_batch`` wrote, without the headers.
+def read_exported_records(spark: SparkSession, edition: str) -> DataFrame:
+    """The exact text of each record that ``export_batches`` wrote, without the headers.
 
     A quoted field may span lines, so each file is read by one task. The writer bounds the size of the files.
     """
-    if not any(name.startswith("batch_id=") for name in Location(spark, folder).children()):
+    if not any(name.startswith("batch_id=") for name in Location(spark, edition).children()):
         return empty_frame(spark, schema(batch_id=LONG, record_text=TEXT))
-    files = spark.read.schema(schema(value=TEXT, batch_id=LONG)).text(folder, wholetext=True)
+    files = spark.read.schema(schema(value=TEXT, batch_id=LONG)).text(edition, wholetext=True)
     records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("place", "record_text")
     return files.select("batch_id", records).where("place > 0").drop("place")

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tallyshelf.session import empty_frame
 from tallyshelf.sources.files import Location
+from tallyshelf.sources.scratch import scratch_path
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,10 @@ class Snapshot:
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
 
+    def _partition_folders(self, folder: str) -> dict[str, str]:
+        names = Location(self.spark, f"{self.root}/{folder}").children()
+        return {f"{folder}/{name}": name.removeprefix("part=") for name in names if name.startswith("part=")}
+
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
@@ -134,19 +139,18 @@ class Update(Snapshot):
             rows.write.parquet(path)
             return {folder: None}
         rows.withColumn("part", table.partition()).write.partitionBy("part").parquet(path)
-        names = [name for name in Location(self.spark, path).children() if name.startswith("part=")]
-        return {f"{folder}/{name}": name.removeprefix("part=") for name in names}
+        return self._partition_folders(folder)
 
     def _state(self) -> str:
         return json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
 
 
 class Store:
-    """A folder of tables, on any file system that Spark can write to."""
+    """A folder of tables, on any file system that Spark can write to. Without ``root``, a new scratch folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = Location(spark, root).uri
+        self.root = Location(spark, root or scratch_path(spark, "store")).uri
 
     def version(self) -> int:
         """The number of the latest version; 0 for a store that has never been updated."""
@@ -160,6 +164,26 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content of a table, and return it as read back."""
+        table = Table(name, rows.schema)
+        with self.update() as update:
+            update.replace(table, rows)
+        return update.read(table)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that the latest version does not use. They can be removed while nothing reads or writes."""
+        latest = self.snapshot()
+        obsolete = []
+        for table, folders in latest._tables.items():
+            for write in Location(self.spark, f"{self.root}/{table}").children():
+                folder = f"{table}/{write}"
+                if any(used.startswith(f"{folder}/") for used in folders):
+                    obsolete += sorted(latest._partition_folders(folder).keys() - folders.keys())
+                elif folder not in folders:
+                    obsolete.append(folder)
+        return [f"{self.root}/{folder}" for folder in obsolete]
+
     @contextmanager
     def update(self) -> Iterator[Update]:
         """Collect changes and publish them together on leaving the block; an exception discards them.

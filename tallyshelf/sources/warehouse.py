@@ -17,6 +17,7 @@ from tallyshelf.schemas import (
     TOTAL,
     schema,
 )
+from tallyshelf.sources.editions import current_edition, editions
 from tallyshelf.sources.store import Store, Table
 
 STAGING = {
@@ -68,7 +69,7 @@ class Warehouse(Store):
     Parquet paths whose rows they start with, if they are created now.
     """
 
-    def __init__(self, spark: SparkSession, root: str, adopt: Mapping[Table, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, adopt: Mapping[Table, str] | None = None):
         super().__init__(spark, root)
         with self.update() as update:
             for table in TABLES:
@@ -77,3 +78,12 @@ class Warehouse(Store):
     @property
     def reports_folder(self) -> str:
         return f"{self.root}/reports"
+
+    def current_reports(self) -> str | None:
+        """The folder of the latest complete reports, if any have been written."""
+        return current_edition(self.spark, self.reports_folder)
+
+    def obsolete_folders(self) -> list[str]:
+        """The unused table folders, and the editions of the reports other than the current one."""
+        replaced = set(editions(self.spark, self.reports_folder).values()) - {self.current_reports()}
+        return super().obsolete_folders() + sorted(replaced)

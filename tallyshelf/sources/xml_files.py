@@ -1,8 +1,8 @@
 """The XML reports as files.
 
-Each report has a folder of its own. Its part files, joined in name order, are one UTF-8 document with one
-root and no white space between tags. Spark's XML source fits neither direction: it writes a root into every
-part file, and it reads each parent, however large, as one row.
+Each report has a folder of its own. Its part files, joined in name order, are one UTF-8 document with one root and
+no white space between tags. Spark's XML source fits neither direction: it writes a root into every part file, and it
+reads each parent, however large, as one row.
 """
 
 from collections.abc import Sequence
@@ -10,77 +10,90 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyshelf.functions.xml import XML_NAMES
-from tallyshelf.operators.reports import REPORTS, Level, Report, document
+from tallyshelf.operators.reports import REPORTS, Report, document
 from tallyshelf.schemas import FACT_COLUMNS, FACT_SCHEMA, schema
 from tallyshelf.session import run_together
+from tallyshelf.sources.editions import new_edition
 from tallyshelf.sources.records import SPLIT, read_records
+from tallyshelf.sources.scratch import materialize
 
+# Spark pads part numbers to five digits. With more parts, their names would no longer sort in order.
+_MOST_PARTS = 100_000
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
-def write_report(fact: DataFrame, report: Report, folder: str) -> None:
-    """Write one report to ``<folder>/<report name>``, in place of an earlier one."""
+
+def write_report(fact: DataFrame, report: Report, edition: str) -> None:
+    """Write one report to the new folder ``<edition>/<report name>``."""
+    for setting in _PARTITION_SETTINGS:
+        if int(fact.sparkSession.conf.get(setting, None) or 0) > _MOST_PARTS:
+            raise ValueError(f"{setting} must be at most {_MOST_PARTS} for a report's parts to sort by name")
     # The text writer must end each row with something, and every row ends with ">" anyway.
     rows = document(fact, report).selectExpr("string(substring(binary(xml), 1, octet_length(xml) - 1))")
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", 0)
-    writer.text(f"{folder}/{report.name}", lineSep=">")
+    rows.write.option("maxRecordsPerFile", 0).text(f"{edition}/{report.name}", lineSep=">")
+
 
+def write_reports(fact: DataFrame, folder: str) -> str:
+    """Replace the reports in ``folder`` by a new edition of all four, and return its path.
 
-def write_reports(fact: DataFrame, folder: str) -> None:
-    """Write all four reports. They show the same state, as a DataFrame keeps the files it was read from."""
-    run_together(fact.sparkSession, *[partial(write_report, fact, report, folder) for report in REPORTS])
+    The four show the same state of the fact, as a DataFrame keeps to the files that it was opened with.
+    """
+    with new_edition(fact.sparkSession, folder) as edition:
+        run_together(fact.sparkSession, *[partial(write_report, fact, report, edition) for report in REPORTS])
+    return edition
 
 
 def _parse(element: Column, attributes: Sequence[str], children: Sequence[str] = ()) -> Column:
     """Parse one element into a struct of fact columns with their declared types."""
-    names = {f"_{XML_NAMES[name]}": name for name in attributes} | {XML_NAMES[name]: name for name in children}
-    as_written = schema(**{tag: FACT_SCHEMA[name].dataType for tag, name in names.items()})
+    columns = {f"_{XML_NAMES[name]}": FACT_SCHEMA[name] for name in attributes}
+    columns |= {XML_NAMES[name]: FACT_SCHEMA[name] for name in children}
+    as_written = schema(**{tag: column.dataType for tag, column in columns.items()})
     options = {"mode": "FAILFAST", "ignoreSurroundingSpaces": "false"}
-    return F.from_xml(element, as_written, options).cast(schema(*[[FACT_SCHEMA[n]] for n in names.values()]))
+    return F.from_xml(element, as_written, options).cast(StructType(list(columns.values())))
 
 
-def _with_ancestors(records: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """Add a struct per level, named like its tag, with the keys in the latest start tag up to each record.
+def _parsed_records(spark: SparkSession, report: Report, edition: str) -> DataFrame:
+    """Cut the document after each sale. A record gives its ``sale`` and, by tag, the parents that start in it."""
+    end_tag = f"</{report.sale_tag}>"
+    start = F.instr("value", f"<{report.sale_tag}{' ' if report.sale_attributes else '>'}")
+    # The last record of a part file may hold only parents' tags.
+    sale = F.when(start > 0, F.concat(F.substr("value", start), F.lit(end_tag)))
+    columns = {"report": F.lit(report.name), "sale": _parse(sale, report.sale_attributes, report.sale_children)}
+    for level in report.levels:
+        start_tag = F.regexp_substr("value", F.lit(f"<{level.tag} [^>]*"))
+        columns[level.tag] = _parse(F.concat(start_tag, F.lit("/>")), level.keys)
+    return read_records(spark, [f"{edition}/{report.name}"], end_tag).withColumns(columns).drop("value")
 
-    Keys are carried forward within each split. A split that begins inside a parent takes them from a summary
-    with one row per split, so no task ever holds a whole parent.
-    """
-    start_tags = {level.tag: F.regexp_substr("value", F.lit(f"<{level.tag} [^>]*")) for level in levels}
-    keys = {level.tag: _parse(F.concat(level.tag, F.lit("/>")), level.keys) for level in levels}
-    records = records.withColumns(start_tags)
 
+def _carry_forward(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each null in ``columns`` by the latest value before it in the document.
+
+    Values are carried forward within each split. A split that begins inside a parent takes them from a summary with
+    one row per split, so no task ever holds a whole parent.
+    """
     earlier_splits = Window.partitionBy("report").orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         records.groupBy("report", *SPLIT)
-        .agg(*[F.max_by(tag, F.when(F.isnotnull(tag), F.col("position"))).alias(tag) for tag in keys])
-        .withColumns(keys)
-        .select(*SPLIT, *[F.last(tag, ignorenulls=True).over(earlier_splits).alias(f"_{tag}") for tag in keys])
+        .agg(*[F.max_by(name, F.when(F.isnotnull(name), F.col("position"))).alias(name) for name in columns])
+        .select(*SPLIT, *[F.last(name, ignorenulls=True).over(earlier_splits).alias(f"_{name}") for name in columns])
     )
     so_far = Window.partitionBy(*SPLIT).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        records.withColumns(keys)
-        .join(inherited, list(SPLIT))
-        .withColumns({tag: F.coalesce(F.last(tag, ignorenulls=True).over(so_far), f"_{tag}") for tag in keys})
+    return records.join(inherited, list(SPLIT)).withColumns(
+        {name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), f"_{name}") for name in columns}
     )
 
 
-def read_report(spark: SparkSession, report: Report, folder: str) -> DataFrame:
+def read_report(spark: SparkSession, report: Report, edition: str) -> DataFrame:
     """Read a report that ``write_report`` wrote back into typed fact rows, named by ``report``."""
-    end_tag = f"</{report.sale_tag}>"
-    records = read_records(spark, [f"{folder}/{report.name}"], end_tag).withColumn("report", F.lit(report.name))
-    if report.levels:
-        records = _with_ancestors(records, report.levels)
-    start = F.instr("value", f"<{report.sale_tag}{' ' if report.sale_attributes else '>'}")
-    sale = _parse(F.concat(F.substr("value", start), F.lit(end_tag)), report.sale_attributes, report.sale_children)
-    return (
-        # The last record of a part file may hold only parents' tags.
-        records.where(start > 0)
-        .withColumn("sale", sale)
-        .select("report", "sale.*", *[f"{level.tag}.*" for level in report.levels])
-        .select("report", *FACT_COLUMNS)
-    )
+    records = _parsed_records(spark, report, edition)
+    if parents := [level.tag for level in report.levels]:
+        records = _carry_forward(materialize(records, f"{report.name}-report"), parents)
+    sales = records.select("report", F.inline(F.array("sale")), *[f"{parent}.*" for parent in parents])
+    return sales.where("sales_id IS NOT NULL").select("report", *FACT_COLUMNS)
 
 
-def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+def read_reports(spark: SparkSession, edition: str) -> DataFrame:
     """The sales of all four reports."""
-    return reduce(DataFrame.union, [read_report(spark, report, folder) for report in REPORTS])
+    return reduce(DataFrame.union, run_together(spark, *[partial(read_report, spark, r, edition) for r in REPORTS]))

@@ -81,9 +81,17 @@ def run_sql(folder, statement):
         return result.columns, result.fetchall()
 
 
+def _comparable(value):
+    if isinstance(value, float):
+        return float(f"{value:.9g}")
+    if isinstance(value, dict):
+        return tuple((key, _comparable(item)) for key, item in value.items())
+    return tuple(map(_comparable, value)) if isinstance(value, list) else value
+
+
 def bag(records):
     """Rows as a multiset, with floating-point values cut to nine significant digits."""
-    return Counter(tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in record) for record in records)
+    return Counter(tuple(map(_comparable, record)) for record in records)
 
 
 def rows(frame, *columns):

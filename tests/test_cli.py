@@ -24,8 +24,9 @@ def test_generated_feeds_run_through_to_the_reports(tmp_path, capsys):
     assert run("generate", "--output", inbox / "1", "--sales", 200, "--run-date", "2025-03-01") == 0
     assert run("run", "--input", inbox, "--output", output, "--encoding", "utf-8", "--run-date", "2025-03-01") == 0
     assert "drop 1: loaded (10 books staged, 200 sales staged)" in capsys.readouterr().out
+    edition = output / "reports" / "edition-000001"
     for name in ("flat", "client", "book", "country"):
-        assert len(list(ElementTree.fromstring(document_bytes(output / "reports" / name)).iter("SalesId"))) == 200
+        assert len(list(ElementTree.fromstring(document_bytes(edition / name)).iter("SalesId"))) == 200
 
 
 def test_the_steps_can_be_run_one_by_one(spark, tmp_path, capsys):
@@ -42,6 +43,9 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, capsys):
     assert "night shift" in capsys.readouterr().out
     assert run("purge-log", *output) == 0
     assert run("reports", *output) == 0
+    assert "edition-000002" in capsys.readouterr().out
+    assert run("list-obsolete", *output) == 0
+    assert [line[-14:] for line in capsys.readouterr().out.split() if "edition" in line] == ["edition-000001"]
 
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert rows(warehouse.read(FACT), "sales_id", "client_name", "batch_id") == [("-2", "Shop", 5), ("1", "Żółw", 5)]
@@ -62,5 +66,5 @@ def test_a_rejected_drop_does_not_stop_later_ones(spark, tmp_path, capsys):
 
 
 def test_a_query_can_be_saved_as_parquet(spark, small_dir, tmp_path):
-    assert run("query", "feeds_not_empty", "--input", small_dir, "--output", tmp_path / "result") == 0
+    assert run("query", "feeds_not_empty", "--input", small_dir, "--result", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["batch_id", "feed", "row_count", "passed"]

@@ -5,6 +5,7 @@ import gzip
 import io
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallyshelf.operators.lines import feed_rows, parse_lines
 from tallyshelf.operators.validation import violations
 from tallyshelf.schemas import BOOKS, CLIENT, SALES
 from tallyshelf.sources import feed_files
+from tallyshelf.sources.editions import current_edition
 from tests.support import bag, batch, book, file_lines, read_rows, rows, sale
 
 
@@ -91,17 +93,17 @@ def test_exports_are_what_the_csv_module_would_write(spark, hostile_dir, tmp_pat
     feed_files.write_feed(sales, SALES, str(tmp_path / "all"), rows_per_file=50)
     assert bag(_csv_records(tmp_path / "all", 50)) == bag([row[name] or "" for name in SALES.columns] for row in sent)
 
-    feed_files.write_feed_by_batch(sales.where("batch_id IN (1, 4)"), SALES, str(tmp_path / "each"), rows_per_file=7)
+    edition = feed_files.export_batches(sales.where("batch_id IN (1, 4)"), SALES, str(tmp_path), rows_per_file=7)
     for batch_id in (1, 4):
         expected = [[row[name] or "" for name in SALES.columns] for row in sent if row["batch_id"] == batch_id]
-        assert bag(_csv_records(tmp_path / "each" / f"batch_id={batch_id}", 7)) == bag(expected)
+        assert bag(_csv_records(Path(edition, f"batch_id={batch_id}"), 7)) == bag(expected)
 
 
 def test_an_export_replaces_the_earlier_one(spark, dataset, tmp_path):
     looks_like_header = {name: name for name in SALES.columns} | {"batch_id": 2}
     for content in ([sale()], [looks_like_header]):
-        feed_files.write_feed_by_batch(dataset(sales_feed=content).read("sales_feed"), SALES, str(tmp_path))
-    assert rows(feed_files.read_exported_records(spark, str(tmp_path))) == [(2, SALES.header)]
+        feed_files.export_batches(dataset(sales_feed=content).read("sales_feed"), SALES, str(tmp_path))
+    assert rows(feed_files.read_exported_records(spark, current_edition(spark, str(tmp_path)))) == [(2, SALES.header)]
 
 
 def test_generated_feeds_pass_every_rule_and_cover_their_ranges(spark, dataset):

@@ -79,7 +79,7 @@ def test_a_full_refresh_keeps_the_old_contents_when_rejected(warehouse, files):
 
 @pytest.mark.parametrize(("gate", "published"), [(False, ["0", "1", "2"]), (True, ["0", "1"])])
 def test_only_the_gate_keeps_an_invalid_batch_out(three_batches, gate, published):
-    warehouse = three_batches.scratch_warehouse(FACT, LOG_HEADERS, LOG_DETAILS)
+    warehouse = three_batches.warehouse(FACT, LOG_HEADERS, LOG_DETAILS)
     outcome = publish(warehouse, three_batches.deliveries(), gate)
     assert values(outcome.fact, "sales_id") == published
     assert rows(outcome.batches, "batch_id", "cause") == [
@@ -89,12 +89,12 @@ def test_only_the_gate_keeps_an_invalid_batch_out(three_batches, gate, published
     ]
     assert rows(outcome.log_headers, "error_log_id", "rule_name") == [(1, "sales_gross_reconciles")]
     assert rows(outcome.log_details) == [(1, "1")]
-    report = ElementTree.fromstring(document_bytes(f"{warehouse.reports_folder}/client"))
+    report = ElementTree.fromstring(document_bytes(f"{warehouse.current_reports()}/client"))
     assert [element.text for element in report.iter("SalesId")] == published
 
 
 def test_a_stopped_run_has_logged_its_batch_but_not_applied_it(three_batches):
-    warehouse = three_batches.scratch_warehouse(FACT)
+    warehouse = three_batches.warehouse(FACT)
     with pytest.raises(RunStopped):
         publish(warehouse, three_batches.deliveries(), stop_in=2)
     assert values(warehouse.read(LOG_HEADERS), "batch_id") == [2]
@@ -104,21 +104,22 @@ def test_a_stopped_run_has_logged_its_batch_but_not_applied_it(three_batches):
 def test_a_run_that_crashes_before_each_commit_ends_like_an_undisturbed_one(spark, three_batches, monkeypatch):
     def contents(warehouse):
         tables = [rows(warehouse.read(table)) for table in (FACT, LOG_HEADERS, LOG_DETAILS, PUBLISHED_BATCHES)]
-        return tables, document_bytes(f"{warehouse.reports_folder}/book")
+        return tables, document_bytes(f"{warehouse.current_reports()}/book")
 
-    calm, shaky = (three_batches.scratch_warehouse(FACT, LOG_HEADERS, LOG_DETAILS) for _ in range(2))
+    calm, shaky = (three_batches.warehouse(FACT, LOG_HEADERS, LOG_DETAILS) for _ in range(2))
     publish(calm, three_batches.deliveries())
 
     write, attempted = Location.write_new_text, set()
 
     def crash_on_first_attempt(location, text):
-        if location.uri not in attempted:
-            attempted.add(location.uri)
+        name = location.uri.rpartition("/")[2]
+        if name not in attempted:
+            attempted.add(name)
             raise OSError("power cut")
         write(location, text)
 
     monkeypatch.setattr(Location, "write_new_text", crash_on_first_attempt)
-    for _ in range(3):
+    for _ in ("log", "fact", "reports", "end of run"):
         with pytest.raises(OSError, match="power cut"):
             publish(Warehouse(spark, shaky.root), three_batches.deliveries())
     publish(Warehouse(spark, shaky.root), three_batches.deliveries())

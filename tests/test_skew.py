@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyshelf.operators.baskets import bought_together
 from tallyshelf.operators.components import connected_components
+from tallyshelf.operators.diagnostics import amount_mismatches
 from tallyshelf.operators.fact import key_conflicts, with_book
 from tallyshelf.operators.identity import similar_names
+from tallyshelf.operators.joins import skew_join
 from tallyshelf.operators.ordering import with_running_total
 from tallyshelf.operators.purchase_graph import book_centrality
 from tallyshelf.operators.upsert import prepare_load
@@ -45,10 +47,16 @@ def test_a_best_seller_is_split_over_several_join_tasks(spark, configure, capsys
     assert "skew=true" in executed_plan(with_book(sales, books).agg(F.max("sales_id"), F.sum("listings")), capsys)
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="hash differently"):
+        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_a_book_with_many_copies_does_not_multiply_its_sales(spark):
     sales, books = copies(spark, sale(), 200_000), copies(spark, book(), 200_000)
     assert rows(key_conflicts(sales, books)) == [(1, "1", 200_000**2, 200_000, "both")]
     assert [verdict.conflicting_ids for verdict in prepare_load(sales, books).verdicts] == [1]
+    assert amount_mismatches(sales, books.union(copies(spark, book(netto_value="11"), 1))).count() == 200_000
 
 
 def test_a_single_rule_reads_only_its_columns(spark, small_dir, capsys):

@@ -84,8 +84,19 @@ def test_replacing_partitions_keeps_other_files_and_refuses_stray_rows(store, fr
     assert second.partitions_changed_since(first, BY_KIND) == {"2", "3"}
 
 
+def test_only_unused_folders_are_obsolete(store, frame):
+    with store.update() as first:
+        first.replace(PLAIN, frame(("a", 1)))
+        first.replace(BY_KIND, frame(("1", 1), ("2", 2)))
+    assert store.obsolete_folders() == []
+    with store.update() as second:
+        second.replace(PLAIN, frame(("a", 2)))
+        second.replace_partitions(BY_KIND, frame(("2", 20)), {"2"})
+    assert store.obsolete_folders() == first.folders(PLAIN) + first.folders(BY_KIND, {"2"})
+
+
 def test_reopening_a_warehouse_keeps_its_rows(spark, dataset):
-    warehouse = dataset(sales_fact=[stored("1"), stored("2", date(2024, 5, 5))]).scratch_warehouse(FACT)
+    warehouse = dataset(sales_fact=[stored("1"), stored("2", date(2024, 5, 5))]).warehouse(FACT)
     reopened = Warehouse(spark, warehouse.root)
     assert reopened.version() == 1
     assert rows(reopened.read(FACT), "sales_id", "batch_id") == [("1", None), ("2", None)]

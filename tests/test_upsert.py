@@ -47,7 +47,7 @@ def test_all_batches_at_once_equal_one_after_another(dataset, seed):
     data = dataset(sales_fact=fact, books_feed=books, sales_feed=sales)
     expected = apply_one_by_one(fact, sales, books)
 
-    warehouse = data.scratch_warehouse(FACT)
+    warehouse = data.warehouse(FACT)
     load = upsert(warehouse, data)
     assert {verdict.committed for verdict in load.verdicts} == {True, False}
     assert rows(warehouse.read(FACT), "sales_id", "client_name") == sorted(expected[39].items())
@@ -72,7 +72,7 @@ def test_a_rollback_changes_nothing_and_names_its_cause(dataset, caplog):
         books_feed=[book("1", 1), book("1", 1), book("1", 2)],
         sales_feed=[sale("1", 1), sale("1", 2, book_id="9"), sale("2", 2, sale_date="1999-13-45")],
     )
-    warehouse = data.scratch_warehouse(FACT)
+    warehouse = data.warehouse(FACT)
     version = warehouse.version()
     causes = [verdict.cause for verdict in upsert(warehouse, data).verdicts]
     assert causes == ["repeated sale ids: 1", "rows that cannot be stored: 1"]
@@ -111,7 +111,7 @@ def test_quarantine_keeps_rows_as_sent_and_a_rerun_adds_nothing(dataset):
         books_feed=[book()],
         sales_feed=[sale("1"), sale("2"), sale("3 ", client_name=None), sale("4"), sale("4")],
     )
-    warehouse = data.scratch_warehouse(FACT)
+    warehouse = data.warehouse(FACT)
     for _ in range(2):
         with warehouse.update() as update:
             upsert_sound_rows(update, data.deliveries())
