@@ -145,6 +145,13 @@ def _purge_log(spark: SparkSession, options: Options) -> bool:
     return True
 
 
+def _sql(spark: SparkSession, options: Options) -> bool:
+    """Run a Spark SQL query over the warehouse's tables."""
+    Warehouse(spark, options.warehouse).register_views()
+    spark.sql(options.statement).show(options.rows, truncate=False)
+    return True
+
+
 def _list_obsolete(spark: SparkSession, options: Options) -> bool:
     """List the folders of earlier versions and editions. They can be removed while no job is running."""
     for folder in Warehouse(spark, options.warehouse).obsolete_folders():
@@ -194,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, stored, stamped, gated)
     add("reports", _reports, stored)
     add("show-log", _show_log, stored, shown)
+    add("sql", _sql, stored, shown).add_argument("statement")
     add("list-obsolete", _list_obsolete, stored)
     add("purge-log", _purge_log, stored).add_argument("--before", type=datetime.fromisoformat)
 

@@ -22,7 +22,7 @@ from tallyshelf.operators.validation import first_failures
 from tallyshelf.schemas import BATCHES_SCHEMA, BOOKS, SALES, Feed
 from tallyshelf.session import control_frame, run_together
 from tallyshelf.sources.store import Snapshot, Update
-from tallyshelf.sources.warehouse import PUBLISHED_BATCHES, REJECTED_LINES, STAGING, Warehouse
+from tallyshelf.sources.warehouse import OPEN_RUN, PUBLISHED_BATCHES, REJECTED_LINES, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -134,7 +134,9 @@ def _load(
 
 
 def _mark_unpublished(update: Update, drop_ids: Sequence[int]) -> None:
-    """A drop that is loaded again is due for publishing again."""
+    """A drop that is loaded again is due for publishing again, and an interrupted run must check it anew."""
+    for drop_id in drop_ids:
+        (update.notes.get(OPEN_RUN) or {}).pop(str(drop_id), None)
     if update.folders(PUBLISHED_BATCHES):
         update.replace(PUBLISHED_BATCHES, update.read(PUBLISHED_BATCHES).where(~among("batch_id", drop_ids)))
 

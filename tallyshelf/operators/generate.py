@@ -14,7 +14,7 @@ from tallyshelf.schemas import BOOKS, CLIENT, SALES
 
 # The values and ranges that generated feeds are drawn from.
 COUNTRIES = ("PL", "ENG")
-GENRES = ("Fantasy", "Romance", "Crime", "Thriller", "Science fiction", "Non-fiction", "History")
+GENRES = 7
 AUTHORS = 10
 PRICE_CENTS = (1_000, 5_000)
 TAX_RATE = Decimal("0.23")
@@ -49,7 +49,7 @@ def generate_books(spark: SparkSession, books: int, seed: int) -> DataFrame:
     columns = {
         "title": _label("Book", "book_id"),
         "author": _label("Author", draw_between(1, AUTHORS, "book_id", seed, "author")),
-        "genre": draw_from(GENRES, "book_id", seed, "genre"),
+        "genre": _label("Genre", draw_between(1, GENRES, "book_id", seed, "genre")),
         "descr": _label("A short description of book", "book_id"),
         "country": draw_from(COUNTRIES, "book_id", seed, "country"),
         "netto_value": price,

@@ -36,7 +36,7 @@ def _one_edit_apart(forms: DataFrame) -> DataFrame:
 def similar_names(fact: DataFrame) -> DataFrame:
     """Every two client names that differ only by case (distance 0) or also by one character (distance 1)."""
     clients = materialize(fact.select(*CLIENT).distinct().withColumn("form", F.lower("client_name")), "clients")
-    names = clients.select("form", "client_name").distinct()
+    names = clients.groupBy("form", "client_name").agg(F.count("*").alias("tax_ids"))
     forms = names.groupBy("form").count()
     near = (
         _one_edit_apart(forms.select("form"))
@@ -44,17 +44,25 @@ def similar_names(fact: DataFrame) -> DataFrame:
         .union(forms.where("count > 1").select("form", "form", F.lit(0)))
     )
     for side in "ab":
-        near = skew_join(near, names.toDF(f"form_{side}", f"name_{side}"), [f"form_{side}"])
+        near = skew_join(near, names.toDF(f"form_{side}", f"name_{side}", f"tax_ids_{side}"), [f"form_{side}"])
     pairs = near.where("distance = 1 OR name_a < name_b").selectExpr(
-        "least(name_a, name_b) AS name_a", "greatest(name_a, name_b) AS name_b", "distance"
+        "if(tax_ids_a < tax_ids_b, name_a, name_b) AS rarer",
+        "if(tax_ids_a < tax_ids_b, name_b, name_a) AS commoner",
+        "distance",
     )
     pairs = materialize(pairs, "similar-names")
 
+    # Starting from the name with fewer tax ids keeps a very common name from being expanded for each neighbour.
     tax_ids = clients.select(*CLIENT)
-    of_first = skew_join(pairs, tax_ids.toDF("name_a", "client_nip"), ["name_a"])
-    of_both = skew_join(of_first, tax_ids.toDF("name_b", "client_nip"), ["name_b", "client_nip"], "left_semi")
-    sharing = of_both.select("name_a", "name_b", F.lit(True).alias("shares_nip")).distinct()
-    return pairs.join(sharing, ["name_a", "name_b"], "left").fillna(False, "shares_nip")
+    of_rarer = skew_join(pairs, tax_ids.toDF("rarer", "client_nip"), ["rarer"])
+    of_both = skew_join(of_rarer, tax_ids.toDF("commoner", "client_nip"), ["commoner", "client_nip"], "left_semi")
+    sharing = of_both.select("rarer", "commoner", F.lit(True).alias("shared")).distinct()
+    return pairs.join(sharing, ["rarer", "commoner"], "left").selectExpr(
+        "least(rarer, commoner) AS name_a",
+        "greatest(rarer, commoner) AS name_b",
+        "distance",
+        "shared IS NOT NULL AS shares_nip",
+    )
 
 
 def identity_groups(fact: DataFrame) -> DataFrame:

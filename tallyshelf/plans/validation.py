@@ -1,18 +1,34 @@
 """The data-quality rules, one by one and as suites, and the diagnostics behind them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.operators import diagnostics, rules
+from tallyshelf.operators.deliveries import Deliveries
+from tallyshelf.operators.rules import Rule, Scope
 from tallyshelf.operators.validation import feed_sizes, first_failures, offending_values, scorecard
 from tallyshelf.schemas import BOOKS, SALES
-from tallyshelf.sources.dataset import Dataset
+from tallyshelf.session import empty_frame
+from tallyshelf.sources.dataset import SCHEMAS, Dataset
+
+
+def _tables_for(data: Dataset, suite: Sequence[Rule]) -> Deliveries:
+    """Open only the tables that the rules need, so that the others do not have to exist."""
+    beside_feed = {Scope.FEED: "feed_batches", Scope.DAY: "feed_batches", Scope.BOOK: "books_feed"}
+    needed = {name for rule in suite for name in (f"{rule.feed.name}_feed", beside_feed.get(rule.scope))}
+    names = ("feed_batches", "books_feed", "sales_feed")
+    return Deliveries(*[data.read(n) if n in needed else empty_frame(data.spark, SCHEMAS[n]) for n in names])
+
+
+def _check_rule(data: Dataset, rule: Rule) -> DataFrame:
+    return offending_values(_tables_for(data, [rule]), rule)
 
 
 def validate_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three catalogue rules in order, and report each batch's first failure."""
-    return first_failures(Dataset(spark, data_dir).deliveries(), rules.BOOKS_SUITE).drop("suite")
+    return first_failures(_tables_for(Dataset(spark, data_dir), rules.BOOKS_SUITE), rules.BOOKS_SUITE).drop("suite")
 
 
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,47 +48,47 @@ def feeds_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def books_unique_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the book ids that repeat within a batch."""
-    return offending_values(Dataset(spark, data_dir).deliveries(), rules.BOOKS_UNIQUE_ID)
+    return _check_rule(Dataset(spark, data_dir), rules.BOOKS_UNIQUE_ID)
 
 
 def books_non_negative_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the book ids that are negative or not 32-bit integers."""
-    return offending_values(Dataset(spark, data_dir).deliveries(), rules.BOOKS_NON_NEGATIVE_ID)
+    return _check_rule(Dataset(spark, data_dir), rules.BOOKS_NON_NEGATIVE_ID)
 
 
 def sales_unique_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sale ids that repeat within a batch."""
-    return offending_values(Dataset(spark, data_dir).deliveries(), rules.SALES_UNIQUE_ID)
+    return _check_rule(Dataset(spark, data_dir), rules.SALES_UNIQUE_ID)
 
 
 def sales_non_negative_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sale ids that are negative or not 32-bit integers."""
-    return offending_values(Dataset(spark, data_dir).deliveries(), rules.SALES_NON_NEGATIVE_ID)
+    return _check_rule(Dataset(spark, data_dir), rules.SALES_NON_NEGATIVE_ID)
 
 
 def sales_date_in_past(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sale dates that, compared as text, are not before the day of their delivery."""
-    return offending_values(Dataset(spark, data_dir).deliveries(), rules.SALES_DATE_IN_PAST)
+    return _check_rule(Dataset(spark, data_dir), rules.SALES_DATE_IN_PAST)
 
 
 def sales_book_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sold books that the batch's catalogue does not list."""
-    return offending_values(Dataset(spark, data_dir).deliveries(), rules.SALES_BOOK_EXISTS)
+    return _check_rule(Dataset(spark, data_dir), rules.SALES_BOOK_EXISTS)
 
 
 def sales_price_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the books sold at a price whose text differs from the catalogue's."""
-    return offending_values(Dataset(spark, data_dir).deliveries(), rules.SALES_PRICE_MATCHES)
+    return _check_rule(Dataset(spark, data_dir), rules.SALES_PRICE_MATCHES)
 
 
 def sales_net_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the net amounts that are not price times quantity."""
-    return offending_values(Dataset(spark, data_dir).deliveries(), rules.SALES_NET_RECONCILES)
+    return _check_rule(Dataset(spark, data_dir), rules.SALES_NET_RECONCILES)
 
 
 def sales_gross_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gross amounts that are not the net plus the book's tax."""
-    return offending_values(Dataset(spark, data_dir).deliveries(), rules.SALES_GROSS_RECONCILES)
+    return _check_rule(Dataset(spark, data_dir), rules.SALES_GROSS_RECONCILES)
 
 
 def repeated_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A drop's folder holds files, or folders of files, whose names start with the name of their feed::
 
-    inbox/7/books_data.txt
+    inbox/7/books.txt
     inbox/7/sales-0000.txt
     inbox/8/sales/part-00000.txt
 """

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,9 +59,22 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
-    def make_temporary_child(self, prefix: str) -> str:
-        """Create a new, uniquely named folder in this one. It is removed when the application ends."""
+    def _make_child(self, prefix: str) -> "Location":
         child = Location(self._spark, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(child._path)
+        return child
+
+    def child_until_exit(self, prefix: str) -> str:
+        """Create a new, uniquely named folder in this one. It is removed when the application ends."""
+        child = self._make_child(prefix)
         self._fs.deleteOnExit(child._path)
         return child.uri
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Create a new, uniquely named folder in this one. It is removed on leaving the block."""
+        child = self._make_child(prefix)
+        try:
+            yield child.uri
+        finally:
+            self._fs.delete(child._path, True)

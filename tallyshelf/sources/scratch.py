@@ -7,6 +7,8 @@ when they really are small.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -29,16 +31,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet and that lasts until the application ends."""
+def _run_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _run_folders:
-        _run_folders[context] = Location(spark, shared_folder(spark)).make_temporary_child("tallyshelf")
-    return f"{_run_folders[context]}/{label}-{uuid.uuid4().hex}"
+        _run_folders[context] = Location(spark, shared_folder(spark)).child_until_exit("tallyshelf")
+    return _run_folders[context]
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table."""
-    path = scratch_path(rows.sparkSession, label)
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing has used yet and that lasts until the application ends."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return that table."""
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block, so that a stream does not pile up scratch tables."""
+    with Location(rows.sparkSession, _run_folder(rows.sparkSession)).temporary_child(label) as folder:
+        yield _write_and_read(rows, f"{folder}/rows")

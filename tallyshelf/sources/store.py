@@ -13,6 +13,7 @@ after later updates. A store takes one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -45,6 +46,10 @@ class Table:
         return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
 
+def _version_file(spark: SparkSession, root: str, version: int) -> Location:
+    return Location(spark, f"{root}/_versions/{version:010d}.json")
+
+
 class Snapshot:
     """One version of a store. ``notes`` holds what jobs have recorded about their progress."""
 
@@ -52,13 +57,10 @@ class Snapshot:
         self.spark = spark
         self.root = root
         self.version = version
-        state = json.loads(self._version_file(version).read_text()) if version else {}
+        state = json.loads(_version_file(spark, root, version).read_text()) if version else {}
         self.notes: dict[str, Any] = state.get("notes", {})
         self._tables: dict[str, dict[str, str | None]] = state.get("tables", {})
 
-    def _version_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
-
     def _partition_folders(self, folder: str) -> dict[str, str]:
         names = Location(self.spark, f"{self.root}/{folder}").children()
         return {f"{folder}/{name}": name.removeprefix("part=") for name in names if name.startswith("part=")}
@@ -153,9 +155,18 @@ class Store:
         self.root = Location(spark, root or scratch_path(spark, "store")).uri
 
     def version(self) -> int:
-        """The number of the latest version; 0 for a store that has never been updated."""
-        names = Location(self.spark, f"{self.root}/_versions").children()
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """The number of the latest version; 0 for a store that has never been updated.
+
+        Versions have no gaps, so a few probes find it. Listing them would slow a long-running stream down.
+        """
+
+        def is_missing(version: int) -> bool:
+            return not _version_file(self.spark, self.root, version).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 4
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest version, or an earlier one."""
@@ -194,4 +205,4 @@ class Store:
         unchanged = update._state()
         yield update
         if update._state() != unchanged:
-            update._version_file(update.version + 1).write_new_text(update._state())
+            _version_file(self.spark, self.root, update.version + 1).write_new_text(update._state())

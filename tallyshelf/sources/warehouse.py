@@ -51,6 +51,9 @@ PUBLISHED_BATCHES = Table(
     ),
 )
 
+# The note that holds the findings of the publishing run in progress, by batch. It is null once a run has finished.
+OPEN_RUN = "open_publishing_run"
+
 TABLES = (
     *STAGING.values(),
     FACT,
@@ -75,6 +78,12 @@ class Warehouse(Store):
             for table in TABLES:
                 update.create(table, (adopt or {}).get(table))
 
+    def register_views(self) -> None:
+        """Give each table, as it is now, a temporary view of its name."""
+        latest = self.snapshot()
+        for table in TABLES:
+            latest.read(table).createOrReplaceTempView(table.name)
+
     @property
     def reports_folder(self) -> str:
         return f"{self.root}/reports"

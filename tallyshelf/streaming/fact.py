@@ -8,7 +8,7 @@ from tallyshelf.jobs.upsert import replace_sales
 from tallyshelf.operators.deliveries import among
 from tallyshelf.operators.fact import trim_sales, with_book, with_fact_types
 from tallyshelf.schemas import FACT_COLUMNS, FACT_SCHEMA, LONG, schema
-from tallyshelf.sources.scratch import materialize
+from tallyshelf.sources.scratch import materialized
 from tallyshelf.sources.store import Store, Table, Update
 from tallyshelf.streaming.sink import start_stream
 
@@ -39,9 +39,9 @@ def upsert_arrivals(sales: DataFrame, books: DataFrame, store: Store, every: str
         batch_ids = [row.batch_id for row in arrived.select("batch_id").distinct().collect()]
         fit = with_book(trim_sales(arrived).where("fit"), books.where(among("batch_id", batch_ids)))
         claims = with_fact_types(fit.where("fit_listings > 0")).withColumnRenamed("fit_listings", "copies")
-        claims = materialize(claims.select(*LIVE_FACT.schema.names), "claims")
-        rivals = update.read(LIVE_FACT).where("batch_id IS NOT NULL")
-        ids = claims.select("sales_id").distinct()
-        replace_sales(update, LIVE_FACT, ids, _winners(claims.union(rivals.join(ids, "sales_id", "left_semi"))))
+        with materialized(claims.select(*LIVE_FACT.schema.names), "claims") as claims:
+            ids = claims.select("sales_id").distinct()
+            rivals = update.read(LIVE_FACT).where("batch_id IS NOT NULL").join(ids, "sales_id", "left_semi")
+            replace_sales(update, LIVE_FACT, ids, _winners(claims.union(rivals)))
 
     return start_stream("fact", sales, store, [LIVE_FACT], merge, every)

@@ -41,6 +41,8 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, capsys):
     assert run("publish", *output, "--user", "night shift") == 1
     assert run("show-log", *output) == 0
     assert "night shift" in capsys.readouterr().out
+    assert run("sql", *output, "SELECT sum(brutto_value) FROM sales_fact") == 0
+    assert "49.20" in capsys.readouterr().out
     assert run("purge-log", *output) == 0
     assert run("reports", *output) == 0
     assert "edition-000002" in capsys.readouterr().out

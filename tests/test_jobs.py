@@ -139,3 +139,12 @@ def test_a_corrected_drop_is_published_again(warehouse, files):
 
     assert load_and_publish("1") == ([(False, 0)], 1)
     assert load_and_publish("24.6") == ([(True, 1)], 0)
+
+
+def test_a_drop_reloaded_during_an_interrupted_run_is_checked_again(warehouse, files):
+    load_books(warehouse, *files(BOOKS, {1: [book()]}))
+    load_sales(warehouse, *files(SALES, {1: [sale()]}))
+    with pytest.raises(RunStopped):
+        publish(warehouse, staged_deliveries(warehouse.snapshot()), gate=True, stop_in=1)
+    load_sales(warehouse, *files(SALES, {1: [sale(brutto_value="1")]}))
+    assert publish(warehouse, staged_deliveries(warehouse.snapshot()), gate=True).fact.isEmpty()

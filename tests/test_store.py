@@ -8,7 +8,8 @@ import pytest
 from tallyshelf.schemas import LONG, TEXT, schema
 from tallyshelf.session import control_frame
 from tallyshelf.sources.catalog import CORE_TABLES, Database
-from tallyshelf.sources.scratch import shared_folder
+from tallyshelf.sources.files import Location
+from tallyshelf.sources.scratch import materialized, shared_folder
 from tallyshelf.sources.store import Store, Table
 from tallyshelf.sources.warehouse import FACT, Warehouse
 from tests.support import rows, stored, values
@@ -56,6 +57,19 @@ def test_earlier_versions_and_open_frames_stay_readable(store, frame):
     assert store.read(PLAIN).isEmpty() and store.read(PLAIN).schema == COLUMNS
 
 
+def test_the_latest_version_is_found_among_many(store):
+    for number in range(1, 70):
+        with store.update() as update:
+            update.notes["number"] = number
+        assert store.version() == number
+
+
+def test_a_scratch_table_of_a_block_is_gone_afterwards(spark, frame):
+    with materialized(frame(("a", 1)), "test") as table:
+        assert rows(table) == [("a", 1)]
+    assert not any(Location(spark, path).exists() for path in table.inputFiles())
+
+
 def test_the_second_of_two_writers_fails(store):
     with pytest.raises(FileExistsError), store.update() as slow:
         slow.notes["by"] = "slow"
