@@ -1,9 +1,9 @@
 """Totals, rankings and outliers over the sales fact.
 
-Windows run only over aggregated rows: a client's months, or the best books that each task has kept.
+Windows run only over aggregated rows: the months of a client or book, or the best books that each task has kept.
 """
 
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ from tallyshelf.operators.ordering import with_running_total
 from tallyshelf.schemas import CLIENT, TOTAL
 from tallyshelf.sources.scratch import materialize
 
+_MONTH = ["country", "sale_year", "month_no"]
+_LEVELS = {"month": _MONTH, "year": _MONTH[:2], "country": _MONTH[:1], "all": []}
+_ROLLUP_MEASURES = ("sale_count", "units", "unreadable_quantities", "net", "gross", "client_count", "book_count")
+
 
 def _totals() -> list[Column]:
     return [
@@ -38,43 +42,51 @@ def vat_totals(fact: DataFrame) -> DataFrame:
     )
 
 
+def _first_appearances(sales: DataFrame, entity: Sequence[str], name: str) -> DataFrame:
+    """Per country and month, how many entities appear there for the first time within each level's group.
+
+    Unlike distinct counts, these add up: a level's distinct count is the sum of ``<name>_<level>`` over its months.
+    """
+    in_order = Window.partitionBy(*entity).orderBy(*_MONTH)
+    is_first = {}
+    for level, columns in _LEVELS.items():
+        group = F.struct(F.lit(level), *columns)
+        is_first[f"{name}_{level}"] = ~group.eqNullSafe(F.lag(group).over(in_order))
+    months = sales.select(*entity, *_MONTH).distinct().withColumns(is_first)
+    return months.groupBy(*_MONTH).agg(*[F.count_if(flag).alias(flag) for flag in is_first])
+
+
 def rollup_totals(fact: DataFrame) -> DataFrame:
     """Totals and exact client and book counts by month, year and country, and over all sales.
 
-    One ``rollup`` with two distinct counts would copy every sale twelve times. Instead each measure is reduced
-    to months first, and only those rows are rolled up.
+    One ``rollup`` with two distinct counts would copy every sale twelve times. Instead every measure is brought
+    into a form that adds up, and only one row per country and month is rolled up.
     """
-    group = ["country", "sale_year", "month_no"]
     sales = fact.withColumns(
         {"sale_year": F.year("sale_date"), "month_no": F.month("sale_date"), "units": to_integer("quantity_sold")}
     )
-    additive = ["sale_count", "units", "unreadable_quantities", "net", "gross"]
-    months = sales.groupBy(*group).agg(
+    totals = sales.groupBy(*_MONTH).agg(
         *_totals(),
         F.zeroifnull(F.sum("units")).alias("units"),
         F.count_if(F.isnull("units")).alias("unreadable_quantities"),
     )
+    months = totals.join(_first_appearances(sales, CLIENT, "clients"), _MONTH)
+    months = months.join(_first_appearances(sales, ["book_id"], "books"), _MONTH)
 
-    def distinct_count(columns: tuple[str, ...], name: str) -> DataFrame:
-        monthly = sales.select(*group, *columns).distinct()
-        return monthly.rollup(*group).agg(F.count_distinct(*columns).alias(name))
+    def of_level(value: Callable[[str], Column]) -> Column:
+        """``grouping_id`` has one bit set for each column that is rolled up."""
+        return F.get(F.array(*map(value, _LEVELS)), F.bit_count(F.grouping_id()))
 
-    measures = [
-        months.rollup(*group).agg(*[F.sum(name).alias(name) for name in additive]),
-        distinct_count(CLIENT, "client_count"),
-        distinct_count(("book_id",), "book_count"),
-    ]
-    level = (
-        F.when(F.isnull("country"), "all")
-        .when(F.isnull("sale_year"), "country")
-        .when(F.isnull("month_no"), "year")
-        .otherwise("month")
-    )
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), measures)
-        .groupBy(level.alias("level"), *group)
-        .agg(*[F.max(name).alias(name) for name in (*additive, "client_count", "book_count")])
-        .withColumns({name: F.col(name).cast(TOTAL) for name in ("net", "gross")})
+        months.rollup(*_MONTH)
+        .agg(
+            of_level(F.lit).alias("level"),
+            *[F.sum(name).alias(name) for name in ("sale_count", "units", "unreadable_quantities")],
+            *[F.sum(name).cast(TOTAL).alias(name) for name in ("net", "gross")],
+            of_level(lambda level: F.sum(f"clients_{level}")).alias("client_count"),
+            of_level(lambda level: F.sum(f"books_{level}")).alias("book_count"),
+        )
+        .select("level", *_MONTH, *_ROLLUP_MEASURES)
     )
 
 

@@ -21,6 +21,12 @@ from tallyshelf.schemas import FACT_COLUMNS, SALES
 from tallyshelf.sources.scratch import materialize
 
 
+def of_last_batch(rows: DataFrame) -> DataFrame:
+    """Of rows that are unique by ``sales_id`` and ``batch_id``, keep each id's row of its highest batch."""
+    next_batch = F.lead("batch_id").over(Window.partitionBy("sales_id").orderBy("batch_id"))
+    return rows.withColumn("next_batch", next_batch).where("next_batch IS NULL").drop("next_batch")
+
+
 @dataclass(frozen=True)
 class Verdict:
     """Whether one batch can be stored. Sales without a book (orphans) never stand in the way."""
@@ -62,8 +68,7 @@ class Writes:
 
     def last(self) -> DataFrame:
         """Of ``rows``, that of the last batch which names each id."""
-        place = F.row_number().over(Window.partitionBy("sales_id").orderBy(F.desc("batch_id")))
-        return self.rows().withColumn("place", place).where("place = 1").drop("place")
+        return of_last_batch(self.rows())
 
 
 @dataclass(frozen=True)

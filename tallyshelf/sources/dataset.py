@@ -22,7 +22,8 @@ SCHEMAS = {
     "error_log_details": schemas.LOG_DETAILS_SCHEMA,
 }
 
-_FEWEST_ROWS_PER_TASK = 20_000
+_FEWEST_ROWS_PER_TASK = 25_000
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -41,15 +42,16 @@ class Dataset:
     def read_spread(self, name: str) -> DataFrame:
         """Like ``read``, for work that costs much per row.
 
-        Spark cannot split a row group, so a lone file with few of them would leave most cores idle. Only such a
-        file is shuffled; any other table is read as it is.
+        Spark splits a file by bytes and never inside a row group, so a lone file can leave most cores idle. Only
+        such a file is shuffled; any other table is read as it is.
         """
         rows, location = self.read(name), Location(self.spark, self.path(name))
         if not location.is_file():
             return rows
         groups = location.parquet_row_groups()
         tasks = min(self.spark.sparkContext.defaultParallelism, sum(groups) // _FEWEST_ROWS_PER_TASK)
-        return rows.repartition(tasks) if tasks > 3 * len(groups) else rows
+        splits = min(len(groups), 1 + location.size() // _SMALLEST_SPLIT_BYTES)
+        return rows.repartition(tasks) if tasks > 2 * splits else rows
 
     def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
         """The table as a stream of its files, including those that are added later."""

@@ -26,6 +26,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
     def children(self) -> list[str]:
         """The sorted names inside this folder; none if it does not exist."""
         if not self.exists():

@@ -1,12 +1,13 @@
 """Keeping the fact current from a stream of new and corrected sales."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyshelf.jobs.upsert import replace_sales
 from tallyshelf.operators.deliveries import among
 from tallyshelf.operators.fact import trim_sales, with_book, with_fact_types
+from tallyshelf.operators.upsert import of_last_batch
 from tallyshelf.schemas import FACT_COLUMNS, FACT_SCHEMA, LONG, schema
 from tallyshelf.sources.scratch import materialized
 from tallyshelf.sources.store import Store, Table, Update
@@ -18,14 +19,10 @@ LIVE_FACT = Table("live_sales_fact", schema(FACT_SCHEMA, batch_id=LONG, copies=L
 
 def _winners(claims: DataFrame) -> DataFrame:
     """For each id, the greatest row of its highest batch, with the copies in that batch added up."""
-    highest_first = Window.partitionBy("sales_id").orderBy(F.desc("batch_id"))
-    return (
-        claims.groupBy("sales_id", "batch_id")
-        .agg(F.max(F.struct(*FACT_COLUMNS)).alias("row"), F.sum("copies").alias("copies"))
-        .withColumn("place", F.row_number().over(highest_first))
-        .where("place = 1")
-        .select("row.*", "batch_id", "copies")
+    per_batch = claims.groupBy("sales_id", "batch_id").agg(
+        F.max(F.struct(*FACT_COLUMNS)).alias("row"), F.sum("copies").alias("copies")
     )
+    return of_last_batch(per_batch).select("row.*", "batch_id", "copies")
 
 
 def upsert_arrivals(sales: DataFrame, books: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
