@@ -45,12 +45,8 @@ def _is_fit(fields: tuple[Field, ...]) -> Column:
     return F.isnull(F.coalesce(*map(_problem, fields)))
 
 
-def _as_stored(name: str) -> Column:
-    return F.col(name).try_cast(FACT_SCHEMA[name].dataType)
-
-
 def _terms() -> Column:
-    return F.struct("country", _as_stored("vat").alias("vat"))
+    return F.struct("country", to_number("vat", "decimal(18,2)").alias("vat"))
 
 
 def trim_sales(sales: DataFrame) -> DataFrame:
@@ -96,7 +92,7 @@ def with_fact_types(rows: DataFrame) -> DataFrame:
             "country": F.col("terms.country"),
             "vat": F.col("terms.vat"),
             "sale_month": month_key("sale_date"),
-            **{name: _as_stored(name) for name in typed},
+            **{name: F.col(name).try_cast(FACT_SCHEMA[name].dataType) for name in typed},
         }
     )
 

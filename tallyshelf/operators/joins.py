@@ -17,7 +17,7 @@ def skew_join(
     seller ends up in one task. Joining on a hash of the keys as well gives the join a partitioning of its
     own, and makes the sort compare numbers instead of text.
 
-    There is no broadcast hint. Spark broadcasts a side only if it measures below its own threshold.
+    There is no broadcast hint. Spark broadcasts a side only if its size is below the session's threshold.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Keys appear once, with the left's values.
     """

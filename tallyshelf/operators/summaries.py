@@ -17,7 +17,13 @@ from tallyshelf.schemas import CLIENT, TOTAL
 from tallyshelf.sources.scratch import materialize
 
 _MONTH = ["country", "sale_year", "month_no"]
-_LEVELS = {"month": _MONTH, "year": _MONTH[:2], "country": _MONTH[:1], "all": []}
+# The levels, from the finest up. Each says when one of an entity's months is its first in a group of that level.
+_LEVELS = {
+    "month": "true",
+    "year": "country IS DISTINCT FROM last_country OR sale_year != last_sale_year",
+    "country": "country IS DISTINCT FROM last_country",
+    "all": "last_country IS NULL",
+}
 _ROLLUP_MEASURES = ("sale_count", "units", "unreadable_quantities", "net", "gross", "client_count", "book_count")
 
 
@@ -48,12 +54,10 @@ def _first_appearances(sales: DataFrame, entity: Sequence[str], name: str) -> Da
     Unlike distinct counts, these add up: a level's distinct count is the sum of ``<name>_<level>`` over its months.
     """
     in_order = Window.partitionBy(*entity).orderBy(*_MONTH)
-    is_first = {}
-    for level, columns in _LEVELS.items():
-        group = F.struct(F.lit(level), *columns)
-        is_first[f"{name}_{level}"] = ~group.eqNullSafe(F.lag(group).over(in_order))
-    months = sales.select(*entity, *_MONTH).distinct().withColumns(is_first)
-    return months.groupBy(*_MONTH).agg(*[F.count_if(flag).alias(flag) for flag in is_first])
+    months = sales.select(*entity, *_MONTH).distinct()
+    months = months.withColumns({f"last_{column}": F.lag(column).over(in_order) for column in ("country", "sale_year")})
+    firsts = [F.count_if(F.expr(is_first)).alias(f"{name}_{level}") for level, is_first in _LEVELS.items()]
+    return months.groupBy(*_MONTH).agg(*firsts)
 
 
 def rollup_totals(fact: DataFrame) -> DataFrame:

@@ -54,22 +54,18 @@ class Writes:
 
     ``inserts`` holds fact rows with their ``batch_id``. ``deletes`` holds the ``batch_id`` and ``sales_id`` of ids
     that a batch removes without inserting them again. An id stands at most once per batch in the two together.
-    ``ids`` names every ``sales_id`` in either, and is far cheaper to compute.
+    ``keys`` has the ``batch_id`` and ``sales_id`` of both, perhaps repeatedly, and is far cheaper to compute.
     """
 
     inserts: DataFrame
     deletes: DataFrame
-    ids: DataFrame
+    keys: DataFrame
 
     def rows(self, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
         """``batch_id``, ``sales_id`` and ``row``: a struct of the columns, which is null for a delete."""
         inserts = self.inserts.select("batch_id", "sales_id", F.struct(*columns).alias("row"))
         return inserts.unionByName(self.deletes, allowMissingColumns=True)
 
-    def last(self) -> DataFrame:
-        """Of ``rows``, that of the last batch which names each id."""
-        return of_last_batch(self.rows())
-
 
 @dataclass(frozen=True)
 class Load:
@@ -111,14 +107,25 @@ def prepare_load(sales: DataFrame, books: DataFrame) -> Load:
     writes = Writes(
         inserts=typed_pairs(sales, books.where(committed)),
         deletes=tally.where(committed).select("batch_id", "sales_id").dropna(),
-        ids=sales.select("sales_id").distinct(),
+        keys=sales.select("batch_id", "sales_id"),
     )
     return Load(verdicts, writes)
 
 
-def _stored_rows(fact: DataFrame, writes: Writes, columns: Sequence[str]) -> DataFrame:
-    """The fact rows whose ids are written to. Only these take part in the shuffles that follow."""
-    return fact.join(writes.ids, "sales_id", "left_semi").select("sales_id", F.struct(*columns).alias("row"))
+def contested_ids(fact: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ids in ``keys`` that are ``stored`` in the fact or named more than once, with their first and last batch.
+
+    Most staged sales are simply new. This pass over ids alone finds the others. Callers materialize them, so that
+    Spark knows their size: while they are few, whole rows are matched with them without being shuffled.
+    """
+    named = keys.select("batch_id", "sales_id").unionByName(fact.select("sales_id"), allowMissingColumns=True)
+    per_id = named.groupBy("sales_id").agg(
+        F.count("*").alias("mentions"),
+        F.some(F.isnull("batch_id")).alias("stored"),
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
+    )
+    return per_id.where("mentions > 1").drop("mentions")
 
 
 def transitions(fact: DataFrame, writes: Writes, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
@@ -126,7 +133,9 @@ def transitions(fact: DataFrame, writes: Writes, columns: Sequence[str] = FACT_C
 
     An id has at most one write per batch, so the window is bounded by the number of batches.
     """
-    timeline = writes.rows(columns).unionByName(_stored_rows(fact, writes, columns), allowMissingColumns=True)
+    stored = fact.select("sales_id", F.struct(*columns).alias("row"))
+    named = stored.join(writes.keys.select("sales_id").distinct(), "sales_id", "left_semi")
+    timeline = writes.rows(columns).unionByName(named, allowMissingColumns=True)
     in_load_order = Window.partitionBy("sales_id").orderBy(F.asc_nulls_first("batch_id"))
     return timeline.select(
         "batch_id", "sales_id", F.lag("row").over(in_load_order).alias("before"), F.col("row").alias("after")
@@ -136,7 +145,7 @@ def transitions(fact: DataFrame, writes: Writes, columns: Sequence[str] = FACT_C
 def net_changes(fact: DataFrame, writes: Writes) -> DataFrame:
     """The ids whose row differs once all batches are applied, with the row ``before`` and ``after``."""
     before = fact.select("sales_id", F.struct(*FACT_COLUMNS).alias("before"))
-    after = writes.last().withColumnRenamed("row", "after")
+    after = of_last_batch(writes.rows()).withColumnRenamed("row", "after")
     return after.join(before, "sales_id", "left").where("before IS DISTINCT FROM after")
 
 

@@ -53,11 +53,9 @@ class Dataset:
         splits = min(len(groups), 1 + location.size() // _SMALLEST_SPLIT_BYTES)
         return rows.repartition(tasks) if tasks > 2 * splits else rows
 
-    def stream(self, name: str, files_per_trigger: int | None = None) -> DataFrame:
-        """The table as a stream of its files, including those that are added later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    def stream(self, name: str, bytes_per_trigger: int = 1 << 40) -> DataFrame:
+        """The table as a stream of its files, including later ones. A large backlog is committed in steps."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger)
         # A file stream takes a single file only in the form of a pattern.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 

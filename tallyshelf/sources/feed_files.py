@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.evaluation import computed_once
 from tallyshelf.schemas import LINES_SCHEMA, LONG, TEXT, Feed, schema
 from tallyshelf.session import empty_frame
 from tallyshelf.sources.editions import new_edition
@@ -112,7 +113,8 @@ def write_feed(rows: DataFrame, feed: Feed, folder: str, rows_per_file: int = RO
     Spark's CSV writer would change the data: it rewrites line breaks inside fields and quotes a leading ``#``.
     """
     index_in_task = F.monotonically_increasing_id() % (1 << 33)
-    numbered = rows.select(_record(feed).alias("record"), index_in_task.alias("row_index"))
+    # Without the generator, Spark would number in-memory rows while planning, before they are dealt to tasks.
+    numbered = rows.select(computed_once(_record(feed)).alias("record")).withColumn("row_index", index_in_task)
     _write_with_headers(numbered, feed, folder, [], rows_per_file)
 
 

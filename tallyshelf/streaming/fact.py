@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyshelf.jobs.upsert import replace_sales
 from tallyshelf.operators.deliveries import among
 from tallyshelf.operators.fact import trim_sales, with_book, with_fact_types
-from tallyshelf.operators.upsert import of_last_batch
+from tallyshelf.operators.joins import skew_join
+from tallyshelf.operators.upsert import contested_ids, of_last_batch
 from tallyshelf.schemas import FACT_COLUMNS, FACT_SCHEMA, LONG, schema
 from tallyshelf.sources.scratch import materialized
 from tallyshelf.sources.store import Store, Table, Update
@@ -36,9 +37,13 @@ def upsert_arrivals(sales: DataFrame, books: DataFrame, store: Store, every: str
         batch_ids = [row.batch_id for row in arrived.select("batch_id").distinct().collect()]
         fit = with_book(trim_sales(arrived).where("fit"), books.where(among("batch_id", batch_ids)))
         claims = with_fact_types(fit.where("fit_listings > 0")).withColumnRenamed("fit_listings", "copies")
-        with materialized(claims.select(*LIVE_FACT.schema.names), "claims") as claims:
-            ids = claims.select("sales_id").distinct()
-            rivals = update.read(LIVE_FACT).where("batch_id IS NOT NULL").join(ids, "sales_id", "left_semi")
-            replace_sales(update, LIVE_FACT, ids, _winners(claims.union(rivals)))
+        fact = update.read(LIVE_FACT)
+        with (
+            materialized(claims.select(*LIVE_FACT.schema.names), "claims") as claims,
+            materialized(contested_ids(fact, claims).select("sales_id"), "contested-ids") as contested,
+        ):
+            unopposed = skew_join(claims, contested, ["sales_id"], "left_anti")
+            rivals = skew_join(claims.union(fact.where("batch_id IS NOT NULL")), contested, ["sales_id"], "left_semi")
+            replace_sales(update, LIVE_FACT, contested, unopposed.unionByName(_winners(rivals)))
 
     return start_stream("fact", sales, store, [LIVE_FACT], merge, every)

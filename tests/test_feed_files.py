@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,12 @@ def test_exports_are_what_the_csv_module_would_write(spark, hostile_dir, tmp_pat
         assert bag(_csv_records(Path(edition, f"batch_id={batch_id}"), 7)) == bag(expected)
 
 
+def test_every_file_has_a_header_when_the_rows_come_from_memory(spark, tmp_path):
+    sales = spark.createDataFrame(pa.Table.from_pylist([sale(str(n)) for n in range(20)]))
+    feed_files.write_feed(sales, SALES, str(tmp_path / "feed"))
+    assert len(_csv_records(tmp_path / "feed", 20)) == 20
+
+
 def test_an_export_replaces_the_earlier_one(spark, dataset, tmp_path):
     looks_like_header = {name: name for name in SALES.columns} | {"batch_id": 2}
     for content in ([sale()], [looks_like_header]):
