@@ -59,7 +59,9 @@ def segment(fact: DataFrame, today: date, segments: int = 5, seed: int = 1) -> D
 
     scaled = [(value - mean) / (spread or 1.0) for value, mean, spread in zip(logarithms, means, spreads)]
     points = clients.withColumn("point", F.array(*scaled))
-    model = KMeans(k=segments, seed=seed, tol=0.02).fit(points.select(array_to_vector("point").alias("features")))
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, tol=0.02, solver="row")
+    model = k_means.fit(points.select(array_to_vector("point").alias("features")))
     centres = _fill_empty_segments(points, model.clusterCenters(), segments)
     labels = sorted(range(len(centres)), key=lambda index: -centres[index][MEASURES.index("net")])
     label = F.array_position(F.lit(labels), _nearest(centres)["segment"] - 1).cast("int")

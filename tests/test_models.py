@@ -110,6 +110,11 @@ def test_distinct_points_fill_distinct_segments(spark, dataset, amounts):
     assert sorted(np.concatenate(list(segments_per_point))) == list(range(1, len(segments_per_point) + 1))
 
 
+def test_a_single_client_is_a_segment(spark, dataset):
+    folder = dataset(sales_fact=[stored("1", date(2024, 12, 31))]).folder
+    assert rows(predictions.segment_clients(spark, folder), "recency_days", "segment") == [(1, 1)]
+
+
 def test_returning_clients_get_higher_chances_without_seeing_the_future(spark, medium_dir):
     chances = predictions.predict_client_return(spark, medium_dir)
     clients = chances.toPandas().set_index(list(CLIENT)).sort_index()
