@@ -12,6 +12,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     first_of_edge = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"])
     nearest = (
         edges.select(F.explode(F.array("a", "b")).alias("node"), first_of_edge.alias("first"))
+        # Spark would add this filter to one side of the join below, and then could not share their shuffle.
+        .where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.min("first")["node"].alias("via"))
     )

@@ -31,6 +31,7 @@ def repeated_sales(sales: DataFrame) -> DataFrame:
         .groupBy("batch_id", *SALES.columns)
         .agg(F.count("*").alias("copies"))
     )
+    variants = materialize(variants, "repeated-sales")
     return skew_join(variants, variants.groupBy(*key).agg(F.count("*").alias("versions")), key)
 
 

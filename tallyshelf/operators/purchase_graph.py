@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.operators.joins import skew_join
@@ -14,7 +14,9 @@ from tallyshelf.sources.scratch import materialize
 # A node with more edges than this has them cut into slices, which go to different tasks.
 EDGES_PER_SLICE = 100_000
 
-_EDGES_PER_PARTITION = 2_000_000
+_SLICE = ["node", "slice"]
+_FEWEST_EDGES_PER_TASK = 20_000
+_MOST_EDGES_PER_TASK = 5_000_000
 _STEPS_PER_SAVE = 5
 
 
@@ -56,50 +58,67 @@ def purchase_graph(fact: DataFrame) -> PurchaseGraph:
     return PurchaseGraph(clients, books, edges, *counts)
 
 
+def _slices(edges_per_slice: int) -> Column:
+    return F.ceil(F.col("degree") / edges_per_slice).alias("slices")
+
+
+def _outgoing(graph: PurchaseGraph, source: str, target: str, edges_per_slice: int) -> DataFrame:
+    """The edges in one direction: a ``slice`` of a ``node`` passes a ``share`` of its score to a ``target``."""
+    sources = graph.nodes(source).select(source, "sales", _slices(edges_per_slice))
+    links = skew_join(graph.edges, sources, [source]).select(
+        F.col(source).alias("node"),
+        F.pmod(F.xxhash64(target), "slices").alias("slice"),
+        F.expr("weight / sales").alias("share"),
+        target,
+    )
+    targets = graph.nodes(target).select(target, _slices(edges_per_slice))
+    return skew_join(links, targets, [target]).withColumnRenamed(target, "target")
+
+
+def _pass_on(scores: DataFrame, links: DataFrame, partitions: int) -> DataFrame:
+    """What each node receives. Scores are partitioned like the links, so that the links stay where they are."""
+    copies = scores.selectExpr("node", "explode(sequence(0L, slices - 1)) AS slice", "score")
+    return (
+        links.join(copies.repartition(partitions, *_SLICE).hint("shuffle_hash"), _SLICE)
+        .groupBy(F.col("target").alias("node"), "slices")
+        .agg(F.sum(F.expr("score * share")).alias("score"))
+    )
+
+
 def book_centrality(
     fact: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_slice: int = EDGES_PER_SLICE
 ) -> DataFrame:
     """Each book's PageRank in the purchase graph, with edges weighted by their number of sales.
 
-    Books depend only on the clients' previous scores, and clients only on the books'. So each step computes
-    just the side that the next step reads, which halves the work. The edges are partitioned once per direction
-    and cached, and only scores are shuffled after that. A best seller's edges are cut into slices, and its score
-    is copied to each. The cache can be rebuilt from stored tables, and scores are saved every few steps.
+    Books depend only on the clients' previous scores, and clients only on the books'. So each step computes just the
+    side that the next step reads, which halves the work. The edges are partitioned once per direction and cached, and
+    only scores are shuffled after that. A best seller's edges are cut into slices, and its score is copied to each.
+    The cache can be rebuilt from stored tables, and scores are saved every few steps.
     """
     graph = purchase_graph(fact)
     even_share = 1 / max(graph.client_count + graph.book_count, 1)
-    cores = fact.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, 1 + graph.edge_count // edges_per_slice), graph.edge_count // _EDGES_PER_PARTITION)
-    slices = F.ceil(F.col("degree") / edges_per_slice).alias("slices")
-
-    def outgoing(source: str, target: str) -> DataFrame:
-        links = skew_join(graph.edges, graph.nodes(source).select(source, "sales", slices), [source]).select(
-            F.col(source).alias("node"),
-            F.pmod(F.xxhash64(target), "slices").alias("slice"),
-            F.expr("weight / sales").alias("share"),
-            target,
-        )
-        links = skew_join(links, graph.nodes(target).select(target, slices), [target])
-        return links.withColumnRenamed(target, "target").repartition(partitions, "node", "slice").persist()
+    busy_cores = min(fact.sparkSession.sparkContext.defaultParallelism, 1 + graph.edge_count // _FEWEST_EDGES_PER_TASK)
+    partitions = max(busy_cores, graph.edge_count // _MOST_EDGES_PER_TASK)
+    links = {
+        source: _outgoing(graph, source, target, edges_per_slice).repartition(partitions, *_SLICE).persist()
+        for source, target in (("client", "book"), ("book", "client"))
+    }
+
+    def sender(steps_left: int) -> str:
+        return "client" if steps_left % 2 else "book"
 
-    links = {"client": outgoing("client", "book"), "book": outgoing("book", "client")}
     try:
-        first_side = "client" if iterations % 2 else "book"
-        scores = graph.nodes(first_side).select(first_side, slices, F.lit(even_share))
+        first = sender(iterations)
+        scores = graph.nodes(first).select(
+            F.col(first).alias("node"), _slices(edges_per_slice), F.lit(even_share).alias("score")
+        )
         for steps_left in range(iterations, 0, -1):
-            copies = scores.toDF("node", "slices", "score").selectExpr(
-                "node", "explode(sequence(0L, slices - 1)) AS slice", "score"
-            )
-            scores = (
-                links["client" if steps_left % 2 else "book"]
-                .join(copies.hint("shuffle_hash"), ["node", "slice"])
-                .groupBy("target", "slices")
-                .agg(F.sum(F.expr("score * share")) * damping + (1 - damping) * even_share)
-            )
+            received = _pass_on(scores, links[sender(steps_left)], partitions)
+            scores = received.withColumn("score", F.col("score") * damping + (1 - damping) * even_share)
             if steps_left % _STEPS_PER_SAVE == 1:
-                scores = materialize(scores.toDF("node", "slices", "score"), "scores")
+                scores = materialize(scores, "scores")
     finally:
         for cached in links.values():
             cached.unpersist()
-    ranked = graph.books.join(scores.toDF("book", "slices", "score"), "book")
+    ranked = graph.books.join(scores.withColumnRenamed("node", "book"), "book")
     return ranked.selectExpr("book_id", "score", "degree AS client_count")
