@@ -1,4 +1,8 @@
-"""The command line. A command exits with 1 if a delivery was rejected, failed validation or was rolled back."""
+"""The command line.
+
+A command exits with 3 if it ran to its end but a delivery was rejected, failed validation or was rolled back.
+Wrong arguments give 2, and a crash gives 1.
+"""
 
 import argparse
 import inspect
@@ -8,7 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyshelf.functions.encoding import FEED_ENCODING
+from tallyshelf.functions.encoding import FEED_ENCODING, check_encoding
 from tallyshelf.jobs import load
 from tallyshelf.jobs.audit_log import RunStamp, purge_log
 from tallyshelf.jobs.publish import feeds_to_reports, publish
@@ -35,6 +39,8 @@ from tallyshelf.sources.feed_files import find_drops, read_lines, write_feed
 from tallyshelf.sources.warehouse import FACT, LOG_DETAILS, LOG_HEADERS, Warehouse
 from tallyshelf.sources.xml_files import write_reports
 
+DELIVERY_FAILED = 3
+
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], bool]
 
@@ -171,12 +177,20 @@ def _query(spark: SparkSession, options: Options) -> bool:
     return True
 
 
+def _encoding(name: str) -> str:
+    try:
+        check_encoding(name)
+    except (LookupError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return name
+
+
 def _parser() -> argparse.ArgumentParser:
     stored, files, stamped, gated, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", "--output", required=True, help="the folder of the tables and reports")
     files.add_argument("--input", required=True, help="a folder of drop folders that are named by their ids")
     files.add_argument("--drop-id", type=int, help="read --input itself as the one drop with this id")
-    files.add_argument("--encoding", default=FEED_ENCODING, help="default: %(default)s")
+    files.add_argument("--encoding", type=_encoding, default=FEED_ENCODING, help="default: %(default)s")
     files.add_argument(
         "--run-date", type=datetime.fromisoformat, default=datetime.now(), help="sales must be older; default: now"
     )
@@ -221,7 +235,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    return 0 if options.command(spark, options) else 1
+    try:
+        return 0 if options.command(spark, options) else DELIVERY_FAILED
+    except FileNotFoundError as error:
+        parser.error(str(error))

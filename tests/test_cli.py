@@ -1,12 +1,17 @@
 """The command line, from real files to real reports."""
 
+from pathlib import Path
 from xml.etree import ElementTree
 
-from tallyshelf.cli import main
+import pytest
+
+from tallyshelf.cli import DELIVERY_FAILED, QUERIES, main
 from tallyshelf.schemas import BOOKS, SALES
 from tallyshelf.sources.warehouse import FACT, LOG_HEADERS, REJECTED_LINES, Warehouse
 from tests.support import book, document_bytes, file_lines, rows, sale
 
+pytestmark = pytest.mark.usefixtures("spark")
+
 
 def run(*arguments):
     return main([str(argument) for argument in arguments])
@@ -36,9 +41,9 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, capsys):
 
     assert run("check", *files, *output) == 0
     assert run("load-books", *files, *output) == 0
-    assert run("load-sales", *files, *output) == 1
+    assert run("load-sales", *files, *output) == DELIVERY_FAILED
     assert "drop 5: invalid (2 sales staged, broke sales_non_negative_id)" in capsys.readouterr().out
-    assert run("publish", *output, "--user", "night shift") == 1
+    assert run("publish", *output, "--user", "night shift") == DELIVERY_FAILED
     assert run("show-log", *output) == 0
     assert "night shift" in capsys.readouterr().out
     assert run("sql", *output, "SELECT sum(brutto_value) FROM sales_fact") == 0
@@ -58,9 +63,9 @@ def test_a_rejected_drop_does_not_stop_later_ones(spark, tmp_path, capsys):
     write_drop(tmp_path / "inbox" / "1", [book()], [sale("1"), b"cut\toff"])
     write_drop(tmp_path / "inbox" / "2", [book()], [sale("2")])
     options = ["--input", tmp_path / "inbox", "--warehouse", tmp_path / "warehouse", "--run-date", "2025-01-08"]
-    assert run("run", *options) == 1
+    assert run("run", *options) == DELIVERY_FAILED
     assert "drop 1: rejected" in capsys.readouterr().out
-    assert run("check", *options) == 1
+    assert run("check", *options) == DELIVERY_FAILED
 
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert rows(warehouse.read(FACT), "sales_id") == [("2",)]
@@ -70,3 +75,15 @@ def test_a_rejected_drop_does_not_stop_later_ones(spark, tmp_path, capsys):
 def test_a_query_can_be_saved_as_parquet(spark, small_dir, tmp_path):
     assert run("query", "feeds_not_empty", "--input", small_dir, "--result", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["batch_id", "feed", "row_count", "passed"]
+
+
+@pytest.mark.parametrize("mistake", [[], ["--encoding", "utf-16"], ["--encoding", "no such thing"]])
+def test_a_missing_inbox_or_a_wrong_encoding_is_a_usage_error(tmp_path, mistake):
+    with pytest.raises(SystemExit, match="2"):
+        run("run", "--input", tmp_path / "missing", "--warehouse", tmp_path / "warehouse", *mistake)
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_the_documentation_lists_every_query():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in documentation] == []
