@@ -1,4 +1,12 @@
-"""Books that are bought together. A basket is the set of books that one client buys on one day."""
+"""Books that are bought together. A basket is the set of books that one client buys on one day.
+
+Pairing up every basket's books would let one wholesaler's order cost the square of its size, even if it adds nothing
+to the result. This is a set-overlap join with a prefix filter instead (Chaudhuri, Ganti and Kaushik, 2006):
+
+1. Baskets are numbered roughly in order of size. A book is left out of its *last* basket if that one is large.
+2. Two books that share two baskets still meet in the earlier one, so no result is lost.
+3. Only the earlier of their two last baskets can be missing from their count, and one lookup settles that.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,62 +17,67 @@ from tallyshelf.sources.scratch import materialize
 
 BASKET = (*CLIENT, "sale_date")
 
-# A basket with more books than this is matched block against block, in separate tasks.
+# A basket with more books than this is large. It is matched block against block, in separate tasks.
 BLOCK_SIZE = 256
 
+# From this bit up, a basket's number holds the binary logarithm of its size, rounded up.
+_SIZE_BIT = 57
+
+
+def _capacity(basket: str) -> str:
+    """SQL for a basket's size, rounded up to a power of two."""
+    return f"shiftleft(1L, int(shiftright({basket}, {_SIZE_BIT})))"
+
+
+def _meetings(members: DataFrame, block_size: int) -> DataFrame:
+    """In how many baskets ``book`` meets ``partner``. Of the two, ``book`` has the earlier ``last`` basket."""
+    blocks = f"ceil({_capacity('basket')} / {block_size})"
+    members = members.selectExpr(
+        "*", f"pmod(xxhash64(book), {blocks}) AS own", f"explode(sequence(0L, {blocks} - 1)) AS other"
+    )
+    left = members.selectExpr("basket", "own AS i", "other AS j", "book", "last")
+    right = members.selectExpr("basket", "other AS i", "own AS j", "book AS partner", "last AS partner_last")
+    in_order = "last < partner_last OR (last = partner_last AND book < partner)"
+    return (
+        skew_join(left, right.hint("merge"), ["basket", "i", "j"], where=in_order)
+        .groupBy("book", "partner", "last", F.expr("last = partner_last").alias("same_last"))
+        .agg(F.count("*").alias("meetings"))
+    )
 
-def _shared_baskets(members: DataFrame, block_size: int) -> DataFrame:
-    """Count, for each two books, the baskets in which ``members`` has both."""
-    blocks = F.ceil(F.col("basket.size") / block_size)
-    members = members.withColumns(
-        {"own": F.pmod(F.xxhash64("book_id"), blocks), "others": F.sequence(F.lit(0), blocks - 1)}
-    ).withColumn("other", F.explode("others"))
-    left = members.selectExpr("basket", "book_id AS book_a", "largest AS largest_a", "own AS i", "other AS j")
-    right = members.selectExpr("basket", "book_id AS book_b", "largest AS largest_b", "other AS i", "own AS j")
+
+def _frequent_pairs(members: DataFrame, block_size: int) -> DataFrame:
+    """Each ``book`` and ``partner`` that share two or more baskets, with the exact number as ``baskets_both``."""
+    left_out = f"{_capacity('last')} > {block_size}"
+    members = members.where(f"{_capacity('basket')} > 1 AND NOT (basket = last AND {left_out})")
+    candidates = _meetings(members, block_size).where(f"meetings > 1 OR {left_out}")
+    in_large_baskets = members.selectExpr("basket AS last", "book AS partner", "true AS present").where(left_out)
+    missed = f"{left_out} AND (same_last OR present IS NOT NULL)"
     return (
-        skew_join(left, right.hint("merge"), ["basket", "i", "j"], where="book_a < book_b")
-        .groupBy(
-            "book_a",
-            "book_b",
-            F.least("largest_a", "largest_b").alias("basket"),
-            F.expr("if(largest_a < largest_b, book_b, book_a)").alias("book_id"),
-        )
-        .agg(F.count("*").alias("shared"))
+        skew_join(candidates, in_large_baskets, ["last", "partner"], "left")
+        .selectExpr("book", "partner", f"meetings + int({missed}) AS baskets_both")
+        .where("baskets_both > 1")
     )
 
 
 def bought_together(fact: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Every two books that share at least two baskets, with their lift. The result is exact.
-
-    Pairing up each basket's books would let one wholesaler's order cost the square of its size. This is a
-    set-overlap join with a prefix filter instead (Chaudhuri, Ganti and Kaushik, 2006). Baskets are ordered by
-    size, and each book is left out of its largest. Two books that share two baskets still meet in the smaller
-    one. The only shared basket that can then be missing from their count is the smaller of their two largest,
-    which one lookup settles.
-    """
-    items = fact.select(*BASKET, "book_id").distinct()
-    sizes = items.groupBy(*BASKET).agg(F.count("*").alias("size"))
-    numbered = F.struct("size", F.monotonically_increasing_id().alias("number"))
-    baskets = materialize(sizes.select(*BASKET, numbered.alias("basket")), "baskets")
+    """Every two books that share at least two baskets, with their lift. The result is exact."""
+    items = materialize(fact.select(*BASKET, "book_id").distinct(), "basket-items")
+    number = F.shiftleft(F.ceil(F.log2("count")), _SIZE_BIT) + F.monotonically_increasing_id()
+    baskets = materialize(items.groupBy(*BASKET).count().select(*BASKET, number.alias("basket")), "baskets")
     members = materialize(skew_join(items, baskets, BASKET).select("basket", "book_id"), "basket-members")
+    books = members.groupBy("book_id").agg(F.count("*").alias("baskets"), F.max("basket").alias("last"))
+    books = materialize(books.where("baskets > 1").withColumn("book", F.monotonically_increasing_id()), "basket-books")
 
-    books = members.groupBy("book_id").agg(F.count("*").alias("baskets"), F.max("basket").alias("largest"))
-    books = materialize(books.where("baskets > 1"), "basket-books")
-    members = members.where("basket.size > 1")
-    prefixes = skew_join(members, books, ["book_id"], where="basket != largest")
-
-    pairs = (
-        skew_join(
-            _shared_baskets(prefixes, block_size),
-            members.withColumn("missed", F.lit(1)),
-            ["basket", "book_id"],
-            "left",
-        )
-        .selectExpr("book_a", "book_b", "shared + coalesce(missed, 0) AS baskets_both")
-        .where("baskets_both > 1")
+    pairs = _frequent_pairs(skew_join(members, books, ["book_id"]), block_size)
+    for side in ("book", "partner"):
+        described = books.selectExpr(f"book AS {side}", f"struct(book_id, baskets) AS of_{side}")
+        pairs = skew_join(pairs, described, [side])
+    a, b = F.least("of_book", "of_partner"), F.greatest("of_book", "of_partner")
+    return pairs.select(
+        a["book_id"].alias("book_a"),
+        b["book_id"].alias("book_b"),
+        "baskets_both",
+        a["baskets"].alias("baskets_a"),
+        b["baskets"].alias("baskets_b"),
+        (F.col("baskets_both") * float(baskets.count()) / (a["baskets"].cast("double") * b["baskets"])).alias("lift"),
     )
-    for side in "ab":
-        counts = books.selectExpr(f"book_id AS book_{side}", f"baskets AS baskets_{side}")
-        pairs = skew_join(pairs, counts, [f"book_{side}"])
-    expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pairs.withColumn("lift", F.col("baskets_both") * float(baskets.count()) / expected)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.sources.files import Location
 
-_run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_run_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,10 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _run_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context not in _run_folders:
-        _run_folders[context] = Location(spark, shared_folder(spark)).child_until_exit("tallyshelf")
-    return _run_folders[context]
+    """This application's own folder inside the shared one."""
+    shared, made = shared_folder(spark), _run_folders.setdefault(spark.sparkContext, {})
+    if shared not in made:
+        made[shared] = Location(spark, shared).child_until_exit("tallyshelf")
+    return made[shared]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -92,7 +92,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(groups.values())))
 
 
-def test_pairs_from_large_baskets_cut_into_blocks_match_brute_force(dataset):
+@pytest.mark.parametrize("block_size", [2, 7, 32])
+def test_pairs_from_large_baskets_cut_into_blocks_match_brute_force(dataset, block_size):
     draw = random.Random(2)
     sizes = [55, 30, 30, *draw.choices(range(1, 5), k=80)]
     baskets = [sorted(map(str, draw.sample(range(60), size))) for size in sizes]
@@ -109,7 +110,7 @@ def test_pairs_from_large_baskets_cut_into_blocks_match_brute_force(dataset):
         for (a, b), both in pairs.items()
         if both > 1
     ]
-    assert bag(bought_together(dataset(sales_fact=fact).read("sales_fact"), block_size=7).collect()) == bag(expected)
+    assert bag(bought_together(dataset(sales_fact=fact).read("sales_fact"), block_size).collect()) == bag(expected)
 
 
 def test_one_huge_basket_forms_no_pairs(spark):
