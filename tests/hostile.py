@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from tallyshelf.schemas import BOOKS, SALES
-from tests.support import batch, book, drop, file_lines, sale, stored
+from tests.support import CUT_OFF, batch, book, drop, file_lines, sale, stored
 
 NAMES = [
     *["Shop", "shop", "Shops", "Shp", "Sohp", "S hop", " Shop", "Żółw & <Syn>", "ŻÓŁW & <SYN>", "Zółw & <Syn>"],
@@ -119,7 +119,7 @@ def _files(draw):
     sales[5] += [sound.replace(b"@", "Żółw".encode())]
     books[6], sales[7] = [], []
     books[8].append(book("x"))
-    sales[10] += [b"cut\toff"]
+    sales[10] += [CUT_OFF]
 
     sale_lines = [line for d in sales for line in file_lines(SALES, d, sales[d][:20], "a.txt")]
     sale_lines += [line for d in sales for line in file_lines(SALES, d, sales[d][20:], "b.txt")]

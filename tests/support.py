@@ -12,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyshelf.sources.dataset import SCHEMAS
 
+# A made-up line that ends after its second field.
+CUT_OFF = b"cut\toff"
+
 
 def batch(batch_id):
     """Batch 1 is delivered on 2025-01-08, and later ones follow weekly."""

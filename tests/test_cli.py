@@ -8,7 +8,7 @@ import pytest
 from tallyshelf.cli import DELIVERY_FAILED, QUERIES, main
 from tallyshelf.schemas import BOOKS, SALES
 from tallyshelf.sources.warehouse import FACT, LOG_HEADERS, REJECTED_LINES, Warehouse
-from tests.support import book, document_bytes, file_lines, rows, sale
+from tests.support import CUT_OFF, book, document_bytes, file_lines, rows, sale
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -60,7 +60,7 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, capsys):
 
 
 def test_a_rejected_drop_does_not_stop_later_ones(spark, tmp_path, capsys):
-    write_drop(tmp_path / "inbox" / "1", [book()], [sale("1"), b"cut\toff"])
+    write_drop(tmp_path / "inbox" / "1", [book()], [sale("1"), CUT_OFF])
     write_drop(tmp_path / "inbox" / "2", [book()], [sale("2")])
     options = ["--input", tmp_path / "inbox", "--warehouse", tmp_path / "warehouse", "--run-date", "2025-01-08"]
     assert run("run", *options) == DELIVERY_FAILED
@@ -69,7 +69,7 @@ def test_a_rejected_drop_does_not_stop_later_ones(spark, tmp_path, capsys):
 
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     assert rows(warehouse.read(FACT), "sales_id") == [("2",)]
-    assert rows(warehouse.read(REJECTED_LINES), "file_name", "line_no", "line_bytes") == [("sales.txt", 3, b"cut\toff")]
+    assert rows(warehouse.read(REJECTED_LINES), "file_name", "line_no", "line_bytes") == [("sales.txt", 3, CUT_OFF)]
 
 
 def test_a_query_can_be_saved_as_parquet(spark, small_dir, tmp_path):

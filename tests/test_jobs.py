@@ -9,7 +9,7 @@ from tallyshelf.jobs.publish import FAILED_VALIDATION, RunStopped, publish
 from tallyshelf.schemas import BOOKS, SALES
 from tallyshelf.sources.files import Location
 from tallyshelf.sources.warehouse import FACT, LOG_DETAILS, LOG_HEADERS, PUBLISHED_BATCHES, STAGING, Warehouse
-from tests.support import batch, book, document_bytes, drop, file_lines, rows, sale, stored, values
+from tests.support import CUT_OFF, batch, book, document_bytes, drop, file_lines, rows, sale, stored, values
 
 
 @pytest.fixture
@@ -45,7 +45,7 @@ def test_reloading_a_drop_replaces_its_rows_unless_it_is_rejected(warehouse, fil
 
     first = {1: [book("1")], 2: [book("-2")], 3: [book("3")], 4: [book("4")]}
     assert load(first) == (["loaded", "invalid", "loaded", "loaded"], [(1, "1"), (2, "-2"), (3, "3"), (4, "4")])
-    second = {1: [book("9"), b"cut\toff"], 2: [book("2")], 3: []}
+    second = {1: [book("9"), CUT_OFF], 2: [book("2")], 3: []}
     assert load(second) == (["rejected", "loaded", "invalid"], [(1, "1"), (2, "2"), (4, "4")])
     assert rows(warehouse.read(LOG_DETAILS)) == [(1, "-2"), (2, "no rows")]
 
@@ -62,7 +62,7 @@ def test_sales_are_checked_against_books_staged_earlier(warehouse, files):
 
 def test_loading_both_feeds_logs_each_failed_suite_once(warehouse, files):
     drops, book_lines = files(BOOKS, {1: [book(), book("-1")], 2: [book("-2")]})
-    _, sale_lines = files(SALES, {1: [sale()], 2: [b"cut\toff"]})
+    _, sale_lines = files(SALES, {1: [sale()], 2: [CUT_OFF]})
     load_feeds(warehouse, drops, book_lines, sale_lines)
     assert rows(warehouse.read(LOG_DETAILS)) == [(1, "-1"), (2, "-2")]
 
