@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a result which depends on the time zone fails.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
     }
-    session = build_session("local[*]", settings)
+    # Each task may be tried twice, as on a cluster that loses executors.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
