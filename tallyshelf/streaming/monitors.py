@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, IntegerType
+from pyspark.sql.types import IntegerType
 
 from tallyshelf.functions.text import to_date, trim_all
 from tallyshelf.operators.joins import skew_join
 from tallyshelf.schemas import LONG, SALES, TEXT, schema
+from tallyshelf.sources.scratch import materialized
 from tallyshelf.sources.store import Store, Table, Update
 from tallyshelf.streaming.sink import start_stream
 
-SIGHTINGS = Table("sale_sightings", schema(sales_id=TEXT, batch_id=LONG, content=BinaryType()))
+SIGHTINGS = Table("sale_sightings", schema(SALES.schema, batch_id=LONG))
 RESENT_SALES = Table(
     "resent_sales",
     schema(sales_id=TEXT, row_count=LONG, batches=LONG, first_batch=LONG, last_batch=LONG, versions=LONG),
@@ -28,34 +29,30 @@ _DELAY_LIMITS = {"future": 0, "on_time": 7, "late": 365}
 def _refresh_resent(update: Update, arrived: DataFrame) -> None:
     earlier = update.read(SIGHTINGS)
     arrived = update.append(SIGHTINGS, arrived)
-    ids = arrived.select("sales_id").distinct()
-    refreshed = (
-        arrived.union(skew_join(earlier, ids, ["sales_id"], "left_semi"))
-        .groupBy("sales_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("batch_id").alias("batches"),
-            F.min("batch_id").alias("first_batch"),
-            F.max("batch_id").alias("last_batch"),
-            F.count_distinct("content").alias("versions"),
+    seen_before = skew_join(earlier, arrived.select("sales_id").distinct(), ["sales_id"], "left_semi")
+    repeated = arrived.union(seen_before).groupBy("sales_id").count().where("count > 1")
+    with materialized(repeated.select("sales_id"), "resent-ids") as ids:
+        refreshed = (
+            skew_join(earlier.union(arrived), ids, ["sales_id"], "left_semi")
+            .groupBy("sales_id")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("batch_id").alias("batches"),
+                F.min("batch_id").alias("first_batch"),
+                F.max("batch_id").alias("last_batch"),
+                F.count_distinct(*SALES.columns).alias("versions"),
+            )
         )
-        .where("row_count > 1")
-    )
-    update.replace(RESENT_SALES, update.read(RESENT_SALES).join(ids, "sales_id", "left_anti").union(refreshed))
+        update.replace(RESENT_SALES, update.read(RESENT_SALES).join(ids, "sales_id", "left_anti").union(refreshed))
 
 
 def track_resends(sales: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep in ``RESENT_SALES`` every id seen on several rows, with the number of its distinct versions.
 
-    A row is remembered by the SHA-256 of its fields. These are rows of a table, not a set in the id's state, so
-    an id may have any number of versions.
+    Earlier rows are kept in a table, not as a set in the id's state, so an id may have any number of versions. Ids
+    are counted first, and whole rows are compared only for those that the micro-batch repeats.
     """
-    content = F.unhex(F.sha2(F.to_json(F.array(*SALES.columns)), 256))
-    sightings = (
-        sales.withColumns(trim_all(SALES.columns))
-        .where("sales_id != ''")
-        .select("sales_id", "batch_id", content.alias("content"))
-    )
+    sightings = sales.withColumns(trim_all(SALES.columns)).where("sales_id != ''")
     return start_stream("resends", sightings, store, [SIGHTINGS, RESENT_SALES], _refresh_resent, every)
 
 
