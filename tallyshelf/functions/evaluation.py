@@ -11,3 +11,8 @@ def computed_once(value: Column) -> Column:
     it. It does not push through a generator. A ``select`` can hold one such column.
     """
     return F.explode(F.array(value))
+
+
+def all_computed_once(*columns: Column | str) -> Column:
+    """Like ``computed_once``, for several named columns of one ``select``."""
+    return F.inline(F.array(F.struct(*columns)))

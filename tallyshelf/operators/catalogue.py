@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.evaluation import all_computed_once
 from tallyshelf.functions.text import to_date, to_number, trim_all, trimmed
 from tallyshelf.operators.fact import BOOK_KEY
 from tallyshelf.operators.joins import skew_join
@@ -134,13 +135,13 @@ def prices_at_sale_date(sales: DataFrame, books: DataFrame, batches: DataFrame)
             day.alias("delivered_on"),
         )
     )
-    readable = sales.select(
-        "batch_id",
+    typed = all_computed_once(
         trimmed("sales_id").alias("sales_id"),
         trimmed("book_id").alias("book_id"),
         to_date("sale_date").alias("sale_date"),
         to_number("unit_price").alias("unit_price"),
-    ).dropna()
+    )
+    readable = sales.select("batch_id", typed).dropna()
     covered = "sale_date < delivered_on AND (covers_from IS NULL OR sale_date >= covers_from)"
     return skew_join(readable, periods, ["book_id"], "left", where=covered).selectExpr(
         *readable.columns, "list_batch", "list_price", "unit_price = list_price AS price_agrees"

@@ -11,6 +11,7 @@ summary of the book's listings, so that a book repeated a million times does not
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.evaluation import computed_once
 from tallyshelf.functions.text import (
     is_blank,
     is_number,
@@ -106,7 +107,8 @@ def typed_pairs(trimmed_sales: DataFrame, books: DataFrame) -> DataFrame:
 
 def fit_pairs(sales: DataFrame, books: DataFrame) -> DataFrame:
     """One fact row, with its ``batch_id``, for every fit pair. Other pairs are left out."""
-    return typed_pairs(trim_sales(sales).where("fit"), books.where(_is_fit(_BOOK_TERMS)))
+    fit_sales = trim_sales(sales).withColumn("fit", computed_once(F.col("fit"))).where("fit")
+    return typed_pairs(fit_sales, books.where(_is_fit(_BOOK_TERMS)))
 
 
 def _field_problems(rows: DataFrame, fields: tuple[Field, ...], ids: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType
 
+from tallyshelf.functions.evaluation import all_computed_once
 from tallyshelf.functions.text import to_date, to_number, trimmed
 from tallyshelf.operators.history import signed_rows
 from tallyshelf.schemas import LONG, MONEY, TEXT, TOTAL, schema
@@ -48,10 +49,11 @@ def total_arrivals(sales: DataFrame, store: Store, every: str | None = None) ->
     There is no watermark, as no row is too late. When a better version of a sale arrives, its old amount leaves
     its old week and the new amount enters the new one.
     """
-    usable = sales.select(
+    typed = all_computed_once(
         F.nullif(trimmed("sales_id"), F.lit("")).alias("sales_id"),
         "batch_id",
         to_date("sale_date").alias("sale_date"),
         to_number("brutto_value", "decimal(18,2)").alias("gross"),
-    ).dropna()
+    )
+    usable = sales.select(typed).dropna()
     return start_stream("totals", usable, store, [COUNTED_SALES, WEEKLY_TOTALS], _adjust_totals, every)
