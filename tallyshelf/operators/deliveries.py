@@ -31,6 +31,7 @@ class Deliveries:
         return sorted(row.batch_id for row in self.batches.select("batch_id").collect())
 
     def only(self, batch_ids: Iterable[int]) -> "Deliveries":
+        """Keep the given batches, with a filter that reaches the scans."""
         wanted = among("batch_id", batch_ids)
         return Deliveries(self.batches.where(wanted), self.books.where(wanted), self.sales.where(wanted))
 

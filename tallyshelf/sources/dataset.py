@@ -64,6 +64,7 @@ class Dataset:
         return self.read_spread("sales_feed"), self.read_spread("books_feed")
 
     def deliveries(self) -> Deliveries:
+        """The list of batches together with both feeds."""
         return Deliveries(self.read("feed_batches"), self.read_spread("books_feed"), self.read_spread("sales_feed"))
 
     def warehouse(self, *tables: Table, root: str | None = None) -> Warehouse:

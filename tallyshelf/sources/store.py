@@ -117,6 +117,7 @@ class Update(Snapshot):
         return self._read_folders(table, [f"{self.root}/{folder}" for folder in written])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table, creating it if need be."""
         self._tables[table.name] = self._write(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
@@ -173,6 +174,7 @@ class Store:
         return Snapshot(self.spark, self.root, self.version() if version is None else version)
 
     def read(self, table: Table) -> DataFrame:
+        """The table's rows in the latest version."""
         return self.snapshot().read(table)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ def start_stream(
     the checkpoint, which lies in the store, and that number tells whether it had already been applied.
 
     With ``every``, such as ``"1 minute"``, the query keeps running. Without, it takes what has arrived and ends.
+    A store takes one writer, so queries that run at the same time need a store each.
     """
     note = f"stream_{name}"
     with store.update() as setup:

@@ -8,11 +8,12 @@ import pytest
 from tallyshelf.schemas import LONG, TEXT, schema
 from tallyshelf.session import control_frame
 from tallyshelf.sources.catalog import CORE_TABLES, Database
+from tallyshelf.sources.dataset import Dataset
 from tallyshelf.sources.files import Location
 from tallyshelf.sources.scratch import materialized, shared_folder
 from tallyshelf.sources.store import Store, Table
 from tallyshelf.sources.warehouse import FACT, Warehouse
-from tests.support import rows, stored, values
+from tests.support import rows, sale, stored, values, write_parquet
 
 COLUMNS = schema(kind=TEXT, n=LONG)
 PLAIN = Table("plain", COLUMNS)
@@ -117,6 +118,21 @@ def test_reopening_a_warehouse_keeps_its_rows(spark, dataset):
     assert values(reopened.snapshot().read(FACT, {"202405"}), "sales_id") == ["2"]
 
 
+def test_only_a_large_file_that_cannot_be_split_is_spread(spark, tmp_path):
+    def tasks(row_count, file_name):
+        folder = tmp_path / f"{row_count}-{len(file_name)}"
+        write_parquet(folder / file_name, "sales_feed", [sale()] * row_count)
+        spread = Dataset(spark, str(folder)).read_spread("sales_feed")
+        assert spread.count() == row_count
+        return spread.selectExpr("spark_partition_id()").distinct().count()
+
+    if spark.sparkContext.defaultParallelism < 4:
+        pytest.skip("spreading needs idle cores")
+    assert tasks(100_000, "sales_feed.parquet") == 4
+    assert tasks(1_000, "sales_feed.parquet") == 1
+    assert tasks(100_000, "sales_feed.parquet/part-0.parquet") == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
