@@ -52,11 +52,14 @@ class Location:
             reader.close()
 
     def write_new_text(self, text: str) -> None:
+        self.write_new_bytes(text.encode())
+
+    def write_new_bytes(self, content: bytes) -> None:
         """Create this file so that it appears complete or not at all. It must not exist yet."""
         draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")._path
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
