@@ -50,11 +50,15 @@ def values_of(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def slices_by_size(bounds: np.ndarray, size: int) -> Iterator[slice]:
+    """Cover the runs with slices that hold about ``size`` values each. A longer run stays whole."""
+    cuts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1)).tolist()
+    return (slice(*ends) for ends in pairwise([*cuts, len(bounds) - 1]))
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cover ``texts`` with slices of about ``SLICE_BYTES``. A longer text stays whole."""
-    starts = bytes_of(texts)[1][:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1)).tolist()
-    return (slice(*ends) for ends in pairwise([*cuts, len(texts)]))
+    """Cover ``texts`` with slices of about ``SLICE_BYTES``."""
+    return slices_by_size(bytes_of(texts)[1], SLICE_BYTES)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], name: str = "text") -> Iterator[pa.RecordBatch]:

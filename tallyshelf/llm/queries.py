@@ -14,14 +14,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.arrays import values_of
+from tallyshelf.llm.bpe import decode_documents, encode_documents
+from tallyshelf.llm.chat_format import digest_conversations, format_conversations
+from tallyshelf.llm.embedding_dedup import embedding_duplicates
+from tallyshelf.llm.html_text import extract_main_text
+from tallyshelf.llm.jaccard_join import JaccardJoin
 from tallyshelf.llm.packing import pack_documents
+from tallyshelf.llm.quality import judge_quality, learn_quality_rules
 from tallyshelf.llm.secret_scan import BASE_RULES, BlobLedger
 from tallyshelf.llm.token_files import read_documents, write_token_files
+from tallyshelf.llm.url_filter import SPAM_PATTERNS, judge_urls, rule_table
 from tallyshelf.llm.vocabulary import BYTE_BPE, WORD_BPE, Vocabulary
 from tallyshelf.sources.scratch import scratch_path
 
 END_ID = 2
 SEQUENCE_LENGTH = 4096
+SITE_RULES = (
+    ("site", "org/", "allow"),
+    ("site", "example.org/es/", "block"),
+    ("site", "example.org/en/1", "block"),
+    ("site", "com/fr/", "allow"),
+    ("site", "com/de/", "block"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,6 +83,54 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     )
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format a table of turns, and report what the parser reads back from each conversation."""
+    return digest_conversations(format_conversations(turns))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    join = JaccardJoin(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+    return join.components().drop("n_rows")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by the base rules and by rules learned from the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    judged = judge_quality(docs, learn_quality_rules(docs, read_table(spark, data_dir, "labels")))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each page's URL by the site rules and, where none fits, by the spam patterns."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, SITE_RULES + SPAM_PATTERNS))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is 0.9 or more."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode each document, and report digests of its ids and of the decoded text."""
+    vocabulary = Vocabulary.named(BYTE_BPE, tokenizer_dir)
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256("ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def token_file_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
