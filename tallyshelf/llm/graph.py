@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.frames import map_batches
+from tallyshelf.llm.frames import broadcast_if_small, map_batches
 from tallyshelf.operators.components import connected_components
 from tallyshelf.operators.joins import skew_join
 from tallyshelf.sources.scratch import materialize
@@ -21,7 +21,8 @@ def copy_classes(rows: DataFrame) -> DataFrame:
     The representative is the smallest node with the same digest. A node with a null digest is a class of its own.
     Of several rows for one node, that with the greatest size and digest counts.
     """
-    nodes = rows.groupBy("node").agg(F.max(F.struct("size", "digest")).alias("chosen")).select("node", "chosen.*")
+    nodes = rows.groupBy("node").agg(F.max(F.struct("size", "digest")).alias("chosen"), F.count("*").alias("rows"))
+    nodes = nodes.select("node", "chosen.*", "rows")
     classes = nodes.groupBy("digest").agg(F.min("node").alias("representative"), F.count("*").alias("copies"))
     members = skew_join(nodes, classes, ["digest"], "left").withColumns(
         {"representative": F.coalesce("representative", "node"), "copies": F.coalesce("copies", F.lit(1))}
@@ -31,8 +32,9 @@ def copy_classes(rows: DataFrame) -> DataFrame:
 
 def representative_rows(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """One of ``rows`` for each class that has a digest, with the class's ``copies``."""
-    chosen = classes.where("node = representative").select("node", "digest", "copies")
-    return skew_join(rows, chosen, ["node", "digest"]).dropDuplicates(["node"])
+    chosen = broadcast_if_small(classes.where("node = representative").select("node", "digest", "copies"), 64)
+    rows = skew_join(rows, chosen, ["node", "digest"])
+    return rows if classes.where("rows > 1").isEmpty() else rows.dropDuplicates(["node"])
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

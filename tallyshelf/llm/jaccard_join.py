@@ -4,7 +4,8 @@ One tree over a whole corpus would prune nothing, as the bitmaps of its upper no
 therefore grows a forest, after steps that cannot lose a link:
 
 1. **Screen.** A document is set aside once it has too many shingles that no other document has.
-2. **Collapse.** Documents with equal sets form a class, and only its representative goes on.
+2. **Collapse.** Documents with equal sets form a class, and only its representative goes on, to be screened again
+   against the other representatives alone.
 3. **Group.** Two similar sets must share one of their rarest shingles. Sets that do so form a group. Passages that
    many documents have are the least rare, and so bring no one together.
 4. **Tile.** Groups are cut into tiles of bounded size. Each tile gets a tree, whose dual traversal finds the links.
@@ -35,6 +36,18 @@ from tallyshelf.sources.scratch import materialize
 _SET_WEIGHT = 256
 
 
+def _private_probes(rows: DataFrame, *carried: str) -> DataFrame:
+    """For each of the ``probes`` that only one row has, that row's columns ``carried``, and ``private`` as 1."""
+    return (
+        rows.select(*carried, F.explode("probes").alias("probe"))
+        # Shorter hashes shuffle faster, and a collision only makes a private shingle count as shared.
+        .groupBy(F.shiftrightunsigned("probe", 16))
+        .agg(F.count("*").alias("private"), *[F.min(name).alias(name) for name in carried])
+        .where("private = 1")
+        .select(*carried, "private")
+    )
+
+
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have a similarity of ``threshold`` or more.
 
@@ -110,15 +123,10 @@ class JaccardJoin:
             for batch in small_batches(batches):
                 shingles, bounds = shingle_sets(batch["text"], width)
                 in_range = shingles & 0xFFFF < cutoff
-                yield [batch["node"], np.diff(bounds), list_runs(shingles[in_range] >> 16, bounds_of(in_range)[bounds])]
-
-        private = (
-            map_batches(self._texts, probe, "node long, size long, probes array<long>")
-            .select("node", "size", F.explode("probes").alias("probe"))
-            .groupBy("probe")
-            .agg(F.count("*").alias("private"), F.min("node").alias("node"), F.min("size").alias("size"))
-            .where("private = 1")
-        )
+                yield [batch["node"], np.diff(bounds), list_runs(shingles[in_range], bounds_of(in_range)[bounds])]
+
+        probed = map_batches(self._texts, probe, "node long, size long, probes array<long>")
+        private = _private_probes(probed, "node", "size")
         alone = (F.col("n_rows") == 1) & (F.col("size") - F.col("private") < self._least_overlap())
         screened = (
             private.unionByName(self._texts.select("node", F.lit(1).alias("n_rows")), allowMissingColumns=True)
@@ -151,10 +159,15 @@ class JaccardJoin:
     def _ranked(self) -> DataFrame:
         """The representatives that share enough shingles with the others, and those shingles, rarest first."""
         distinct_sets = representative_rows(self._sets, self._classes)
-        postings = distinct_sets.select("node", "size", F.explode("shingles").alias("shingle"))
+        private = _private_probes(distinct_sets.withColumnRenamed("shingles", "probes"), "node").groupBy("node").count()
+        hopeful = self._classes.where("node = representative").join(private, "node", "left")
+        hopeful = hopeful.where(F.col("size") - F.zeroifnull("count") >= self._least_overlap())
+        hopeful = broadcast_if_small(materialize(hopeful.select("node"), "hopeful"), 16)
+
+        postings = distinct_sets.join(hopeful, "node").select("node", "size", F.explode("shingles").alias("shingle"))
         holders = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
         ranked = (
-            skew_join(postings, holders, ["shingle"])
+            postings.join(materialize(holders, "shingle-counts"), "shingle")
             .groupBy("node", "size")
             .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("shared"))
             .where(F.size("shared") >= self._least_overlap())
