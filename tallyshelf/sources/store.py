@@ -6,6 +6,8 @@ written to a new folder, and a small numbered JSON file lists the folders that m
     <root>/_versions/0000000007.json
     <root>/sales_fact/<write id>/part=202401/*.parquet
 
+Where only some files of a folder have been replaced, the list names the remaining files instead.
+
 An update becomes visible when its version file appears. Until then readers see the previous version, and a
 crash leaves only unlisted folders behind. No file is ever changed or removed, so a DataFrame stays valid
 after later updates. A store takes one writer at a time.
@@ -14,7 +16,8 @@ after later updates. A store takes one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -27,6 +30,9 @@ from tallyshelf.session import empty_frame
 from tallyshelf.sources.files import Location
 from tallyshelf.sources.scratch import scratch_path
 
+# This many appends of one size are merged into one of the next size.
+MERGED_APPENDS = 4
+
 
 @dataclass(frozen=True)
 class Table:
@@ -46,6 +52,19 @@ class Table:
         return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written, and the folders that hold them, which no table lists yet."""
+
+    rows: DataFrame
+    folders: dict[str, str | None]
+
+
+def stored_file() -> Column:
+    """The file of a row that was read from partition folders, as ``Update.replace_files`` names it."""
+    return F.substring_index("_metadata.file_path", "/", -4)
+
+
 def _version_file(spark: SparkSession, root: str, version: int) -> Location:
     return Location(spark, f"{root}/_versions/{version:010d}.json")
 
@@ -65,6 +84,10 @@ class Snapshot:
         names = Location(self.spark, f"{self.root}/{folder}").children()
         return {f"{folder}/{name}": name.removeprefix("part=") for name in names if name.startswith("part=")}
 
+    def _contents(self, folder: str) -> list[str]:
+        names = Location(self.spark, f"{self.root}/{folder}").children()
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
@@ -80,6 +103,11 @@ class Snapshot:
             if partitions is None or partition is None or partition in partitions
         ]
 
+    def partitions(self, table: Table) -> Counter[str]:
+        """The partitions that hold rows, with the number of writes that each is spread over."""
+        writes = {(name, folder.split("/")[1]) for folder, name in self._tables[table.name].items() if name is not None}
+        return Counter(name for name, _ in writes)
+
     def partitions_changed_since(self, earlier: "Snapshot", table: Table) -> set[str]:
         """The partitions that were written or emptied after an earlier version."""
         differing = self._tables[table.name].items() ^ earlier._tables[table.name].items()
@@ -110,11 +138,41 @@ class Update(Snapshot):
         if not self.has(table):
             self._tables[table.name] = {Location(self.spark, adopt).uri: None} if adopt else {}
 
+    def drop(self, name: str) -> None:
+        """Remove the table of this name, if there is one."""
+        self._tables.pop(name, None)
+
+    def draft(self, table: Table, rows: DataFrame) -> Draft:
+        """Write rows in the table's layout, to be inspected before ``adopt_partitions`` takes some of them."""
+        written = self._write(table, rows)
+        return Draft(self._read_folders(table, [f"{self.root}/{folder}" for folder in written]), written)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored, so that later steps need not compute them again."""
-        written = self._write(table, rows)
-        self._tables[table.name].update(written)
-        return self._read_folders(table, [f"{self.root}/{folder}" for folder in written])
+        draft = self.draft(table, rows)
+        self._tables[table.name].update(draft.folders)
+        return draft.rows
+
+    def append_merging(
+        self, table: Table, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Like ``append``, for an unpartitioned table that is appended to without end.
+
+        The latest appends are merged like the digits of a counter, passing through ``condense``. After n appends the
+        table has O(log n) folders, and no row has been rewritten more than O(log n) times.
+        """
+        stored = self.append(table, rows)
+        note = f"appends_to_{table.name}"
+        self.notes[note] = appends = self.notes.get(note, 0) + 1
+        due = 1
+        while appends % MERGED_APPENDS == 0:
+            appends //= MERGED_APPENDS
+            due += MERGED_APPENDS - 1
+        if due > 1:
+            latest = self._read_folders(table, self.folders(table)[-due:])
+            earlier = dict(list(self._tables[table.name].items())[:-due])
+            self._tables[table.name] = earlier | self._write(table, condense(latest).hint("rebalance"))
+        return stored
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, creating it if need be."""
@@ -122,13 +180,31 @@ class Update(Snapshot):
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
         """Replace the named partitions, emptying those that get no rows. Others keep their files."""
+        draft = self.draft(table, rows)
+        if strays := set(draft.folders.values()) - set(partitions):
+            raise ValueError(f"rows for {table.name} fall outside the named partitions: {sorted(strays)}")
+        self.adopt_partitions(table, draft, partitions)
+
+    def adopt_partitions(self, table: Table, draft: Draft, partitions: Collection[str]) -> None:
+        """Replace the named partitions by those of a draft. Its other partitions are left unlisted."""
+        self.clear_partitions(table, partitions)
+        self._tables[table.name] |= {folder: name for folder, name in draft.folders.items() if name in partitions}
+
+    def clear_partitions(self, table: Table, partitions: Collection[str]) -> None:
         if not self.is_partitioned(table):
             raise ValueError(f"{table.name} is not laid out in partitions")
-        written = self._write(table, rows)
-        if strays := set(written.values()) - set(partitions):
-            raise ValueError(f"rows for {table.name} fall outside the named partitions: {sorted(strays)}")
-        kept = {folder: name for folder, name in self._tables[table.name].items() if name not in partitions}
-        self._tables[table.name] = kept | written
+        listed = self._tables[table.name]
+        self._tables[table.name] = {folder: name for folder, name in listed.items() if name not in partitions}
+
+    def replace_files(self, table: Table, files: Collection[str], rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some files of a partitioned table, or none, by what ``rewrite`` makes of their rows."""
+        listed = dict(self._tables[table.name])
+        for folder in {file.rpartition("/")[0] for file in files} & listed.keys():
+            partition = listed.pop(folder)
+            listed |= dict.fromkeys(self._contents(folder), partition)
+        kept = {path: name for path, name in listed.items() if path not in files}
+        replaced = self._read_folders(table, [f"{self.root}/{path}" for path in listed if path not in kept])
+        self._tables[table.name] = kept | self._write(table, rewrite(replaced))
 
     def clear(self, table: Table) -> None:
         """Leave the table in place without any rows."""
@@ -185,17 +261,19 @@ class Store:
         return update.read(table)
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that the latest version does not use. They can be removed while nothing reads or writes."""
+        """The folders and files that the latest version does not use. They can go while nothing reads or writes."""
         latest = self.snapshot()
-        obsolete = []
-        for table, folders in latest._tables.items():
-            for write in Location(self.spark, f"{self.root}/{table}").children():
-                folder = f"{table}/{write}"
-                if any(used.startswith(f"{folder}/") for used in folders):
-                    obsolete += sorted(latest._partition_folders(folder).keys() - folders.keys())
-                elif folder not in folders:
-                    obsolete.append(folder)
-        return [f"{self.root}/{folder}" for folder in obsolete]
+        used = {path for paths in latest._tables.values() for path in paths}
+        partly_used = {path[:end] for path in used for end, character in enumerate(path) if character == "/"}
+
+        def unused(folder: str) -> Iterator[str]:
+            for path in latest._contents(folder):
+                if path in partly_used:
+                    yield from unused(path)
+                elif path not in used:
+                    yield f"{self.root}/{path}"
+
+        return [path for table in latest._tables for path in unused(table)]
 
     @contextmanager
     def update(self) -> Iterator[Update]:

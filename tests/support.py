@@ -1,6 +1,8 @@
 """Row builders and comparisons. All names and tax ids in the tests are made up."""
 
+import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -110,3 +112,45 @@ def values(frame, column):
 def document_bytes(folder):
     """The part files of a folder, joined in name order."""
     return b"".join(path.read_bytes() for path in sorted(Path(str(folder).removeprefix("file:")).glob("part-*")))
+
+
+@contextmanager
+def measured(spark, folder):
+    """Logs Spark's events to ``folder`` during a block, and then fills the counter that it gave.
+
+    ``read`` counts the rows read from files and ``shuffled`` those written to shuffles, in all and, with keys like
+    ``("read", group)``, by job group.
+    """
+    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    arguments = "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(*arguments)
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+
+    groups = {}
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if event["Event"] == "SparkListenerJobStart":
+            groups |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("spark.jobGroup.id"))
+        elif (metrics := event.get("Task Metrics")) and event["Stage ID"] in groups:
+            read, written = metrics["Input Metrics"], metrics["Shuffle Write Metrics"]
+            for name, count in (("read", read["Records Read"]), ("shuffled", written["Shuffle Records Written"])):
+                work.update({name: count, (name, groups[event["Stage ID"]]): count})
+
+
+def counting_reads(frame):
+    """The same rows, and an accumulator of how many of them have been read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads

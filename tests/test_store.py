@@ -99,6 +99,17 @@ def test_replacing_partitions_keeps_other_files_and_refuses_stray_rows(store, fr
     assert second.partitions_changed_since(first, BY_KIND) == {"2", "3"}
 
 
+def test_merging_appends_keep_every_row_in_few_folders(store, frame):
+    folders = []
+    with store.update() as update:
+        update.create(PLAIN)
+        for n in range(17):
+            update.append_merging(PLAIN, frame(("a", n)))
+            folders.append(len(update.folders(PLAIN)))
+    assert folders == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2]
+    assert values(store.read(PLAIN), "n") == list(range(17))
+
+
 def test_only_unused_folders_are_obsolete(store, frame):
     with store.update() as first:
         first.replace(PLAIN, frame(("a", 1)))
