@@ -76,6 +76,12 @@ def summarise_books(books: DataFrame) -> DataFrame:
     )
 
 
+def fit_terms(books: DataFrame) -> DataFrame:
+    """Each distinct ``terms`` among the fit listings of each batch and book."""
+    listings = books.where(_is_fit(_BOOK_TERMS)).withColumns(trim_all(["book_id", "country"]))
+    return listings.select(*BOOK_KEY, _terms().alias("terms")).distinct()
+
+
 def with_book(trimmed_sales: DataFrame, books: DataFrame) -> DataFrame:
     """Add the columns of ``summarise_books`` to each sale. Without a book, the two counts are 0."""
     joined = skew_join(trimmed_sales, summarise_books(books), BOOK_KEY, "left")
@@ -98,7 +104,7 @@ def with_fact_types(rows: DataFrame) -> DataFrame:
     )
 
 
-def typed_pairs(trimmed_sales: DataFrame, books: DataFrame) -> DataFrame:
+def _typed_pairs(trimmed_sales: DataFrame, books: DataFrame) -> DataFrame:
     """One fact row, with its ``batch_id``, for each pair of these sales and books, all of which must be fit."""
     listings = books.withColumns(trim_all(["book_id", "country"])).where("book_id != ''")
     pairs = skew_join(trimmed_sales, listings.select(*BOOK_KEY, _terms().alias("terms")), BOOK_KEY)
@@ -108,7 +114,7 @@ def typed_pairs(trimmed_sales: DataFrame, books: DataFrame) -> DataFrame:
 def fit_pairs(sales: DataFrame, books: DataFrame) -> DataFrame:
     """One fact row, with its ``batch_id``, for every fit pair. Other pairs are left out."""
     fit_sales = trim_sales(sales).withColumn("fit", computed_once(F.col("fit"))).where("fit")
-    return typed_pairs(fit_sales, books.where(_is_fit(_BOOK_TERMS)))
+    return _typed_pairs(fit_sales, books.where(_is_fit(_BOOK_TERMS)))
 
 
 def _field_problems(rows: DataFrame, fields: tuple[Field, ...], ids: list[str]) -> DataFrame:

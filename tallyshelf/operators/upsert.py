@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.text import trim_all
 from tallyshelf.operators.deliveries import among
-from tallyshelf.operators.fact import trim_sales, typed_pairs, with_book
+from tallyshelf.operators.fact import trim_sales, with_book, with_fact_types
 from tallyshelf.schemas import FACT_COLUMNS, SALES
 from tallyshelf.sources.scratch import materialize
 
+# What a load needs of ``with_book(trim_sales(sales), books)``.
+MATCHED_COLUMNS = ("batch_id", *SALES.columns, "fit", "listings", "fit_listings", "terms")
+
 
 def of_last_batch(rows: DataFrame) -> DataFrame:
     """Of rows that are unique by ``sales_id`` and ``batch_id``, keep each id's row of its highest batch."""
@@ -75,11 +77,10 @@ class Load:
     writes: Writes
 
 
-def _tally(sales: DataFrame, books: DataFrame) -> DataFrame:
+def _tally(matched: DataFrame) -> DataFrame:
     """The figures of ``Verdict`` per batch, with a row of its own for each id that has no pair at all."""
     return (
-        with_book(trim_sales(sales), books)
-        .groupBy("batch_id", "sales_id")
+        matched.groupBy("batch_id", "sales_id")
         .agg(
             F.count("*").alias("rows"),
             F.count_if(F.col("listings") == 0).alias("orphans"),
@@ -98,14 +99,19 @@ def _tally(sales: DataFrame, books: DataFrame) -> DataFrame:
 
 def prepare_load(sales: DataFrame, books: DataFrame) -> Load:
     """Check types and keys of every batch in ``sales``, and work out what the sound ones write."""
-    tally = materialize(_tally(sales, books), "load-tally")
+    return load_of(materialize(with_book(trim_sales(sales), books).select(*MATCHED_COLUMNS), "matched-sales"))
+
+
+def load_of(matched: DataFrame) -> Load:
+    """Like ``prepare_load``, from a stored table with the ``MATCHED_COLUMNS``. No feed is read or joined again."""
+    tally = materialize(_tally(matched), "load-tally")
     per_batch = tally.groupBy("batch_id").sum("staged_rows", "orphan_rows", "unfit_pairs", "conflicting_ids")
     verdicts = [Verdict(*figures) for figures in sorted(per_batch.collect())]
 
     committed = among("batch_id", [verdict.batch_id for verdict in verdicts if verdict.committed])
-    sales = sales.where(committed).withColumns(trim_all(SALES.columns))
+    sales = matched.where(committed)
     writes = Writes(
-        inserts=typed_pairs(sales, books.where(committed)),
+        inserts=with_fact_types(sales.where("listings > 0")).select("batch_id", *FACT_COLUMNS),
         deletes=tally.where(committed).select("batch_id", "sales_id").dropna(),
         keys=sales.select("batch_id", "sales_id"),
     )
@@ -118,7 +124,8 @@ def contested_ids(fact: DataFrame, keys: DataFrame) -> DataFrame:
     Most staged sales are simply new. This pass over ids alone finds the others. Callers materialize them, so that
     Spark knows their size: while they are few, whole rows are matched with them without being shuffled.
     """
-    named = keys.select("batch_id", "sales_id").unionByName(fact.select("sales_id"), allowMissingColumns=True)
+    stored = fact.select("sales_id").join(keys.select("sales_id").distinct(), "sales_id", "left_semi")
+    named = keys.select("batch_id", "sales_id").unionByName(stored, allowMissingColumns=True)
     per_id = named.groupBy("sales_id").agg(
         F.count("*").alias("mentions"),
         F.some(F.isnull("batch_id")).alias("stored"),
@@ -142,6 +149,13 @@ def transitions(fact: DataFrame, writes: Writes, columns: Sequence[str] = FACT_C
     ).where("batch_id IS NOT NULL")
 
 
+def fact_after(fact: DataFrame, writes: Writes) -> DataFrame:
+    """The fact once the writes are applied, with the ``batch_id`` that wrote each row. Nothing is stored."""
+    untouched = fact.join(writes.keys.select("sales_id").distinct(), "sales_id", "left_anti")
+    written = of_last_batch(writes.rows()).where("row IS NOT NULL").select("row.*", "batch_id")
+    return written.unionByName(untouched, allowMissingColumns=True)
+
+
 def net_changes(fact: DataFrame, writes: Writes) -> DataFrame:
     """The ids whose row differs once all batches are applied, with the row ``before`` and ``after``."""
     before = fact.select("sales_id", F.struct(*FACT_COLUMNS).alias("before"))

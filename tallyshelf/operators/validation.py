@@ -1,7 +1,7 @@
 """Running the rules over all batches at once.
 
 Offending rows are counted per value before they are shuffled, so one id on a third of the rows costs no more
-than any other. The rules that need the catalogue share one join; the others need none.
+than any other. All rules of a feed share one pass over it, and those that need the catalogue one join.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from tallyshelf.operators.deliveries import Deliveries
 from tallyshelf.operators.fact import trim_sales, with_book
 from tallyshelf.operators.joins import skew_join
 from tallyshelf.operators.rules import RULES, SALE_ROW_RULES, SALES_UNIQUE_ID, Rule, Scope
+from tallyshelf.operators.upsert import MATCHED_COLUMNS
 from tallyshelf.schemas import BOOKS, SALES, Feed
 from tallyshelf.sources.scratch import materialize
 
@@ -42,19 +43,52 @@ def _with_rule_names(rows: DataFrame) -> DataFrame:
     )
 
 
-def _count_offences(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For a uniqueness rule every row is counted, and the values that turn out to be single are dropped."""
-    values, fewest_rows = [], []
+def flag_rows(deliveries: Deliveries, feed: Feed, rules: Sequence[Rule]) -> DataFrame:
+    """The feed's trimmed rows, with a column named after each rule on single rows that says whether they offend."""
+    rows = trim_sales(deliveries.sales) if feed is SALES else deliveries.books.withColumns(trim_all(feed.columns))
+    scopes = {rule.scope for rule in rules}
+    if Scope.BOOK in scopes:
+        rows = with_book(rows, deliveries.books)
+    if Scope.DAY in scopes:
+        rows = _with_today(rows, deliveries.batches)
     for rule in rules:
-        unique = rule.scope is Scope.COPIES
-        values.append(rule.reports if unique else F.when(rule.offends(), F.col(rule.reports)))
-        fewest_rows.append(2 if unique else 1)
+        if rule.offends:
+            # As one expression, the checks would become a method too large for the JVM to compile.
+            rows = rows.withColumn(rule.name, computed_once(rule.offends()))
+    return rows
+
+
+def check_sales(deliveries: Deliveries) -> DataFrame:
+    """Join the sales of the listed batches to their books once, and store all that validating and loading need."""
+    flags = [rule.name for rule in SALE_ROW_RULES if rule.offends]
+    return materialize(flag_rows(deliveries, SALES, SALE_ROW_RULES).select(*MATCHED_COLUMNS, *flags), "checked-sales")
+
+
+def _count_offences(flagged: DataFrame, batches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Count rows per rule and value. Rules on copies and on whole feeds count every row, and judge the counts."""
+    values, verdicts = [], []
+    for rule in rules:
+        if rule.scope is Scope.FEED:
+            values.append(F.lit(NO_ROWS))
+            verdicts.append("bad_rows = 0")
+        elif rule.scope is Scope.COPIES:
+            values.append(F.col(rule.reports))
+            verdicts.append("bad_rows > 1")
+        else:
+            values.append(F.when(F.col(rule.name), F.col(rule.reports)))
+            verdicts.append("true")
+
+    def counted(rows: DataFrame, reported: list[Column], weight: int) -> DataFrame:
+        placed = F.posexplode(F.array(*reported)).alias("position", "bad_value")
+        return rows.select("batch_id", placed, F.lit(weight).alias("weight")).where("bad_value IS NOT NULL")
+
+    offences = counted(flagged, values, 1)
+    if any(rule.scope is Scope.FEED for rule in rules):
+        offences = offences.union(counted(batches, [F.lit(None if rule.reports else NO_ROWS) for rule in rules], 0))
     return (
-        rows.select("batch_id", F.posexplode(F.array(*values)).alias("position", "bad_value"))
-        .where("bad_value IS NOT NULL")
-        .groupBy("batch_id", "position", "bad_value")
-        .agg(F.count("*").alias("bad_rows"))
-        .where(F.col("bad_rows") >= F.get(F.lit(fewest_rows), "position"))
+        offences.groupBy("batch_id", "position", "bad_value")
+        .agg(F.sum("weight").alias("bad_rows"))
+        .where(F.get(F.array(*map(F.expr, verdicts)), "position"))
         .withColumn("rule_no", F.get(F.lit([rule.number for rule in rules]), "position"))
         .drop("position")
     )
@@ -69,37 +103,18 @@ def feed_sizes(deliveries: Deliveries, feeds: Sequence[Feed] = (BOOKS, SALES)) -
     return expected.join(counts, ["batch_id", "feed"], "left").fillna(0, "row_count")
 
 
-def _empty_feeds(deliveries: Deliveries, rules: Sequence[Rule]) -> DataFrame:
-    rule_no = F.coalesce(*[F.when(F.col("feed") == rule.feed.name, rule.number) for rule in rules])
-    empty = feed_sizes(deliveries, [rule.feed for rule in rules]).where("row_count = 0")
-    return empty.select(
-        "batch_id",
-        rule_no.alias("rule_no"),
-        F.lit(NO_ROWS).alias("bad_value"),
-        F.col("row_count").alias("bad_rows"),
-    )
-
-
-def violations(deliveries: Deliveries, rules: Sequence[Rule] = RULES) -> DataFrame:
+def violations(deliveries: Deliveries, rules: Sequence[Rule] = RULES, checked: DataFrame | None = None) -> DataFrame:
     """Every distinct offending value of every given rule, none masking another.
 
-    Returns ``batch_id``, ``rule_no``, ``suite``, ``rule_name``, ``bad_value`` and ``bad_rows``. Rules that
-    need nothing from the list of batches also check unlisted batches; see ``Deliveries.listed``.
+    Returns ``batch_id``, ``rule_no``, ``suite``, ``rule_name``, ``bad_value`` and ``bad_rows``. Unless a feed's rules
+    need the day of delivery, they also check unlisted batches; see ``Deliveries.listed``. Given the result of
+    ``check_sales``, the sales are not read again.
     """
     parts = []
     for feed in (BOOKS, SALES):
-        suite = [rule for rule in rules if rule.feed is feed and rule.scope is not Scope.FEED]
-        if not suite:
-            continue
-        rows = deliveries.rows(feed).withColumns(trim_all(feed.columns))
-        if against_book := [rule for rule in suite if rule.scope is Scope.BOOK]:
-            parts.append(_count_offences(with_book(rows, deliveries.books), against_book))
-        if on_their_own := [rule for rule in suite if rule.scope is not Scope.BOOK]:
-            if any(rule.scope is Scope.DAY for rule in on_their_own):
-                rows = _with_today(rows, deliveries.batches)
-            parts.append(_count_offences(rows, on_their_own))
-    if on_whole_feeds := [rule for rule in rules if rule.scope is Scope.FEED]:
-        parts.append(_empty_feeds(deliveries, on_whole_feeds))
+        if suite := [rule for rule in rules if rule.feed is feed]:
+            flagged = checked if feed is SALES and checked is not None else flag_rows(deliveries, feed, suite)
+            parts.append(_count_offences(flagged, deliveries.batches, suite))
     found = _with_rule_names(reduce(DataFrame.unionByName, parts))
     return found.select("batch_id", "rule_no", "suite", "rule_name", "bad_value", "bad_rows")
 
@@ -110,12 +125,14 @@ def offending_values(deliveries: Deliveries, rule: Rule) -> DataFrame:
     return found.select("batch_id", F.col("bad_value").alias(rule.reports), "bad_rows")
 
 
-def first_failures(deliveries: Deliveries, rules: Sequence[Rule] = RULES) -> DataFrame:
+def first_failures(
+    deliveries: Deliveries, rules: Sequence[Rule] = RULES, checked: DataFrame | None = None
+) -> DataFrame:
     """The offending values of the first rule that each listed batch breaks in each suite.
 
     The suites do not stop one another, so a batch can show one books rule and one sales rule.
     """
-    found = materialize(violations(deliveries.listed(), rules), "violations")
+    found = materialize(violations(deliveries.listed(), rules, checked), "violations")
     first = found.groupBy("batch_id", "suite").agg(F.min("rule_no").alias("rule_no"))
     failures = skew_join(found, first, ["batch_id", "rule_no"], "left_semi")
     return failures.select("batch_id", "suite", "rule_name", "bad_value")
