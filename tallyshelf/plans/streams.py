@@ -3,6 +3,8 @@
 Given the ``output_dir`` of an earlier run, a job continues from there and reads only the new files.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallyshelf.sources.store import Store
 from tallyshelf.sources.warehouse import REJECTED_LINES
 from tallyshelf.streaming.enrichment import ENRICHED_SALES, enrich_arrivals
 from tallyshelf.streaming.fact import LIVE_FACT, upsert_arrivals
-from tallyshelf.streaming.monitors import LATENESS, RESENT_SALES, track_lateness, track_resends
+from tallyshelf.streaming.monitors import LATENESS, resent_sales, track_lateness, track_resends
 from tallyshelf.streaming.staging import STAGED_LINES, stage_arrivals
 from tallyshelf.streaming.totals import WEEKLY_TOTALS, total_arrivals
 from tallyshelf.streaming.validation import VIOLATIONS, validate_arrivals
@@ -38,7 +40,7 @@ def stream_load_sales(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_validate_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check sales against the rules as they arrive, and keep the offending values up to date."""
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    books, batches = data.read("books_feed"), data.read("feed_batches")
+    books, batches = partial(data.read, "books_feed"), partial(data.read, "feed_batches")
     validate_arrivals(data.stream("sales_feed"), books, batches, store).awaitTermination()
     return store.read(VIOLATIONS)
 
@@ -55,7 +57,7 @@ def stream_upsert_sales(spark: SparkSession, data_dir: str, output_dir: str | No
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     with store.update() as update:
         update.create(LIVE_FACT, adopt=data.path("sales_fact"))
-    upsert_arrivals(data.stream("sales_feed"), data.read("books_feed"), store).awaitTermination()
+    upsert_arrivals(data.stream("sales_feed"), partial(data.read, "books_feed"), store).awaitTermination()
     return store.read(LIVE_FACT)
 
 
@@ -70,11 +72,11 @@ def stream_resent_sales(spark: SparkSession, data_dir: str, output_dir: str | No
     """Track the sale ids that are sent more than once, and whether their content changes."""
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     track_resends(data.stream("sales_feed"), store).awaitTermination()
-    return store.read(RESENT_SALES)
+    return resent_sales(store)
 
 
 def stream_late_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor how late sales reach the loader, per batch."""
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    track_lateness(data.stream("sales_feed"), data.read("feed_batches"), store).awaitTermination()
+    track_lateness(data.stream("sales_feed"), partial(data.read, "feed_batches"), store).awaitTermination()
     return store.read(LATENESS)

@@ -43,7 +43,7 @@ def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feeds_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each batch's two feeds, and flag the empty ones."""
-    return feed_sizes(Dataset(spark, data_dir).deliveries()).selectExpr("*", "row_count > 0 AS passed")
+    return feed_sizes(Dataset(spark, data_dir).deliveries(spread=False)).selectExpr("*", "row_count > 0 AS passed")
 
 
 def books_unique_id(spark: SparkSession, data_dir: str) -> DataFrame:

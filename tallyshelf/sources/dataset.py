@@ -24,6 +24,8 @@ SCHEMAS = {
 
 _FEWEST_ROWS_PER_TASK = 25_000
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# By default a file stream ignores, for good, any file that is a week older than the newest that it has seen.
+_ANY_FILE_AGE = "3650000d"
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,9 @@ class Dataset:
         return rows.repartition(tasks) if tasks > 2 * splits else rows
 
     def stream(self, name: str, bytes_per_trigger: int = 1 << 40) -> DataFrame:
-        """The table as a stream of its files, including later ones. A large backlog is committed in steps."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger)
+        """The table as a stream of its files, however late or old. A large backlog is committed in steps."""
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = reader.options(maxBytesPerTrigger=bytes_per_trigger, maxFileAge=_ANY_FILE_AGE)
         # A file stream takes a single file only in the form of a pattern.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
@@ -63,9 +66,10 @@ class Dataset:
         """The staged sales and the staged books, of listed and unlisted batches alike."""
         return self.read_spread("sales_feed"), self.read_spread("books_feed")
 
-    def deliveries(self) -> Deliveries:
-        """The list of batches together with both feeds."""
-        return Deliveries(self.read("feed_batches"), self.read_spread("books_feed"), self.read_spread("sales_feed"))
+    def deliveries(self, spread: bool = True) -> Deliveries:
+        """The list of batches with both feeds. Work that only counts rows or reads keys should not ``spread`` them."""
+        read = self.read_spread if spread else self.read
+        return Deliveries(self.read("feed_batches"), read("books_feed"), read("sales_feed"))
 
     def warehouse(self, *tables: Table, root: str | None = None) -> Warehouse:
         """The warehouse at ``root``, or else in scratch space. If it is new, ``tables`` start with our rows."""

@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyshelf-"))
+    context.setCheckpointDir(Location(spark, f"file:{tempfile.gettempdir()}").child_until_exit("tallyshelf"))
     return context.getCheckpointDir()
 
 

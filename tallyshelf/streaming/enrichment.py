@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from tallyshelf.functions.text import trim_all
-from tallyshelf.operators.deliveries import among
 from tallyshelf.operators.fact import BOOK_KEY
 from tallyshelf.operators.joins import skew_join
 from tallyshelf.schemas import BOOKS, LONG, SALES, TEXT, schema
-from tallyshelf.sources.store import Store, Table, Update
+from tallyshelf.sources.store import Snapshot, Store, Table, Update
 from tallyshelf.streaming.sink import start_stream
 
 _KEY = schema(batch_id=LONG, book_id=TEXT)
@@ -18,7 +17,7 @@ _OF_SALE = schema(sales_id=TEXT, unit_price=TEXT)
 _OF_BOOK = schema(country=TEXT, vat=TEXT, book_price=TEXT)
 
 # Every sale and book seen so far. A row has either the sale's columns or the book's.
-ARRIVALS = Table("feed_arrivals", schema(_KEY, _OF_SALE, _OF_BOOK))
+ARRIVALS = Table("feed_arrivals", schema(_KEY, _OF_SALE, _OF_BOOK), partition_by="batch_id")
 ENRICHED_SALES = Table(
     "enriched_sales",
     schema(schema(batch_id=LONG, sales_id=TEXT, book_id=TEXT, unit_price=TEXT), _OF_BOOK, price_matches=BooleanType()),
@@ -32,11 +31,10 @@ def _pairs(with_sales: DataFrame, with_books: DataFrame) -> DataFrame:
 
 
 def _append_pairs(update: Update, arrived: DataFrame) -> None:
-    earlier = update.read(ARRIVALS)
+    before = Snapshot(update.spark, update.root, update.version)
     arrived = update.append(ARRIVALS, arrived)
-    batch_ids = [row.batch_id for row in arrived.select("batch_id").distinct().collect()]
-    earlier = earlier.where(among("batch_id", batch_ids))
-    update.append(ENRICHED_SALES, _pairs(arrived, earlier.union(arrived)).union(_pairs(earlier, arrived)))
+    earlier = before.read(ARRIVALS, update.partitions_changed_since(before, ARRIVALS))
+    update.append_merging(ENRICHED_SALES, _pairs(arrived, earlier.union(arrived)).union(_pairs(earlier, arrived)))
 
 
 def enrich_arrivals(sales: DataFrame, books: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyshelf.jobs.upsert import replace_sales
+from tallyshelf.jobs.upsert import compact_months, replace_sales
 from tallyshelf.operators.deliveries import among
 from tallyshelf.operators.fact import trim_sales, with_book, with_fact_types
 from tallyshelf.operators.joins import skew_join
 from tallyshelf.operators.upsert import contested_ids, of_last_batch
-from tallyshelf.schemas import FACT_COLUMNS, FACT_SCHEMA, LONG, schema
+from tallyshelf.schemas import FACT_COLUMNS, FACT_SCHEMA, LONG, SALES, schema
 from tallyshelf.sources.scratch import materialized
 from tallyshelf.sources.store import Store, Table, Update
 from tallyshelf.streaming.sink import start_stream
+from tallyshelf.streaming.waiting import Opener, ready_rows
 
 # batch_id is the winning pair's batch, and copies counts the id's fit pairs in that batch.
 LIVE_FACT = Table("live_sales_fact", schema(FACT_SCHEMA, batch_id=LONG, copies=LONG), partition_by="sale_month")
+EARLY_SALES = Table("early_sales", schema(SALES.schema, batch_id=LONG), partition_by="batch_id")
 
 
 def _winners(claims: DataFrame) -> DataFrame:
@@ -26,24 +28,31 @@ def _winners(claims: DataFrame) -> DataFrame:
     return of_last_batch(per_batch).select("row.*", "batch_id", "copies")
 
 
-def upsert_arrivals(sales: DataFrame, books: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def _merge(update: Update, sales: DataFrame, books: DataFrame) -> None:
+    fit = with_book(trim_sales(sales).where("fit"), books)
+    claims = with_fact_types(fit.where("fit_listings > 0")).withColumnRenamed("fit_listings", "copies")
+    fact = update.read(LIVE_FACT)
+    with (
+        materialized(claims.select(*LIVE_FACT.schema.names), "claims") as claims,
+        materialized(contested_ids(fact, claims).select("sales_id"), "contested-ids") as contested,
+    ):
+        unopposed = skew_join(claims, contested, ["sales_id"], "left_anti")
+        rivals = skew_join(claims.union(fact.where("batch_id IS NOT NULL")), contested, ["sales_id"], "left_semi")
+        replace_sales(update, LIVE_FACT, contested, unopposed.unionByName(_winners(rivals)))
+    compact_months(update, LIVE_FACT)
+
+
+def upsert_arrivals(sales: DataFrame, books: Opener, store: Store, every: str | None = None) -> StreamingQuery:
     """Merge the fit pairs of arriving sales into ``LIVE_FACT``. Other rows are ignored, and nothing rolls back.
 
     The stored row of an id competes with its new pairs, so an older batch never overwrites a newer one and the
-    result does not depend on the order of arrival. To start from an existing fact, create the table first.
+    result does not depend on the order of arrival. Sales whose batch has no catalogue yet wait for the first
+    micro-batch after it is stored. To start from an existing fact, create the table first.
     """
 
     def merge(update: Update, arrived: DataFrame) -> None:
-        batch_ids = [row.batch_id for row in arrived.select("batch_id").distinct().collect()]
-        fit = with_book(trim_sales(arrived).where("fit"), books.where(among("batch_id", batch_ids)))
-        claims = with_fact_types(fit.where("fit_listings > 0")).withColumnRenamed("fit_listings", "copies")
-        fact = update.read(LIVE_FACT)
-        with (
-            materialized(claims.select(*LIVE_FACT.schema.names), "claims") as claims,
-            materialized(contested_ids(fact, claims).select("sales_id"), "contested-ids") as contested,
-        ):
-            unopposed = skew_join(claims, contested, ["sales_id"], "left_anti")
-            rivals = skew_join(claims.union(fact.where("batch_id IS NOT NULL")), contested, ["sales_id"], "left_semi")
-            replace_sales(update, LIVE_FACT, contested, unopposed.unionByName(_winners(rivals)))
-
-    return start_stream("fact", sales, store, [LIVE_FACT], merge, every)
+        catalogues = books()
+        with ready_rows(update, EARLY_SALES, arrived, catalogues) as (rows, batch_ids):
+            _merge(update, rows, catalogues.where(among("batch_id", batch_ids)))
+
+    return start_stream("fact", sales, store, [LIVE_FACT, EARLY_SALES], merge, every)

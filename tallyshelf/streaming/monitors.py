@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import BinaryType, IntegerType
 
 from tallyshelf.functions.text import to_date, trim_all
 from tallyshelf.operators.joins import skew_join
@@ -11,10 +11,13 @@ from tallyshelf.schemas import LONG, SALES, TEXT, schema
 from tallyshelf.sources.scratch import materialized
 from tallyshelf.sources.store import Store, Table, Update
 from tallyshelf.streaming.sink import start_stream
+from tallyshelf.streaming.waiting import Opener
 
-SIGHTINGS = Table("sale_sightings", schema(SALES.schema, batch_id=LONG))
-RESENT_SALES = Table(
-    "resent_sales",
+# How often each version of a sale, known by a digest of its fields, came in each batch.
+SIGHTINGS = Table("sale_sightings", schema(sales_id=TEXT, batch_id=LONG, version=BinaryType(), copies=LONG))
+# An id gets a new row whenever it is sent again. The one with the highest row_count is current.
+RESEND_TALLIES = Table(
+    "resend_tallies",
     schema(sales_id=TEXT, row_count=LONG, batches=LONG, first_batch=LONG, last_batch=LONG, versions=LONG),
 )
 LATENESS = Table(
@@ -26,50 +29,65 @@ LATENESS = Table(
 _DELAY_LIMITS = {"future": 0, "on_time": 7, "late": 365}
 
 
-def _refresh_resent(update: Update, arrived: DataFrame) -> None:
+def _add_up(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("sales_id", "batch_id", "version").agg(F.sum("copies").alias("copies"))
+
+
+def _current(tallies: DataFrame) -> DataFrame:
+    figures = F.struct(*RESEND_TALLIES.schema.names[1:])
+    return tallies.groupBy("sales_id").agg(F.max(figures).alias("figures")).select("sales_id", "figures.*")
+
+
+def _tally_resends(update: Update, arrived: DataFrame) -> None:
     earlier = update.read(SIGHTINGS)
-    arrived = update.append(SIGHTINGS, arrived)
-    seen_before = skew_join(earlier, arrived.select("sales_id").distinct(), ["sales_id"], "left_semi")
-    repeated = arrived.union(seen_before).groupBy("sales_id").count().where("count > 1")
-    with materialized(repeated.select("sales_id"), "resent-ids") as ids:
-        refreshed = (
-            skew_join(earlier.union(arrived), ids, ["sales_id"], "left_semi")
-            .groupBy("sales_id")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct("batch_id").alias("batches"),
-                F.min("batch_id").alias("first_batch"),
-                F.max("batch_id").alias("last_batch"),
-                F.count_distinct(*SALES.columns).alias("versions"),
-            )
-        )
-        update.replace(RESENT_SALES, update.read(RESENT_SALES).join(ids, "sales_id", "left_anti").union(refreshed))
+    arrived = update.append_merging(SIGHTINGS, _add_up(arrived), _add_up)
+    sightings = arrived.union(skew_join(earlier, arrived.select("sales_id"), ["sales_id"], "left_semi"))
+    tallies = sightings.groupBy("sales_id").agg(
+        F.sum("copies").alias("row_count"),
+        F.count_distinct("batch_id").alias("batches"),
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
+        F.count_distinct("version").alias("versions"),
+    )
+    update.append_merging(RESEND_TALLIES, tallies.where("row_count > 1"), _current)
 
 
 def track_resends(sales: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep in ``RESENT_SALES`` every id seen on several rows, with the number of its distinct versions.
+    """Keep count of the ids seen on several rows, and of their distinct versions; ``resent_sales`` reads them.
 
-    Earlier rows are kept in a table, not as a set in the id's state, so an id may have any number of versions. Ids
-    are counted first, and whole rows are compared only for those that the micro-batch repeats.
+    Earlier sightings are kept in a table, not as a set in the id's state, so an id may have any number of versions.
+    A micro-batch looks up its own ids there once, and writes only what it changes.
     """
-    sightings = sales.withColumns(trim_all(SALES.columns)).where("sales_id != ''")
-    return start_stream("resends", sightings, store, [SIGHTINGS, RESENT_SALES], _refresh_resent, every)
+    version = F.unhex(F.sha2(F.to_json(F.array(*SALES.columns)), 256))
+    named = sales.withColumns(trim_all(SALES.columns)).where("sales_id != ''")
+    sightings = named.select("sales_id", "batch_id", version.alias("version"), F.lit(1).alias("copies"))
+    return start_stream("resends", sightings, store, [SIGHTINGS, RESEND_TALLIES], _tally_resends, every)
 
 
-def track_lateness(sales: DataFrame, batches: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep in ``LATENESS`` how many sales of each listed batch came how late. State is five rows per batch."""
+def resent_sales(store: Store) -> DataFrame:
+    """Each id that has been sent more than once so far."""
+    return _current(store.read(RESEND_TALLIES))
+
+
+def track_lateness(sales: DataFrame, batches: Opener, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep in ``LATENESS`` how many sales of each listed batch came how late.
+
+    State is one count per batch and sale date, so a batch that is listed after its sales came is counted in full.
+    """
     delay = F.col("delay")
     lateness = F.when(F.isnull(delay), "unreadable")
     for name, limit in _DELAY_LIMITS.items():
         lateness = lateness.when(delay <= limit, name)
-    counts = (
-        sales.join(batches, "batch_id")
-        .withColumn("delay", F.datediff(F.col("delivered_at").cast("date"), to_date("sale_date")))
-        .groupBy("batch_id", lateness.otherwise("over_a_year").alias("lateness"))
-        .agg(F.count("*").alias("row_count"), F.min(delay).alias("min_delay"), F.max(delay).alias("max_delay"))
-    )
 
-    def store_counts(update: Update, rows: DataFrame) -> None:
-        update.replace(LATENESS, rows)
+    def store_counts(update: Update, days: DataFrame) -> None:
+        with materialized(days, "sale-days") as days:
+            counts = (
+                days.join(batches(), "batch_id")
+                .withColumn("delay", F.datediff(F.col("delivered_at").cast("date"), "day"))
+                .groupBy("batch_id", lateness.otherwise("over_a_year").alias("lateness"))
+                .agg(F.sum("count"), F.min(delay), F.max(delay))
+            )
+            update.replace(LATENESS, counts.toDF(*LATENESS.schema.names))
 
-    return start_stream("lateness", counts, store, [LATENESS], store_counts, every, output_mode="complete")
+    days = sales.groupBy("batch_id", to_date("sale_date").alias("day")).count()
+    return start_stream("lateness", days, store, [LATENESS], store_counts, every, output_mode="complete")

@@ -1,12 +1,13 @@
 """Staging sales lines as their files arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyshelf.functions.encoding import FEED_ENCODING
 from tallyshelf.operators.lines import parse_lines, rejected_lines
 from tallyshelf.schemas import LONG, SALES, TEXT, schema
-from tallyshelf.session import run_together
+from tallyshelf.sources.scratch import materialized
 from tallyshelf.sources.store import Store, Table, Update
 from tallyshelf.sources.warehouse import REJECTED_LINES
 from tallyshelf.streaming.sink import start_stream
@@ -24,10 +25,9 @@ def stage_arrivals(
 
     def stage(update: Update, arrived: DataFrame) -> None:
         parsed = parse_lines(arrived, SALES, encoding)
-        run_together(
-            update.spark,
-            lambda: update.append(STAGED_LINES, parsed.where("reason IS NULL")),
-            lambda: update.append(REJECTED_LINES, rejected_lines(parsed, SALES)),
-        )
+        parsed = parsed.withColumn("line_bytes", F.when(F.isnotnull("reason"), F.col("line_bytes")))
+        with materialized(parsed, "parsed-lines") as parsed:
+            update.append_merging(STAGED_LINES, parsed.where("reason IS NULL"))
+            update.append(REJECTED_LINES, rejected_lines(parsed, SALES))
 
     return start_stream("staging", lines, store, [STAGED_LINES, REJECTED_LINES], stage, every)

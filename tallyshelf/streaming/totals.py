@@ -9,6 +9,7 @@ from tallyshelf.functions.evaluation import all_computed_once
 from tallyshelf.functions.text import to_date, to_number, trimmed
 from tallyshelf.operators.history import signed_rows
 from tallyshelf.schemas import LONG, MONEY, TEXT, TOTAL, schema
+from tallyshelf.sources.scratch import materialized
 from tallyshelf.sources.store import Store, Table, Update
 from tallyshelf.streaming.sink import start_stream
 
@@ -19,18 +20,19 @@ COUNTED_SALES = Table("counted_sales", schema(sales_id=TEXT, before=_VERSION, af
 WEEKLY_TOTALS = Table("weekly_totals", schema(week_start=DateType(), sale_count=LONG, gross=TOTAL))
 
 
+def _latest_changes(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("sales_id").agg(F.max_by("before", "after").alias("before"), F.max("after").alias("after"))
+
+
 def _adjust_totals(update: Update, arrived: DataFrame) -> None:
     best = arrived.groupBy("sales_id").agg(F.max(F.struct(*_VERSION.names)).alias("after"))
-    counted = (
-        update.read(COUNTED_SALES)
-        .join(best, "sales_id", "left_semi")
-        .groupBy("sales_id")
-        .agg(F.max("after").alias("before"))
-    )
-    changes = best.join(counted, "sales_id", "left").where("before IS NULL OR after > before")
+    with materialized(best, "best-versions") as best:
+        earlier = update.read(COUNTED_SALES).join(best, "sales_id", "left_semi")
+        counted = earlier.groupBy("sales_id").agg(F.max("after").alias("before"))
+        changes = best.join(counted, "sales_id", "left").where("before IS NULL OR after > before")
+        changes = update.append_merging(COUNTED_SALES, changes, _latest_changes)
     adjustments = (
-        update.append(COUNTED_SALES, changes)
-        .select(signed_rows())
+        changes.select(signed_rows())
         .where("row IS NOT NULL")
         .selectExpr("trunc(row.sale_date, 'week')", "sign", "sign * row.gross")
     )

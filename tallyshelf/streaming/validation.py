@@ -4,45 +4,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyshelf.functions.text import trimmed
 from tallyshelf.operators.deliveries import Deliveries
 from tallyshelf.operators.rules import SALE_ROW_RULES, SALES_UNIQUE_ID
 from tallyshelf.operators.validation import violations
 from tallyshelf.schemas import LONG, SALES, TEXT, schema
 from tallyshelf.sources.store import Store, Table, Update
 from tallyshelf.streaming.sink import start_stream
+from tallyshelf.streaming.waiting import Opener, ready_rows
 
-CHECKED_SALES = Table("checked_sales", schema(SALES.schema, batch_id=LONG))
+UNLISTED_SALES = Table("unlisted_sales", schema(SALES.schema, batch_id=LONG), partition_by="batch_id")
+CHECKED_IDS = Table("checked_ids", schema(batch_id=LONG, sales_id=TEXT, copies=LONG), partition_by="batch_id")
 VIOLATIONS = Table(
     "violations", schema(batch_id=LONG, rule_name=TEXT, bad_value=TEXT, bad_rows=LONG), partition_by="batch_id"
 )
 
 
+def _new_copies(update: Update, sales: DataFrame, partitions: set[str]) -> DataFrame:
+    """Record the ids of ``sales``, and return how many more rows now offend against uniqueness."""
+    key = ["batch_id", "sales_id"]
+    earlier = update.read(CHECKED_IDS, partitions)
+    ids = sales.groupBy("batch_id", trimmed("sales_id").alias("sales_id")).agg(F.count("*").alias("copies"))
+    ids = update.append(CHECKED_IDS, ids)
+    before = earlier.join(ids, key, "left_semi").groupBy(*key).agg(F.sum("copies").alias("before"))
+    # A first copy starts to offend when the second one arrives.
+    offending = F.expr("copies + if(before = 1, 1, 0)")
+    repeated = ids.join(before, key, "left").where("copies > 1 OR before > 0")
+    return repeated.select("batch_id", F.lit(SALES_UNIQUE_ID.name), "sales_id", offending)
+
+
 def validate_arrivals(
-    sales: DataFrame, books: DataFrame, batches: DataFrame, store: Store, every: str | None = None
+    sales: DataFrame, books: Opener, batches: Opener, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``VIOLATIONS`` equal to what the seven sale rules find in all rows so far of the listed batches.
 
-    Six rules look at each row on its own, so their counts just add up. Uniqueness is checked again over the ids of
-    the batches that got new rows, which finds copies however far apart they arrive. Other batches are neither
-    read nor rewritten.
+    Six rules look at each row on its own, so their counts just add up. Arriving ids are looked up among the earlier
+    ones of their batch, which finds copies however far apart they arrive. Other batches are neither read nor
+    rewritten. List a batch once its catalogue is stored: its sales wait for the first micro-batch after that.
     """
     row_rules = [rule for rule in SALE_ROW_RULES if rule is not SALES_UNIQUE_ID]
 
     def check(update: Update, arrived: DataFrame) -> None:
-        arrived = update.append(CHECKED_SALES, arrived)
-        touched = VIOLATIONS.partitions_of(arrived)
-        batch_ids = [int(partition) for partition in touched]
-        new_rows = Deliveries(batches, books, arrived).only(batch_ids)
-        all_rows = Deliveries(batches, books, update.read(CHECKED_SALES)).only(batch_ids)
-        found = violations(new_rows, row_rules).union(violations(all_rows, [SALES_UNIQUE_ID]))
-        totals = (
-            update.read(VIOLATIONS, touched)
-            .where(F.col("rule_name") != SALES_UNIQUE_ID.name)
-            .union(found.select(*VIOLATIONS.schema.names))
-            .groupBy("batch_id", "rule_name", "bad_value")
-            .agg(F.sum("bad_rows").alias("bad_rows"))
-        )
-        update.replace_partitions(VIOLATIONS, totals, touched)
-
-    listed = sales.join(batches, "batch_id", "left_semi")
-    return start_stream("validation", listed, store, [CHECKED_SALES, VIOLATIONS], check, every)
+        listed = batches()
+        with ready_rows(update, UNLISTED_SALES, arrived, listed) as (rows, batch_ids):
+            touched = set(map(str, batch_ids))
+            found = violations(Deliveries(listed, books(), rows).only(batch_ids), row_rules)
+            totals = (
+                update.read(VIOLATIONS, touched)
+                .union(found.select(*VIOLATIONS.schema.names))
+                .union(_new_copies(update, rows, touched))
+                .groupBy("batch_id", "rule_name", "bad_value")
+                .agg(F.sum("bad_rows").alias("bad_rows"))
+            )
+            update.replace_partitions(VIOLATIONS, totals, touched)
+
+    return start_stream("validation", sales, store, [UNLISTED_SALES, CHECKED_IDS, VIOLATIONS], check, every)

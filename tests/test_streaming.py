@@ -1,6 +1,9 @@
 """Streams give the same result whatever the order of arrival, and across restarts and crashes."""
 
+import os
 import random
+import time
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,8 +13,12 @@ from tallyshelf.plans import streams, streams_sql
 from tallyshelf.sources.dataset import SCHEMAS, Dataset
 from tallyshelf.sources.files import Location
 from tallyshelf.sources.store import Store
-from tallyshelf.streaming.totals import WEEKLY_TOTALS, total_arrivals
-from tests.support import bag, read_rows, rows, run_sql, sale, write_parquet
+from tallyshelf.streaming.enrichment import ENRICHED_SALES, enrich_arrivals
+from tallyshelf.streaming.fact import LIVE_FACT, upsert_arrivals
+from tallyshelf.streaming.monitors import LATENESS, SIGHTINGS, track_lateness, track_resends
+from tallyshelf.streaming.totals import COUNTED_SALES, WEEKLY_TOTALS, total_arrivals
+from tallyshelf.streaming.validation import VIOLATIONS, validate_arrivals
+from tests.support import bag, batch, book, measured, read_rows, rows, run_sql, sale, values, write_parquet
 
 STREAMED_TABLES = {
     "stream_load_sales": ["sales_file_lines"],
@@ -24,6 +31,13 @@ STREAMED_TABLES = {
 }
 
 
+def deliver(folder, table, content):
+    """Add a file to a table so that it appears all at once."""
+    target = Path(folder, f"{table}.parquet")
+    write_parquet(target / "_incomplete", table, content)
+    (target / "_incomplete").rename(target / f"{len(list(target.iterdir()))}.parquet")
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_shuffled_arrivals_with_crashes_match_the_statement(spark, hostile_dir, tmp_path, monkeypatch, name):
     tables = {table: read_rows(hostile_dir, table) for table in SCHEMAS}
@@ -34,7 +48,10 @@ def test_shuffled_arrivals_with_crashes_match_the_statement(spark, hostile_dir,
 
     def arrive(part):
         for table in STREAMED_TABLES[name]:
-            write_parquet(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, tables[table][part::3])
+            path = tmp_path / f"{table}.parquet" / f"{part}.parquet"
+            write_parquet(path, table, tables[table][part::3])
+            # Each file seems a month older than the one before it, as when it is moved in from an archive.
+            os.utime(path, (time.time() - part * 30 * 86_400,) * 2)
 
     def run():
         return getattr(streams, name)(spark, str(tmp_path), str(tmp_path / "store"))
@@ -62,9 +79,7 @@ def test_shuffled_arrivals_with_crashes_match_the_statement(spark, hostile_dir,
 
 def test_a_running_query_moves_a_corrected_sale_to_its_new_week(spark, tmp_path):
     def arrive(row):
-        folder = Path(tmp_path, "sales_feed.parquet")
-        write_parquet(folder / "_incomplete", "sales_feed", [row])
-        (folder / "_incomplete").rename(folder / f"{row['batch_id']}.parquet")
+        deliver(tmp_path, "sales_feed", [row])
 
     def weeks():
         query.processAllAvailable()
@@ -80,3 +95,79 @@ def test_a_running_query_moves_a_corrected_sale_to_its_new_week(spark, tmp_path)
         assert weeks() == [("2025-01-06", "1", "1.01")]
     finally:
         query.stop()
+
+
+@pytest.fixture
+def start(spark, tmp_path):
+    """Starts the query that keeps a table, over the tables in ``tmp_path``, and gives it with its store."""
+    data, running = Dataset(spark, str(tmp_path)), []
+    books, batches = partial(data.read, "books_feed"), partial(data.read, "feed_batches")
+
+    def start_keeper_of(table):
+        job, *lookups = {
+            VIOLATIONS: (validate_arrivals, books, batches),
+            LIVE_FACT: (upsert_arrivals, books),
+            LATENESS: (track_lateness, batches),
+            ENRICHED_SALES: (enrich_arrivals, data.stream("books_feed")),
+            COUNTED_SALES: (total_arrivals,),
+            SIGHTINGS: (track_resends,),
+        }[table]
+        store = Store(spark, str(tmp_path / "stores" / table.name))
+        running.append(job(data.stream("sales_feed"), *lookups, store, every="100 milliseconds"))
+        return running[-1], store
+
+    yield start_keeper_of
+    for query in running:
+        query.stop()
+
+
+def test_running_queries_see_batches_that_are_added_before_or_after_their_sales(tmp_path, start):
+    def announce(batch_id):
+        deliver(tmp_path, "books_feed", [book("1", batch_id)])
+        deliver(tmp_path, "feed_batches", [batch(batch_id)])
+
+    def sell(batch_id):
+        deliver(tmp_path, "sales_feed", [sale(str(batch_id), batch_id, brutto_value="1")])
+
+    def check(batch_ids):
+        for table, (query, store) in running.items():
+            query.processAllAvailable()
+            assert values(store.read(table), "batch_id") == batch_ids
+
+    announce(1)
+    sell(1)
+    sell(2)
+    running = {table: start(table) for table in (VIOLATIONS, LIVE_FACT, LATENESS)}
+    check([1])
+    announce(2)
+    announce(3)
+    sell(3)
+    check([1, 2, 3])
+
+
+def test_the_cost_of_a_micro_batch_follows_its_arrivals(spark, tmp_path, start):
+    history, rounds = 5000, 20
+    deliver(tmp_path, "feed_batches", map(batch, range(rounds)))
+    deliver(tmp_path, "books_feed", [book("1", batch_id) for batch_id in range(rounds)])
+    deliver(tmp_path, "sales_feed", [sale(str(n), 0, sale_date="2024-12-01") for n in range(history)])
+    by_id, by_batch = (LIVE_FACT, COUNTED_SALES, SIGHTINGS), (VIOLATIONS, ENRICHED_SALES)
+    running = {table: start(table) for table in by_id + by_batch}
+
+    def catch_up():
+        for query, _ in running.values():
+            query.processAllAvailable()
+
+    def micro_batch(batch_id):
+        deliver(tmp_path, "sales_feed", [sale(str(history + batch_id + n), batch_id) for n in range(3)])
+        catch_up()
+
+    catch_up()
+    for batch_id in range(1, rounds - 1):
+        micro_batch(batch_id)
+    with measured(spark, tmp_path) as work:
+        micro_batch(rounds - 1)
+
+    for table, (query, store) in running.items():
+        assert 0 < work["shuffled", query.runId] < 200
+        assert table in by_id or work["read", query.runId] < 200
+        assert len(store.read(table).inputFiles()) <= 10
