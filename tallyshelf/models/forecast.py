@@ -1,40 +1,73 @@
 """Forecasting daily sales per country as level times weekday effect times season.
 
-Weekdays and seasons are learned from all countries together, as a small country's own counts are mostly noise.
-Only that shared series is collected, and it has at most ``HISTORY_DAYS`` numbers.
+One model serves any length of history. Every earlier day counts, with a weight that decays with its age, and an
+effect stays near 1 while few days support it. Weekdays and seasons are learned from all countries together, as a
+small country's own counts are mostly noise. Only that shared series is collected: one number per day with sales.
 """
 
-from collections.abc import Callable
-from datetime import date, timedelta
-from statistics import fmean
+from collections.abc import Mapping
+from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A year of whole weeks, so that a year ago falls on the same weekday.
 YEAR = 364
-HISTORY_DAYS = 2 * YEAR
-# A country's level is taken from this many days before the forecast.
-LEVEL_DAYS = 91
-# Last year's season is averaged over this many days on either side.
+# The ages, in days, at which a day counts half for a country's level and for the calendar's effects.
+LEVEL_HALF_LIFE = 30
+CALENDAR_HALF_LIFE = 2 * YEAR
+# An effect is drawn towards 1 as if this many more days had shown none.
+_PRIOR_DAYS = 2
 _SEASON_RADIUS = 7
+# A stretch without a sale anywhere that is this many times the usual one means no trading, not no demand.
+_CLOSURE_GAPS = 14
 
 
-def _calendar_pattern(totals: dict[int, int], horizon: int) -> Callable[[int], float]:
-    """How busy each day is, relative to others. Days are counted from the first day of the forecast."""
-    history = range(min(totals, default=0), 0)
-    weekday = [fmean([totals.get(day, 0) for day in history if day % 7 == rest] or [0]) for rest in range(7)]
-    if len(history) < 14:
-        return lambda day: 1.0
-    if history.start > -YEAR - LEVEL_DAYS - _SEASON_RADIUS or horizon > YEAR - _SEASON_RADIUS:
-        return lambda day: weekday[day % 7]
+def _sums_around(values: np.ndarray, radius: int) -> np.ndarray:
+    running = np.cumsum(np.pad(values, (radius + 1, radius)))
+    return running[2 * radius + 1 :] - running[: len(values)]
 
-    def season(day: int) -> float:
-        around = range(day - YEAR - _SEASON_RADIUS, day - YEAR + _SEASON_RADIUS + 1)
-        # Adding one sale to both sides pulls a season with hardly any sales towards 1.
-        return (sum(totals.get(d, 0) for d in around) + 1) / (sum(weekday[d % 7] for d in around) + 1)
 
-    return lambda day: weekday[day % 7] * season(day)
+def _trading_days(sales: np.ndarray) -> np.ndarray:
+    """1 for each day, and 0 within a closure. So a stray date does not bring years of empty days with it."""
+    busy = np.flatnonzero(sales)
+    gaps = np.diff(busy, append=len(sales))
+    is_closure = gaps > _CLOSURE_GAPS * np.median(gaps)
+    is_closure[-1] = False
+    return np.where(np.repeat(is_closure, gaps) & (sales == 0), 0.0, 1.0)
+
+
+def _effect(sales: np.ndarray, expected: np.ndarray, weights: np.ndarray, period: int, radius: int) -> np.ndarray:
+    """For each day of a cycle, the ratio of sales to ``expected`` within ``radius`` days, shrunk towards 1."""
+
+    def folded(values: np.ndarray) -> np.ndarray:
+        by_phase = np.bincount(np.arange(len(sales)) % period, values, period)
+        return sum(np.roll(by_phase, shift) for shift in range(-radius, radius + 1))
+
+    # One sale more on both sides damps the ratio where sales are rare.
+    ratio, support = (folded(weights * sales) + 1) / (folded(weights * expected) + 1), folded(weights)
+    return 1 + (ratio - 1) * support / (support + _PRIOR_DAYS)
+
+
+def _factors(totals: Mapping[int, int], horizon: int) -> list[float]:
+    """From all sales by their age in days, what turns a country's decayed count into its forecast for each day."""
+    if not totals:
+        return [0.0] * horizon
+    ages = np.arange(max(totals), 0, -1)
+    sales = np.zeros(len(ages))
+    sales[[-age for age in totals]] = list(totals.values())
+    trading = _trading_days(sales)
+    weights = trading * 0.5 ** (ages / CALENDAR_HALF_LIFE)
+
+    def local_mean(radius: int) -> np.ndarray:
+        return _sums_around(sales, radius) / np.maximum(_sums_around(trading, radius), 1)
+
+    days = np.arange(len(ages) + horizon)
+    pattern = _effect(sales, local_mean(3), weights, 7, 0)[days % 7]
+    pattern *= _effect(sales, local_mean(YEAR // 2) * pattern[: len(ages)], weights, YEAR, _SEASON_RADIUS)[days % YEAR]
+    exposure = (trading * 0.5 ** (ages / LEVEL_HALF_LIFE) * pattern[: len(ages)]).sum()
+    return (pattern[len(ages) :] / exposure).tolist()
 
 
 def forecast_sales(fact: DataFrame, start: date, horizon: int = 28) -> DataFrame:
@@ -43,19 +76,14 @@ def forecast_sales(fact: DataFrame, start: date, horizon: int = 28) -> DataFrame
     Only sales before ``start`` are learned from, and only countries that have some are forecast.
     """
     daily = fact.groupBy("country", F.datediff("sale_date", F.lit(start)).alias("day")).count()
-    recent = fact.where(F.col("sale_date").between(start - timedelta(HISTORY_DAYS), start - timedelta(1)))
-    totals = dict(recent.groupBy(F.datediff("sale_date", F.lit(start))).count().collect())
-    pattern = _calendar_pattern(totals, horizon)
-    level_weight = sum(map(pattern, range(max(min(totals, default=0), -LEVEL_DAYS), 0)))
-    factors = [pattern(day) / level_weight if level_weight else 0.0 for day in range(horizon)]
-
-    countries = (
-        daily.where("day < 0")
-        .groupBy("country")
-        .agg(F.sum(F.when(F.col("day") >= -LEVEL_DAYS, F.col("count")).otherwise(0)).alias("level"))
-    )
+    past = daily.where("day < 0")
+    factors = _factors(dict(past.groupBy(-F.col("day")).sum("count").collect()), horizon)
+    # Decimals add up to the same value in any order.
+    decayed = (F.col("count") * F.pow(2, F.col("day") / LEVEL_HALF_LIFE)).cast("decimal(28,12)")
     return (
-        countries.select("*", F.posexplode(F.lit(factors)).alias("day", "factor"))
+        past.groupBy("country")
+        .agg(F.sum(decayed).alias("level"))
+        .select("*", F.posexplode(F.lit(factors)).alias("day", "factor"))
         .join(daily, ["country", "day"], "left")
         .select(
             "country",

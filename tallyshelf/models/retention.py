@@ -4,6 +4,7 @@ The model is trained one period back: on what was known of clients then, and on
 that followed. Nothing on or after the day of the estimate goes into it.
 """
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from tallyshelf.schemas import CLIENT
 from tallyshelf.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _FEATURES = ("days_since_last", "days_since_first", "visits", "visits_in_year", "visits_in_quarter")
-# Spans are cut off here, so that one stray date decades ago does not dominate a feature.
-_LONGEST_SPAN = 3 * 365
 
 
 def _client_history(fact: DataFrame, day: date, period: timedelta) -> DataFrame:
@@ -26,7 +27,7 @@ def _client_history(fact: DataFrame, day: date, period: timedelta) -> DataFrame:
         .groupBy(*CLIENT, F.datediff(F.lit(day), "sale_date").alias("age"))
         .count()
     )
-    past_age = f"if(age > 0, least(age, {_LONGEST_SPAN}), NULL)"
+    past_age = "if(age > 0, age, NULL)"
     return (
         visits.groupBy(*CLIENT)
         .agg(
@@ -58,6 +59,7 @@ def return_chances(fact: DataFrame, day: date, period: timedelta) -> DataFrame:
         log_odds = sum((x * float(weight) for x, weight in zip(features, model.coefficients)), model.intercept)
         probability = 1 / (1 + F.exp(-log_odds))
     else:
+        log.warning("the period before %s lacks returning or lapsed clients; using visit rates, not a model", day)
         probability = 1 - F.exp(-F.col("visits_in_year") * (period.days / 365))
     clients = _client_history(fact, day, period)
     return clients.select(*CLIENT, "past_sales", "returned", F.round(probability, 6).alias("probability"))

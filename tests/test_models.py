@@ -93,8 +93,22 @@ def test_steady_sales_are_forecast_to_stay_steady(dataset, history_days):
     assert [row[3] for row in forecast] == pytest.approx([2] * 7 + [0] * 7)
 
 
+@pytest.mark.parametrize("days_back", [100, 360, 500, 700])
+def test_one_stray_date_hardly_moves_the_forecast(dataset, days_back):
+    fact = [stored(f"{back}/{n}", OCTOBER - timedelta(back)) for back in range(1, 31) for n in range(10)]
+    fact.append(stored("stray", OCTOBER - timedelta(days_back)))
+    forecast = rows(forecast_sales(dataset(sales_fact=fact).read("sales_fact"), OCTOBER))
+    assert [row[3] for row in forecast] == pytest.approx([10] * 28, rel=0.05)
+
+
 def test_segments_are_tight(spark, medium_dir):
     clients = predictions.segment_clients(spark, medium_dir).toPandas()
+    today, sales = date(2025, 1, 1), defaultdict(list)
+    for row in read_rows(medium_dir, "sales_fact"):
+        if row["sale_date"] < today:
+            sales[row["client_name"], row["client_nip"]].append(((today - row["sale_date"]).days, row["netto_value"]))
+    measured = clients[[*CLIENT, "recency_days", "sale_count", "net"]].itertuples(index=False, name=None)
+    assert sorted(measured) == sorted((*who, min(s)[0], len(s), sum(net for _, net in s)) for who, s in sales.items())
     points = np.log1p(clients[["recency_days", "sale_count", "net"]].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
     within = ((points - points.groupby(clients.segment).transform("mean")) ** 2).to_numpy().sum()
