@@ -1,11 +1,12 @@
 """Books that are bought together. A basket is the set of books that one client buys on one day.
 
-Pairing up every basket's books would let one wholesaler's order cost the square of its size, even if it adds nothing
-to the result. This is a set-overlap join with a prefix filter instead (Chaudhuri, Ganti and Kaushik, 2006):
+Pairing up every basket's books would let each wholesaler's order cost the square of its size, even if it adds
+nothing to the result. So only small baskets are paired up outright. Large ones are handled by their overlaps, as in
+listing the four-cycles of a graph (Chiba and Nishizeki, 1985):
 
-1. Baskets are numbered roughly in order of size. A book is left out of its *last* basket if that one is large.
-2. Two books that share two baskets still meet in the earlier one, so no result is lost.
-3. Only the earlier of their two last baskets can be missing from their count, and one lookup settles that.
+1. A *staple*, a book that very many large baskets hold, is paired with every other book of those baskets.
+2. Large baskets are joined to each other on their other books, and these are paired only inside the overlaps.
+3. Such a book has a short list of large baskets, and two lists give the exact count for any pair that was proposed.
 """
 
 from pyspark.sql import DataFrame
@@ -17,58 +18,84 @@ from tallyshelf.sources.scratch import materialize
 
 BASKET = (*CLIENT, "sale_date")
 
-# A basket with more books than this is large. It is matched block against block, in separate tasks.
+# A basket with more books than this is large, and a book in more large baskets than this is a staple.
 BLOCK_SIZE = 256
 
-# From this bit up, a basket's number holds the binary logarithm of its size, rounded up.
-_SIZE_BIT = 57
+_PAIR = ("least(book, partner) AS book", "greatest(book, partner) AS partner")
 
 
-def _capacity(basket: str) -> str:
-    """SQL for a basket's size, rounded up to a power of two."""
-    return f"shiftleft(1L, int(shiftright({basket}, {_SIZE_BIT})))"
-
-
-def _meetings(members: DataFrame, block_size: int) -> DataFrame:
-    """In how many baskets ``book`` meets ``partner``. Of the two, ``book`` has the earlier ``last`` basket."""
-    blocks = f"ceil({_capacity('basket')} / {block_size})"
-    members = members.selectExpr(
-        "*", f"pmod(xxhash64(book), {blocks}) AS own", f"explode(sequence(0L, {blocks} - 1)) AS other"
+def _pair_up(sets: DataFrame, block_size: int) -> DataFrame:
+    """Pair each book that ``leads`` once with every other of its ``set``, block against block in separate tasks."""
+    sizes = sets.groupBy("set").agg(
+        F.ceil(F.count_if("leads") / block_size).alias("rows"), F.ceil(F.count("*") / block_size).alias("columns")
+    )
+    sets = skew_join(sets, sizes.where("rows > 0"), ["set"])
+    left = sets.where("leads").selectExpr(
+        "set", "pmod(xxhash64(book), rows) AS i", "explode(sequence(0L, columns - 1)) AS j", "book"
+    )
+    right = sets.selectExpr(
+        "set", "explode(sequence(0L, rows - 1)) AS i", "pmod(xxhash64(book), columns) AS j", "book AS partner", "leads"
     )
-    left = members.selectExpr("basket", "own AS i", "other AS j", "book", "last")
-    right = members.selectExpr("basket", "other AS i", "own AS j", "book AS partner", "last AS partner_last")
-    in_order = "last < partner_last OR (last = partner_last AND book < partner)"
-    return (
-        skew_join(left, right.hint("merge"), ["basket", "i", "j"], where=in_order)
-        .groupBy("book", "partner", "last", F.expr("last = partner_last").alias("same_last"))
-        .agg(F.count("*").alias("meetings"))
+    return skew_join(left, right.hint("merge"), ["set", "i", "j"], where="book < partner OR NOT leads").selectExpr(*_PAIR)
+
+
+def overlapping_sets(holders: DataFrame) -> DataFrame:
+    """Sets of books in which any two that share two of their ``large`` baskets stand together.
+
+    A set is the overlap of a basket with a later one. Where a basket's overlaps would make more pairs than all its
+    shared books, as with a standing order, those are one set instead.
+    """
+    shared = holders.select("book", "large", F.posexplode("large").alias("place", "basket"))
+    shared = shared.where("place < size(large) - 1")
+    overlaps = shared.selectExpr("book", "basket", "explode(slice(large, place + 2, size(large))) AS later")
+    by_overlaps = overlaps.groupBy("basket", "later").count().groupBy("basket")
+    costs = by_overlaps.agg(F.sum(F.expr("count * (count - 1)")).alias("cost")).where("cost > 0")
+    choices = costs.join(shared.groupBy("basket").count(), "basket")
+    choices = choices.selectExpr("basket", "cost > count * (count - 1) AS whole")
+    named = F.expr("array(basket, if(whole, basket, later))").alias("set")
+    return skew_join(overlaps, choices, ["basket"]).select(named, "book", F.lit(True).alias("leads")).distinct()
+
+
+def _with_large_baskets(met: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
+    """Count the pairs that ``met`` in small baskets together with those of the large baskets' ``members``."""
+    staples = members.selectExpr("basket AS set", "book", f"large_baskets > {block_size} AS leads")
+    others = members.where(F.col("large_baskets") <= block_size)
+    holders = materialize(others.groupBy("book").agg(F.sort_array(F.collect_list("basket")).alias("large")), "holders")
+    proposed = _pair_up(materialize(overlapping_sets(holders), "overlaps"), block_size)
+    pairs = (
+        met.union(_pair_up(staples, block_size))
+        .withColumn("meetings", F.lit(1))
+        .union(proposed.withColumn("meetings", F.lit(0)))
+        .groupBy("book", "partner")
+        .agg(F.sum("meetings").alias("meetings"))
     )
+    for side in ("book", "partner"):
+        pairs = skew_join(pairs, holders.toDF(side, f"with_{side}"), [side], "left")
+    in_large_baskets = "zeroifnull(array_size(array_intersect(with_book, with_partner)))"
+    return pairs.selectExpr("book", "partner", f"meetings + {in_large_baskets} AS baskets_both")
 
 
-def _frequent_pairs(members: DataFrame, block_size: int) -> DataFrame:
-    """Each ``book`` and ``partner`` that share two or more baskets, with the exact number as ``baskets_both``."""
-    left_out = f"{_capacity('last')} > {block_size}"
-    members = members.where(f"{_capacity('basket')} > 1 AND NOT (basket = last AND {left_out})")
-    candidates = _meetings(members, block_size).where(f"meetings > 1 OR {left_out}")
-    in_large_baskets = members.selectExpr("basket AS last", "book AS partner", "true AS present").where(left_out)
-    missed = f"{left_out} AND (same_last OR present IS NOT NULL)"
-    return (
-        skew_join(candidates, in_large_baskets, ["last", "partner"], "left")
-        .selectExpr("book", "partner", f"meetings + int({missed}) AS baskets_both")
-        .where("baskets_both > 1")
-    )
+def _count_pairs(members: DataFrame, block_size: int) -> DataFrame:
+    """The exact ``baskets_both`` of, at least, each ``book`` and ``partner`` that share two baskets."""
+    small = members.where("NOT is_large").select("basket", "book")
+    met = skew_join(small, small.toDF("basket", "partner"), ["basket"], where="book < partner").drop("basket")
+    large = members.where("is_large")
+    if large.isEmpty():
+        return met.groupBy("book", "partner").agg(F.count("*").alias("baskets_both"))
+    return _with_large_baskets(met, large, block_size)
 
 
 def bought_together(fact: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every two books that share at least two baskets, with their lift. The result is exact."""
     items = materialize(fact.select(*BASKET, "book_id").distinct(), "basket-items")
-    number = F.shiftleft(F.ceil(F.log2("count")), _SIZE_BIT) + F.monotonically_increasing_id()
-    baskets = materialize(items.groupBy(*BASKET).count().select(*BASKET, number.alias("basket")), "baskets")
-    members = materialize(skew_join(items, baskets, BASKET).select("basket", "book_id"), "basket-members")
-    books = members.groupBy("book_id").agg(F.count("*").alias("baskets"), F.max("basket").alias("last"))
-    books = materialize(books.where("baskets > 1").withColumn("book", F.monotonically_increasing_id()), "basket-books")
-
-    pairs = _frequent_pairs(skew_join(members, books, ["book_id"]), block_size)
+    number = F.monotonically_increasing_id()
+    baskets = items.groupBy(*BASKET).agg((F.count("*") > block_size).alias("is_large"))
+    baskets = materialize(baskets.withColumn("basket", number), "baskets")
+    items = materialize(skew_join(items, baskets, BASKET).drop(*BASKET), "numbered-items")
+    books = items.groupBy("book_id").agg(F.count("*").alias("baskets"), F.count_if("is_large").alias("large_baskets"))
+    books = materialize(books.where("baskets > 1").withColumn("book", number), "basket-books")
+
+    pairs = _count_pairs(skew_join(items, books, ["book_id"]), block_size).where("baskets_both > 1")
     for side in ("book", "partner"):
         described = books.selectExpr(f"book AS {side}", f"struct(book_id, baskets) AS of_{side}")
         pairs = skew_join(pairs, described, [side])

@@ -17,9 +17,9 @@ from tallyshelf.operators.joins import skew_join
 from tallyshelf.operators.ordering import with_running_total
 from tallyshelf.operators.purchase_graph import book_centrality
 from tallyshelf.operators.upsert import prepare_load
-from tallyshelf.plans import analytics_sql, validation
+from tallyshelf.plans import analytics_sql, catalogue, validation
 from tallyshelf.sources.dataset import Dataset
-from tests.support import bag, book, rows, run_sql, sale, stored
+from tests.support import bag, batch, book, measured, rows, run_sql, sale, stored, write_parquet
 
 
 def executed_plan(frame, capsys):
@@ -33,7 +33,8 @@ def copies(spark, row, count, **changes):
     return spark.range(count, numPartitions=8).withColumns(columns).drop("id")
 
 
-def test_a_best_seller_is_split_over_several_join_tasks(spark, configure, capsys):
+@pytest.fixture
+def tiny_partitions(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -42,6 +43,19 @@ def test_a_best_seller_is_split_over_several_join_tasks(spark, configure, capsys
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+@pytest.mark.usefixtures("tiny_partitions")
+def test_a_best_seller_is_split_when_pricing_sales_by_date(spark, tmp_path, capsys):
+    write_parquet(tmp_path / "feed_batches.parquet", "feed_batches", [batch(1)])
+    write_parquet(tmp_path / "books_feed.parquet", "books_feed", [book(str(n)) for n in range(100)])
+    sales = copies(spark, sale(), 60_000, sales_id=F.expr("md5(string(id))"), book_id=F.expr("string(id * (id % 3))"))
+    sales.write.parquet(str(tmp_path / "sales_feed.parquet"))
+    assert "skew=true" in executed_plan(catalogue.price_at_sale_date(spark, str(tmp_path)), capsys)
+
+
+@pytest.mark.usefixtures("tiny_partitions")
+def test_a_best_seller_is_split_over_several_join_tasks(spark, capsys):
     sales = copies(spark, sale(), 60_000, sales_id=F.expr("md5(string(id))"), book_id=F.expr("string(id * (id % 3))"))
     books = copies(spark, book(), 5_000, book_id=F.expr("string(id)"))
     assert "skew=true" in executed_plan(with_book(sales, books).agg(F.max("sales_id"), F.sum("listings")), capsys)
@@ -118,6 +132,13 @@ def test_one_huge_basket_forms_no_pairs(spark):
     assert bought_together(fact).isEmpty()
 
 
+def test_daily_wholesale_orders_are_paired_only_where_they_overlap(spark, tmp_path):
+    day, book_id = F.expr("date_add(DATE'2024-01-01', int(id DIV 600))"), F.expr("string(pmod(xxhash64(id), 60000))")
+    with measured(spark, tmp_path) as work:
+        pairs = bought_together(copies(spark, stored(), 100 * 600, sale_date=day, book_id=book_id)).count()
+    assert 50_000 < pairs and work["shuffled"] < 20 * pairs
+
+
 def test_similar_names_match_brute_force(dataset):
     names = ["".join(chars) for size in range(4) for chars in itertools.product("aŻż\N{BOOKS}", repeat=size)]
     names += ["x" * 300 + "a" + "y" * 300, "x" * 300 + "y" * 300, "İ", "i"]
