@@ -1,47 +1,93 @@
 """Feed files: reading them as numbered raw lines, and writing tables in the feed format.
 
-A drop's folder holds files, or folders of files, whose names start with the name of their feed::
+A drop's folder holds files, or folders of files, whose names start with the name of their feed, in any case::
 
     inbox/7/books.txt
-    inbox/7/sales-0000.txt
+    inbox/7/Sales-0000.txt
     inbox/8/sales/part-00000.txt
+
+Any other file rejects its drop. Names that start with a dot or an underscore mark unfinished uploads and the like;
+they are not read, and a warning names them.
 """
 
-from collections.abc import Mapping
+import logging
+import re
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.evaluation import computed_once
-from tallyshelf.schemas import LINES_SCHEMA, LONG, TEXT, Feed, schema
+from tallyshelf.schemas import BOOKS, LINES_SCHEMA, LONG, SALES, TEXT, Feed, schema
 from tallyshelf.session import empty_frame
 from tallyshelf.sources.editions import new_edition
 from tallyshelf.sources.files import Location
 from tallyshelf.sources.records import SPLIT, read_records
 from tallyshelf.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_FILE = 500_000
+BYTES_PER_FILE = 32 << 20
 
+_CHUNKS_PER_FILE = 256
+_DROP_FOLDER = re.compile("(?:drop_id=)?([0-9]+)")
+_MARKER_FILE = re.compile(r"_SUCCESS|\..*\.crc")
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zstd?)$"
 _RECORD = r'((?:[^"\r]++|"[^"]*+")*+)\r\n'
 
 
+def _visible(spark: SparkSession, folder: str) -> list[str]:
+    names = Location(spark, folder).children()
+    hidden = {name for name in names if name.startswith(("_", "."))}
+    for name in sorted(hidden):
+        if not _MARKER_FILE.fullmatch(name):
+            log.warning("%s/%s is hidden, and is not read", folder, name)
+    return [name for name in names if name not in hidden]
+
+
+def _belongs_to(name: str, *feeds: Feed) -> bool:
+    return name.lower().startswith(tuple(feed.name for feed in feeds))
+
+
+def listed_drops(spark: SparkSession, inbox: str, drop_ids: Collection[int] | None = None) -> dict[int, str]:
+    """The folders in ``inbox`` named like ``7`` or ``drop_id=7``, by that id, of ``drop_ids`` or of any drop.
+
+    A warning names whatever else is there.
+    """
+    drops: dict[int, str] = {}
+    for name in _visible(spark, inbox):
+        match = _DROP_FOLDER.fullmatch(name)
+        if not match or (drop_ids is not None and int(match[1]) not in drop_ids):
+            log.warning("%s/%s belongs to no drop, and is not loaded", inbox, name)
+        elif drops.setdefault(int(match[1]), f"{inbox}/{name}") != f"{inbox}/{name}":
+            raise ValueError(f"{inbox} has several folders for one drop id")
+    return drops
+
+
 def find_drops(spark: SparkSession, inbox: str, drop_id: int | None = None) -> dict[int, str]:
-    """The folders in ``inbox`` that are named by a number, by that id; or ``inbox`` itself as ``drop_id``."""
+    """All ``listed_drops``, of which there must be one; or ``inbox`` itself as ``drop_id``."""
     if not Location(spark, inbox).exists():
         raise FileNotFoundError(f"{inbox} does not exist")
-    if drop_id is not None:
-        return {drop_id: inbox}
-    names = [name for name in Location(spark, inbox).children() if name.isascii() and name.isdigit()]
-    drops = {int(name): f"{inbox}/{name}" for name in names}
+    drops = listed_drops(spark, inbox) if drop_id is None else {drop_id: inbox}
     if not drops:
         raise FileNotFoundError(f"{inbox} has no folder that is named by a drop id")
-    if len(drops) < len(names):
-        raise ValueError(f"{inbox} has several folders for one drop id")
     return drops
 
 
+def unknown_files(spark: SparkSession, drops: Mapping[int, str]) -> dict[int, list[str]]:
+    """By drop, the visible files and folders that belong to neither feed. Drops without any are left out."""
+    unknown: dict[int, list[str]] = {}
+    for drop_id, folder in drops.items():
+        for name in _visible(spark, folder):
+            if _belongs_to(name, BOOKS, SALES):
+                _visible(spark, f"{folder}/{name}")
+            else:
+                unknown.setdefault(drop_id, []).append(name)
+    return unknown
+
+
 def _read_drop(spark: SparkSession, drop_id: int, folder: str, names: list[str]) -> DataFrame:
     folder = Location(spark, folder).uri
     depth = len([part for part in folder.split("/") if part])
@@ -65,7 +111,7 @@ def read_lines(spark: SparkSession, drops: Mapping[int, str], feed: Feed) -> Dat
     """
     parts = []
     for drop_id, folder in drops.items():
-        if names := [name for name in Location(spark, folder).children() if name.startswith(feed.name)]:
+        if names := [name for name in Location(spark, folder).children() if _belongs_to(name, feed)]:
             parts.append(_read_drop(spark, drop_id, folder, names))
     if not parts:
         return empty_frame(spark, LINES_SCHEMA)
@@ -118,22 +164,32 @@ def write_feed(rows: DataFrame, feed: Feed, folder: str, rows_per_file: int = RO
     _write_with_headers(numbered, feed, folder, [], rows_per_file)
 
 
-def export_batches(rows: DataFrame, feed: Feed, folder: str, rows_per_file: int = ROWS_PER_FILE) -> str:
+def export_batches(
+    rows: DataFrame, feed: Feed, folder: str, rows_per_file: int = ROWS_PER_FILE, bytes_per_file: int = BYTES_PER_FILE
+) -> str:
     """Replace the export in ``folder`` by a new edition, with a subfolder per ``batch_id``, and return its path.
 
-    Files are as in ``write_feed``. A large batch is written by many tasks.
+    Files are as in ``write_feed``, and end at ``rows_per_file`` or at about ``bytes_per_file``. Spark can only count
+    rows, so records are first joined into chunks of equal weight. A large batch is written by many tasks.
     """
     writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     writer = (F.pmod("batch_id", F.lit(writers)) + F.spark_partition_id()) % writers
+    chunks_per_file = max(1, min(_CHUNKS_PER_FILE, rows_per_file, bytes_per_file >> 16))
+    chunk_bytes, chunk_rows = bytes_per_file // chunks_per_file, rows_per_file // chunks_per_file
+    weight = F.greatest(F.octet_length("record") + 2, F.lit(-(-chunk_bytes // chunk_rows)))
     one_run_of_files = Window.partitionBy("batch_id", "writer").orderBy("writer")
+    weight_before = F.sum(weight).over(one_run_of_files.rowsBetween(Window.unboundedPreceding, 0)) - weight
     numbered = (
         rows.select("batch_id", _record(feed).alias("record"), writer.cast("int").alias("writer"))
         .repartitionById(writers, "writer")
+        .withColumn("chunk", F.floor(weight_before / chunk_bytes))
+        .groupBy("batch_id", "writer", "chunk")
+        .agg(F.listagg("record", "\r\n").alias("record"))
         .withColumn("row_index", F.row_number().over(one_run_of_files) - 1)
         .sortWithinPartitions("batch_id", "row_index")
     )
     with new_edition(rows.sparkSession, folder) as edition:
-        _write_with_headers(numbered, feed, edition, ["batch_id"], rows_per_file)
+        _write_with_headers(numbered, feed, edition, ["batch_id"], chunks_per_file)
     return edition
 
 

@@ -1,5 +1,6 @@
 """Reading text files in parallel without losing the order of their records."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ def read_records(spark: SparkSession, paths: Sequence[str], separator: str) -> D
     split, ``position`` rises by one from record to record. Its values differ from scan to scan, so a caller
     that reads the result twice has to materialize it first.
     """
-    files = spark.read.text(list(paths), lineSep=separator, recursiveFileLookup=True)
+    # Spark reads paths as patterns.
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    files = spark.read.text(literal, lineSep=separator, recursiveFileLookup=True)
     return files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("file_size"),

@@ -16,10 +16,11 @@ from tallyshelf.operators.diagnostics import wrong_gross_prices
 from tallyshelf.operators.generate import generate_books, generate_clients, generate_sales
 from tallyshelf.operators.lines import feed_rows, parse_lines
 from tallyshelf.operators.validation import violations
+from tallyshelf.plans import feeds
 from tallyshelf.schemas import BOOKS, CLIENT, SALES
 from tallyshelf.sources import feed_files
 from tallyshelf.sources.editions import current_edition
-from tests.support import bag, batch, book, file_lines, read_rows, rows, sale
+from tests.support import bag, batch, book, file_lines, read_rows, rows, sale, stored
 
 
 @pytest.mark.parametrize("split_bytes", ["61", "128m"])
@@ -100,6 +101,14 @@ def test_exports_are_what_the_csv_module_would_write(spark, hostile_dir, tmp_pat
         assert bag(_csv_records(Path(edition, f"batch_id={batch_id}"), 7)) == bag(expected)
 
 
+def test_export_files_are_bounded_in_bytes(spark, dataset, tmp_path):
+    sales = dataset(sales_feed=[sale(str(n), client_name="x" * (4000 * (n % 2))) for n in range(1000)]).read("sales_feed")
+    edition = feed_files.export_batches(sales, SALES, str(tmp_path), bytes_per_file=200_000)
+    sizes = [path.stat().st_size for path in Path(edition, "batch_id=1").glob("part-*")]
+    assert max(sizes) < 205_000 and len(sizes) <= 12
+    assert len(_csv_records(Path(edition, "batch_id=1"), 1000)) == 1000
+
+
 def test_every_file_has_a_header_when_the_rows_come_from_memory(spark, tmp_path):
     sales = spark.createDataFrame(pa.Table.from_pylist([sale(str(n)) for n in range(20)]))
     feed_files.write_feed(sales, SALES, str(tmp_path / "feed"))
@@ -135,3 +144,11 @@ def test_generated_rows_depend_only_on_the_seed(spark):
         return rows(generate_sales(spark, size, 9, 4, date(2025, 1, 1), seed).where("row_no <= 20"))
 
     assert first_sales(20, seed=1) == first_sales(1000, seed=1) != first_sales(20, seed=2)
+
+
+def test_the_generator_queries_take_their_sizes_from_the_fact(spark, dataset):
+    folder = dataset(sales_fact=[stored(str(n), book_id=f"b{n % 3}", client_nip=str(n % 5)) for n in range(400)]).folder
+    sales, clients = feeds.generate_sales_feed(spark, folder), rows(feeds.generate_clients(spark, folder))
+    assert rows(feeds.generate_books_feed(spark, folder), "book_id") == [("1",), ("2",), ("3",)]
+    assert rows(sales.select("book_id").distinct()) == [("1",), ("2",), ("3",)]
+    assert (sales.count(), len(clients)) == (400, 5) and rows(sales.select(*CLIENT).distinct()) == clients
