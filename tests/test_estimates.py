@@ -1,6 +1,7 @@
 """Estimates stay within their error bounds, on inputs large enough to make the summaries lossy."""
 
 import math
+from datetime import date
 from decimal import Decimal
 
 import numpy as np
@@ -32,6 +33,22 @@ def test_distinct_clients_are_within_five_percent_at_every_level(fact):
     assert rows(estimated) == [(*group, pytest.approx(clients, rel=0.05, abs=2)) for *group, clients in rows(exact)]
 
 
+def test_the_distinct_clients_query_names_its_levels_and_stores_usable_sketches(spark, dataset, tmp_path):
+    bought = [("PL", 1, "A"), ("PL", 1, "A"), ("PL", 1, "B"), ("PL", 2, "A"), ("DE", 1, "C")]
+    sales = [stored(str(n), date(2024, m, 1), country=c, client_name=name) for n, (c, m, name) in enumerate(bought)]
+    estimated = estimates.approx_distinct_clients(spark, dataset(sales_fact=sales).folder, str(tmp_path))
+    assert rows(estimated) == [
+        ("all", None, None, 5, 3),
+        ("country", "DE", None, 1, 1),
+        ("country", "PL", None, 4, 2),
+        ("month", "DE", "202401", 1, 1),
+        ("month", "PL", "202401", 3, 2),
+        ("month", "PL", "202402", 1, 1),
+    ]
+    stored_sketches = spark.read.parquet(str(tmp_path / "client_sketches" / "*"))
+    assert rows(sketches.distinct_client_estimates(stored_sketches)) == rows(estimated)
+
+
 def test_quantiles_are_amounts_that_occur_at_nearly_the_right_rank(fact):
     amounts = fact.selectExpr("country", "bigint(brutto_value * 100) AS cents").toPandas().groupby("country").cents
     quantiles = sketches.gross_quantiles(fact).collect()
