@@ -7,7 +7,7 @@ Wrong arguments give 2, and a crash gives 1.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyshelf.functions.encoding import FEED_ENCODING, check_encoding
 from tallyshelf.jobs import load
 from tallyshelf.jobs.audit_log import RunStamp, purge_log
-from tallyshelf.jobs.publish import feeds_to_reports, publish
+from tallyshelf.jobs.ingest import feeds_to_reports, processed_drops
+from tallyshelf.jobs.publish import publish
+from tallyshelf.jobs.upsert import compact_months
+from tallyshelf.jobs.withdraw import withdraw_batches
 from tallyshelf.operators.audit import log_entries
 from tallyshelf.operators.deliveries import among
 from tallyshelf.operators.generate import generate_books, generate_sales
@@ -35,7 +38,7 @@ from tallyshelf.plans import (
 )
 from tallyshelf.schemas import BOOKS, DROPS_SCHEMA, SALES, Feed
 from tallyshelf.session import build_session, control_frame
-from tallyshelf.sources.feed_files import find_drops, read_lines, write_feed
+from tallyshelf.sources.feed_files import find_drops, read_lines, unknown_files, write_feed
 from tallyshelf.sources.warehouse import FACT, LOG_DETAILS, LOG_HEADERS, Warehouse
 from tallyshelf.sources.xml_files import write_reports
 
@@ -53,11 +56,13 @@ QUERIES = {
 
 
 class _Inbox:
-    """The drops that ``--input`` and ``--drop-id`` name, all delivered at ``--run-date``."""
+    """The drops that ``--input`` and ``--drop-id`` name, less ``done``, all delivered at ``--run-date``."""
 
-    def __init__(self, spark: SparkSession, options: Options):
+    def __init__(self, spark: SparkSession, options: Options, done: Collection[int] = ()):
         self._spark = spark
-        self._folders = find_drops(spark, options.input, options.drop_id)
+        found = find_drops(spark, options.input, options.drop_id)
+        self._folders = {drop_id: folder for drop_id, folder in found.items() if drop_id not in done}
+        self.unknown_files = unknown_files(spark, self._folders)
         rows = [{"drop_id": drop_id, "delivered_at": options.run_date} for drop_id in self._folders]
         self.drops = control_frame(spark, rows, DROPS_SCHEMA)
 
@@ -69,8 +74,13 @@ def _stamp(options: Options) -> RunStamp:
     return RunStamp(user=options.user, host=options.host)
 
 
+def _load_options(inbox: _Inbox, options: Options) -> dict:
+    return {"encoding": options.encoding, "stamp": _stamp(options), "unknown_files": inbox.unknown_files}
+
+
 def _report(result: load.DropResult, cause: str | None = None) -> bool:
     notes = [f"{intake.staged_rows} {feed.name} staged" for feed, intake in result.intakes.items()]
+    notes += dict.fromkeys(objection for intake in result.intakes.values() for objection in intake.objections)
     notes += [f"broke {rule}" for rule in (result.findings.books_rule, result.findings.sales_rule) if rule]
     notes += [f"not in the fact: {cause}"] if cause else []
     print(f"drop {result.drop_id}: {result.status()} ({', '.join(notes)})")
@@ -92,20 +102,22 @@ def _check(spark: SparkSession, options: Options) -> bool:
     inspect_files(lines[BOOKS], BOOKS).union(inspect_files(lines[SALES], SALES)).show(options.rows, truncate=False)
     rejected = load.quarantine_lines(Warehouse(spark, options.warehouse), lines, options.encoding)
     rejected.drop("line_bytes").show(options.rows, truncate=False)
-    return rejected.isEmpty()
+    for drop_id, names in inbox.unknown_files.items():
+        print(f"drop {drop_id}: {', '.join(names)} belongs to neither feed")
+    return rejected.isEmpty() and not inbox.unknown_files
 
 
 def _load_books(spark: SparkSession, options: Options) -> bool:
     """Stage and validate catalogue files."""
     inbox, warehouse = _Inbox(spark, options), Warehouse(spark, options.warehouse)
-    results = load.load_books(warehouse, inbox.drops, inbox.lines(BOOKS), options.encoding, _stamp(options))
+    results = load.load_books(warehouse, inbox.drops, inbox.lines(BOOKS), **_load_options(inbox, options))
     return all([_report(result) for result in results])
 
 
 def _load_sales(spark: SparkSession, options: Options) -> bool:
     """Stage sales files and validate them against the staged catalogue."""
     inbox, warehouse = _Inbox(spark, options), Warehouse(spark, options.warehouse)
-    results = load.load_sales(warehouse, inbox.drops, inbox.lines(SALES), None, options.encoding, _stamp(options))
+    results = load.load_sales(warehouse, inbox.drops, inbox.lines(SALES), **_load_options(inbox, options))
     return all([_report(result) for result in results])
 
 
@@ -121,14 +133,41 @@ def _publish(spark: SparkSession, options: Options) -> bool:
 
 def _run(spark: SparkSession, options: Options) -> bool:
     """Run everything, from feed files to the fact, the audit log and the XML reports."""
-    inbox, warehouse = _Inbox(spark, options), Warehouse(spark, options.warehouse)
-    results = feeds_to_reports(
-        warehouse, inbox.drops, inbox.lines(BOOKS), inbox.lines(SALES), options.encoding, options.gate, _stamp(options)
-    )
+    inbox = _Inbox(spark, options, processed_drops(Warehouse(spark, options.warehouse)) if options.only_new else ())
+    warehouse = Warehouse(spark, options.warehouse)
+    choices = {"gate": options.gate, "clear_staging": options.clear_staging, **_load_options(inbox, options)}
+    results = feeds_to_reports(warehouse, inbox.drops, inbox.lines(BOOKS), inbox.lines(SALES), **choices)
     print(f"reports: {warehouse.current_reports()}")
     return all([_report(result, cause) for result, cause in results])
 
 
+def _withdraw(spark: SparkSession, options: Options) -> bool:
+    """Take published drops back out of the fact. All published drops must still be staged."""
+    warehouse = Warehouse(spark, options.warehouse)
+    changes = withdraw_batches(warehouse, load.staged_deliveries(warehouse.snapshot()), options.drop_ids)
+    changes.groupBy("withdrawn_batch", "action").count().orderBy("withdrawn_batch", "action").show(options.rows)
+    return True
+
+
+def _clear_staging(spark: SparkSession, options: Options) -> bool:
+    """Clear the staging tables of the drops that are in the fact."""
+    load.clear_published(Warehouse(spark, options.warehouse))
+    return True
+
+
+def _drop_table(spark: SparkSession, options: Options) -> bool:
+    """Drop a table of the warehouse, if it exists. After dropping sales_fact, publish rebuilds it."""
+    Warehouse(spark, options.warehouse).drop_table(options.table)
+    return True
+
+
+def _compact(spark: SparkSession, options: Options) -> bool:
+    """Rewrite the months of the fact that many loads have added files to."""
+    with Warehouse(spark, options.warehouse).update() as update:
+        compact_months(update, most_writes=options.most_writes)
+    return True
+
+
 def _reports(spark: SparkSession, options: Options) -> bool:
     """Write the four XML reports from the stored fact."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -208,11 +247,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("run", _run, files, stored, stamped, gated)
+    run = add("run", _run, files, stored, stamped, gated)
+    run.add_argument("--only-new", action="store_true", help="pass over the drops that earlier runs processed")
+    run.add_argument("--clear-staging", action="store_true", help="keep only the last accepted drop of each feed staged")
     add("check", _check, files, stored, shown)
     add("load-books", _load_books, files, stored, stamped)
     add("load-sales", _load_sales, files, stored, stamped)
     add("publish", _publish, stored, stamped, gated)
+    add("withdraw", _withdraw, stored, shown).add_argument("drop_ids", type=int, nargs="+", metavar="DROP_ID")
+    add("clear-staging", _clear_staging, stored)
+    add("drop-table", _drop_table, stored).add_argument("table")
+    add("compact", _compact, stored).add_argument("--most-writes", type=int, default=8, help="default: %(default)s")
     add("reports", _reports, stored)
     add("show-log", _show_log, stored, shown)
     add("sql", _sql, stored, shown).add_argument("statement")

@@ -1,13 +1,13 @@
 """Loading drops of feed files into staging, validating them and logging what fails.
 
-A feed is checked before anything is written. One line that cannot be staged rejects that feed of the drop, and
-staging then keeps what it had. Rows that merely fail validation stay staged. All drops of a run are handled
-in the same few passes, and the run becomes visible as a whole.
+A feed is decoded once, into a draft that is checked before staging takes any of it. One line that cannot be staged
+rejects that feed of the drop, and staging then keeps what it had. Rows that merely fail validation stay staged. All
+drops of a run are handled in the same few passes, and the run becomes visible as a whole.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -19,24 +19,46 @@ from tallyshelf.operators.deliveries import Deliveries, among
 from tallyshelf.operators.lines import parse_lines, rejected_lines
 from tallyshelf.operators.rules import BOOKS_SUITE, RULES
 from tallyshelf.operators.validation import first_failures
-from tallyshelf.schemas import BATCHES_SCHEMA, BOOKS, SALES, Feed
+from tallyshelf.schemas import BATCHES_SCHEMA, BOOKS, LONG, SALES, TEXT, Feed, schema
 from tallyshelf.session import control_frame, run_together
-from tallyshelf.sources.store import Snapshot, Update
-from tallyshelf.sources.warehouse import OPEN_RUN, PUBLISHED_BATCHES, REJECTED_LINES, STAGING, Warehouse
+from tallyshelf.sources.store import Draft, Snapshot, Table, Update
+from tallyshelf.sources.warehouse import OPEN_RUN, PUBLISHED_BATCHES, REJECTED_LINES, STAGED_DROPS, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
+UnknownFiles = Mapping[int, Sequence[str]]
+
+
+@dataclass(frozen=True)
+class FileIntake:
+    """The data lines of one file, and those of them that cannot be staged."""
+
+    file_name: str
+    data_lines: int
+    bad_lines: int
+    first_bad_line: int | None
+
 
 @dataclass(frozen=True)
 class Intake:
-    """How one feed of one drop met the staging constraints."""
+    """How one feed of one drop met the staging constraints. ``unknown_files`` of the drop might belong to it."""
+
+    files: Sequence[FileIntake] = ()
+    unknown_files: Sequence[str] = ()
 
-    data_lines: int = 0
-    bad_lines: int = 0
+    @property
+    def data_lines(self) -> int:
+        return sum(file.data_lines for file in self.files)
+
+    @property
+    def objections(self) -> list[str]:
+        """Why the feed is rejected."""
+        bad = [f"bad lines in {file.file_name}: {file.bad_lines}" for file in self.files if file.bad_lines]
+        return bad + [f"{name} belongs to neither feed" for name in self.unknown_files]
 
     @property
     def accepted(self) -> bool:
-        return self.bad_lines == 0
+        return not self.objections
 
     @property
     def staged_rows(self) -> int:
@@ -58,79 +80,132 @@ class DropResult:
         return "loaded" if self.findings.passed else "invalid"
 
 
+@dataclass(frozen=True)
+class _Offer:
+    """One feed of some drops, decoded and checked but not staged yet."""
+
+    feed: Feed
+    times: Mapping[int, str]
+    draft: Draft
+    intakes: Mapping[int, Intake]
+
+    @property
+    def accepted(self) -> list[int]:
+        return [drop_id for drop_id, intake in self.intakes.items() if intake.accepted]
+
+
 def _delivery_times(drops: DataFrame) -> dict[int, str]:
     return {row.drop_id: row.delivered_at.isoformat() for row in sorted(drops.collect())}
 
 
 def _staged_drops(state: Snapshot, feed: Feed) -> dict[int, str]:
-    """The drops whose feed is staged, with their delivery times. An empty feed is staged without any rows."""
-    return {int(drop_id): time for drop_id, time in state.notes.get(f"staged_{feed.name}", {}).items()}
-
-
-def _check(parsed: DataFrame, feed: Feed, drop_ids: Sequence[int]) -> dict[int, Intake]:
-    counts = parsed.where(among("drop_id", drop_ids)).groupBy("drop_id").agg(F.count("*"), F.count("reason"))
-    intakes = dict.fromkeys(drop_ids, Intake())
-    intakes |= {drop_id: Intake(lines, bad) for drop_id, lines, bad in counts.collect()}
+    """The drops whose latest delivery of the feed is staged, with their times. An empty feed is staged without rows."""
+    return {int(drop_id): time for drop_id, time in state.notes.get(STAGED_DROPS[feed], {}).items()}
+
+
+def _offer(
+    update: Update, feed: Feed, lines: DataFrame, times: Mapping[int, str], encoding: str, unknown: UnknownFiles | None
+) -> _Offer:
+    staging = STAGING[feed]
+    annotated = Table(staging.name, schema(staging.schema, file_name=TEXT, bad_line=LONG), staging.partition_by)
+    parsed = parse_lines(lines.where(among("drop_id", times)), feed, encoding)
+    draft = update.draft(annotated, parsed.withColumn("bad_line", F.when(F.isnotnull("reason"), F.col("line_no"))))
+    per_file = draft.rows.groupBy("drop_id", "file_name").agg(F.count("*"), F.count("bad_line"), F.min("bad_line"))
+    files: dict[int, list[FileIntake]] = {drop_id: [] for drop_id in times}
+    for drop_id, *figures in sorted(per_file.collect()):
+        files[drop_id].append(FileIntake(*figures))
+    intakes = {drop_id: Intake(files[drop_id], (unknown or {}).get(drop_id, ())) for drop_id in times}
     for drop_id, intake in intakes.items():
         if not intake.accepted:
-            log.warning("drop %d: %s rejected (bad lines: %d)", drop_id, feed.name, intake.bad_lines)
-    return intakes
+            log.warning("drop %d: %s rejected (%s)", drop_id, feed.name, "; ".join(intake.objections))
+    return _Offer(feed, times, draft, intakes)
+
 
+def _stage(update: Update, offer: _Offer) -> None:
+    """Replace the rows of the accepted drops. A rejected drop keeps its old rows, but cannot be published."""
+    update.adopt_partitions(STAGING[offer.feed], offer.draft, set(map(str, offer.accepted)))
+    others = {drop: time for drop, time in _staged_drops(update, offer.feed).items() if drop not in offer.times}
+    update.notes[STAGED_DROPS[offer.feed]] = others | {drop: offer.times[drop] for drop in offer.accepted}
 
-def _stage(update: Update, feed: Feed, parsed: DataFrame, times: Mapping[int, str]) -> None:
-    """Replace the staged rows of the drops in ``times``."""
-    rows = parsed.where(among("drop_id", times))
-    update.replace_partitions(STAGING[feed], rows, {str(drop_id) for drop_id in times})
-    update.notes[f"staged_{feed.name}"] = {**_staged_drops(update, feed), **times}
 
+def unstage(update: Update, feed: Feed, keep: Collection[int] = ()) -> None:
+    """Clear a staging table of all drops but ``keep``."""
+    staging = STAGING[feed]
+    update.clear_partitions(staging, update.partitions(staging).keys() - set(map(str, keep)))
+    staged = _staged_drops(update, feed)
+    update.notes[STAGED_DROPS[feed]] = {drop: time for drop, time in staged.items() if drop in keep}
 
-def _as_deliveries(state: Snapshot, times: Mapping[int, str], with_books: Sequence[int]) -> Deliveries:
+
+def clear_published(warehouse: Warehouse) -> None:
+    """Clear both staging tables of the drops that are in the fact. Those still to be published or mended stay."""
+    with warehouse.update() as update:
+        done = {row.batch_id for row in update.read(PUBLISHED_BATCHES).where("committed").select("batch_id").collect()}
+        for feed, staging in STAGING.items():
+            unstage(update, feed, keep={*_staged_drops(update, feed), *map(int, update.partitions(staging))} - done)
+
+
+def _as_deliveries(
+    state: Snapshot, times: Mapping[int, str], with_books: Collection[int], with_sales: Collection[int]
+) -> Deliveries:
     batches = [{"batch_id": drop_id, "delivered_at": time} for drop_id, time in times.items()]
     books, sales = (
         state.read(STAGING[feed], {str(drop_id) for drop_id in ids}).withColumnRenamed("drop_id", "batch_id")
-        for feed, ids in ((BOOKS, with_books), (SALES, times))
+        for feed, ids in ((BOOKS, with_books), (SALES, with_sales))
     )
     return Deliveries(control_frame(state.spark, batches, BATCHES_SCHEMA), books, sales)
 
 
 def staged_deliveries(state: Snapshot) -> Deliveries:
-    """The drops that have both feeds staged, as batches that are ready to publish."""
+    """The drops whose latest deliveries of both feeds are staged, as batches that are ready to publish."""
     books, sales = _staged_drops(state, BOOKS), _staged_drops(state, SALES)
     times = {drop_id: time for drop_id, time in sales.items() if drop_id in books}
-    return _as_deliveries(state, times, list(times))
+    return _as_deliveries(state, times, times, times)
 
 
-def _load(
-    warehouse: Warehouse,
+@dataclass(frozen=True)
+class StagedDrops:
+    """The outcome of ``stage_drops``: by feed, how each drop was taken in and which drops were accepted."""
+
+    times: Mapping[int, str]
+    intakes: Mapping[Feed, Mapping[int, Intake]]
+    accepted: Mapping[Feed, Sequence[int]]
+
+    def deliveries(self, state: Snapshot, feeds: Sequence[Feed]) -> Deliveries:
+        """The drops in which one of ``feeds`` was accepted. A feed that was just rejected has no rows."""
+        due = {drop: self.times[drop] for feed in feeds for drop in self.accepted[feed]}
+        return _as_deliveries(state, due, self.accepted.get(BOOKS, list(due)), self.accepted.get(SALES, []))
+
+    def validate(
+        self, update: Update, feeds: Sequence[Feed], stamp: RunStamp, checked: DataFrame | None = None
+    ) -> list[DropResult]:
+        """Validate the ``deliveries`` and log what fails. ``checked`` may hold the result of ``check_sales``."""
+        deliveries = self.deliveries(update, feeds)
+        failures = first_failures(deliveries, RULES if SALES in feeds else BOOKS_SUITE, checked)
+        # Rejected sales are not validated, even where the same drop's books are.
+        failures = failures.where((F.col("suite") == BOOKS.name) | among("batch_id", self.accepted.get(SALES, [])))
+        findings = log_failures(update, failures, deliveries.batches, stamp)
+        return [
+            DropResult(drop, {feed: taken[drop] for feed, taken in self.intakes.items()}, findings.get(drop, Findings()))
+            for drop in self.times
+        ]
+
+
+def stage_drops(
+    update: Update,
     drops: DataFrame,
     lines: Mapping[Feed, DataFrame],
-    validated: Sequence[Feed],
-    encoding: str,
-    stamp: RunStamp,
-) -> list[DropResult]:
-    """Stage the feeds in ``lines``, and validate the drops in which one of ``validated`` is accepted."""
+    encoding: str = FEED_ENCODING,
+    unknown_files: UnknownFiles | None = None,
+) -> StagedDrops:
+    """Check the feeds in ``lines``, and stage those that are sound. A drop with ``unknown_files`` is rejected."""
     times = _delivery_times(drops)
-    parsed = {feed: parse_lines(rows, feed, encoding) for feed, rows in lines.items()}
-    checks = [partial(_check, rows, feed, list(times)) for feed, rows in parsed.items()]
-    intakes = dict(zip(lines, run_together(warehouse.spark, *checks)))
-    accepted = {feed: [drop for drop in times if intakes[feed][drop].accepted] for feed in lines}
-
-    with warehouse.update() as update:
-        for feed in (BOOKS, SALES):
-            if accepted.get(feed):
-                _stage(update, feed, parsed[feed], {drop: times[drop] for drop in accepted[feed]})
-        _mark_unpublished(update, [drop for ids in accepted.values() for drop in ids])
-
-        due = {drop: times[drop] for feed in validated for drop in accepted[feed]}
-        deliveries = _as_deliveries(update, due, with_books=accepted.get(BOOKS, list(due)))
-        failures = first_failures(deliveries, RULES if SALES in validated else BOOKS_SUITE)
-        # Rejected sales are not validated, even where the same drop's books are.
-        failures = failures.where((F.col("suite") == BOOKS.name) | among("batch_id", accepted.get(SALES, [])))
-        findings = log_failures(update, failures, deliveries.batches, stamp)
-    return [
-        DropResult(drop, {feed: intakes[feed][drop] for feed in lines}, findings.get(drop, Findings()))
-        for drop in times
-    ]
+    checks = [partial(_offer, update, feed, rows, times, encoding, unknown_files) for feed, rows in lines.items()]
+    offers = run_together(update.spark, *checks)
+    for offer in offers:
+        _stage(update, offer)
+    _mark_unpublished(update, [drop for offer in offers for drop in offer.accepted])
+    intakes = {offer.feed: offer.intakes for offer in offers}
+    return StagedDrops(times, intakes, {offer.feed: offer.accepted for offer in offers})
 
 
 def _mark_unpublished(update: Update, drop_ids: Sequence[int]) -> None:
@@ -147,9 +222,11 @@ def load_books(
     book_lines: DataFrame,
     encoding: str = FEED_ENCODING,
     stamp: RunStamp = RunStamp(),
+    unknown_files: UnknownFiles | None = None,
 ) -> list[DropResult]:
     """Stage each drop's catalogue and run the books suite on it. Reloading a drop replaces its rows."""
-    return _load(warehouse, drops, {BOOKS: book_lines}, [BOOKS], encoding, stamp)
+    with warehouse.update() as update:
+        return stage_drops(update, drops, {BOOKS: book_lines}, encoding, unknown_files).validate(update, [BOOKS], stamp)
 
 
 def load_sales(
@@ -159,13 +236,15 @@ def load_sales(
     book_lines: DataFrame | None = None,
     encoding: str = FEED_ENCODING,
     stamp: RunStamp = RunStamp(),
+    unknown_files: UnknownFiles | None = None,
 ) -> list[DropResult]:
     """Stage each drop's sales and run both suites on them and on the drop's catalogue.
 
     The catalogue is staged from ``book_lines``, or else must have been staged by ``load_books``.
     """
     lines = {SALES: sale_lines} if book_lines is None else {BOOKS: book_lines, SALES: sale_lines}
-    return _load(warehouse, drops, lines, [SALES], encoding, stamp)
+    with warehouse.update() as update:
+        return stage_drops(update, drops, lines, encoding, unknown_files).validate(update, [SALES], stamp)
 
 
 def load_feeds(
@@ -175,9 +254,12 @@ def load_feeds(
     sale_lines: DataFrame,
     encoding: str = FEED_ENCODING,
     stamp: RunStamp = RunStamp(),
+    unknown_files: UnknownFiles | None = None,
 ) -> list[DropResult]:
     """Do the work of ``load_books`` and ``load_sales`` in one run, logging each failed suite once."""
-    return _load(warehouse, drops, {BOOKS: book_lines, SALES: sale_lines}, [BOOKS, SALES], encoding, stamp)
+    lines = {BOOKS: book_lines, SALES: sale_lines}
+    with warehouse.update() as update:
+        return stage_drops(update, drops, lines, encoding, unknown_files).validate(update, [BOOKS, SALES], stamp)
 
 
 def refresh_staging(
@@ -185,25 +267,54 @@ def refresh_staging(
 ) -> dict[int, Intake]:
     """Treat each drop as a full refresh, so that staging ends up holding only the last accepted one.
 
-    Every drop is checked and reported, but only that one is written. If none is accepted, nothing changes.
+    Every drop is checked and reported. If none is accepted, the table keeps its rows.
     """
-    times = _delivery_times(drops)
-    parsed = parse_lines(lines, feed, encoding)
-    intakes = _check(parsed, feed, list(times))
-    if accepted := [drop_id for drop_id, intake in intakes.items() if intake.accepted]:
-        last = max(accepted)
-        with warehouse.update() as update:
-            update.replace(STAGING[feed], parsed.where(among("drop_id", [last])))
-            update.notes[f"staged_{feed.name}"] = {last: times[last]}
-            _mark_unpublished(update, [last])
-    return intakes
+    with warehouse.update() as update:
+        staged = stage_drops(update, drops, {feed: lines}, encoding)
+        if staged.accepted[feed]:
+            unstage(update, feed, keep=[max(staged.accepted[feed])])
+    return dict(staged.intakes[feed])
+
+
+def account_for_files(results: Sequence[DropResult], feed: Feed, lines: DataFrame) -> DataFrame:
+    """One row per file of a feed that was just loaded: its size, what became of its lines, and its drop's status.
+
+    The size counts a line feed for every line. A catalogue's status does not depend on the sales.
+    """
+    drops, files = [], []
+    for result in results:
+        intake = result.intakes[feed]
+        rule = getattr(result.findings, f"{feed.name}_rule") if intake.accepted else None
+        status = "loaded" if feed is BOOKS and intake.accepted and not rule else result.status(feed)
+        drops.append({"drop_id": result.drop_id, "status": status, "failed_rule": rule})
+        files += [
+            {"drop_id": result.drop_id, **asdict(file), "staged_rows": file.data_lines * intake.accepted}
+            for file in intake.files
+        ]
+    key, figures = ["drop_id", "file_name"], ["data_lines", "bad_lines", "first_bad_line", "staged_rows"]
+    of_files = schema(drop_id=LONG, file_name=TEXT, **dict.fromkeys(figures, LONG))
+    return (
+        lines.groupBy(*key)
+        .agg(F.sum(F.length("line_bytes") + 1).alias("byte_count"))
+        .join(control_frame(lines.sparkSession, files, of_files), key, "left")
+        .join(control_frame(lines.sparkSession, drops, schema(drop_id=LONG, status=TEXT, failed_rule=TEXT)), "drop_id")
+        .fillna(0, ["data_lines", "bad_lines", "staged_rows"])
+        .select(F.lit(feed.name).alias("feed"), *key, "byte_count", *figures, "status", "failed_rule")
+    )
 
 
 def quarantine_lines(
     warehouse: Warehouse, lines: Mapping[Feed, DataFrame], encoding: str = FEED_ENCODING
 ) -> DataFrame:
-    """Store every line that would make a load fail, with its bytes and the reason, and return that table."""
+    """Store every line that would make a load fail, with its bytes and the reason, and return these lines.
+
+    They replace what the table held for the same feeds of the same drops. Other drops keep theirs.
+    """
+    checked = REJECTED_LINES.partitions_of(reduce(DataFrame.union, lines.values()))
+    is_checked_feed = F.col("feed").isin([feed.name for feed in lines])
     rejected = [rejected_lines(parse_lines(rows, feed, encoding), feed) for feed, rows in lines.items()]
     with warehouse.update() as update:
-        update.replace(REJECTED_LINES, reduce(DataFrame.union, rejected))
-    return update.read(REJECTED_LINES)
+        other_feed = update.read(REJECTED_LINES, checked).where(~is_checked_feed)
+        rows = reduce(DataFrame.union, rejected, other_feed).hint("rebalance", "drop_id")
+        update.replace_partitions(REJECTED_LINES, rows, checked)
+    return update.read(REJECTED_LINES, checked).where(is_checked_feed)

@@ -10,12 +10,13 @@ from pyspark.sql.types import BooleanType
 from tallyshelf.jobs.upsert import upsert_batches, upsert_sound_rows
 from tallyshelf.operators import history
 from tallyshelf.operators.fact import cast_failures, fit_pairs, key_conflicts
-from tallyshelf.operators.upsert import batch_effects, prepare_load
+from tallyshelf.operators.reconcile import unloaded_sales
+from tallyshelf.operators.upsert import batch_effects, fact_after, prepare_load
 from tallyshelf.schemas import FACT_SCHEMA, LONG, TOTAL, schema
 from tallyshelf.session import control_frame
 from tallyshelf.sources.dataset import Dataset
 from tallyshelf.sources.store import Store, Table
-from tallyshelf.sources.warehouse import FACT
+from tallyshelf.sources.warehouse import FACT, Warehouse
 
 _VERDICT_SCHEMA = schema(
     batch_id=LONG,
@@ -39,7 +40,8 @@ def fact_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sale ids that would break the fact's primary key."""
-    return key_conflicts(*Dataset(spark, data_dir).feeds())
+    data = Dataset(spark, data_dir)
+    return key_conflicts(data.read("sales_feed"), data.read("books_feed"))
 
 
 def upsert_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,6 +53,29 @@ def upsert_sales(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return warehouse.read(FACT)
 
 
+def upsert_next_week(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the fact by month up to the last batch, then apply that batch alone, as the weekly load does."""
+    data = Dataset(spark, data_dir)
+    (newest,) = data.read("sales_feed").agg(F.max("batch_id")).first()
+    backlog, week = F.col("batch_id") < newest, F.col("batch_id") == newest
+    with data.warehouse(FACT, root=output_dir).update() as stored:
+        upsert_batches(stored, *[feed.where(backlog) for feed in data.feeds()])
+        if not stored.is_partitioned(FACT):
+            stored.replace(FACT, stored.read(FACT).hint("rebalance", "sale_month"))
+
+    with Warehouse(spark, stored.root).update() as weekly:
+        upsert_batches(weekly, data.read("sales_feed").where(week), data.read("books_feed").where(week))
+    before = stored.read(FACT).selectExpr("sales_id", "sale_month AS old_month", "brutto_value AS old_gross")
+    return weekly.read(FACT).join(before, "sales_id", "left")
+
+
+def reconcile_feeds_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every sale whose latest delivery is not in the loaded fact, so that it can be sent again."""
+    data = Dataset(spark, data_dir)
+    loaded = fact_after(data.read("sales_fact"), prepare_load(*data.feeds()).writes)
+    return unloaded_sales(*data.feeds(), loaded)
+
+
 def upsert_all_or_nothing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Commit or roll back each batch as a whole, and account for every staged row."""
     data = Dataset(spark, data_dir)
@@ -114,10 +139,11 @@ def fact_version_history(spark: SparkSession, data_dir: str, output_dir: str | N
 def fact_as_of_batch(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """Show the fact as it stood just after a batch; by default, after the middle one of all batches of sales."""
     data = Dataset(spark, data_dir)
-    load = prepare_load(*data.feeds())
     if batch_id is None:
-        batch_id = median_high([verdict.batch_id for verdict in load.verdicts] or [0])
-    return history.fact_as_of(history.versions(data.read("sales_fact"), load.writes), batch_id)
+        batches = data.read("sales_feed").select("batch_id").distinct().collect()
+        batch_id = median_high([batch.batch_id for batch in batches] or [0])
+    load = prepare_load(*[feed.where(F.col("batch_id") <= batch_id) for feed in data.feeds()])
+    return fact_after(data.read("sales_fact"), load.writes).drop("batch_id")
 
 
 def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyshelf.plans.terms_sql import (
     fact_problem,
     gross_is_wrong,
     is_id,
+    money,
     net_is_wrong,
     trim,
     union_all,
@@ -40,7 +41,7 @@ lives AS (
 final_fact AS (SELECT {FACT_LIST}, batch_id FROM lives WHERE ended IS NULL)"""
 
 
-def _same_row(left: str, right: str) -> str:
+def same_row(left: str, right: str) -> str:
     return " AND ".join(f"{left}.{name} = {right}.{name}" for name in FACT_COLUMNS)
 
 
@@ -67,6 +68,30 @@ FROM paired WHERE n > 0 GROUP BY batch_id, sales_id HAVING pairs > 1"""
 
 UPSERT_SALES = f"WITH {FROM_FEEDS}, {upsert()} SELECT * FROM final_fact"
 
+UPSERT_NEXT_WEEK = f"""
+WITH {FROM_FEEDS}, {upsert()}, newest AS (SELECT max(batch_id) FROM sales),
+last_week AS (FROM lives WHERE coalesce(batch_id < (FROM newest), true) AND coalesce(ended = (FROM newest), true))
+SELECT f.*, o.sale_month AS old_month, o.brutto_value AS old_gross
+FROM final_fact f LEFT JOIN last_week o USING (sales_id)"""
+
+RECONCILE_FEEDS_TO_FACT = f"""
+WITH {FROM_FEEDS}, {upsert()},
+sent AS (
+    SELECT sales_id, batch_id, count(*) AS sent_rows, sum({money("brutto_value")})::DECIMAL(28,2) AS sent_gross
+    FROM sales GROUP BY sales_id, batch_id QUALIFY batch_id = max(batch_id) OVER (PARTITION BY sales_id)
+),
+paired AS (
+    SELECT p.sales_id, p.batch_id, count(*) AS n, bool_and(fit) AS all_fit,
+        bool_or(fit AND {same_row("p", "f")}) AS loaded
+    FROM pairs p LEFT JOIN final_fact f ON f.sales_id = p.sales_id GROUP BY ALL
+)
+SELECT s.sales_id, s.batch_id AS last_batch, CASE WHEN f.sales_id IS NULL THEN 'missing' ELSE 'outdated' END AS state,
+    CASE WHEN n IS NULL THEN 'no_book' WHEN NOT all_fit THEN 'unfit' WHEN n > 1 THEN 'key_conflict'
+        ELSE 'rolled_back' END AS cause,
+    sent_rows, sent_gross, f.brutto_value AS fact_gross, f.batch_id AS fact_batch
+FROM sent s LEFT JOIN paired USING (sales_id, batch_id) LEFT JOIN final_fact f ON f.sales_id = s.sales_id
+WHERE loaded IS NOT TRUE"""
+
 UPSERT_ALL_OR_NOTHING = f"""
 WITH {FROM_FEEDS}, {upsert()},
 orphans AS (FROM sales s WHERE NOT EXISTS (FROM books b WHERE {SAME_BOOK})),
@@ -84,7 +109,7 @@ UPSERT_CHANGE_LOG = f"""
 WITH {FROM_FEEDS}, {upsert()}
 SELECT coalesce(n.batch_id, o.ended) AS batch_id,
     CASE WHEN o.sales_id IS NULL THEN 'insert' WHEN n.sales_id IS NULL THEN 'delete'
-        WHEN {_same_row("o", "n")} THEN 'unchanged' ELSE 'update' END AS change_type,
+        WHEN {same_row("o", "n")} THEN 'unchanged' ELSE 'update' END AS change_type,
     coalesce(n.sales_id, o.sales_id) AS sales_id, {", ".join(f"n.{name}" for name in FACT_COLUMNS[1:])},
     o.sale_month AS old_month, o.brutto_value AS old_gross
 FROM (FROM lives WHERE batch_id IS NOT NULL) n FULL JOIN (FROM lives WHERE ended IS NOT NULL) o
@@ -129,7 +154,7 @@ FROM at_start FULL JOIN at_end USING (sale_month)"""
 FACT_VERSION_HISTORY = f"""
 WITH {FROM_FEEDS}, {upsert()},
 marked AS (
-    SELECT *, NOT EXISTS (FROM lives o WHERE o.ended = n.batch_id AND {_same_row("o", "n")}) AS starts
+    SELECT *, NOT EXISTS (FROM lives o WHERE o.ended = n.batch_id AND {same_row("o", "n")}) AS starts
     FROM lives n
 ),
 numbered AS (

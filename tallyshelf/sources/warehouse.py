@@ -27,12 +27,15 @@ STAGING = {
 
 # In these tables batch_id is the delivery that wrote the row. It is null in rows that were adopted.
 FACT = Table("sales_fact", schema(FACT_SCHEMA, batch_id=LONG), partition_by="sale_month")
+# The rows that the fact started with, kept so that withdrawing a batch can bring them back.
+ORIGINAL_FACT = Table("original_sales_fact", FACT_SCHEMA)
 LOG_HEADERS = Table("error_logs", schema(LOG_HEADERS_SCHEMA, batch_id=LONG, rule_name=TEXT))
 LOG_DETAILS = Table("error_log_details", LOG_DETAILS_SCHEMA)
 
 REJECTED_LINES = Table(
     "rejected_lines",
     schema(schema(feed=TEXT), LINES_SCHEMA, field_count=IntegerType(), reason=TEXT, column_name=TEXT),
+    partition_by="drop_id",
 )
 QUARANTINED_SALES = Table(
     "quarantined_sales", schema(SALES.schema, batch_id=LONG, reason=TEXT), partition_by="batch_id"
@@ -50,18 +53,26 @@ PUBLISHED_BATCHES = Table(
         fact_gross=TOTAL,
     ),
 )
+# What became of each drop that went from its files to the fact in one run. It outlasts the drop's staged rows.
+PROCESSED_DROPS = Table(
+    "processed_drops", schema(drop_id=LONG, run_no=IntegerType(), outcome=TEXT, books_staged=LONG, sales_staged=LONG)
+)
 
 # The note that holds the findings of the publishing run in progress, by batch. It is null once a run has finished.
 OPEN_RUN = "open_publishing_run"
+# The notes that hold the delivery time of each drop whose latest delivery of a feed is staged.
+STAGED_DROPS = {feed: f"staged_{feed.name}" for feed in STAGING}
 
 TABLES = (
     *STAGING.values(),
     FACT,
+    ORIGINAL_FACT,
     LOG_HEADERS,
     LOG_DETAILS,
     REJECTED_LINES,
     QUARANTINED_SALES,
     PUBLISHED_BATCHES,
+    PROCESSED_DROPS,
 )
 
 
@@ -74,9 +85,28 @@ class Warehouse(Store):
 
     def __init__(self, spark: SparkSession, root: str | None = None, adopt: Mapping[Table, str] | None = None):
         super().__init__(spark, root)
+        paths = dict(adopt or {})
         with self.update() as update:
+            if not update.has(FACT):
+                update.create(ORIGINAL_FACT, paths.get(FACT))
             for table in TABLES:
-                update.create(table, (adopt or {}).get(table))
+                update.create(table, paths.get(table))
+
+    def drop_table(self, name: str) -> None:
+        """Drop a table if it exists. The next opening of the warehouse creates it anew.
+
+        The records that describe it go with it: once the fact is dropped, no delivery counts as published.
+        """
+        with self.update() as update:
+            update.drop(name)
+            for feed, staging in STAGING.items():
+                if name == staging.name:
+                    update.notes.pop(STAGED_DROPS[feed], None)
+            if name == FACT.name:
+                update.drop(ORIGINAL_FACT.name)
+                update.clear(PUBLISHED_BATCHES)
+                update.clear(PROCESSED_DROPS)
+                update.notes.pop(OPEN_RUN, None)
 
     def register_views(self) -> None:
         """Give each table, as it is now, a temporary view of its name."""

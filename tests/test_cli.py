@@ -7,8 +7,8 @@ import pytest
 
 from tallyshelf.cli import DELIVERY_FAILED, QUERIES, main
 from tallyshelf.schemas import BOOKS, SALES
-from tallyshelf.sources.warehouse import FACT, LOG_HEADERS, REJECTED_LINES, Warehouse
-from tests.support import CUT_OFF, book, document_bytes, file_lines, rows, sale
+from tallyshelf.sources.warehouse import FACT, LOG_HEADERS, REJECTED_LINES, STAGING, Warehouse
+from tests.support import CUT_OFF, book, document_bytes, file_lines, rows, sale, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -17,11 +17,14 @@ def run(*arguments):
     return main([str(argument) for argument in arguments])
 
 
+def write_file(path, feed, content):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(b"".join(line["line_bytes"] + b"\n" for line in file_lines(feed, 0, content)))
+
+
 def write_drop(folder, books, sales):
-    folder.mkdir(parents=True)
-    for feed, content in ((BOOKS, books), (SALES, sales)):
-        lines = [line["line_bytes"] + b"\n" for line in file_lines(feed, 0, content)]
-        (folder / f"{feed.name}.txt").write_bytes(b"".join(lines))
+    write_file(folder / "books.txt", BOOKS, books)
+    write_file(folder / "sales.txt", SALES, sales)
 
 
 def test_generated_feeds_run_through_to_the_reports(tmp_path, capsys):
@@ -72,6 +75,35 @@ def test_a_rejected_drop_does_not_stop_later_ones(spark, tmp_path, capsys):
     assert rows(warehouse.read(REJECTED_LINES), "file_name", "line_no", "line_bytes") == [("sales.txt", 3, CUT_OFF)]
 
 
+def test_no_file_is_skipped_silently(spark, tmp_path, capsys, caplog):
+    inbox = tmp_path / "inbox"
+    for name in ("1", "2", "week 3"):
+        write_drop(inbox / name, [book()], [sale(name)])
+    write_file(inbox / "1" / "Sales_2.txt", SALES, [sale("12")])
+    write_file(inbox / "1" / "SALES[3].txt", SALES, [sale("13")])
+    write_file(inbox / "1" / "_sales.txt", SALES, [sale("14")])
+    write_file(inbox / "2" / "returns.txt", SALES, [sale("22")])
+    assert run("run", "--input", inbox, "--warehouse", tmp_path / "warehouse") == DELIVERY_FAILED
+    assert "drop 2: rejected (0 books staged, 0 sales staged, returns.txt belongs to" in capsys.readouterr().out
+    assert "week 3 belongs to no drop" in caplog.text and "_sales.txt is hidden" in caplog.text
+    assert values(Warehouse(spark, str(tmp_path / "warehouse")).read(FACT), "sales_id") == ["1", "12", "13"]
+
+
+def test_weekly_runs_clear_staging_and_the_fact_can_be_rebuilt_from_it(spark, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    output = ["--warehouse", tmp_path / "warehouse"]
+    for week in ("1", "2"):
+        write_drop(tmp_path / "inbox" / week, [book()], [sale(week)])
+        assert run("run", "--input", tmp_path / "inbox", *output, "--only-new", "--clear-staging") == 0
+        assert capsys.readouterr().out.count("loaded") == 1
+        assert values(warehouse.read(STAGING[SALES]), "sales_id") == [week]
+    assert run("compact", *output, "--most-writes", 1) == 0
+    assert (values(warehouse.read(FACT), "sales_id"), len(warehouse.read(FACT).inputFiles())) == (["1", "2"], 1)
+
+    assert run("drop-table", *output, "sales_fact") == run("publish", *output) == run("clear-staging", *output) == 0
+    assert values(warehouse.read(FACT), "sales_id") == ["2"] and warehouse.read(STAGING[BOOKS]).isEmpty()
+
+
 def test_a_query_can_be_saved_as_parquet(spark, small_dir, tmp_path):
     assert run("query", "feeds_not_empty", "--input", small_dir, "--result", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["batch_id", "feed", "row_count", "passed"]

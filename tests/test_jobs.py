@@ -4,12 +4,42 @@ from xml.etree import ElementTree
 
 import pytest
 
-from tallyshelf.jobs.load import load_books, load_feeds, load_sales, refresh_staging, staged_deliveries
+from tallyshelf.jobs.ingest import feeds_to_reports
+from tallyshelf.jobs.load import (
+    load_books,
+    load_feeds,
+    load_sales,
+    quarantine_lines,
+    refresh_staging,
+    staged_deliveries,
+)
 from tallyshelf.jobs.publish import FAILED_VALIDATION, RunStopped, publish
+from tallyshelf.jobs.withdraw import WITHDRAWN, withdraw_batches
+from tallyshelf.operators.deliveries import Deliveries
 from tallyshelf.schemas import BOOKS, SALES
 from tallyshelf.sources.files import Location
-from tallyshelf.sources.warehouse import FACT, LOG_DETAILS, LOG_HEADERS, PUBLISHED_BATCHES, STAGING, Warehouse
-from tests.support import CUT_OFF, batch, book, document_bytes, drop, file_lines, rows, sale, stored, values
+from tallyshelf.sources.warehouse import (
+    FACT,
+    LOG_DETAILS,
+    LOG_HEADERS,
+    PUBLISHED_BATCHES,
+    REJECTED_LINES,
+    STAGING,
+    Warehouse,
+)
+from tests.support import (
+    CUT_OFF,
+    batch,
+    book,
+    counting_reads,
+    document_bytes,
+    drop,
+    file_lines,
+    rows,
+    sale,
+    stored,
+    values,
+)
 
 
 @pytest.fixture
@@ -96,7 +126,7 @@ def test_only_the_gate_keeps_an_invalid_batch_out(three_batches, gate, published
 def test_a_stopped_run_has_logged_its_batch_but_not_applied_it(three_batches):
     warehouse = three_batches.warehouse(FACT)
     with pytest.raises(RunStopped):
-        publish(warehouse, three_batches.deliveries(), stop_in=2)
+        publish(warehouse, three_batches.deliveries(), batches_per_commit=1, stop_in=2)
     assert values(warehouse.read(LOG_HEADERS), "batch_id") == [2]
     assert values(warehouse.read(FACT), "sales_id") == ["0", "1"]
 
@@ -148,3 +178,71 @@ def test_a_drop_reloaded_during_an_interrupted_run_is_checked_again(warehouse, f
         publish(warehouse, staged_deliveries(warehouse.snapshot()), gate=True, stop_in=1)
     load_sales(warehouse, *files(SALES, {1: [sale(brutto_value="1")]}))
     assert publish(warehouse, staged_deliveries(warehouse.snapshot()), gate=True).fact.isEmpty()
+
+
+def test_a_crash_in_a_backlog_keeps_the_finished_groups_and_nothing_of_its_own(three_batches):
+    warehouse = three_batches.warehouse(FACT)
+    for stop_in, published, sales in ((2, [], ["0"]), (3, [1, 2], ["0", "1", "2"])):
+        with pytest.raises(RunStopped):
+            publish(warehouse, three_batches.deliveries(), batches_per_commit=2, stop_in=stop_in)
+        assert values(warehouse.read(PUBLISHED_BATCHES), "batch_id") == published
+        assert values(warehouse.read(FACT), "sales_id") == sales
+
+
+def test_publishing_reads_the_sales_once_and_an_unchanged_fact_keeps_its_reports(three_batches):
+    warehouse, deliveries = three_batches.warehouse(FACT), three_batches.deliveries()
+    first = deliveries.only([1])
+    (books, book_reads), (sales, sale_reads) = counting_reads(first.books), counting_reads(first.sales)
+    publish(warehouse, Deliveries(first.batches, books, sales))
+    assert (book_reads.value, sale_reads.value) == (2, 1)
+
+    reports = warehouse.current_reports()
+    assert publish(warehouse, deliveries, gate=True).new_batch_ids == [2, 3]
+    assert warehouse.current_reports() == reports
+
+
+def test_a_run_decodes_each_line_once_and_leaves_nothing_to_publish(warehouse, files):
+    drops, book_lines = files(BOOKS, {1: [book()], 2: [book()]})
+    sale_lines, reads = counting_reads(files(SALES, {1: [sale("1")], 2: [sale("2", brutto_value="1")]})[1])
+    results = feeds_to_reports(warehouse, drops, book_lines, sale_lines, gate=True)
+    assert [cause for _, cause in results] == [None, FAILED_VALIDATION] and reads.value == 4
+
+    version = warehouse.version()
+    outcome = publish(warehouse, staged_deliveries(warehouse.snapshot()))
+    assert (outcome.new_batch_ids, values(outcome.fact, "sales_id"), warehouse.version()) == ([], ["1"], version)
+
+
+def test_a_rejected_reload_is_held_back_until_it_is_mended(warehouse, files):
+    drops, sale_lines = files(SALES, {1: [sale()]})
+    for books, ready in (([book()], [1]), ([CUT_OFF], []), ([book()], [1])):
+        load_feeds(warehouse, drops, files(BOOKS, {1: books})[1], sale_lines)
+        assert staged_deliveries(warehouse.snapshot()).batch_ids() == ready
+
+
+def test_the_quarantine_replaces_only_what_was_checked_again(warehouse, files):
+    for feed, content in ((SALES, {1: [CUT_OFF], 2: [CUT_OFF]}), (BOOKS, {2: [CUT_OFF]}), (SALES, {2: [], 3: [CUT_OFF]})):
+        quarantine_lines(warehouse, {feed: files(feed, content)[1]})
+    assert rows(warehouse.read(REJECTED_LINES), "drop_id", "feed") == [(1, "sales"), (2, "books"), (3, "sales")]
+
+
+def test_withdrawing_a_batch_undoes_it_for_good_and_keeps_later_work(dataset):
+    changes = [sale("1", 1, client_name="Wrong"), sale("2", 1, book_id="9"), sale("3", 1), sale("4", 1)]
+    data = dataset(
+        feed_batches=map(batch, (1, 2)),
+        books_feed=[book("1", 1), book("1", 2)],
+        sales_feed=[*changes, sale("4", 2, client_name="Later")],
+        sales_fact=[stored("1"), stored("2")],
+    )
+    warehouse = data.warehouse(FACT)
+    publish(warehouse, data.deliveries())
+    with pytest.raises(ValueError, match="needed"):
+        withdraw_batches(warehouse, data.deliveries().only([1]), [1])
+    undone = withdraw_batches(warehouse, data.deliveries(), [1])
+    assert rows(undone, "sales_id", "action") == [("1", "reverted"), ("2", "restored"), ("3", "removed")]
+    assert rows(warehouse.read(FACT), "sales_id", "client_name") == [("1", "Shop"), ("2", "Shop"), ("4", "Later")]
+    assert b"Wrong" not in document_bytes(f"{warehouse.current_reports()}/flat")
+
+    version = warehouse.version()
+    assert withdraw_batches(warehouse, data.deliveries(), [1]).isEmpty()
+    assert rows(publish(warehouse, data.deliveries()).batches, "batch_id", "cause") == [(1, WITHDRAWN), (2, None)]
+    assert warehouse.version() == version

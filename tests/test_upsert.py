@@ -9,10 +9,11 @@ import pytest
 from tallyshelf.jobs.upsert import upsert_batches, upsert_sound_rows
 from tallyshelf.operators.fact import fit_pairs
 from tallyshelf.operators.history import change_log, fact_as_of, versions
+from tallyshelf.plans.fact import fact_as_of_batch
 from tallyshelf.schemas import FACT_SCHEMA
 from tallyshelf.sources.store import Table
 from tallyshelf.sources.warehouse import FACT, QUARANTINED_SALES
-from tests.support import batch, book, rows, sale, stored
+from tests.support import batch, book, measured, rows, sale, stored, write_parquet
 
 
 def upsert(warehouse, data, table=FACT):
@@ -104,6 +105,30 @@ def test_only_months_that_change_are_rewritten(dataset, warehouse):
     assert end.folders(table, {"202403", "202404"}) == []
 
 
+def test_files_without_a_changed_id_are_left_alone(dataset, warehouse):
+    with warehouse.update() as start:
+        fact = dataset(sales_fact=[stored(str(n)) for n in range(40)]).warehouse(FACT).read(FACT)
+        start.replace(FACT, fact.repartition(4))
+    before = dict(rows(start.read(FACT), "sales_id", "_metadata.file_path"))
+    upsert(warehouse, dataset(books_feed=[book()], sales_feed=[sale("7", client_name="New"), sale("40")]))
+
+    after = dict(rows(warehouse.read(FACT), "sales_id", "_metadata.file_path"))
+    assert warehouse.read(FACT).count() == len(after) == 41
+    assert {key for key in before if before[key] != after[key]} == {key for key in before if before[key] == before["7"]}
+    assert warehouse.obsolete_folders() == [before["7"]]
+
+
+def test_the_fact_as_of_a_batch_does_not_read_later_batches(spark, tmp_path):
+    write_parquet(tmp_path / "sales_fact.parquet", "sales_fact", [stored("0")])
+    write_parquet(tmp_path / "books_feed.parquet", "books_feed", [book("1", 1), book("1", 2)])
+    for batch_id, size in ((1, 2), (2, 5000)):
+        sales = [sale(str(n), batch_id, client_name=str(batch_id)) for n in range(size)]
+        write_parquet(tmp_path / "sales_feed.parquet" / f"{batch_id}.parquet", "sales_feed", sales)
+    with measured(spark, tmp_path) as work:
+        assert rows(fact_as_of_batch(spark, str(tmp_path), 1), "sales_id", "client_name") == [("0", "1"), ("1", "1")]
+    assert 0 < work["read"] < 100
+
+
 def test_quarantine_keeps_rows_as_sent_and_a_rerun_adds_nothing(dataset):
     data = dataset(
         feed_batches=[batch(1)],
