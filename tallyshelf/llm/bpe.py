@@ -25,26 +25,37 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.arrays import binary_runs, bounds_of, bytes_of, list_runs, slices_by_size, small_batches
 from tallyshelf.llm.frames import column, map_batches, nest, ship_library, text_of, unnest
-from tallyshelf.llm.vocabulary import Vocabulary, encoder_for, split_words
+from tallyshelf.llm.vocabulary import Encoder, Vocabulary, split_words
 from tallyshelf.sources.scratch import materialize
 
 _WORDS_PER_STEP = 1 << 18
-_MESSAGES = "bucket long, block long, slots binary, lengths binary, content binary"
+_MESSAGES = "bucket int, block long, slots binary, lengths binary, content binary"
 
 
 def _squeeze(numbers: np.ndarray) -> bytes:
-    """Compress 32-bit numbers by byte planes, in which the high bytes of small numbers cost next to nothing."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress 32-bit numbers as variable-length integers, with all first bytes first, then all second bytes."""
+    planes = []
+    while len(numbers):
+        goes_on = numbers > 0x7F
+        planes.append(numbers.astype(np.uint8) & 0x7F | goes_on.view(np.uint8) << 7)
+        numbers = numbers[goes_on] >> 7
+    return zstandard.compress(b"".join(planes))
 
 
 def _expand(squeezed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(squeezed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    def read(planes: np.ndarray, count: int) -> np.ndarray:
+        numbers, goes_on = (planes[:count] & 0x7F).astype(np.uint32), planes[:count] > 0x7F
+        if goes_on.any():
+            numbers[goes_on] |= read(planes[count:], np.count_nonzero(goes_on)) << 7
+        return numbers
+
+    content = np.frombuffer(zstandard.decompress(squeezed), np.uint8)
+    return read(content, np.count_nonzero(content <= 0x7F))
 
 
 def _squeeze_values(values: pa.Array) -> tuple[bytes, bytes]:
     content, bounds = bytes_of(values)
-    return _squeeze(np.diff(bounds)), zstandard.compress(content, 1)
+    return _squeeze(np.diff(bounds)), zstandard.compress(content)
 
 
 def _expand_values(message: dict) -> pa.Array:
@@ -58,13 +69,15 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _block(parts: list[tuple[pa.Array, pa.DictionaryArray, np.ndarray]]) -> list:
     keys, words, bounds = zip(*parts)
-    words = pa.chunked_array(words).unify_dictionaries().combine_chunks()
-    codes = words.indices.to_numpy()
-    # Frequent words get low slots, which makes the positions compress well.
-    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
-    positions = np.argsort(by_frequency).astype(np.uint32)[codes]
+    chunks = pa.chunked_array(words).unify_dictionaries().chunks
+    distinct, codes = chunks[0].dictionary, [chunk.indices.to_numpy() for chunk in chunks]
+    # Low slots for frequent words make the positions compress well, and alphabetical order the words and their ids.
+    counts = pa.table({"count": sum(np.bincount(some, minlength=len(distinct)) for some in codes), "word": distinct})
+    by_frequency = pc.sort_indices(counts, [("count", "descending"), ("word", "ascending")]).to_numpy()
+    slots = np.argsort(by_frequency).astype(np.uint32)
+    positions = np.concatenate([slots[some] for some in codes])
     word_counts = np.concatenate([np.diff(each) for each in bounds])
-    values = [_squeeze(word_counts), _squeeze(positions), *_squeeze_values(words.dictionary.take(by_frequency))]
+    values = [_squeeze(word_counts), _squeeze(positions), *_squeeze_values(distinct.take(by_frequency))]
     return [list_runs(pa.concat_arrays(keys), np.array([0, len(word_counts)])), [len(by_frequency)], *zip(values)]
 
 
@@ -111,18 +124,13 @@ def _answer(questions: DataFrame, vocabulary: Vocabulary, buckets: int) -> DataF
     """Replace the words of each message by their ids."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder, bucket = encoder_for(vocabulary), None
+        encoder = Encoder(vocabulary)
         for batch in small_batches(batches, "content"):
-            answers = []
-            for message in batch.to_pylist():
-                if message["bucket"] != bucket:
-                    bucket = message["bucket"]
-                    encoder.forget()
-                answers.append(_squeeze_values(encoder.encode_words(_expand_values(message).view(pa.large_string()))))
+            asked = (_expand_values(message).view(pa.large_string()) for message in batch.to_pylist())
+            answers = [_squeeze_values(encoder.encode_words(words)) for words in asked]
             yield [batch["bucket"], batch["block"], batch["slots"], *zip(*answers)]
-        encoder.forget()
 
-    return map_batches(questions.repartition(buckets, "bucket").sortWithinPartitions("bucket"), answer, _MESSAGES)
+    return map_batches(questions.repartitionById(buckets, "bucket"), answer, _MESSAGES)
 
 
 def encode_documents(
