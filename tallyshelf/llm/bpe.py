@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.arrays import binary_runs, bounds_of, bytes_of, list_runs, slices_by_size, small_batches
-from tallyshelf.llm.frames import column, map_batches, nest, ship_library, text_of, unnest
+from tallyshelf.llm.frames import column, map_batches, nest, prepare_python_tasks, text_of, unnest
 from tallyshelf.llm.vocabulary import Encoder, Vocabulary, split_words
 from tallyshelf.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ def _expand(squeezed: bytes) -> np.ndarray:
 
 def _squeeze_values(values: pa.Array) -> tuple[bytes, bytes]:
     content, bounds = bytes_of(values)
-    return _squeeze(np.diff(bounds)), zstandard.compress(content)
+    return _squeeze(np.diff(bounds)), zstandard.compress(content, level=6)
 
 
 def _expand_values(message: dict) -> pa.Array:
@@ -206,7 +206,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str
     and stay in their order. Null lists give empty text, null or unknown ids are skipped, and bytes that are not UTF-8
     become U+FFFD. Every row is decoded whole and on its own. ``text`` replaces a column of that name.
     """
-    ship_library(encoded.sparkSession)
+    prepare_python_tasks(encoded.sparkSession)
     pieces, separator = piece_table(vocabulary)
 
     @F.arrow_udf("string")

@@ -19,6 +19,9 @@ from tallyshelf.sources.scratch import scratch_path
 BROADCAST_SETTING = "spark.tallyshelf.llm.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -54,8 +57,7 @@ def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(rows) if size <= limit else rows
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in Python tasks, once per application."""
+def _ship_library(spark: SparkSession) -> None:
     package = Path(__file__).parents[1]
     # A package that is not a folder came from an archive given to spark-submit, which executors already have.
     if spark.sparkContext in _supplied or not package.is_dir():
@@ -70,9 +72,19 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Make this library importable on the executors and, unless the session chooses a size, keep Arrow batches small.
+
+    A batch lives outside the JVM's heap, once on each side of every Python step of a task.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[list]], schema: str) -> DataFrame:
     """Run ``task`` over each partition. It yields lists of columns, which are converted to ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_python_tasks(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -81,6 +93,7 @@ def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iter
             if len(columns[0]):
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
         # Workers outlive their tasks, and idle ones would otherwise keep their peak memory.
-        pa.default_memory_pool().release_unused()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, fields)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.frames import nest, ship_library, text_of, unnest
+from tallyshelf.llm.frames import nest, prepare_python_tasks, text_of, unnest
 from tallyshelf.llm.html_blocks import Node, parse_blocks
 
 # On a page without links, the base of the logarithm in the density would be 1.
@@ -121,7 +121,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     and furniture, gives an empty text. Of subtrees with equal density sums the outer, then the first, is taken. Every
     row is handled on its own, repeated or not. The added columns replace those of the same name.
     """
-    ship_library(pages.sparkSession)
+    prepare_python_tasks(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(markup: pa.Array) -> pa.Array:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.arrays import bytes_of, run_numbers, run_sums, text_slices
 from tallyshelf.llm.decision_list import DecisionList, learn_decision_list
-from tallyshelf.llm.frames import column, nest, ship_library, text_of, unnest
+from tallyshelf.llm.frames import column, nest, prepare_python_tasks, text_of, unnest
 from tallyshelf.llm.words import Words
 
 MIN_WORDS = 10
@@ -89,7 +89,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
 
 
 def _with_counts(docs: DataFrame, carried: Column, text_column: str) -> DataFrame:
-    ship_library(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
     def count(texts: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyshelf.llm.arrays import small_batches
-from tallyshelf.llm.frames import broadcast_if_small, column, map_batches, nest, ship_library, text_of, unnest
+from tallyshelf.llm.frames import broadcast_if_small, column, map_batches, nest, prepare_python_tasks, text_of, unnest
 from tallyshelf.operators.joins import skew_join
 from tallyshelf.session import empty_frame
 from tallyshelf.sources.files import Location
@@ -192,7 +192,7 @@ class BlobLedger:
         present = self._address(docs, keys, text_column).select("blob").distinct()
         findings = materialize(self.findings().join(present, "blob", "left_semi"), "findings")
         findings = broadcast_if_small(findings, 48 + 48 * F.size("findings"))
-        ship_library(self._spark)
+        prepare_python_tasks(self._spark)
 
         @F.arrow_udf("string")
         def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
