@@ -28,8 +28,9 @@ FURNITURE_WORDS = frozenset(
 )
 
 # The open blocks that a start tag ends. Any block also ends a paragraph.
+_TERMS = {"dd", "dt"}
 _CELLS = {"td", "th", "caption"}
-_IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
+_IMPLIED_ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 

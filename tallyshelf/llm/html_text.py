@@ -98,8 +98,10 @@ def _whole_articles(nodes: list[Node], roots: set[Node]) -> set[Node]:
     article: dict[Node | None, Node | None] = {None: None}
     for node in nodes:
         article[node] = article[node.parent] or (node if node.tag == "article" else None)
+    if articles := {article[root] for root in roots} - {None}:
+        return articles
     headlines = [node for node in takewhile(lambda node: node not in roots, nodes) if node.tag == "h1"]
-    return {article[root] for root in roots} - {None} or roots | {node for node in headlines[-1:] if not node.link_chars}
+    return roots | {node for node in headlines[-1:] if not node.link_chars}
 
 
 def main_text(html: str) -> str:

@@ -52,7 +52,8 @@ class Level:
 
     def may_link(self, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
         """For pairs of nodes: whether the most that two of their sets can share would do for their smallest sets."""
-        shared = _bit_counts(self.bitmaps[left] & self.bitmaps[right]) + np.minimum(self.hidden[left], self.hidden[right])
+        shared = _bit_counts(self.bitmaps[left] & self.bitmaps[right])
+        shared += np.minimum(self.hidden[left], self.hidden[right])
         most = np.minimum(shared, np.minimum(self.largest[left], self.largest[right]))
         return reaches_threshold(most, self.smallest[left] + self.smallest[right], threshold)
 

@@ -24,7 +24,7 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}<tr><td><a>Home</a></table>",
     "long comments": f'<article><h1>Title</h1>{BODY}</article><div id="userComments"><article>{ASIDE}</article></div>',
     "furniture inside": f'<article><header><h1>Title</h1></header><p class="ad x">{ASIDE}</p>{BODY}<form>Mail</form>',
-    "declared wrapper": f'<form><div class="has-sidebar"><main><h1>Title</h1>{BODY}</main><aside>{ASIDE}</aside></form>',
+    "declared wrapper": f'<form><div class="has-sidebar"><main><h1>Title</h1>{BODY}</main><aside>{ASIDE}</aside>',
     "site heading": f"<header><h1>Site</h1></header><p hidden>{ASIDE}<main><h1>Title</h1>{BODY}</main>",
     "sections": f"<article><h1>Title</h1>{BODY.replace('<p>', '<section><p>').replace('</p>', '</section>')}</article>",
 }
@@ -67,7 +67,9 @@ def test_no_markup_is_too_broken(fragments):
 
 def test_odd_pages_and_an_empty_table(frame):
     long = prose(100_000)
-    cases = {None: "", "": "", f"<ul>{LINKS}": "", "bare": "bare", "<div>" * 20_000 + "deep": "deep", f"<p>{long}": long}
+    cases = {None: "", "": "", f"<ul>{LINKS}": "", "bare": "bare"}
+    cases |= {"<div>" * 20_000 + "deep": "deep", f"<p>{long}": long}
     pages = with_clashing_columns(frame([(page, "old") for page in 2 * list(cases)], "html string, text string"))
-    assert rows(extract_main_text(pages), "text", "n_chars") == sorted(2 * [(text, len(text)) for text in cases.values()])
+    expected = 2 * [(text, len(text)) for text in cases.values()]
+    assert rows(extract_main_text(pages), "text", "n_chars") == sorted(expected)
     assert extract_main_text(frame([], "html string")).isEmpty()

@@ -67,6 +67,7 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark, frame):
 def test_empty_tables_and_unknown_rules(spark, frame):
     pages = frame([("https://a.org/",)], "url string")
     assert judge_urls(frame([], "url string"), rule_table(spark, SITE_RULES)).isEmpty()
-    assert rows(judge_urls(pages, rule_table(spark, [("site", None, "allow")]), default="block"), "verdict") == [("block",)]
+    no_rules = rule_table(spark, [("site", None, "allow")])
+    assert rows(judge_urls(pages, no_rules, default="block"), "verdict") == [("block",)]
     with pytest.raises(Exception, match="not a URL rule"):
         judge_urls(pages, rule_table(spark, [("site", "org/", "perhaps")]))
