@@ -249,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, files, stored, stamped, gated)
     run.add_argument("--only-new", action="store_true", help="pass over the drops that earlier runs processed")
-    run.add_argument("--clear-staging", action="store_true", help="keep only the last accepted drop of each feed staged")
+    run.add_argument("--clear-staging", action="store_true", help="keep only each feed's last accepted drop staged")
     add("check", _check, files, stored, shown)
     add("load-books", _load_books, files, stored, stamped)
     add("load-sales", _load_sales, files, stored, stamped)

@@ -185,7 +185,7 @@ class StagedDrops:
         failures = failures.where((F.col("suite") == BOOKS.name) | among("batch_id", self.accepted.get(SALES, [])))
         findings = log_failures(update, failures, deliveries.batches, stamp)
         return [
-            DropResult(drop, {feed: taken[drop] for feed, taken in self.intakes.items()}, findings.get(drop, Findings()))
+            DropResult(drop, {feed: each[drop] for feed, each in self.intakes.items()}, findings.get(drop, Findings()))
             for drop in self.times
         ]
 

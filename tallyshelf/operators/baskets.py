@@ -36,7 +36,8 @@ def _pair_up(sets: DataFrame, block_size: int) -> DataFrame:
     right = sets.selectExpr(
         "set", "explode(sequence(0L, rows - 1)) AS i", "pmod(xxhash64(book), columns) AS j", "book AS partner", "leads"
     )
-    return skew_join(left, right.hint("merge"), ["set", "i", "j"], where="book < partner OR NOT leads").selectExpr(*_PAIR)
+    pairs = skew_join(left, right.hint("merge"), ["set", "i", "j"], where="book < partner OR NOT leads")
+    return pairs.selectExpr(*_PAIR)
 
 
 def overlapping_sets(holders: DataFrame) -> DataFrame:

@@ -74,14 +74,16 @@ def _rows_left(feed: str) -> str:
 CLEAR_STAGING_JOB = f"""
 WITH {FROM_FILES}, {upsert("batch_id NOT IN (FROM rejected_books)")},
 runs AS (
-    SELECT batch_id, CASE WHEN row_number() OVER (ORDER BY batch_id) <= count(*) OVER () // 2 THEN 1 ELSE 2 END AS run_no
+    SELECT batch_id,
+        CASE WHEN row_number() OVER (ORDER BY batch_id) <= count(*) OVER () // 2 THEN 1 ELSE 2 END AS run_no
     FROM batches
 )
 SELECT batch_id AS drop_id, run_no,
     CASE WHEN batch_id IN (FROM rejected_books UNION FROM rejected_sales) THEN 'rejected'
         WHEN {_COMMITS} THEN 'committed' ELSE 'rolled_back' END AS outcome,
     {_rows_of_drop("books")} AS books_staged, {_rows_of_drop("sales")} AS sales_staged,
-    {_rows_left("books")} AS books_left, {_rows_left("sales")} AS sales_left, {_rows_of_drop("final_fact")} AS live_sales
+    {_rows_left("books")} AS books_left, {_rows_left("sales")} AS sales_left,
+    {_rows_of_drop("final_fact")} AS live_sales
 FROM runs d"""
 
 WITHDRAW_BATCHES_JOB = f"""
@@ -90,7 +92,8 @@ named AS (
     SELECT sales_id, max(batch_id) AS withdrawn_batch FROM sales
     WHERE batch_id IN (FROM committed) AND NOT {_VALID} GROUP BY ALL
 )
-SELECT CASE WHEN n.sales_id IS NULL THEN 'removed' WHEN o.sales_id IS NULL THEN 'restored' ELSE 'reverted' END AS action,
+SELECT CASE WHEN n.sales_id IS NULL THEN 'removed' WHEN o.sales_id IS NULL THEN 'restored'
+        ELSE 'reverted' END AS action,
     withdrawn_batch, w.sales_id, {", ".join(f"n.{name}" for name in FACT_COLUMNS[1:])}, n.batch_id,
     o.brutto_value AS old_gross
 FROM named w LEFT JOIN final_fact o ON o.sales_id = w.sales_id LEFT JOIN repaired n ON n.sales_id = w.sales_id

@@ -102,8 +102,8 @@ def test_exports_are_what_the_csv_module_would_write(spark, hostile_dir, tmp_pat
 
 
 def test_export_files_are_bounded_in_bytes(spark, dataset, tmp_path):
-    sales = dataset(sales_feed=[sale(str(n), client_name="x" * (4000 * (n % 2))) for n in range(1000)]).read("sales_feed")
-    edition = feed_files.export_batches(sales, SALES, str(tmp_path), bytes_per_file=200_000)
+    data = dataset(sales_feed=[sale(str(n), client_name="x" * (4000 * (n % 2))) for n in range(1000)])
+    edition = feed_files.export_batches(data.read("sales_feed"), SALES, str(tmp_path), bytes_per_file=200_000)
     sizes = [path.stat().st_size for path in Path(edition, "batch_id=1").glob("part-*")]
     assert max(sizes) < 205_000 and len(sizes) <= 12
     assert len(_csv_records(Path(edition, "batch_id=1"), 1000)) == 1000

@@ -220,7 +220,8 @@ def test_a_rejected_reload_is_held_back_until_it_is_mended(warehouse, files):
 
 
 def test_the_quarantine_replaces_only_what_was_checked_again(warehouse, files):
-    for feed, content in ((SALES, {1: [CUT_OFF], 2: [CUT_OFF]}), (BOOKS, {2: [CUT_OFF]}), (SALES, {2: [], 3: [CUT_OFF]})):
+    checks = [(SALES, {1: [CUT_OFF], 2: [CUT_OFF]}), (BOOKS, {2: [CUT_OFF]}), (SALES, {2: [], 3: [CUT_OFF]})]
+    for feed, content in checks:
         quarantine_lines(warehouse, {feed: files(feed, content)[1]})
     assert rows(warehouse.read(REJECTED_LINES), "drop_id", "feed") == [(1, "sales"), (2, "books"), (3, "sales")]
 
