@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.arrays import binary_runs, bounds_of, bytes_of, list_runs, slices_by_size, small_batches
 from tallyshelf.llm.frames import column, map_batches, nest, prepare_python_tasks, text_of, unnest
+from tallyshelf.llm.id_format import IdFormat, as_lists
 from tallyshelf.llm.vocabulary import Encoder, Vocabulary, split_words
 from tallyshelf.sources.scratch import materialize
 
@@ -138,6 +139,7 @@ def encode_documents(
     vocabulary: Vocabulary,
     block_words: int = 6_000_000,
     bucket_words: int = 250_000,
+    id_format: IdFormat = IdFormat.LIST,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -169,10 +171,10 @@ def encode_documents(
             for some in slices_by_size(text_bounds, _WORDS_PER_STEP):
                 bounds = text_bounds[some.start : some.stop + 1]
                 ids, word_bounds = vocabulary.unpack(ids_of_slot.take(positions[bounds[0] : bounds[-1]]))
-                yield [block["keys"][some], list_runs(ids, word_bounds[bounds - bounds[0]])]
+                yield [block["keys"][some], id_format.column(ids, word_bounds[bounds - bounds[0]])]
 
     joined = blocks.select("block", "keys", "word_counts", "positions").join(answered.hint("merge"), "block", "left")
-    return map_batches(joined, fill_in, f"key {key_type}, ids array<int>").toDF(id_column, "ids")
+    return map_batches(joined, fill_in, f"key {key_type}, ids {id_format.value}").toDF(id_column, "ids")
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -200,7 +202,7 @@ def piece_table(vocabulary: Vocabulary) -> tuple[pa.RecordBatch, bytes]:
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:
-    """Add the ``text`` that each row's ids stand for, special tokens included.
+    """Add the ``text`` that each row's ids, in either ``IdFormat``, stand for, special tokens included.
 
     The piece table is no larger than the vocabulary, so it goes to every task, where the ids are hash-joined to it
     and stay in their order. Null lists give empty text, null or unknown ids are skipped, and bytes that are not UTF-8
@@ -210,7 +212,8 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str
     pieces, separator = piece_table(vocabulary)
 
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
+    def decode(ids: pa.Array) -> pa.Array:
+        lists = as_lists(ids)
         bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         texts = []
         for some in slices_by_size(bounds, _WORDS_PER_STEP):
@@ -221,5 +224,5 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str
             texts.append(pa.array(spelled, pa.string()))
         return pa.concat_arrays(texts)
 
-    decoded = encoded.select(nest(encoded), decode(column(ids_column).cast("array<int>")).alias("text"))
+    decoded = encoded.select(nest(encoded), decode(column(ids_column)).alias("text"))
     return unnest(decoded, {"text": F.col("text")})

@@ -15,16 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.arrays import binary_runs, bounds_of, list_runs, run_numbers, small_batches, whole_groups
+from tallyshelf.llm.arrays import binary_runs, bounds_of, run_numbers, small_batches, whole_groups
 from tallyshelf.llm.frames import broadcast_if_small, column, map_batches, text_of
+from tallyshelf.llm.id_format import IdFormat
 from tallyshelf.llm.vocabulary import Vocabulary, encoder_for
 from tallyshelf.operators.ordering import with_running_total
 from tallyshelf.sources.scratch import materialize
 
 _CHUNKS = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids array<int>"
-)
+_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double"
 
 
 @dataclass(frozen=True)
@@ -116,6 +115,7 @@ def pack_documents(
     capacity: int = 4096,
     cost: AttentionCost = AttentionCost(),
     sequences_per_pool: int = 1024,
+    id_format: IdFormat = IdFormat.LIST,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -156,27 +156,34 @@ def pack_documents(
                     rows["first_sequence"][0].as_py() + sequence,
                     offset,
                     cost(length),
-                    list_runs(ids, bounds_of(length)),
+                    id_format.column(ids, bounds_of(length)),
                 ]
 
     dealt = chunks.select("*", pool).drop("row_number").join(numbered, "pool").repartition("pool")
-    return map_batches(dealt.sortWithinPartitions("pool", "doc_id", "start", "doc_tokens", "ids"), pack, _PIECES)
+    ordered = dealt.sortWithinPartitions("pool", "doc_id", "start", "doc_tokens", "ids")
+    return map_batches(ordered, pack, f"{_PIECES}, ids {id_format.value}")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
     """One row per sequence: ``input_ids``, ``n_tokens`` before padding, ``cost``, and its pieces' ids and lengths.
 
     A sequence is padded to ``capacity``, unless its length is a power of two and so already suits the hardware.
+    The ids keep the format that the pieces have.
     """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     tokens = F.col("n_tokens")
     padding = F.when(F.bit_count(tokens) == 1, 0).otherwise(capacity - tokens).cast("int")
+    if pieces.schema["ids"].dataType.simpleString() == IdFormat.LIST.value:
+        padded = F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), padding))
+    else:
+        joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
+        padded = F.concat(joined, F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), padding)))
     return (
         pieces.groupBy("sequence_id")
         .agg(ordered.alias("pieces"), F.sum("length").alias("n_tokens"), F.sum("cost").alias("cost"))
         .select(
             "sequence_id",
-            F.concat(F.flatten("pieces.ids"), F.array_repeat(F.lit(pad_id), padding)).alias("input_ids"),
+            padded.alias("input_ids"),
             "n_tokens",
             "cost",
             F.col("pieces.doc_id").alias("doc_ids"),

@@ -4,20 +4,14 @@ Each takes a session and the folder, and reports one row per input item. Bulky o
 reported as counts and digests, which makes runs easy to compare.
 """
 
-import hashlib
-import zlib
-from collections.abc import Callable
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.arrays import values_of
 from tallyshelf.llm.bpe import decode_documents, encode_documents
 from tallyshelf.llm.chat_format import digest_conversations, format_conversations
 from tallyshelf.llm.embedding_dedup import embedding_duplicates
 from tallyshelf.llm.html_text import extract_main_text
+from tallyshelf.llm.id_format import IdFormat
 from tallyshelf.llm.jaccard_join import JaccardJoin
 from tallyshelf.llm.packing import pack_documents
 from tallyshelf.llm.quality import judge_quality, learn_quality_rules
@@ -42,25 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _digests(lists: pa.Array, digest: Callable) -> list:
-    """Digest each list of ids as little-endian unsigned 32-bit integers."""
-    ids, bounds = values_of(lists)
-    ids = ids.astype("<i4", copy=False)
-    return [digest(ids[start:end]) for start, end in pairwise(bounds.tolist())]
-
-
-def _crc32(ids: str) -> Column:
-    def checksums(lists: pa.Array) -> pa.Array:
-        return pa.array(_digests(lists, zlib.crc32), pa.int64())
-
-    return F.arrow_udf(checksums, "long")(ids)
-
-
-def _sha256(ids: str) -> Column:
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([digest.hexdigest() for digest in _digests(lists, hashlib.sha256)], pa.string())
-
-    return F.arrow_udf(digests, "string")(ids)
+def _n_tokens() -> Column:
+    return F.expr("length(ids) DIV 4").alias("n_tokens")
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -122,12 +99,9 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and report digests of its ids and of the decoded text."""
     vocabulary = Vocabulary.named(BYTE_BPE, tokenizer_dir)
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    docs = read_table(spark, data_dir, "documents")
+    return decode_documents(encode_documents(docs, vocabulary, id_format=IdFormat.BYTES), vocabulary).select(
+        "doc_id", _n_tokens(), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
 
 
@@ -138,19 +112,18 @@ def token_file_index(
     folder = output_dir or scratch_path(spark, "tokens")
     vocabulary = Vocabulary.named(BYTE_BPE, tokenizer_dir)
     write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary, END_ID, SEQUENCE_LENGTH)
-    return read_documents(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _crc32("ids").alias("ids_crc32")
-    )
+    stored = read_documents(spark, folder, IdFormat.BYTES)
+    return stored.select("doc_id", "start", _n_tokens(), F.crc32("ids").alias("ids_crc32"))
 
 
-def describe_pieces(pieces: DataFrame, *more: str) -> DataFrame:
-    """Where each packed piece comes from and lies, with the checksum of its ids, followed by the columns ``more``."""
-    checksum = _crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", *more)
+def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of cost-balanced sequences: where each comes from and lies, its ids as bytes, and their checksum."""
+    vocabulary = Vocabulary.named(WORD_BPE, tokenizer_dir)
+    pieces = pack_documents(docs, vocabulary, END_ID, SEQUENCE_LENGTH, id_format=IdFormat.BYTES)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into cost-balanced sequences, and report every piece."""
-    vocabulary = Vocabulary.named(WORD_BPE, tokenizer_dir)
-    docs = read_table(spark, data_dir, "documents")
-    return describe_pieces(pack_documents(docs, vocabulary, END_ID, SEQUENCE_LENGTH))
+    return pack_for_training(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")

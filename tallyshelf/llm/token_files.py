@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.arrays import bounds_of, list_runs, run_numbers, small_batches, values_of
 from tallyshelf.llm.frames import column, map_batches, text_of
+from tallyshelf.llm.id_format import IdFormat
 from tallyshelf.llm.vocabulary import Vocabulary, encoder_for
 from tallyshelf.operators.ordering import with_running_total
 from tallyshelf.sources.files import Location
@@ -153,7 +154,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_FILE_COLUMNS}, first_token long").parquet(f"{folder}/{MANIFEST}/files")
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str, id_format: IdFormat = IdFormat.LIST) -> DataFrame:
     """The documents of a folder: ``doc_id``, ``start`` (the ids of all documents before it) and ``ids``."""
     folder = Location(spark, folder).uri
 
@@ -165,12 +166,12 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
             ids = sequences["input_ids"].flatten().filter(sequences["attention_mask"].flatten())
             offsets, beginning = values_of(sequences["doc_offsets"])
             starts = run_numbers(beginning) * sequences["input_ids"].type.list_size + offsets
-            documents = list_runs(ids, np.append(starts, len(ids)))
+            documents = id_format.column(ids.to_numpy(), np.append(starts, len(ids)))
             yield [sequences["doc_ids"].flatten(), listed["first_token"] + starts, documents]
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     listed_files = read_manifest(spark, folder).select("file", "first_token").repartition(tasks)
-    return map_batches(listed_files, read, "doc_id long, start long, ids array<int>")
+    return map_batches(listed_files, read, f"doc_id long, start long, ids {id_format.value}")
 
 
 class SequenceReader:

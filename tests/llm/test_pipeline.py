@@ -7,6 +7,7 @@ from pyspark import TaskContext
 import corpus_pipeline
 from tallyshelf.llm.queries import read_table
 from tallyshelf.sources.scratch import materialize
+from tests.llm.brute_force import id_bytes
 from tests.llm.samples import library_ids, prose, with_clashing_columns
 from tests.support import rows
 
@@ -49,8 +50,8 @@ def test_each_stage_takes_effect_although_tasks_fail(spark, tmp_path, word_bpe):
         for kept in expected[number : number + 1]:
             assert docs.columns == flaky.columns
             assert rows(docs, "doc_id", "text", "n_chars") == sorted((key, text, len(text)) for key, text in kept)
-    packed = [token for piece in sorted(docs.collect()) for token in piece.ids]
-    assert packed == [token for text in redacted.values() for token in library_ids(word_bpe, text) + [2]]
+    packed = b"".join(piece.ids for piece in sorted(docs.collect()))
+    assert packed == b"".join(id_bytes(library_ids(word_bpe, text) + [2]) for text in redacted.values())
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):

@@ -22,7 +22,8 @@ from tests.llm.brute_force import id_bytes, sha256
 from tests.llm.samples import ODD_DOCS, library_ids, library_text, prose, with_clashing_columns
 from tests.support import bag, read_rows, rows
 
-FRAGMENTS = [*" \n\t\r.,'aZ1é#\x01\x1c\x85\xa0\u0301\u180e\u2003\u3000Σ漢", "'s", " the", "<|endoftext|>", "\N{BOOKS}"]
+FRAGMENTS = [*" \n\t\r.,'aZ1é#\x01\x1c\x85\xa0\u0301\u180e\u2003\u3000Σ漢", "'s", " the", "<|endoftext|>"]
+FRAGMENTS.append("\N{BOOKS}")
 
 
 @pytest.fixture(scope="module", params=["byte_bpe", "word_bpe"])
@@ -87,7 +88,7 @@ def test_the_token_file_query_matches_the_library(spark, small_dir, byte_bpe):
     assert rows(queries.token_file_index(spark, small_dir)) == expected
 
 
-def test_odd_rows_come_back_from_several_files_that_are_read_without_copying(spark, configure, frame, byte_bpe, tmp_path):
+def test_odd_rows_come_back_from_several_files_without_being_copied(spark, configure, frame, byte_bpe, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     folder = str(tmp_path / "token files")
     manifest = write_token_files(with_clashing_columns(frame(ODD_DOCS)), folder, byte_bpe, end_id=2, sequence_length=8)
@@ -165,6 +166,16 @@ def test_odd_rows_and_a_much_repeated_one_are_packed_in_many_pools(frame, word_b
     assert sum(sequence.n_tokens for sequence in sequences) > 0.98 * 48 * len(sequences)
 
 
+def test_sequences_of_bytes_are_padded_except_at_a_power_of_two(frame):
+    pieces = [(1, 1, 0, 2, 1.0, id_bytes([70_000])), (2, 2, 0, 0, 2.0, id_bytes([5, 2]))]
+    pieces.append((3, 2, 1, 0, 2.0, id_bytes([6, 2])))
+    columns = "doc_id long, length long, sequence_id long, offset long, cost double, ids binary"
+    assert rows(assemble_sequences(frame(pieces, columns), capacity=5, pad_id=9)) == [
+        (0, id_bytes([5, 2, 70_000, 9, 9]), 3, 3.0, [2, 1], [2, 1]),
+        (1, id_bytes([6, 2]), 2, 2.0, [3], [2]),
+    ]
+
+
 def test_empty_tables_give_no_tokens(spark, frame, byte_bpe, tmp_path):
     assert decode_documents(encode_documents(frame([]), byte_bpe), byte_bpe).isEmpty()
     assert pack_documents(frame([]), byte_bpe, end_id=2).isEmpty()
