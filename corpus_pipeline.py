@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.jaccard_join import drop_near_duplicates
-from tallyshelf.llm.packing import pack_documents
 from tallyshelf.llm.quality import filter_quality, learn_quality_rules
-from tallyshelf.llm.queries import END_ID, SEQUENCE_LENGTH, describe_pieces, read_table
+from tallyshelf.llm.queries import pack_for_training, read_table
 from tallyshelf.llm.secret_scan import BlobLedger
-from tallyshelf.llm.vocabulary import WORD_BPE, Vocabulary
 from tallyshelf.sources.scratch import materialize
 
 
@@ -32,7 +30,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and return the pieces of the sequences, with their ids."""
-    return describe_pieces(pack_documents(docs, Vocabulary.named(WORD_BPE), END_ID, SEQUENCE_LENGTH), "ids")
+    return pack_for_training(docs)
 
 
 STAGES = [
