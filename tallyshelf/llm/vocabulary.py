@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyshelf.llm.arrays import binary_runs, bytes_of
@@ -18,9 +20,11 @@ WORD_BPE = "word_bpe_49k.json"
 
 _REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 160
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 256
+# A word that texts hardly ever have. Its ids show where other words end.
+_MARKER = " \x01"
 
-# Tokenizer steps that are known to treat both sides of a cut between a word and the white space after it separately.
+# Tokenizer steps that are known to treat the two sides of every cut of ``split_words`` separately.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -29,7 +33,6 @@ _LOCAL_NORMALIZERS = (
 _WORD_SPLITTERS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
@@ -50,7 +53,7 @@ def _encodes_words_alone(definition: dict) -> bool:
         any(known.items() <= first.items() for first in splitters[:1] for known in _WORD_SPLITTERS)
         and all(step in _LOCAL_NORMALIZERS for step in _steps(definition, "normalizer", "normalizers"))
         and not definition["model"].get("dropout")
-        and not any(added["rstrip"] or any(map(str.isspace, added["content"])) for added in definition["added_tokens"])
+        and not any(added["rstrip"] or re.search(r"[\s.,]", added["content"]) for added in definition["added_tokens"])
     )
 
 
@@ -92,7 +95,11 @@ class Vocabulary:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space or line feed that surely follows no other white space; give words and bounds."""
+    """The words of all texts, and their bounds.
+
+    A text is cut before each space or line feed that surely follows no other white space, and before each full stop
+    or comma that follows a to z.
+    """
     content, bounds = bytes_of(texts)
     is_start = np.zeros(len(content) + 1, bool)
     is_start[:-1] = (content == 0x20) | (content == 0x0A)
@@ -100,6 +107,8 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     # Beyond ASCII, white space is two bytes from C2, or three bytes from E1, E2 or E3.
     is_start[2:] &= content[:-1] != 0xC2
     is_start[3:] &= (content[:-2] < 0xE1) | (content[:-2] > 0xE3)
+    stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+    is_start[stops + 1] = (content[stops] >= ord("a")) & (content[stops] <= ord("z"))
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     return binary_runs(content, starts).view(pa.large_string()).dictionary_encode(), np.searchsorted(starts, bounds)
@@ -118,11 +127,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separators = [
-            (token_id, token.content)
-            for token_id, token in self._tokenizer.get_added_tokens_decoder().items()
-            if not (token.normalized or token.lstrip or token.single_word)
-        ]
+        self._marker = self._tokenizer.encode(_MARKER, add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
@@ -134,29 +139,35 @@ class Encoder:
         return [np.array(encoding.ids, self._vocabulary.id_type).tobytes() for encoding in encodings]
 
     def _encode_together(self, words: list[str]) -> list[bytes]:
-        """A special token keeps words apart within one call, which takes half the time of a call for each."""
-        for token_id, separator in self._separators[:1]:
-            (packed,) = self._encode_each([separator.join(words)])
-            ids = np.frombuffer(packed, self._vocabulary.id_type)
-            cuts = [-ids.itemsize, *(np.flatnonzero(ids == token_id) * ids.itemsize).tolist(), len(packed)]
-            if len(cuts) == len(words) + 1:
-                return [packed[start + ids.itemsize : end] for start, end in pairwise(cuts)]
-        return self._encode_each(words)
+        """Encode words as one text with a marker after each, in a third of the time that a call for each takes."""
+        (packed,) = self._encode_each([_MARKER.join([*words, ""])])
+        ids = np.frombuffer(packed, self._vocabulary.id_type)
+        ends = (np.flatnonzero(np.isin(ids, self._marker[-1:])) + 1) * ids.itemsize
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        marker_bytes = len(self._marker) * ids.itemsize
+        return [packed[start : end - marker_bytes] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _learn(self, words: list[str]) -> None:
+        # Only words that start with white space and do not end in it stay apart from a marker.
+        inner = [word for word in words if word[0] in " \n" and not word[-1].isspace()]
+        outer = list(set(words).difference(inner))
+        for group, encode in ((inner, self._encode_together), (outer, self._encode_each)):
+            for first in range(0, len(group), _WORDS_PER_CALL):
+                some = group[first : first + _WORDS_PER_CALL]
+                self._known.update(zip(some, encode(some)))
+        self._known_bytes += _BYTES_PER_ENTRY * len(words) + 2 * sum(map(len, words))
 
     def encode_words(self, distinct: pa.Array) -> pa.Array:
         """The packed ids of each of the distinct words. Only those not yet remembered go to the tokenizer."""
         if self._known_bytes > _REMEMBERED_BYTES:
             self.forget()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        unseen = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            places = unseen[first : first + _WORDS_PER_CALL]
-            some = [words[place] for place in places]
-            for place, word, ids in zip(places, some, self._encode_together(some)):
-                packed[place] = self._known[word] = ids
-            self._known_bytes += _BYTES_PER_ENTRY * len(some) + 2 * sum(map(len, some))
-        return pa.array(packed, pa.large_binary())
+        words = distinct.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        unseen = words[np.asarray(packed.is_null())].tolist()
+        self._learn(unseen)
+        learned = pa.array(list(map(self._known.get, unseen)), pa.large_binary())
+        return pc.replace_with_mask(packed, packed.is_null(), learned)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds."""
