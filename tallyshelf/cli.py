@@ -17,7 +17,6 @@ from tallyshelf.jobs import load
 from tallyshelf.jobs.audit_log import RunStamp, purge_log
 from tallyshelf.jobs.ingest import feeds_to_reports, processed_drops
 from tallyshelf.jobs.publish import publish
-from tallyshelf.jobs.upsert import compact_months
 from tallyshelf.jobs.withdraw import withdraw_batches
 from tallyshelf.operators.audit import log_entries
 from tallyshelf.operators.deliveries import among
@@ -164,7 +163,7 @@ def _drop_table(spark: SparkSession, options: Options) -> bool:
 def _compact(spark: SparkSession, options: Options) -> bool:
     """Rewrite the months of the fact that many loads have added files to."""
     with Warehouse(spark, options.warehouse).update() as update:
-        compact_months(update, most_writes=options.most_writes)
+        update.compact(FACT, options.most_writes)
     return True
 
 

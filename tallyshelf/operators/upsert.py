@@ -163,15 +163,21 @@ def net_changes(fact: DataFrame, writes: Writes) -> DataFrame:
     return after.join(before, "sales_id", "left").where("before IS DISTINCT FROM after")
 
 
-def batch_effects(fact: DataFrame, writes: Writes) -> DataFrame:
-    """Per committed batch: rows deleted (replaced ones included), rows inserted and the change in gross."""
-    gross_change = F.zeroifnull("after.brutto_value") - F.zeroifnull("before.brutto_value")
+def batch_effects(fact: DataFrame, writes: Writes, contested: DataFrame) -> DataFrame:
+    """Per batch that changes the fact: rows deleted (replaced ones included), rows inserted and the change in gross.
+
+    Only the ``contested_ids`` can lose a row, so only theirs are put in order.
+    """
+    ids = contested.select("sales_id")
+    inserts, deletes = (rows.join(ids, "sales_id", "left_semi") for rows in (writes.inserts, writes.deletes))
+    replaced = transitions(fact, Writes(inserts, deletes, ids), ["brutto_value"]).where("before IS NOT NULL")
     return (
-        transitions(fact, writes, ["brutto_value"])
+        writes.inserts.selectExpr("batch_id", "true AS inserted", "brutto_value")
+        .union(replaced.selectExpr("batch_id", "false", "-before.brutto_value"))
         .groupBy("batch_id")
         .agg(
-            F.count("before").alias("deleted_rows"),
-            F.count("after").alias("inserted_rows"),
-            F.sum(gross_change).alias("gross_change"),
+            F.count_if(~F.col("inserted")).alias("deleted_rows"),
+            F.count_if("inserted").alias("inserted_rows"),
+            F.sum("brutto_value").alias("gross_change"),
         )
     )

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tallyshelf.jobs.upsert import upsert_batches, upsert_sound_rows
+from tallyshelf.jobs.upsert import apply_load, upsert_batches, upsert_sound_rows
 from tallyshelf.operators import history
 from tallyshelf.operators.fact import cast_failures, fit_pairs, key_conflicts
 from tallyshelf.operators.reconcile import unloaded_sales
-from tallyshelf.operators.upsert import batch_effects, fact_after, prepare_load
+from tallyshelf.operators.upsert import fact_after, prepare_load
 from tallyshelf.schemas import FACT_SCHEMA, LONG, TOTAL, schema
 from tallyshelf.session import control_frame
 from tallyshelf.sources.dataset import Dataset
@@ -25,6 +25,8 @@ _VERDICT_SCHEMA = schema(
     unfit_pairs=LONG,
     conflicting_ids=LONG,
     committed=BooleanType(),
+    deleted_rows=LONG,
+    inserted_rows=LONG,
 )
 
 
@@ -79,12 +81,15 @@ def reconcile_feeds_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_all_or_nothing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Commit or roll back each batch as a whole, and account for every staged row."""
     data = Dataset(spark, data_dir)
+    load = prepare_load(*data.feeds())
     with data.warehouse(FACT, root=output_dir).update() as update:
-        before = update.read(FACT)
-        load = upsert_batches(update, *data.feeds())
-    verdicts = [{**asdict(verdict), "committed": verdict.committed} for verdict in load.verdicts]
-    effects = batch_effects(before, load.writes).drop("gross_change")
-    return control_frame(spark, verdicts, _VERDICT_SCHEMA).join(effects, "batch_id", "left").fillna(0)
+        effects = {batch_id: effect.asDict() for batch_id, effect in apply_load(update, load).items()}
+    no_effect = {"deleted_rows": 0, "inserted_rows": 0}
+    accounts = [
+        {**asdict(verdict), "committed": verdict.committed, **effects.get(verdict.batch_id, no_effect)}
+        for verdict in load.verdicts
+    ]
+    return control_frame(spark, accounts, _VERDICT_SCHEMA)
 
 
 def upsert_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

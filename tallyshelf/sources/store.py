@@ -206,6 +206,11 @@ class Update(Snapshot):
         replaced = self._read_folders(table, [f"{self.root}/{path}" for path in listed if path not in kept])
         self._tables[table.name] = kept | self._write(table, rewrite(replaced))
 
+    def compact(self, table: Table, most_writes: int = 8) -> None:
+        """Rewrite the partitions, if any, whose rows lie in the files of more than ``most_writes`` writes."""
+        if crowded := {name for name, writes in self.partitions(table).items() if writes > most_writes}:
+            self.replace_partitions(table, self.read(table, crowded).hint("rebalance", table.partition_by), crowded)
+
     def clear(self, table: Table) -> None:
         """Leave the table in place without any rows."""
         self._tables[table.name] = {}

@@ -34,6 +34,8 @@ def start_stream(
         with store.update() as update:
             if number > update.notes.get(note, -1):
                 apply(update, rows)
+                for table in tables:
+                    update.compact(table)
                 update.notes[note] = number
             else:
                 # A stateful query saves its state only when its rows are consumed.
