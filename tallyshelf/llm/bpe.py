@@ -1,4 +1,4 @@
-"""BPE encoding through a table of distinct words, and decoding through a table of pieces.
+"""BPE encoding through a table of distinct words.
 
 A corpus has far fewer distinct words than words, so each is encoded once, and its ids are joined back to wherever it
 occurs. Shuffling a row per occurrence would move several times the corpus. The join is made in two levels instead:
@@ -10,10 +10,7 @@ occurs. Shuffling a row per occurrence would move several times the corpus. The
 3. The answers are joined to their block, where each position takes the ids of its slot.
 """
 
-import json
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.arrays import binary_runs, bounds_of, bytes_of, list_runs, slices_by_size, small_batches
-from tallyshelf.llm.frames import column, map_batches, nest, prepare_python_tasks, text_of, unnest
-from tallyshelf.llm.id_format import IdFormat, as_lists
+from tallyshelf.llm.bpe_decode import decode_ids
+from tallyshelf.llm.frames import column, map_batches, text_of
+from tallyshelf.llm.id_format import IdFormat
 from tallyshelf.llm.vocabulary import Encoder, Vocabulary, split_words
 from tallyshelf.sources.scratch import materialize
 
 _WORDS_PER_STEP = 1 << 18
+# One distinct word in this many, chosen by its hash, stands for the others when they are counted.
+_COUNTED_ONE_IN = 256
 _MESSAGES = "bucket int, block long, slots binary, lengths binary, content binary"
 
 
@@ -68,6 +68,11 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words)).view(np.int64)
+
+
 def _block(parts: list[tuple[pa.Array, pa.DictionaryArray, np.ndarray]]) -> list:
     keys, words, bounds = zip(*parts)
     chunks = pa.chunked_array(words).unify_dictionaries().chunks
@@ -79,7 +84,9 @@ def _block(parts: list[tuple[pa.Array, pa.DictionaryArray, np.ndarray]]) -> list
     positions = np.concatenate([slots[some] for some in codes])
     word_counts = np.concatenate([np.diff(each) for each in bounds])
     values = [_squeeze(word_counts), _squeeze(positions), *_squeeze_values(distinct.take(by_frequency))]
-    return [list_runs(pa.concat_arrays(keys), np.array([0, len(word_counts)])), [len(by_frequency)], *zip(values)]
+    hashes = _hashes(distinct)
+    values.append(hashes[hashes % _COUNTED_ONE_IN == 0])
+    return [list_runs(pa.concat_arrays(keys), np.array([0, len(word_counts)])), *zip(values)]
 
 
 def _split_into_blocks(texts: DataFrame, key_type: str, block_words: int) -> DataFrame:
@@ -96,7 +103,7 @@ def _split_into_blocks(texts: DataFrame, key_type: str, block_words: int) -> Dat
         if parts:
             yield _block(parts)
 
-    columns = "n_slots long, word_counts binary, positions binary, lengths binary, content binary"
+    columns = "word_counts binary, positions binary, lengths binary, content binary, counted array<long>"
     blocks = map_batches(texts, split, f"keys array<{key_type}>, {columns}")
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
 
@@ -107,8 +114,7 @@ def _ask(blocks: DataFrame, buckets: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in _each_row(batches):
             words = _expand_values(block)
-            hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
-            routes = np.fromiter(hashes, np.uint64, len(words)) % buckets
+            routes = _hashes(words) % buckets
             by_bucket = np.argsort(routes, kind="stable")
             used, starts = np.unique(routes[by_bucket], return_index=True)
             messages = [
@@ -138,15 +144,17 @@ def encode_documents(
     docs: DataFrame,
     vocabulary: Vocabulary,
     block_words: int = 6_000_000,
-    bucket_words: int = 250_000,
+    bucket_words: int = 100_000,
     id_format: IdFormat = IdFormat.LIST,
+    round_trip: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Return ``id_column`` and the ``ids`` that the tokenizer gives each text, without adding special tokens.
 
     The tokenizer must be one that splits at white space. A task holds one block of about ``block_words`` words, or
-    one bucket of about ``bucket_words`` distinct words at most. Nothing but the tokenizer is broadcast.
+    one bucket of about ``bucket_words`` distinct words at most. Nothing but the tokenizer is broadcast. With
+    ``round_trip``, the same task decodes the ids into ``text``, which spares ``decode_documents`` a Python process.
 
     A null or empty text has no ids, and a very long one is encoded whole. The id is only carried along, so it may be
     null or repeated: every input row gives one output row. An empty table gives none. Other columns are ignored.
@@ -156,8 +164,8 @@ def encode_documents(
     texts = docs.select(column(id_column).alias("key"), text_of(text_column).alias("text"))
     key_type = texts.schema["key"].dataType.simpleString()
     blocks = _split_into_blocks(texts, key_type, block_words)
-    slots = blocks.agg(F.sum("n_slots")).first()[0] or 0
-    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, slots // bucket_words)
+    (counted,) = blocks.select(F.explode("counted").alias("word")).agg(F.approx_count_distinct("word")).first()
+    buckets = max(docs.sparkSession.sparkContext.defaultParallelism, 1 + counted * _COUNTED_ONE_IN // bucket_words)
     answers = _answer(_ask(blocks, buckets), vocabulary, buckets)
     answered = answers.groupBy("block").agg(F.collect_list(F.struct("slots", "lengths", "content")).alias("answers"))
 
@@ -171,58 +179,9 @@ def encode_documents(
             for some in slices_by_size(text_bounds, _WORDS_PER_STEP):
                 bounds = text_bounds[some.start : some.stop + 1]
                 ids, word_bounds = vocabulary.unpack(ids_of_slot.take(positions[bounds[0] : bounds[-1]]))
-                yield [block["keys"][some], id_format.column(ids, word_bounds[bounds - bounds[0]])]
+                encoded = id_format.column(ids, word_bounds[bounds - bounds[0]])
+                yield [block["keys"][some], encoded] + ([decode_ids(encoded, vocabulary)] if round_trip else [])
 
     joined = blocks.select("block", "keys", "word_counts", "positions").join(answered.hint("merge"), "block", "left")
-    return map_batches(joined, fill_in, f"key {key_type}, ids {id_format.value}").toDF(id_column, "ids")
-
-
-def _byte_of_character() -> dict[str, int]:
-    """Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(printable))
-    return {chr(byte): byte for byte in printable} | {chr(0x100 + rank): byte for rank, byte in enumerate(others)}
-
-
-@lru_cache(maxsize=1)
-def piece_table(vocabulary: Vocabulary) -> tuple[pa.RecordBatch, bytes]:
-    """Each ``id`` with the bytes of its ``piece``, and the separator that starts every piece but not the text."""
-    definition = json.loads(vocabulary.definition)
-    tokens = definition["model"]["vocab"] | {added["content"]: added["id"] for added in definition["added_tokens"]}
-    if definition["decoder"] is None:
-        pieces, separator = [f" {token}".encode() for token in tokens], b" "
-    elif definition["decoder"]["type"] == "ByteLevel":
-        byte_of = _byte_of_character()
-        pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in tokens]
-        separator = b""
-    else:
-        raise ValueError(f"the decoder {definition['decoder']['type']} is not supported")
-    ids = pa.array(tokens.values(), pa.int32())
-    return pa.record_batch({"id": ids, "piece": pa.array(pieces, pa.large_binary())}), separator
-
-
-def decode_documents(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:
-    """Add the ``text`` that each row's ids, in either ``IdFormat``, stand for, special tokens included.
-
-    The piece table is no larger than the vocabulary, so it goes to every task, where the ids are hash-joined to it
-    and stay in their order. Null lists give empty text, null or unknown ids are skipped, and bytes that are not UTF-8
-    become U+FFFD. Every row is decoded whole and on its own. ``text`` replaces a column of that name.
-    """
-    prepare_python_tasks(encoded.sparkSession)
-    pieces, separator = piece_table(vocabulary)
-
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        lists = as_lists(ids)
-        bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        texts = []
-        for some in slices_by_size(bounds, _WORDS_PER_STEP):
-            matches = pc.index_in(lists[some].flatten(), pieces["id"])
-            content, piece_bounds = bytes_of(pieces["piece"].take(matches).fill_null(b""))
-            cuts = piece_bounds[bounds[some.start : some.stop + 1] - bounds[some.start]].tolist()
-            spelled = [str(content[start + len(separator) : end], "utf-8", "replace") for start, end in pairwise(cuts)]
-            texts.append(pa.array(spelled, pa.string()))
-        return pa.concat_arrays(texts)
-
-    decoded = encoded.select(nest(encoded), decode(column(ids_column)).alias("text"))
-    return unnest(decoded, {"text": F.col("text")})
+    columns = f"key {key_type}, ids {id_format.value}" + (", text string" if round_trip else "")
+    return map_batches(joined, fill_in, columns).withColumnRenamed("key", id_column)

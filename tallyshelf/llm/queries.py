@@ -7,7 +7,7 @@ reported as counts and digests, which makes runs easy to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.bpe import decode_documents, encode_documents
+from tallyshelf.llm.bpe import encode_documents
 from tallyshelf.llm.chat_format import digest_conversations, format_conversations
 from tallyshelf.llm.embedding_dedup import embedding_duplicates
 from tallyshelf.llm.html_text import extract_main_text
@@ -100,7 +100,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Encode and decode each document, and report digests of its ids and of the decoded text."""
     vocabulary = Vocabulary.named(BYTE_BPE, tokenizer_dir)
     docs = read_table(spark, data_dir, "documents")
-    return decode_documents(encode_documents(docs, vocabulary, id_format=IdFormat.BYTES), vocabulary).select(
+    return encode_documents(docs, vocabulary, id_format=IdFormat.BYTES, round_trip=True).select(
         "doc_id", _n_tokens(), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
 

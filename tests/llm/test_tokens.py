@@ -14,7 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyshelf.llm import queries
-from tallyshelf.llm.bpe import decode_documents, encode_documents
+from tallyshelf.llm.bpe import encode_documents
+from tallyshelf.llm.bpe_decode import decode_documents
 from tallyshelf.llm.packing import AttentionCost, Placement, assemble_sequences, balance, pack_documents
 from tallyshelf.llm.token_files import SequenceReader, read_documents, write_token_files
 from tallyshelf.llm.vocabulary import Encoder, Vocabulary
