@@ -126,7 +126,10 @@ class BlobLedger:
         return self._spark.read.schema(_ENTRIES).parquet(self._folder)
 
     def _catch_up(self, texts: DataFrame, addresses: DataFrame) -> None:
-        """Scan each blob with the rules it has not met. The text comes from one ``holder`` of the blob."""
+        """Scan each blob with the rules it has not met. The text comes from one ``holder`` of the blob.
+
+        A holder is a hash of a version's keys and blob. Should two collide, one more text is scanned.
+        """
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         pending = (
             addresses.groupBy("blob")
@@ -135,11 +138,11 @@ class BlobLedger:
             .withColumn("seen", F.array_intersect("seen", self._versions()))
             .where(F.col("seen").isNull() | (F.size("seen") < len(self._rules)))
         )
-        with materialized(pending, "pending-blobs") as pending:
+        with materialized(pending.drop("blob"), "pending-blobs") as pending:
             if pending.isEmpty():
                 return
-            pending = broadcast_if_small(pending, 48 + 8 * F.coalesce(F.array_size("seen"), F.lit(0)))
-            unseen = skew_join(texts, pending, ["blob", "holder"]).select("blob", "text", "seen")
+            pending = broadcast_if_small(pending, 16 + 8 * F.coalesce(F.array_size("seen"), F.lit(0)))
+            unseen = skew_join(texts, pending, ["holder"]).select("blob", "text", "seen")
             _scan(unseen, self._rules).distinct().write.mode("append").parquet(self._folder)
 
     def findings(self) -> DataFrame:
@@ -163,10 +166,10 @@ class BlobLedger:
     def _address(self, versions: DataFrame, keys: Sequence[str], text_column: str) -> DataFrame:
         """Bring the ledger up to date, and return each version's keys, nested, with its blob."""
         text = text_of(text_column)
-        holder = F.xxhash64(*map(column, keys)).alias("holder")
-        addresses = versions.select(F.struct(*map(column, keys)).alias("row"), holder, _blob(text))
-        addresses = materialize(addresses, "addresses")
-        self._catch_up(versions.select(holder, _blob(text), text.alias("text")), addresses)
+        addressed = versions.select(F.struct(*map(column, keys)).alias("row"), _blob(text), text.alias("text"))
+        addressed = addressed.withColumn("holder", F.xxhash64("row", "blob"))
+        addresses = materialize(addressed.drop("text"), "addresses")
+        self._catch_up(addressed, addresses)
         return addresses.drop("holder")
 
     def scan(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
