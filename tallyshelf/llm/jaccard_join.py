@@ -28,6 +28,7 @@ from tallyshelf.llm.arrays import bounds_of, list_runs, small_batches, values_of
 from tallyshelf.llm.frames import broadcast_if_small, column, map_batches, nest, text_of, unnest
 from tallyshelf.llm.graph import copy_classes, representative_rows, smallest_reachable, with_components
 from tallyshelf.llm.signature_tree import SignatureTree, reaches_threshold
+from tallyshelf.llm.tiles import block_counts, block_pairs
 from tallyshelf.llm.words import shingle_sets
 from tallyshelf.operators.joins import skew_join
 from tallyshelf.sources.scratch import materialize
@@ -97,8 +98,9 @@ class JaccardJoin:
 
         A crowd of near copies has quadratically many links. ``components`` does not list them.
         """
-        members = self._members.withColumns({"class": F.col("node"), "crowd": F.lit(None).cast("long")})
-        return self._traverse(self._block_pairs(members), spanning=False).distinct().select(
+        tiles = block_pairs(self._members.withColumn("class", F.col("node")), self._block_shingles)
+        links = self._traverse(tiles, spanning=False).distinct()
+        return links.select(
             F.col("a").alias("left_id"),
             F.col("b").alias("right_id"),
             F.col("overlap").alias("n_shared"),
@@ -207,16 +209,14 @@ class JaccardJoin:
         )
         return materialize(members, "groups")
 
-    def _block_counts(self, members: DataFrame, *keys: str) -> DataFrame:
-        return members.groupBy(*keys).agg(F.ceil(F.sum("weight") / self._block_shingles).alias("blocks"))
-
     def _spanning_links(self) -> DataFrame:
         """Links that connect whatever all links connect.
 
         A group of one block is one tile. In a larger group each set first joins two random tiles, which unites
         every crowd of near copies in linear work. All pairs of blocks follow, except those within one crowd.
         """
-        large = materialize(self._block_counts(self._members, "group").where("blocks > 1"), "large-groups")
+        large = block_counts(self._members, self._block_shingles, "group").where("blocks > 1")
+        large = materialize(large, "large-groups")
         draws = [F.pmod(F.xxhash64("node", F.lit(draw)), 2 * F.col("blocks")) for draw in range(2)]
         tiles = skew_join(self._members, large, ["group"], "left").select(
             "group",
@@ -231,23 +231,8 @@ class JaccardJoin:
 
         members = skew_join(self._members, large, ["group"], "left_semi")
         members = skew_join(members, smallest_reachable(links), ["node"], "left")
-        members = members.withColumn("class", F.coalesce("component", "node"))
-        crowds = self._block_counts(members, "group", "class").where("blocks > 1")
-        crowds = crowds.select("group", "class", F.col("class").alias("crowd"))
-        members = materialize(skew_join(members, crowds, ["group", "class"], "left"), "crowds")
-        return links.union(materialize(self._traverse(self._block_pairs(members), spanning=True), "links"))
-
-    def _block_pairs(self, members: DataFrame) -> DataFrame:
-        """Cut each crowd of a group, and the rest of the group, into blocks. A tile is a pair of blocks."""
-        members = members.withColumn("part", F.xxhash64("crowd"))
-        placed = skew_join(members, self._block_counts(members, "group", "part"), ["group", "part"])
-        placed = placed.withColumn("block", F.xxhash64("part", F.pmod(F.xxhash64("node"), "blocks")))
-        placed = materialize(placed.select("group", "block", "crowd", "node", "reach", "class"), "blocks")
-        blocks = placed.select("group", "block", "crowd").distinct()
-        others = blocks.toDF("group", "other", "other_crowd")
-        partners = skew_join(blocks, others, ["group"], where="crowd IS NULL OR NOT crowd <=> other_crowd")
-        tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-        return skew_join(placed, partners.select("group", "block", tile), ["group", "block"])
+        tiles = block_pairs(members.withColumn("class", F.coalesce("component", "node")), self._block_shingles)
+        return links.union(materialize(self._traverse(tiles, spanning=True), "links"))
 
     def _traverse(self, tiles: DataFrame, spanning: bool) -> DataFrame:
         threshold = self._threshold
@@ -269,7 +254,11 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each component of ``JaccardJoin``.
 
