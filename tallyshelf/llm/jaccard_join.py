@@ -6,8 +6,8 @@ therefore grows a forest, after steps that cannot lose a link:
 1. **Screen.** A document is set aside once it has too many shingles that no other document has.
 2. **Collapse.** Documents with equal sets form a class, and only its representative goes on, to be screened again
    against the other representatives alone.
-3. **Group.** Two similar sets must share one of their rarest shingles. Sets that do so form a group. Passages that
-   many documents have are the least rare, and so bring no one together.
+3. **Group.** Two similar sets must share one of their rarest shingles. Sets of like size that do so form a group.
+   Passages that many documents have are the least rare, and so bring no one together.
 4. **Tile.** Groups are cut into tiles of bounded size. Each tile gets a tree, whose dual traversal finds the links.
 
 Shingles are compared by 64-bit hashes.
@@ -182,7 +182,8 @@ class JaccardJoin:
 
         Their first common shingle leaves each a ``reach``, the shingles from it on, that is no less than their
         overlap. A shingle's group is named after the first set that could be the smaller of such a pair, so the many
-        shingles that the same sets have in common make one group.
+        shingles that the same sets have in common make one group. Sets meet only in the ``band`` of sizes of the
+        smaller one, which keeps an anthology out of the groups of all its parts.
         """
         shared, size, reach = F.size("shared"), F.col("size"), F.col("reach")
         prefixes = self._ranked.select(
@@ -191,9 +192,11 @@ class JaccardJoin:
             shared.alias("n_shared"),
             F.posexplode(F.slice("shared", 1, (shared - self._least_overlap() + 1).cast("int"))).alias("at", "shingle"),
         ).withColumn("reach", F.col("n_shared") - F.col("at"))
-        can_be_smaller = reaches_threshold(reach, 2 * size, self._threshold)
+        own_band, lowest_band = (F.floor(F.log2(shingles)) for shingles in (size, self._least_overlap()))
+        prefixes = prefixes.withColumn("band", F.explode(F.sequence(lowest_band, own_band)))
+        can_be_smaller = (F.col("band") == own_band) & reaches_threshold(reach, 2 * size, self._threshold)
         meetings = (
-            prefixes.groupBy("shingle")
+            prefixes.groupBy("shingle", "band")
             .agg(
                 F.count("*").alias("holders"),
                 F.min(F.when(can_be_smaller, F.col("node"))).alias("group"),
@@ -202,7 +205,7 @@ class JaccardJoin:
             .where("holders > 1 AND smallest IS NOT NULL")
         )
         members = (
-            skew_join(prefixes, meetings, ["shingle"])
+            skew_join(prefixes, meetings, ["shingle", "band"])
             .where(reaches_threshold(reach, size + F.col("smallest"), self._threshold))
             .groupBy("group", "node")
             .agg(F.max(reach).alias("reach"), (F.max("n_shared") + _SET_WEIGHT).alias("weight"))

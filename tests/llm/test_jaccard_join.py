@@ -97,6 +97,14 @@ def test_crowds_cut_into_many_tiles_lose_no_link(frame):
     assert rows(join.pairs(), "left_id", "right_id", "n_shared") == sorted(row for row in between if row[0] != row[1])
 
 
+def test_sets_link_across_a_power_of_two_and_an_anthology_meets_none_of_its_parts(frame):
+    parts, words = [prose(40, seed) for seed in range(100)], prose(66, seed=100).split()
+    texts = [" ".join(words), " ".join(words[:-1]), " ".join(parts), *parts]
+    join = JaccardJoin(frame(enumerate(texts)), shingle_words=3, threshold=0.9)
+    assert rows(join.pairs()) == [(0, 1, 63, 63 / 64)]
+    assert rows(join._members, "node") == [(0,), (1,)]
+
+
 def test_one_row_of_each_group_stays_with_its_columns(frame):
     text = prose(100)
     kept = [(None, text), (None, text), (1, text), (4, None), (5, None), (6, "the longer text"), (7, prose(100, 1))]
