@@ -3,6 +3,9 @@
 Every distinct vector gets a code and is entered in every Hamming table. Only codes travel to the tables. A vector
 follows to those buckets alone where it has a candidate, and there the candidates are reranked. Each pair is handled
 in the first table that it meets in, so links are counted where they are found and pairs are never shuffled.
+
+A crowd of near copies is not even compared pair by pair: vectors within half the threshold's angle of one pivot are
+all linked with each other, by the triangle inequality.
 """
 
 import math
@@ -11,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,12 +22,14 @@ from tallyshelf.llm.arrays import list_runs, values_of, whole_groups
 from tallyshelf.llm.binary_codes import CODE_WORDS, HammingTables, Quantiser, fit_index, unit_vectors
 from tallyshelf.llm.frames import broadcast_if_small, column, map_batches
 from tallyshelf.llm.graph import copy_classes, representative_rows, unite, with_components
+from tallyshelf.llm.tiles import block_pairs
 from tallyshelf.operators.joins import skew_join
 from tallyshelf.session import empty_frame
 from tallyshelf.sources.scratch import materialize
 
 # Keys grow with the number of vectors, so that a bucket holds about this many by chance.
 _CHANCE_BUCKET_ROWS = 16
+_CELLS = "cell long, table int, side int, node long, class long, code array<long>"
 _FOUND = "node long, root long, links long"
 
 
@@ -34,12 +39,13 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 
 def _candidates(batch: pa.RecordBatch, cell_bounds: np.ndarray, tables: HammingTables) -> Iterator[tuple]:
     """The candidate pairs of all cells of a batch, as two arrays of row numbers for each distance between rows."""
-    codes, table, side = _matrix(batch["code"]), batch["table"].to_numpy(), batch["side"].to_numpy()
+    codes = _matrix(batch["code"])
+    table, side, classes = (batch[name].to_numpy() for name in ("table", "side", "class"))
     ends = np.repeat(cell_bounds[1:], np.diff(cell_bounds))
     rows = np.arange(batch.num_rows)
     for distance in range(1, np.diff(cell_bounds).max()):
         rows = rows[rows + distance < ends[rows]]
-        left = rows[side[rows] + side[rows + distance] == 0]
+        left = rows[(side[rows] + side[rows + distance] == 0) & (classes[rows] != classes[rows + distance])]
         left = left[tables.first_retrieved(codes[left] ^ codes[left + distance], table[left])]
         if len(left):
             yield left, left + distance
@@ -54,30 +60,50 @@ def _encode(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
     return materialize(map_batches(vectors.select("node", "vector"), encode, "node long, code array<long>"), "codes")
 
 
-def _cells(codes: DataFrame, tables: HammingTables, block_rows: int) -> DataFrame:
-    """Enter each code in its bucket of each table. A ``cell`` is a bucket, or one or two blocks of a large bucket.
-
-    Rows of a cell are compared if their ``side`` adds up to 0: it is -1 and 1 for two blocks, and 0 for one.
-    """
+def _entries(codes: DataFrame, tables: HammingTables) -> DataFrame:
+    """Enter each code in every ``table``. Its bucket there is its ``group``."""
     masks = F.from_json(F.lit(str(tables.masks.tolist())), "array<array<long>>")
     key = [F.col("code")[word].bitwiseAND(F.col("mask")[word]) for word in range(CODE_WORDS)]
-    entries = codes.select("node", "code", F.posexplode(masks).alias("table", "mask"))
-    entries = entries.select("node", "code", "table", F.xxhash64("table", *key).alias("bucket"))
-    large = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
-    large = broadcast_if_small(materialize(large, "large-buckets"), 24)
-    blocks = F.coalesce("blocks", F.lit(1))
-    return (
-        skew_join(entries, large, ["bucket"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-            "table",
-            F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
-            "node",
-            "code",
-        )
-    )
+    entries = codes.select("*", F.posexplode(masks).alias("table", "mask"))
+    return entries.select(*codes.columns, "table", F.xxhash64("table", *key).alias("group"))
+
+
+def _cosine(left: str, right: str) -> Column:
+    def dot(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda sum_, x: sum_ + x)
+
+    return F.nanvl(F.try_divide(dot(left, right), F.sqrt(dot(left, left)) * F.sqrt(dot(right, right))), F.lit(0.0))
+
+
+def _cliques(vectors: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
+    """From ``(node, pivot)``, each node that is close enough to a pivot, with the first such as its ``class``."""
+    half_way = math.sqrt((1 + threshold) / 2) + 1e-9
+    paired = skew_join(pivots.distinct(), vectors, ["node"])
+    paired = skew_join(paired, vectors.selectExpr("node AS pivot", "vector AS pivot_vector"), ["pivot"])
+    close = paired.where(_cosine("vector", "pivot_vector") >= half_way)
+    return close.groupBy("node", "copies").agg(F.min_by("pivot", F.xxhash64("pivot")).alias("class"))
+
+
+def _links(vectors: DataFrame, codes: DataFrame, tables: HammingTables, threshold: float, block_rows: int) -> DataFrame:
+    """Rows like those of ``_search``, for all buckets. A *cell* is a small bucket, or one tile of a large one."""
+    entries = _entries(codes, tables)
+    random_member = F.min_by("node", F.xxhash64("node"))
+    buckets = entries.groupBy("group").agg(F.count("*").alias("rows"), random_member.alias("pivot"))
+    large = materialize(buckets.where(F.col("rows") > block_rows).drop("rows"), "large-buckets")
+    whole = {"cell": F.col("group"), "side": F.lit(0)}
+    if large.isEmpty():
+        return _search(vectors, entries.withColumns({**whole, "class": F.col("node")}), tables, threshold)
+
+    large = broadcast_if_small(large, 24)
+    pivots = skew_join(entries, large, ["group"]).select("node", "pivot")
+    cliques = materialize(_cliques(vectors, pivots, threshold), "cliques")
+    within = skew_join(cliques, cliques.groupBy("class").agg(F.sum("copies").alias("all_copies")), ["class"])
+    classed = codes.join(cliques, "node", "left").select("node", "code", F.coalesce("class", "node").alias("class"))
+    small, crowded = (skew_join(_entries(classed, tables), large, ["group"], how) for how in ("left_anti", "left_semi"))
+    tiled = block_pairs(crowded.withColumn("weight", F.lit(1)), block_rows)
+    tiled = tiled.withColumn("cell", F.xxhash64("group", "tile"))
+    cells = small.withColumns(whole).unionByName(tiled, allowMissingColumns=True)
+    return _search(vectors, cells, tables, threshold).union(within.selectExpr("node", "class", "all_copies - copies"))
 
 
 def _search(vectors: DataFrame, cells: DataFrame, tables: HammingTables, threshold: float) -> DataFrame:
@@ -106,7 +132,7 @@ def _search(vectors: DataFrame, cells: DataFrame, tables: HammingTables, thresho
     def by_cell(rows: DataFrame) -> DataFrame:
         return rows.repartition("cell").sortWithinPartitions("cell")
 
-    wanted = map_batches(by_cell(cells), retrieve, "cell long, table int, side int, node long, code array<long>")
+    wanted = map_batches(by_cell(cells.select(StructType.fromDDL(_CELLS).names)), retrieve, _CELLS)
     return map_batches(by_cell(skew_join(wanted, vectors.select("node", "copies", "vector"), ["node"])), rerank, _FOUND)
 
 
@@ -156,7 +182,7 @@ def embedding_duplicates(
         units = unit_vectors(_matrix(sample.toArrow()["vector"].combine_chunks()))
         key_bits = max(0, round(math.log2(count / _CHANCE_BUCKET_ROWS)))
         quantiser, tables = fit_index(units, threshold, key_bits, recall, seed)
-        found.append(_search(alike, _cells(_encode(alike, quantiser), tables, block_rows), tables, threshold))
+        found.append(_links(alike, _encode(alike, quantiser), tables, threshold, block_rows))
     linked = materialize(reduce(DataFrame.union, found), "links")
 
     edges = linked.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))

@@ -10,7 +10,7 @@ from tallyshelf.llm.embedding_dedup import embedding_duplicates
 from tallyshelf.llm.queries import embedding_groups
 from tests.llm.brute_force import cosine_links, smallest_reachable
 from tests.llm.samples import with_clashing_columns
-from tests.support import read_rows, rows
+from tests.support import measured, read_rows, rows
 
 COLUMNS = "vec_id long, embedding array<float>"
 
@@ -57,6 +57,16 @@ def test_a_crowd_split_into_blocks_and_odd_rows_are_counted_exactly(frame):
     assert rows(embedding_duplicates(with_clashing_columns(frame(records, COLUMNS)), block_rows=25)) == expected
 
 
+def test_the_work_for_a_crowd_grows_with_its_size_and_not_its_pairs(spark, frame, tmp_path):
+    random = np.random.default_rng(4)
+    crowd = turned(np.repeat(unit_vectors(random.standard_normal((1, 32))), 2000, axis=0), 0.999, random)
+    embeddings = frame(enumerate(np.vstack([crowd, random.standard_normal((4000, 32))]).tolist()), COLUMNS)
+    with measured(spark, tmp_path) as work:
+        found = rows(embedding_duplicates(embeddings, block_rows=40), "n_links", "component_id")
+    assert found == [(0, vec_id) for vec_id in range(2000, 6000)] + [(1999, 0)] * 2000
+    assert work["shuffled"] < 2000 * 1999 / 2 / 2
+
+
 def test_an_empty_table_has_no_rows(frame):
     assert embedding_duplicates(frame([], COLUMNS)).isEmpty()
 
