@@ -103,22 +103,30 @@ def _staged_drops(state: Snapshot, feed: Feed) -> dict[int, str]:
     return {int(drop_id): time for drop_id, time in state.notes.get(STAGED_DROPS[feed], {}).items()}
 
 
-def _offer(
-    update: Update, feed: Feed, lines: DataFrame, times: Mapping[int, str], encoding: str, unknown: UnknownFiles | None
-) -> _Offer:
-    staging = STAGING[feed]
-    annotated = Table(staging.name, schema(staging.schema, file_name=TEXT, bad_line=LONG), staging.partition_by)
-    parsed = parse_lines(lines.where(among("drop_id", times)), feed, encoding)
-    draft = update.draft(annotated, parsed.withColumn("bad_line", F.when(F.isnotnull("reason"), F.col("line_no"))))
-    per_file = draft.rows.groupBy("drop_id", "file_name").agg(F.count("*"), F.count("bad_line"), F.min("bad_line"))
-    files: dict[int, list[FileIntake]] = {drop_id: [] for drop_id in times}
+def _parse(lines: DataFrame, feed: Feed, drop_ids: Collection[int], encoding: str) -> DataFrame:
+    parsed = parse_lines(lines.where(among("drop_id", drop_ids)), feed, encoding)
+    return parsed.withColumn("bad_line", F.when(F.isnotnull("reason"), F.col("line_no")))
+
+
+def _check(parsed: DataFrame, feed: Feed, drop_ids: Collection[int], unknown: UnknownFiles) -> dict[int, Intake]:
+    per_file = parsed.groupBy("drop_id", "file_name").agg(F.count("*"), F.count("bad_line"), F.min("bad_line"))
+    files: dict[int, list[FileIntake]] = {drop_id: [] for drop_id in drop_ids}
     for drop_id, *figures in sorted(per_file.collect()):
         files[drop_id].append(FileIntake(*figures))
-    intakes = {drop_id: Intake(files[drop_id], (unknown or {}).get(drop_id, ())) for drop_id in times}
+    intakes = {drop_id: Intake(files[drop_id], unknown.get(drop_id, ())) for drop_id in drop_ids}
     for drop_id, intake in intakes.items():
         if not intake.accepted:
             log.warning("drop %d: %s rejected (%s)", drop_id, feed.name, "; ".join(intake.objections))
-    return _Offer(feed, times, draft, intakes)
+    return intakes
+
+
+def _offer(
+    update: Update, feed: Feed, lines: DataFrame, times: Mapping[int, str], encoding: str, unknown: UnknownFiles | None
+) -> _Offer:
+    staging = STAGING[feed]
+    annotated = Table(staging.name, schema(staging.schema, file_name=TEXT, bad_line=LONG), staging.partition_by)
+    draft = update.draft(annotated, _parse(lines, feed, times, encoding))
+    return _Offer(feed, times, draft, _check(draft.rows, feed, times, unknown or {}))
 
 
 def _stage(update: Update, offer: _Offer) -> None:
@@ -267,13 +275,17 @@ def refresh_staging(
 ) -> dict[int, Intake]:
     """Treat each drop as a full refresh, so that staging ends up holding only the last accepted one.
 
-    Every drop is checked and reported. If none is accepted, the table keeps its rows.
+    Every drop is checked and reported, but only that one is written. If none is accepted, nothing changes.
     """
-    with warehouse.update() as update:
-        staged = stage_drops(update, drops, {feed: lines}, encoding)
-        if staged.accepted[feed]:
-            unstage(update, feed, keep=[max(staged.accepted[feed])])
-    return dict(staged.intakes[feed])
+    times = _delivery_times(drops)
+    intakes = _check(_parse(lines, feed, times, encoding), feed, times, {})
+    if accepted := [drop_id for drop_id, intake in intakes.items() if intake.accepted]:
+        last = max(accepted)
+        with warehouse.update() as update:
+            update.replace(STAGING[feed], _parse(lines, feed, [last], encoding))
+            update.notes[STAGED_DROPS[feed]] = {last: times[last]}
+            _mark_unpublished(update, [last])
+    return intakes
 
 
 def account_for_files(results: Sequence[DropResult], feed: Feed, lines: DataFrame) -> DataFrame:

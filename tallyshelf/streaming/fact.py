@@ -1,5 +1,7 @@
 """Keeping the fact current from a stream of new and corrected sales."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,10 +34,11 @@ def _merge(update: Update, sales: DataFrame, books: DataFrame) -> None:
     fit = with_book(trim_sales(sales).where("fit"), books)
     claims = with_fact_types(fit.where("fit_listings > 0")).withColumnRenamed("fit_listings", "copies")
     fact = update.read(LIVE_FACT)
-    with (
-        materialized(claims.select(*LIVE_FACT.schema.names), "claims") as claims,
-        materialized(contested_ids(fact, claims).select("sales_id"), "contested-ids") as contested,
-    ):
+    with ExitStack() as scratch:
+        claims = scratch.enter_context(materialized(claims.select(*LIVE_FACT.schema.names), "claims"))
+        # While the claims are few, this keeps the fact's other ids out of every shuffle.
+        claimed = fact.join(claims.select("sales_id").distinct(), "sales_id", "left_semi")
+        contested = scratch.enter_context(materialized(contested_ids(claimed, claims).select("sales_id"), "contested"))
         unopposed = skew_join(claims, contested, ["sales_id"], "left_anti")
         rivals = skew_join(claims.union(fact.where("batch_id IS NOT NULL")), contested, ["sales_id"], "left_semi")
         replace_sales(update, LIVE_FACT, contested, unopposed.unionByName(_winners(rivals)))
