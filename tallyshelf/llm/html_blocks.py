@@ -21,10 +21,11 @@ SILENT_TAGS = frozenset(
 )
 # Elements, roles and words in classes or ids by which a page declares what is not its content.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies search share sidebar social sponsor sponsored subscribe widget".split()
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related "
+    "replies search share sidebar social subscribe widget".split()
 )
 
 # The open blocks that a start tag ends. Any block also ends a paragraph.
@@ -42,6 +43,7 @@ class Node:
     tag: str
     parent: "Node | None"
     text: str = ""
+    classes: str = ""
     is_furniture: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -82,19 +84,22 @@ class _TreeBuilder(HTMLParser):
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
         attributes = dict(attrs)
+        names = _declared_names(tag, attributes)
         if tag in BLOCK_TAGS:
             while self._block.tag == "p" or self._block.tag in _IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(self._block.tag)
             self.end_run()
-            # An article's own header holds its headline.
-            names = _declared_names(tag, attributes) - ({"header"} if self._depth["article"] else set())
-            self._block = Node(tag, self._block, is_furniture=bool(names))
+            if self._depth["article"]:
+                # An article's own header holds its headline, and an article within it is a comment or a teaser.
+                names = names - {"header"} | {tag} & {"article"}
+            self._block = Node(tag, self._block, classes=attributes.get("class") or "", is_furniture=bool(names))
             self.nodes.append(self._block)
         elif tag == "a":
             self.handle_endtag("a")
             self._block.link_tags += 1
         self._block.tags += 1
-        silent = tag in SILENT_TAGS or _is_hidden(attributes)
+        is_inline_advert = tag not in BLOCK_TAGS and bool(names & ADVERT_WORDS)
+        silent = tag in SILENT_TAGS or is_inline_advert or _is_hidden(attributes)
         self._open.append((tag, silent))
         self._depth[tag] += 1
         self._silenced += silent

@@ -6,10 +6,11 @@ threshold for finding any more.
 
 Density alone cannot tell an article from a wordy advert or comment, or a headline from a menu entry. So what the
 page declares is used too: declared furniture has no density, and content inside an ``article`` brings the whole of it.
+Where a page declares no article, the place of its headline tells which dense subtrees belong together.
 """
 
 import math
-from itertools import takewhile
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,11 @@ from tallyshelf.llm.html_blocks import Node, parse_blocks
 
 # On a page without links, the base of the logarithm in the density would be 1.
 _LEAST_PAGE_LINK_SHARE = 0.02
+# A separate block after the article that is shorter than this is a notice or a footer, however dense.
+_NOTICE_CHARS = 250
+# A list or box with several links is a menu if they make up more than this share of its text.
+_MENU_TAGS = frozenset({"div", "ol", "section", "ul"})
+_MENU_LINK_SHARE = 0.8
 
 
 def composite_density(node: Node, page_link_share: float) -> float:
@@ -78,8 +84,11 @@ def _densities(nodes: list[Node], page_link_share: float) -> tuple[dict[Node, fl
     return density, density_sum
 
 
-def _dense_subtrees(nodes: list[Node], page_link_share: float) -> set[Node]:
-    """Descend from the body while the density reaches the threshold, and take each such node's richest subtree."""
+def _dense_subtrees(nodes: list[Node], page_link_share: float) -> list[Node]:
+    """Descend from the body while the density reaches the threshold, and take each such node's richest subtree.
+
+    The richest comes first.
+    """
     density, density_sum = _densities(nodes, page_link_share)
     richest: dict[Node | None, Node] = {}
     for node in reversed(nodes):
@@ -90,18 +99,76 @@ def _dense_subtrees(nodes: list[Node], page_link_share: float) -> set[Node]:
     for node in nodes:
         if node.parent in reached and density[node] >= threshold:
             reached.add(node)
-    return {root for root in map(richest.get, reached) if root.link_chars < root.chars}
+    roots = {root for root in map(richest.get, reached) if root.link_chars < root.chars}
+    return sorted((node for node in nodes if node in roots), key=density_sum.get, reverse=True)
+
+
+def _within(nodes: list[Node], roots: set[Node]) -> set[Node]:
+    """``roots`` and all their descendants."""
+    inside = set(roots)
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
+    return inside
 
 
-def _whole_articles(nodes: list[Node], roots: set[Node]) -> set[Node]:
-    """The articles that hold any of ``roots``. If none does, ``roots`` and the last headline before them."""
+def _declared_articles(nodes: list[Node], roots: list[Node]) -> set[Node]:
+    """The ``article`` elements that hold any of ``roots``. Beside one with a headline, those without are comments."""
     article: dict[Node | None, Node | None] = {None: None}
     for node in nodes:
         article[node] = article[node.parent] or (node if node.tag == "article" else None)
-    if articles := {article[root] for root in roots} - {None}:
-        return articles
-    headlines = [node for node in takewhile(lambda node: node not in roots, nodes) if node.tag == "h1"]
-    return roots | {node for node in headlines[-1:] if not node.link_chars}
+    articles = {article[root] for root in roots} - {None}
+    return articles & {article[node] for node in nodes if node.tag == "h1"} or articles
+
+
+def _headline(nodes: list[Node], core: Node) -> Node | None:
+    """The first ``h1`` in ``core``, or else the last before it. One that is a link names the site."""
+    inside = _within(nodes, {core})
+    earlier = reversed(nodes[: nodes.index(core)])
+    candidates = chain((node for node in nodes if node in inside), earlier)
+    return next((node for node in candidates if node.tag == "h1" and not node.link_chars), None)
+
+
+def _are_alike(one: Node, other: Node) -> bool:
+    return (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
+
+
+def _fill(parts: list[Node], block: Node) -> bool:
+    """Whether ``block`` has little besides ``parts``: links, and a notice at either end or a third of its text."""
+    own = sum(part.chars - part.link_chars for part in parts)
+    return block.chars - block.link_chars - own < max(own / 2, 2 * _NOTICE_CHARS)
+
+
+def _implied_article(nodes: list[Node], roots: list[Node]) -> set[Node]:
+    """The richest of ``roots``, its headline and the parts that continue it, on a page that declares no article.
+
+    An *opening*, a block with both the headline and paragraphs, is continued only by siblings of its own make. If
+    those leave out much of the richest root, every root counts that follows the headline in the block around the
+    two. Short parts after the last long one are closing notices.
+    """
+    core, body = roots[0], nodes[0]
+    headline = _headline(nodes, core)
+    around_headline, around_core = _path_to_body(headline), set(_path_to_body(core))
+    scope = next((node for node in around_headline if node in around_core), body)
+    in_scope = _within(nodes, {scope})
+    with_paragraphs = {node.parent for node in nodes if node.tag == "p" and node.chars > node.link_chars}
+    if scope in with_paragraphs and scope is not body:
+        core = scope
+    opening = next((node for node in reversed(around_headline) if node in in_scope and node in with_paragraphs), None)
+    parts = [node for node in nodes if opening and node in with_paragraphs and _are_alike(node, opening)]
+
+    if parts and scope is core and _fill(parts, core):
+        core = opening
+    else:
+        dense = (in_scope & {*roots, opening}) - around_core | {core}
+        parts = [node for node in nodes[nodes.index(opening or headline or scope) :] if node in dense]
+    while parts and parts[-1] is not core and parts[-1].chars < _NOTICE_CHARS:
+        parts.pop()
+    return {core, headline, *parts} - {None}
+
+
+def _is_menu(node: Node) -> bool:
+    return node.tag in _MENU_TAGS and node.link_tags > 1 and node.link_chars > _MENU_LINK_SHARE * node.chars
 
 
 def main_text(html: str) -> str:
@@ -109,9 +176,11 @@ def main_text(html: str) -> str:
     nodes = parse_blocks(html)
     link_share = sum(node.link_chars for node in nodes) / max(sum(node.chars for node in nodes), 1)
     nodes = _without_furniture(nodes)
-    selected = _whole_articles(nodes, _dense_subtrees(nodes, max(link_share, _LEAST_PAGE_LINK_SHARE)))
+    if not (roots := _dense_subtrees(nodes, max(link_share, _LEAST_PAGE_LINK_SHARE))):
+        return ""
+    selected = _declared_articles(nodes, roots) or _implied_article(nodes, roots)
     for node in nodes:
-        if node.parent in selected:
+        if node.parent in selected and not _is_menu(node):
             selected.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in selected)
 

@@ -27,18 +27,41 @@ LAYOUTS = {
     "declared wrapper": f'<form><div class="has-sidebar"><main><h1>Title</h1>{BODY}</main><aside>{ASIDE}</aside>',
     "site heading": f"<header><h1>Site</h1></header><p hidden>{ASIDE}<main><h1>Title</h1>{BODY}</main>",
     "sections": f"<article><h1>Title</h1>{BODY.replace('<p>', '<section><p>').replace('</p>', '</section>')}</article>",
+    "bare notices": f"<div>{prose(25, 5)}</div><div><h1>Title</h1>{BODY}</div><div><p>{prose(15, 6)}</p></div>",
+    "bare comments": f"<div><h1>Title</h1>{BODY}</div><div><div><a>Reader</a><p>{prose(70, 7)}</p></div></div>",
+    "unnamed column": f'<div class="c1"><p>{prose(70, 7)}</p></div><div class="c2"><h1>Title</h1>{BODY}</div>',
+    "notices around": f"<div>{prose(70, 7)}</div><h1>Title</h1><div>{BODY}</div><div>{prose(20, 6)}</div>",
+    "menu inside": f"<article><h1>Title</h1><ul>{LINKS}</ul>{BODY}</article>",
+    "nested comment": f"<article><h1>Title</h1>{BODY}<article><p>{ASIDE}</p></article></article>",
+    "comment beside": f"<article><h1>Title</h1>{BODY}</article><article><p>{ASIDE}</p></article>",
+    "inline advert": f'<article><h1>Title<span class="ad-slot">Buy</span></h1>{BODY}</article>',
+    "two parts": "<div><h1>Title</h1><p>{}<p>{}</div><div>Buy now</div><div><p>{}<p>{}</div>".format(*PARAGRAPHS),
+    "lead apart": '<div><div class="a"><h1>Title</h1><p>{}</div><div class="b"><p>{}<p>{}<p>{}'.format(*PARAGRAPHS),
+    "boxed middle": "<div><h1>Title</h1><div><p>{}<p>{}<p>{}</div><p>{}</div><div>2025</div>".format(*PARAGRAPHS),
 }
 
 
+def article_of(markup):
+    blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", markup)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
 def test_the_query_gives_each_page_its_article(spark, medium_dir):
     expected = []
     for page in read_rows(medium_dir, "pages"):
-        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+        text = article_of(page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert rows(page_texts(spark, medium_dir)) == sorted(expected)
 
 
+def test_articles_are_found_without_semantic_tags_and_classes(medium_dir):
+    def undeclared(markup):
+        return re.sub(' class="[^"]*"', "", re.sub(r"<(/?)(?:article|nav|footer)\b", r"<\1div", markup))
+
+    pages = [page["html"] for page in read_rows(medium_dir, "pages")]
+    assert sum(main_text(undeclared(page)) == article_of(page) for page in pages) >= 0.98 * len(pages)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_other_layouts(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ["Title", *PARAGRAPHS]
