@@ -115,25 +115,33 @@ def price_history(books: DataFrame) -> DataFrame:
     )
 
 
+def _days_up_to(date: str, days: Sequence[int], before: int = 0) -> str:
+    """SQL that counts, by bisection, how many of the ascending epoch ``days`` are not after ``date``."""
+    if not days:
+        return str(before)
+    middle = len(days) // 2
+    earlier = _days_up_to(date, days[:middle], before)
+    later = _days_up_to(date, days[middle + 1 :], before + middle + 1)
+    return f"if(unix_date({date}) < {days[middle]}, {earlier}, {later})"
+
+
 def prices_at_sale_date(sales: DataFrame, books: DataFrame, batches: DataFrame) -> DataFrame:
     """Compare each sale's price with the first catalogue that was delivered after its sale date.
 
-    A book's listings cover periods that do not overlap, so this as-of join finds at most one for each sale.
+    The delivery days cut time into numbered periods, and a listing covers those since the book's previous one. This
+    as-of join is thus one on equal books and periods: a sale meets one listing at most, and a best seller's sales are
+    spread by period.
     """
+    days = sorted({day for (day,) in batches.selectExpr("unix_date(date(delivered_at))").dropna().collect()})
     by_delivery = Window.partitionBy("book_id").orderBy("delivered_at", "batch_id")
-    day = F.col("delivered_at").cast("date")
     periods = (
         sole_listings(books, ["netto_value"])
         .withColumn("list_price", to_number("netto_value"))
         .where("list_price IS NOT NULL")
-        .join(batches, "batch_id")
-        .select(
-            "book_id",
-            F.col("batch_id").alias("list_batch"),
-            "list_price",
-            F.lag(day).over(by_delivery).alias("covers_from"),
-            day.alias("delivered_on"),
-        )
+        .join(batches.withColumn("until", F.expr(_days_up_to("date(delivered_at)", days))), "batch_id")
+        .withColumn("since", F.lag("until", default=0).over(by_delivery))
+        .where("since < until")
+        .selectExpr("book_id", "batch_id AS list_batch", "list_price", "explode(sequence(since, until - 1)) AS period")
     )
     typed = all_computed_once(
         trimmed("sales_id").alias("sales_id"),
@@ -142,8 +150,8 @@ def prices_at_sale_date(sales: DataFrame, books: DataFrame, batches: DataFrame)
         to_number("unit_price").alias("unit_price"),
     )
     readable = sales.select("batch_id", typed).dropna()
-    covered = "sale_date < delivered_on AND (covers_from IS NULL OR sale_date >= covers_from)"
-    return skew_join(readable, periods, ["book_id"], "left", where=covered).selectExpr(
+    dated = readable.withColumn("period", F.expr(_days_up_to("sale_date", days)))
+    return skew_join(dated, periods, ["book_id", "period"], "left").selectExpr(
         *readable.columns, "list_batch", "list_price", "unit_price = list_price AS price_agrees"
     )
 
@@ -151,10 +159,12 @@ def prices_at_sale_date(sales: DataFrame, books: DataFrame, batches: DataFrame)
 def recover_orphans(sales: DataFrame, books: DataFrame) -> DataFrame:
     """Find a country and tax rate for each sale whose book its own batch does not list.
 
-    They come from the book's next sole listing (``listed_later``), or else from its last (``withdrawn``).
+    They come from the book's next sole listing (``listed_later``), or else from its last (``withdrawn``). That is
+    looked up once per batch and book, however many sales the book has.
     """
     sales = sales.select("batch_id", "sales_id", "book_id").withColumns(trim_all(["sales_id", "book_id"]))
-    orphans = skew_join(sales, listings(books).select(*BOOK_KEY).distinct(), BOOK_KEY, "left_anti")
+    mentions = sales.selectExpr(*BOOK_KEY, "false AS listed").union(listings(books).selectExpr(*BOOK_KEY, "true"))
+    missing = mentions.groupBy(*BOOK_KEY).agg(F.some("listed").alias("listed")).where("NOT listed")
     in_order = Window.partitionBy("book_id").orderBy("batch_id")
     sources = sole_listings(books, ["country", "vat"]).select(
         "book_id",
@@ -170,9 +180,10 @@ def recover_orphans(sales: DataFrame, books: DataFrame) -> DataFrame:
         .when(F.expr("source_batch > batch_id"), "listed_later")
         .otherwise("withdrawn")
     )
-    return skew_join(orphans, sources, ["book_id"], "left", where=nearest).select(
-        *sales.columns, status.alias("status"), "source_batch", "country", "vat"
+    recovered = skew_join(missing, sources, ["book_id"], "left", where=nearest).select(
+        *BOOK_KEY, status.alias("status"), "source_batch", "country", "vat"
     )
+    return skew_join(sales, materialize(recovered, "missing-books"), BOOK_KEY)
 
 
 def unsold_books(books: DataFrame, sales: DataFrame, fact: DataFrame) -> DataFrame:
