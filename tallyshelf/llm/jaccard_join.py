@@ -28,6 +28,7 @@ from tallyshelf.llm.arrays import bounds_of, list_runs, small_batches, values_of
 from tallyshelf.llm.frames import broadcast_if_small, column, map_batches, nest, text_of, unnest
 from tallyshelf.llm.graph import copy_classes, representative_rows, smallest_reachable, with_components
 from tallyshelf.llm.signature_tree import SignatureTree, reaches_threshold
+from tallyshelf.llm.sparse_join import sparse_join
 from tallyshelf.llm.tiles import block_counts, block_pairs
 from tallyshelf.llm.words import shingle_sets
 from tallyshelf.operators.joins import skew_join
@@ -148,8 +149,7 @@ class JaccardJoin:
                 digests = [xxhash.xxh3_128_digest(shingles[a:b]) if a < b else None for a, b in pairwise(bounds)]
                 yield [batch["node"], np.diff(bounds), digests, list_runs(shingles, bounds)]
 
-        suspects = broadcast_if_small(self._screened.where("suspect").select("node"), 16)
-        texts = skew_join(self._texts, suspects, ["node"], "left_semi")
+        texts = sparse_join(self._texts, self._screened.where("suspect").select("node"), "node", "left_semi")
         sets = map_batches(texts, shingle, "node long, size long, digest binary, shingles array<long>")
         return materialize(sets, "shingle-sets")
 
@@ -271,9 +271,9 @@ def drop_near_duplicates(
     surplus = join.components().where("doc_id != component_id OR n_rows > 1")
     surplus = materialize(surplus.select("doc_id", F.expr("doc_id = component_id").alias("keep_one")), "surplus")
     rows = docs.select(nest(docs), column(id_column).cast("long").alias("doc_id"))
-    kept = skew_join(rows, broadcast_if_small(surplus.select("doc_id"), 16), ["doc_id"], "left_anti")
+    kept = sparse_join(rows, surplus.select("doc_id"), "doc_id", "left_anti")
     if not (repeated := surplus.where("keep_one")).isEmpty():
         text = F.col("row")[text_column]
         longest = F.max_by("row", F.struct(F.length(text), text)).alias("row")
-        kept = kept.unionByName(skew_join(rows, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(longest))
+        kept = kept.unionByName(sparse_join(rows, repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest))
     return unnest(kept)
