@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyshelf.llm.arrays import small_batches
-from tallyshelf.llm.frames import broadcast_if_small, column, map_batches, nest, prepare_python_tasks, text_of, unnest
+from tallyshelf.llm.frames import column, map_batches, nest, prepare_python_tasks, text_of, unnest
+from tallyshelf.llm.sparse_join import sparse_join
 from tallyshelf.operators.joins import skew_join
 from tallyshelf.session import empty_frame
 from tallyshelf.sources.files import Location
@@ -129,21 +130,29 @@ class BlobLedger:
         """Scan each blob with the rules it has not met. The text comes from one ``holder`` of the blob.
 
         A holder is a hash of a version's keys and blob. Should two collide, one more text is scanned.
+
+        Texts are picked by the shorter list: the pending holders or, on a first run or after a rule changed, the rest.
         """
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         pending = (
             addresses.groupBy("blob")
             .agg(F.min("holder").alias("holder"))
             .join(seen, "blob", "left")
-            .withColumn("seen", F.array_intersect("seen", self._versions()))
-            .where(F.col("seen").isNull() | (F.size("seen") < len(self._rules)))
+            .withColumn("seen", F.array_intersect(self._versions(), F.coalesce("seen", F.array())))
+            .where(F.size("seen") < len(self._rules))
         )
         with materialized(pending.drop("blob"), "pending-blobs") as pending:
-            if pending.isEmpty():
+            count, least_seen, most_seen = pending.agg(F.count("*"), F.min("seen"), F.max("seen")).first()
+            if not count:
                 return
-            pending = broadcast_if_small(pending, 16 + 8 * F.coalesce(F.array_size("seen"), F.lit(0)))
-            unseen = skew_join(texts, pending, ["holder"]).select("blob", "text", "seen")
-            _scan(unseen, self._rules).distinct().write.mode("append").parquet(self._folder)
+            if least_seen == most_seen and 2 * count > addresses.count():
+                rest = materialize(skew_join(addresses.select("holder"), pending, ["holder"], "left_anti"), "spared")
+                unseen = sparse_join(texts, rest, "holder", "left_anti")
+                unseen = unseen.withColumn("seen", F.lit(least_seen).cast("array<long>"))
+            else:
+                unseen = sparse_join(texts, pending, "holder", "inner", 16 + 8 * F.size("seen"))
+            entries = _scan(unseen.select("blob", "text", "seen"), self._rules)
+            entries.distinct().write.mode("append").parquet(self._folder)
 
     def findings(self) -> DataFrame:
         """Each ``blob`` in which the current rules found something, with its ``findings`` by start, then by rule."""
@@ -194,7 +203,6 @@ class BlobLedger:
         """
         present = self._address(docs, keys, text_column).select("blob").distinct()
         findings = materialize(self.findings().join(present, "blob", "left_semi"), "findings")
-        findings = broadcast_if_small(findings, 48 + 48 * F.size("findings"))
         prepare_python_tasks(self._spark)
 
         @F.arrow_udf("string")
@@ -202,7 +210,8 @@ class BlobLedger:
             rows = zip(texts.to_pylist(), spans.to_pylist())
             return pa.array([found and _mask(text, found, mask) for text, found in rows], pa.string())
 
-        found = skew_join(docs.select(nest(docs), _blob(text_of(text_column))), findings, ["blob"], "left")
+        addressed = docs.select(nest(docs), _blob(text_of(text_column)))
+        found = sparse_join(addressed, findings, "blob", "left", 48 + 48 * F.size("findings"))
         text = F.col("row")[text_column]
         affected = F.when(F.col("findings").isNotNull(), F.make_valid_utf8(text))
         return unnest(found, {text_column: F.coalesce(masked(affected, "findings"), text)})
