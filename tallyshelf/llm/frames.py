@@ -47,14 +47,18 @@ def unnest(rows: DataFrame, changes: dict[str, Column] | None = None) -> DataFra
     return rows.select(*columns.values())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of content that the operators broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Measure a stored table and hint a broadcast if it is small enough. Otherwise a join with it shuffles.
 
     This spares the corpus a shuffle when few of its rows are concerned. ``BROADCAST_SETTING`` holds the limit.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
 
 
 def _ship_library(spark: SparkSession) -> None:
