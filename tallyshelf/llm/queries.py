@@ -15,7 +15,7 @@ from tallyshelf.llm.id_format import IdFormat
 from tallyshelf.llm.jaccard_join import JaccardJoin
 from tallyshelf.llm.packing import pack_documents
 from tallyshelf.llm.quality import judge_quality, learn_quality_rules
-from tallyshelf.llm.secret_scan import BASE_RULES, BlobLedger
+from tallyshelf.llm.secret_scan import BASE_RULES, REPORT_RULES, BlobLedger
 from tallyshelf.llm.token_files import read_documents, write_token_files
 from tallyshelf.llm.url_filter import SPAM_PATTERNS, judge_urls, rule_table
 from tallyshelf.llm.vocabulary import BYTE_BPE, WORD_BPE, Vocabulary
@@ -51,7 +51,7 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         return F.array_join(spans, ",")
 
     base = [rule.kind for rule in BASE_RULES]
-    scanned = BlobLedger(spark, ledger_dir).scan(read_table(spark, data_dir, "documents"))
+    scanned = BlobLedger(spark, ledger_dir, REPORT_RULES).scan(read_table(spark, data_dir, "documents"))
     return scanned.select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base],

@@ -8,7 +8,7 @@ reverts and unchanged files cost one hash each, and editing a rule reruns that r
 import hashlib
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ class SecretRule:
 
     ``pattern`` is a Python regular expression with ASCII classes and case folding. ``trigger`` is an optional RE2
     expression that every text with a secret matches; it rules out most texts at a fraction of the cost.
+    With ``whole_match``, the span covers the match and not just its secret.
     """
 
     kind: str
@@ -42,6 +43,7 @@ class SecretRule:
     group: int = 0
     min_length: int = 1
     trigger: str | None = None
+    whole_match: bool = False
 
     @property
     def version(self) -> int:
@@ -50,8 +52,10 @@ class SecretRule:
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """Start and exclusive end of each secret, in code points."""
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield match.span() if self.whole_match else (start, end)
 
 
 BASE_RULES = (
@@ -77,6 +81,8 @@ FORMAT_RULES = (
     SecretRule("url_password", r"://[^\s/:@]+:([^\s/@\[]+)@", group=1, trigger="://[^/@]+:[^/@]+@"),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
+# Masking hides only an assignment's value. A report locates all of the assignment, its name included.
+REPORT_RULES = tuple(replace(rule, whole_match=rule.kind == "assign") for rule in DEFAULT_RULES)
 
 
 def _blob(text: Column) -> Column:

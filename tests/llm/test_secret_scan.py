@@ -23,7 +23,7 @@ TRICKY = [
 def test_the_query_matches_plain_regular_expressions(spark, medium_dir):
     expected = []
     for doc in read_rows(medium_dir, "documents"):
-        found = base_secrets(doc["text"])
+        found = base_secrets(doc["text"], whole_match=True)
         listed = ",".join(":".join(map(str, secret)) for secret in found)
         counts = [sum(secret[0] == kind for secret in found) for kind in ("assign", "access", "hex")]
         expected.append((doc["doc_id"], *counts, sha256(listed), listed))
@@ -31,6 +31,16 @@ def test_the_query_matches_plain_regular_expressions(spark, medium_dir):
     assert rows(secret_findings(spark, medium_dir)) == sorted(expected)
 
 
+def test_the_query_reports_whole_assignments_and_drops_those_with_short_values(spark, frame, tmp_path):
+    docs = [(1, f'\N{BOOKS} Token = "{HEX}"'), (2, "password=short passwd=token:abcdefgh")]
+    frame(docs).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:43,hex:11:43"
+    assert rows(secret_findings(spark, str(tmp_path))) == [
+        (1, 1, 0, 1, sha256(spans), spans),
+        (2, 0, 0, 0, sha256(""), ""),
+    ]
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_odd_rows_each_get_their_findings(spark, frame):
     docs = ODD_DOCS + [(doc_id, text) for doc_id in (20, 20, None) for text in TRICKY]
