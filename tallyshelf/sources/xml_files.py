@@ -3,6 +3,9 @@
 Each report has a folder of its own. Its part files, joined in name order, are one UTF-8 document with one root and
 no white space between tags. Spark's XML source fits neither direction: it writes a root into every part file, and it
 reads each parent, however large, as one row.
+
+As plain text, the four reports take some fifty times the space of the fact. So the parts of a large report are
+stored with gzip and named ``*.gz``. Joined in name order, they are one gzip file of the same document.
 """
 
 from collections.abc import Sequence
@@ -23,25 +26,33 @@ from tallyshelf.sources.scratch import materialize
 # Spark pads part numbers to five digits. With more parts, their names would no longer sort in order.
 _MOST_PARTS = 100_000
 _PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+# A report of this many sales is about 16 MB of text.
+MOST_PLAIN_SALES = 50_000
+# Tags repeat so much that one of the fast levels suffices.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
-def write_report(fact: DataFrame, report: Report, edition: str) -> None:
-    """Write one report to the new folder ``<edition>/<report name>``."""
+def write_report(fact: DataFrame, report: Report, edition: str, compress: bool = False) -> None:
+    """Write one report to the new folder ``<edition>/<report name>``; with ``compress``, as gzip parts."""
     for setting in _PARTITION_SETTINGS:
         if int(fact.sparkSession.conf.get(setting, None) or 0) > _MOST_PARTS:
             raise ValueError(f"{setting} must be at most {_MOST_PARTS} for a report's parts to sort by name")
     # The text writer must end each row with something, and every row ends with ">" anyway.
     rows = document(fact, report).selectExpr("string(substring(binary(xml), 1, octet_length(xml) - 1))")
-    rows.write.option("maxRecordsPerFile", 0).text(f"{edition}/{report.name}", lineSep=">")
+    writer = rows.write.options(maxRecordsPerFile=0, **(_GZIP if compress else {}))
+    writer.text(f"{edition}/{report.name}", lineSep=">")
 
 
-def write_reports(fact: DataFrame, folder: str) -> str:
+def write_reports(fact: DataFrame, folder: str, compress: bool | None = None) -> str:
     """Replace the reports in ``folder`` by a new edition of all four, and return its path.
 
     The four show the same state of the fact, as a DataFrame keeps to the files that it was opened with.
+    Unless ``compress`` decides, they are compressed if the fact has more than ``MOST_PLAIN_SALES`` rows.
     """
+    if compress is None:
+        compress = fact.count() > MOST_PLAIN_SALES
     with new_edition(fact.sparkSession, folder) as edition:
-        run_together(fact.sparkSession, *[partial(write_report, fact, report, edition) for report in REPORTS])
+        run_together(fact.sparkSession, *[partial(write_report, fact, r, edition, compress) for r in REPORTS])
     return edition
 
 
