@@ -9,25 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.frames import broadcast_limit
-from tallyshelf.operators.joins import skew_join
+from tallyshelf.operators.joins import MOST_KEYS_PER_WORD, sift, skew_join
 
 _BYTES_PER_WORD = 16
-_BITS_PER_KEY = 3
-# A fuller filter would let over half of the unlisted rows through.
-_MOST_KEYS_PER_WORD = 32
-
-
-def _bits(key: str) -> Column:
-    draws = [f"shiftleft(1L, int(xxhash64({key}, {draw}) & 63))" for draw in range(_BITS_PER_KEY)]
-    return F.expr(" | ".join(draws))
-
-
-def sift(rows: DataFrame, listed: DataFrame, key: str, words: int) -> tuple[DataFrame, DataFrame]:
-    """Part ``rows``, without a shuffle, into those whose ``key`` may be ``listed`` and those surely not."""
-    word, bits = F.pmod(F.xxhash64(key), F.lit(words)), _bits(key)
-    bloom = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
 
 def sparse_join(rows: DataFrame, listed: DataFrame, key: str, how: str, row_bytes: Column | int = 16) -> DataFrame:
@@ -41,7 +25,7 @@ def sparse_join(rows: DataFrame, listed: DataFrame, key: str, how: str, row_byte
     if size <= limit:
         return skew_join(rows, F.broadcast(listed), [key], how)
     words = min(keys, limit // _BYTES_PER_WORD)
-    if keys > _MOST_KEYS_PER_WORD * words:
+    if keys > MOST_KEYS_PER_WORD * words:
         return skew_join(rows, listed, [key], how)
     possible, unlisted = sift(rows, listed, key, words)
     joined = skew_join(possible, listed, [key], how)

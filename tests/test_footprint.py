@@ -3,13 +3,19 @@
 import gzip
 from pathlib import Path
 
+import pytest
+
+from tallyshelf.jobs.upsert import upsert_batches
+from tallyshelf.operators.joins import sifted_join, skew_join
 from tallyshelf.operators.reports import BY_CLIENT, REPORTS
 from tallyshelf.session import control_frame
-from tallyshelf.sources.dataset import SCHEMAS
+from tallyshelf.sources.dataset import SCHEMAS, Dataset
+from tallyshelf.sources.warehouse import FACT
 from tallyshelf.sources.xml_files import read_report, write_report, write_reports
-from tests.support import document_bytes, stored
+from tests.support import bag, batch, book, document_bytes, measured, sale, stored, write_tables
 
 ROWS = 60_000
+RESENT = 3_000
 
 
 def numbered(spark, table, row, first, count):
@@ -23,6 +29,30 @@ def size_of(folder, pattern="part-*"):
     return sum(path.stat().st_size for path in Path(str(folder).removeprefix("file:")).rglob(pattern))
 
 
+@pytest.fixture(scope="module")
+def bulk_dir(tmp_path_factory):
+    """A fact, a large batch that corrects a few of its sales, and a small batch that corrects a few others."""
+    first = [sale(str(n), client_name="First") for n in range(ROWS - RESENT, 2 * ROWS - RESENT)]
+    second = [sale(str(n), 2, client_name="Second") for n in range(RESENT)]
+    return write_tables(
+        tmp_path_factory.mktemp("bulk"),
+        feed_batches=[batch(1), batch(2)],
+        books_feed=[book(), book(batch_id=2)],
+        sales_fact=[stored(str(n)) for n in range(ROWS)],
+        sales_feed=first + second,
+    )
+
+
+@pytest.fixture
+def bulk(spark, bulk_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    return Dataset(spark, bulk_dir)
+
+
+def clients(fact):
+    return dict(fact.groupBy("client_name").count().collect())
+
+
 def test_large_reports_are_the_same_documents_in_far_less_space(spark, tmp_path):
     fact = numbered(spark, "sales_fact", stored(client_name="Żak & Co"), 0, ROWS)
     edition = write_reports(fact, str(tmp_path / "reports"))
@@ -32,3 +62,18 @@ def test_large_reports_are_the_same_documents_in_far_less_space(spark, tmp_path)
     assert gzip.decompress(document_bytes(f"{edition}/client")) == plain
     found = read_report(spark, BY_CLIENT, edition).drop("report")
     assert found.count() == ROWS and fact.exceptAll(found).isEmpty()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sifting_does_not_change_a_join_with_null_and_repeated_keys(spark, how):
+    left = spark.range(9_000).selectExpr("nullif(id % 3, 2) AS a", "string(nullif(id % 4000, 7)) AS b", "id")
+    listed = spark.range(3_000).selectExpr("nullif(id % 4, 3) AS a", "string(nullif(id % 1000, 7)) AS b", "id AS n")
+    arguments = left, listed, ["a", "b"], how, "id > n"
+    assert bag(sifted_join(*arguments).collect()) == bag(skew_join(*arguments).collect())
+
+
+def test_a_bulk_load_does_not_shuffle_uncontested_rows_by_id(spark, bulk, tmp_path):
+    with bulk.warehouse(FACT).update() as update, measured(spark, tmp_path) as work:
+        upsert_batches(update, bulk.read("sales_feed"), bulk.read("books_feed"))
+    assert clients(update.read(FACT)) == {"Shop": ROWS - 2 * RESENT, "First": ROWS, "Second": RESENT}
+    assert work["shuffled"] < 6.5 * ROWS
