@@ -1,10 +1,12 @@
 """What the jobs keep on disk, and how many rows they shuffle when no table is small enough to broadcast."""
 
 import gzip
+import time
 from pathlib import Path
 
 import pytest
 
+from tallyshelf.jobs.publish import publish
 from tallyshelf.jobs.upsert import upsert_batches
 from tallyshelf.operators.joins import sifted_join, skew_join
 from tallyshelf.operators.reports import BY_CLIENT, REPORTS
@@ -49,6 +51,19 @@ def bulk(spark, bulk_dir, configure):
     return Dataset(spark, bulk_dir)
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+
+def shuffle_bytes_left(spark, earlier):
+    """The size of the shuffle files made since ``earlier``, once Spark has had a moment to remove them."""
+    deadline = time.monotonic() + 3
+    while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return sum(path.stat().st_size for path in shuffle_files(spark) - earlier)
+
+
 def clients(fact):
     return dict(fact.groupBy("client_name").count().collect())
 
@@ -77,3 +92,11 @@ def test_a_bulk_load_does_not_shuffle_uncontested_rows_by_id(spark, bulk, tmp_pa
         upsert_batches(update, bulk.read("sales_feed"), bulk.read("books_feed"))
     assert clients(update.read(FACT)) == {"Shop": ROWS - 2 * RESENT, "First": ROWS, "Second": RESENT}
     assert work["shuffled"] < 6.5 * ROWS
+
+
+def test_publishing_frees_its_shuffle_files_and_restores_the_setting(spark, bulk):
+    earlier = shuffle_files(spark)
+    outcome = publish(bulk.warehouse(FACT), bulk.deliveries())
+    assert shuffle_bytes_left(spark, earlier) < ROWS
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+    assert outcome.fact.count() == 2 * ROWS - RESENT
