@@ -100,3 +100,10 @@ def test_publishing_frees_its_shuffle_files_and_restores_the_setting(spark, bulk
     assert shuffle_bytes_left(spark, earlier) < ROWS
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
     assert outcome.fact.count() == 2 * ROWS - RESENT
+
+
+def test_a_stored_table_is_smaller_than_default_parquet(bulk, warehouse, tmp_path):
+    fact = bulk.read("sales_fact")
+    fact.write.parquet(str(tmp_path / "default"))
+    assert warehouse.save("copy", fact).count() == ROWS
+    assert size_of(f"{warehouse.root}/copy") < 0.7 * size_of(tmp_path / "default")
