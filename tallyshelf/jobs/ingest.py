@@ -15,7 +15,7 @@ from tallyshelf.jobs.publish import FAILED_VALIDATION, admitted_load, apply_and_
 from tallyshelf.operators.deliveries import among
 from tallyshelf.operators.validation import check_sales
 from tallyshelf.schemas import BOOKS, SALES
-from tallyshelf.session import control_frame
+from tallyshelf.session import control_frame, releasing_shuffles
 from tallyshelf.sources.store import Update
 from tallyshelf.sources.warehouse import OPEN_RUN, PROCESSED_DROPS, Warehouse
 
@@ -66,7 +66,7 @@ def feeds_to_fact(
     """
     if only_new:
         drops = drops.where(~among("drop_id", processed_drops(warehouse)))
-    with warehouse.update() as update:
+    with releasing_shuffles(warehouse.spark), warehouse.update() as update:
         staged = stage_drops(update, drops, {BOOKS: book_lines, SALES: sale_lines}, encoding, unknown_files)
         if not staged.times:
             return []

@@ -10,11 +10,13 @@ from tallyshelf.jobs.publish import publish
 from tallyshelf.jobs.upsert import upsert_batches
 from tallyshelf.operators.joins import sifted_join, skew_join
 from tallyshelf.operators.reports import BY_CLIENT, REPORTS
+from tallyshelf.plans.runs import feeds_to_reports_job
+from tallyshelf.schemas import BOOKS, SALES
 from tallyshelf.session import control_frame
 from tallyshelf.sources.dataset import SCHEMAS, Dataset
 from tallyshelf.sources.warehouse import FACT
 from tallyshelf.sources.xml_files import read_report, write_report, write_reports
-from tests.support import bag, batch, book, document_bytes, measured, sale, stored, write_tables
+from tests.support import bag, batch, book, document_bytes, drop, file_lines, measured, sale, stored, write_tables
 
 ROWS = 60_000
 RESENT = 3_000
@@ -107,3 +109,16 @@ def test_a_stored_table_is_smaller_than_default_parquet(bulk, warehouse, tmp_pat
     fact.write.parquet(str(tmp_path / "default"))
     assert warehouse.save("copy", fact).count() == ROWS
     assert size_of(f"{warehouse.root}/copy") < 0.7 * size_of(tmp_path / "default")
+
+
+def test_a_run_from_files_leaves_little_on_disk(spark, dataset, tmp_path):
+    data = dataset(
+        file_drops=[drop(1)],
+        books_file_lines=file_lines(BOOKS, 1, [book()]),
+        sales_file_lines=file_lines(SALES, 1, [sale(str(n)) for n in range(ROWS)]),
+    )
+    earlier = shuffle_files(spark)
+    fact = feeds_to_reports_job(spark, data.folder, str(tmp_path))
+    assert shuffle_bytes_left(spark, earlier) < ROWS
+    assert size_of(tmp_path) < 100 * ROWS
+    assert fact.count() == ROWS
