@@ -1,47 +1,92 @@
 """Comparing what was sent with what the fact holds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.text import to_number, trimmed
+from tallyshelf.functions.text import to_number
 from tallyshelf.operators.fact import BOOK_KEY, fit_terms, trim_sales, with_book, with_fact_types
 from tallyshelf.operators.joins import skew_join
-from tallyshelf.schemas import FACT_COLUMNS, TOTAL
+from tallyshelf.schemas import FACT_COLUMNS, FACT_SCHEMA, TEXT, TOTAL
+from tallyshelf.sources.scratch import materialize
 
-_OWN_VALUES = [name for name in FACT_COLUMNS if name not in ("country", "vat")]
+_OWN_VALUES = [name for name in FACT_COLUMNS if name not in ("sales_id", "brutto_value", "country", "vat")]
 
 
-def unloaded_sales(sales: DataFrame, books: DataFrame, fact: DataFrame) -> DataFrame:
+def _own_values() -> Column:
+    """The ``_OWN_VALUES`` as one text, which is smaller to shuffle. Lengths keep it unambiguous; null if any is."""
+    lengths = [f"octet_length({name})" for name in _OWN_VALUES if FACT_SCHEMA[name].dataType == TEXT]
+    return F.expr(" || ',' || ".join(f"string({value})" for value in (*lengths, *_OWN_VALUES)))
+
+
+def _compared(matched: DataFrame, books: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each sale's amounts and pair counts, and whether it is ``loaded``. Its other values are shuffled only once."""
+    sent = with_fact_types(matched.withColumn("gross", to_number("brutto_value", "decimal(18,2)"))).select(
+        "sales_id",
+        "batch_id",
+        "gross",
+        F.col("listings").alias("pairs"),
+        F.expr("if(fit, fit_listings, 0) AS fit_pairs"),
+        F.when(F.expr("fit AND fit_listings > 0"), _own_values()).alias("own"),
+        "country",
+        "vat",
+        F.expr("if(fit_listings > 1, book_id, NULL) AS book_id"),
+    )
+    stored = fact.withColumn("fact_own", _own_values()).selectExpr(
+        "sales_id",
+        "fact_own",
+        "country AS fact_country",
+        "vat AS fact_vat",
+        "brutto_value AS fact_gross",
+        "batch_id AS fact_batch",
+    )
+    same = "own = fact_own AND gross = fact_gross"
+    compared = sent.join(stored, "sales_id", "left").selectExpr(
+        "sales_id",
+        *BOOK_KEY,
+        "gross",
+        "pairs",
+        "fit_pairs",
+        "fact_gross",
+        "fact_batch",
+        f"({same} AND country = fact_country AND vat = fact_vat) IS TRUE AS loaded",
+        f"if({same} AND fit_pairs > 1, struct(fact_country AS country, fact_vat AS vat), NULL) AS terms",
+    )
+    compared = materialize(compared, "compared-sales")
+    # A sale carries the terms of one listing. Where its book has several, the fact may hold those of another.
+    offered = fit_terms(books).withColumn("loaded", F.lit(True))
+    doubtful = skew_join(compared.where("terms IS NOT NULL").drop("loaded"), offered, [*BOOK_KEY, "terms"], "left")
+    return compared.where("terms IS NULL").unionByName(doubtful.fillna(False, "loaded"))
+
+
+def unloaded_sales(sales: DataFrame, books: DataFrame, fact: DataFrame, matched: DataFrame | None = None) -> DataFrame:
     """Each sent id whose row in ``fact`` is none of the fit pairs of its last batch, with the cause and the amounts.
 
     Pairs are not formed. A fact row equals one if it has the sale's own values and the terms of a fit listing.
+    Given the ``Load.matched`` of these feeds, the sales are not joined to their books again.
     """
-    last = sales.groupBy(trimmed("sales_id").alias("sales_id")).agg(F.max("batch_id").alias("batch_id"))
-    stored = fact.select("sales_id", F.struct(*FACT_COLUMNS, "batch_id").alias("stored"))
-    latest = skew_join(trim_sales(sales), last.join(stored, "sales_id", "left"), ["sales_id", "batch_id"])
-    latest = with_book(latest, books).withColumns(
-        {"terms": F.struct("stored.country", "stored.vat"), "gross": to_number("brutto_value", "decimal(18,2)")}
+    compared = _compared(with_book(trim_sales(sales), books) if matched is None else matched, books, fact)
+    unloaded = (
+        compared.groupBy("sales_id")
+        .agg(F.max("batch_id").alias("batch_id"), F.max(F.expr("if(loaded, batch_id, NULL)")).alias("loaded_batch"))
+        .where("batch_id IS DISTINCT FROM loaded_batch")
     )
-    offered = fit_terms(books).withColumn("is_offered", F.lit(True))
-    compared = with_fact_types(skew_join(latest, offered, [*BOOK_KEY, "terms"], "left"))
-    same = F.expr(" AND ".join(["fit", "is_offered", *(f"{name} = stored.{name}" for name in _OWN_VALUES)]))
     cause = (
         F.when(F.col("pairs") == 0, "no_book")
         .when(F.col("fit_pairs") < F.col("pairs"), "unfit")
         .when(F.col("pairs") > 1, "key_conflict")
         .otherwise("rolled_back")
     )
-    of_fact = [F.col("stored.brutto_value").alias("fact_gross"), F.col("stored.batch_id").alias("fact_batch")]
     return (
-        compared.groupBy("sales_id", F.col("batch_id").alias("last_batch"), *of_fact)
+        compared.where("NOT loaded")
+        .groupBy("sales_id", "batch_id", "fact_gross", "fact_batch")
         .agg(
             F.count("*").alias("sent_rows"),
             F.sum("gross").cast(TOTAL).alias("sent_gross"),
-            F.sum("listings").alias("pairs"),
-            F.sum(F.expr("if(fit, fit_listings, 0)")).alias("fit_pairs"),
-            F.count_if(same).alias("loaded_rows"),
+            F.sum("pairs").alias("pairs"),
+            F.sum("fit_pairs").alias("fit_pairs"),
         )
-        .where("loaded_rows = 0")
+        .join(unloaded, ["sales_id", "batch_id"])
+        .withColumnRenamed("batch_id", "last_batch")
         .withColumns({"state": F.expr("if(fact_gross IS NULL, 'missing', 'outdated')"), "cause": cause})
         .select("sales_id", "last_batch", "state", "cause", "sent_rows", "sent_gross", "fact_gross", "fact_batch")
     )

@@ -74,8 +74,8 @@ def upsert_next_week(spark: SparkSession, data_dir: str, output_dir: str | None
 def reconcile_feeds_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every sale whose latest delivery is not in the loaded fact, so that it can be sent again."""
     data = Dataset(spark, data_dir)
-    loaded = fact_after(data.read("sales_fact"), prepare_load(*data.feeds()).writes)
-    return unloaded_sales(*data.feeds(), loaded)
+    load = prepare_load(*data.feeds())
+    return unloaded_sales(*data.feeds(), fact_after(data.read("sales_fact"), load.writes), load.matched)
 
 
 def upsert_all_or_nothing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

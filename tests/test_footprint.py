@@ -9,14 +9,16 @@ import pytest
 from tallyshelf.jobs.publish import publish
 from tallyshelf.jobs.upsert import upsert_batches
 from tallyshelf.operators.joins import sifted_join, skew_join
+from tallyshelf.operators.reconcile import unloaded_sales
 from tallyshelf.operators.reports import BY_CLIENT, REPORTS
+from tallyshelf.plans.fact import reconcile_feeds_to_fact
 from tallyshelf.plans.runs import feeds_to_reports_job
 from tallyshelf.schemas import BOOKS, SALES
 from tallyshelf.session import control_frame
 from tallyshelf.sources.dataset import SCHEMAS, Dataset
 from tallyshelf.sources.warehouse import FACT
 from tallyshelf.sources.xml_files import read_report, write_report, write_reports
-from tests.support import bag, batch, book, document_bytes, drop, file_lines, measured, sale, stored, write_tables
+from tests.support import bag, batch, book, document_bytes, drop, file_lines, measured, rows, sale, stored, write_tables
 
 ROWS = 60_000
 RESENT = 3_000
@@ -122,3 +124,23 @@ def test_a_run_from_files_leaves_little_on_disk(spark, dataset, tmp_path):
     assert shuffle_bytes_left(spark, earlier) < ROWS
     assert size_of(tmp_path) < 100 * ROWS
     assert fact.count() == ROWS
+
+
+def test_reconciling_shuffles_each_sale_a_few_times_only(spark, bulk, tmp_path):
+    with measured(spark, tmp_path) as work:
+        assert reconcile_feeds_to_fact(spark, bulk.folder).collect() == []
+    assert work["shuffled"] < 8 * ROWS
+
+
+def test_reconciling_tells_shifted_text_apart_and_accepts_any_listing(dataset):
+    data = dataset(
+        books_feed=[book(), book("2"), book("2", country="XA")],
+        sales_feed=[sale("1", client_name="a,b", client_nip="c"), sale("2", book_id="2"), sale("3", book_id="2")],
+        sales_fact=[
+            stored("1", client_name="a", client_nip="b,c"),
+            stored("2", book_id="2"),
+            stored("3", book_id="2", country="XB"),
+        ],
+    )
+    found = unloaded_sales(*data.feeds(), data.warehouse(FACT).read(FACT))
+    assert rows(found, "sales_id", "cause") == [("1", "rolled_back"), ("3", "key_conflict")]
