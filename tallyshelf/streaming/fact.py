@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyshelf.jobs.upsert import replace_sales
 from tallyshelf.operators.deliveries import among
 from tallyshelf.operators.fact import trim_sales, with_book, with_fact_types
-from tallyshelf.operators.joins import skew_join
+from tallyshelf.operators.joins import sifted_join
 from tallyshelf.operators.upsert import contested_ids, of_last_batch
 from tallyshelf.schemas import FACT_COLUMNS, FACT_SCHEMA, LONG, SALES, schema
 from tallyshelf.sources.scratch import materialized
@@ -39,8 +39,8 @@ def _merge(update: Update, sales: DataFrame, books: DataFrame) -> None:
         # While the claims are few, this keeps the fact's other ids out of every shuffle.
         claimed = fact.join(claims.select("sales_id").distinct(), "sales_id", "left_semi")
         contested = scratch.enter_context(materialized(contested_ids(claimed, claims).select("sales_id"), "contested"))
-        unopposed = skew_join(claims, contested, ["sales_id"], "left_anti")
-        rivals = skew_join(claims.union(fact.where("batch_id IS NOT NULL")), contested, ["sales_id"], "left_semi")
+        unopposed = sifted_join(claims, contested, ["sales_id"], "left_anti")
+        rivals = sifted_join(claims.union(fact.where("batch_id IS NOT NULL")), contested, ["sales_id"], "left_semi")
         replace_sales(update, LIVE_FACT, contested, unopposed.unionByName(_winners(rivals)))
 
 

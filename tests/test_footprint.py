@@ -13,6 +13,7 @@ from tallyshelf.operators.reconcile import unloaded_sales
 from tallyshelf.operators.reports import BY_CLIENT, REPORTS
 from tallyshelf.plans.fact import reconcile_feeds_to_fact
 from tallyshelf.plans.runs import feeds_to_reports_job
+from tallyshelf.plans.streams import stream_upsert_sales
 from tallyshelf.schemas import BOOKS, SALES
 from tallyshelf.session import control_frame
 from tallyshelf.sources.dataset import SCHEMAS, Dataset
@@ -144,3 +145,10 @@ def test_reconciling_tells_shifted_text_apart_and_accepts_any_listing(dataset):
     )
     found = unloaded_sales(*data.feeds(), data.warehouse(FACT).read(FACT))
     assert rows(found, "sales_id", "cause") == [("1", "rolled_back"), ("3", "key_conflict")]
+
+
+def test_a_streamed_backlog_does_not_shuffle_uncontested_rows_by_id(spark, bulk, tmp_path):
+    with measured(spark, tmp_path) as work:
+        fact = stream_upsert_sales(spark, bulk.folder)
+    assert clients(fact) == {"Shop": ROWS - 2 * RESENT, "First": ROWS, "Second": RESENT}
+    assert work["shuffled"] < 7 * ROWS
