@@ -79,29 +79,43 @@ def _parsed_records(spark: SparkSession, report: Report, edition: str) -> DataFr
 
 
 def _carry_forward(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each null in ``columns`` by the latest value before it in the document.
+    """Unpack each ``sale``, and replace each null in ``columns`` by the latest value before it in the document.
 
     Values are carried forward within each split. A split that begins inside a parent takes them from a summary with
-    one row per split, so no task ever holds a whole parent.
+    one row per split, so no task ever holds a whole parent. A split in which no parent starts is not shuffled.
     """
     earlier_splits = Window.partitionBy("report").orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
+    splits = (
         records.groupBy("report", *SPLIT)
         .agg(*[F.max_by(name, F.when(F.isnotnull(name), F.col("position"))).alias(name) for name in columns])
-        .select(*SPLIT, *[F.last(name, ignorenulls=True).over(earlier_splits).alias(f"_{name}") for name in columns])
+        .select(
+            "report",
+            *SPLIT,
+            F.count("*").over(earlier_splits).alias("split_no"),
+            F.expr(" OR ".join(f"{name} IS NOT NULL" for name in columns)).alias("has_parents"),
+            *[F.last(name, ignorenulls=True).over(earlier_splits).alias(f"_{name}") for name in columns],
+        )
     )
-    so_far = Window.partitionBy(*SPLIT).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    return records.join(inherited, list(SPLIT)).withColumns(
-        {name: F.coalesce(F.last(name, ignorenulls=True).over(so_far), f"_{name}") for name in columns}
+    splits = materialize(splits, "report-splits")
+    numbered = records.join(splits.select(*SPLIT, "split_no", "has_parents"), list(SPLIT))
+    mixed, inside = (
+        numbered.where(condition).select("split_no", "position", "sale.*", *columns)
+        for condition in ("has_parents", "NOT has_parents")
     )
+    so_far = Window.partitionBy("split_no").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    filled = mixed.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in columns}).union(inside)
+    return filled.join(splits, "split_no").withColumns({name: F.coalesce(name, f"_{name}") for name in columns})
 
 
 def read_report(spark: SparkSession, report: Report, edition: str) -> DataFrame:
     """Read a report that ``write_report`` wrote back into typed fact rows, named by ``report``."""
     records = _parsed_records(spark, report, edition)
     if parents := [level.tag for level in report.levels]:
-        records = _carry_forward(materialize(records, f"{report.name}-report"), parents)
-    sales = records.select("report", F.inline(F.array("sale")), *[f"{parent}.*" for parent in parents])
+        sales = _carry_forward(materialize(records, f"{report.name}-report"), parents)
+        own = [*report.sale_attributes, *report.sale_children]
+        sales = sales.select("report", *own, *[f"{parent}.*" for parent in parents])
+    else:
+        sales = records.select("report", F.inline(F.array("sale")))
     return sales.where("sales_id IS NOT NULL").select("report", *FACT_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from tallyshelf.jobs.publish import publish
 from tallyshelf.jobs.upsert import upsert_batches
 from tallyshelf.operators.joins import sifted_join, skew_join
 from tallyshelf.operators.reconcile import unloaded_sales
-from tallyshelf.operators.reports import BY_CLIENT, REPORTS
+from tallyshelf.operators.reports import BY_CLIENT, BY_COUNTRY, REPORTS
 from tallyshelf.plans.fact import reconcile_feeds_to_fact
 from tallyshelf.plans.runs import feeds_to_reports_job
 from tallyshelf.plans.streams import stream_upsert_sales
@@ -152,3 +152,12 @@ def test_a_streamed_backlog_does_not_shuffle_uncontested_rows_by_id(spark, bulk,
         fact = stream_upsert_sales(spark, bulk.folder)
     assert clients(fact) == {"Shop": ROWS - 2 * RESENT, "First": ROWS, "Second": RESENT}
     assert work["shuffled"] < 7 * ROWS
+
+
+def test_reading_a_large_parent_back_shuffles_only_the_split_where_it_starts(spark, configure, tmp_path):
+    write_report(numbered(spark, "sales_fact", stored(), 0, RESENT), BY_COUNTRY, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": "100k"})
+    with measured(spark, tmp_path) as work:
+        found = rows(read_report(spark, BY_COUNTRY, str(tmp_path)), "sales_id", "country")
+    assert found == sorted((str(n), "PL") for n in range(RESENT))
+    assert work["shuffled"] < RESENT / 4
