@@ -9,7 +9,7 @@ from tallyshelf.functions.text import trimmed
 from tallyshelf.jobs.publish import refresh_reports
 from tallyshelf.jobs.upsert import replace_sales
 from tallyshelf.operators.deliveries import Deliveries, among
-from tallyshelf.operators.joins import skew_join
+from tallyshelf.operators.joins import possibly_listed, sifted_join
 from tallyshelf.operators.upsert import fact_after, prepare_load
 from tallyshelf.schemas import FACT_COLUMNS
 from tallyshelf.sources.scratch import materialize
@@ -21,16 +21,16 @@ WITHDRAWN = "withdrawn"
 
 def _repairs(state: Snapshot, withdrawn: Deliveries, remaining: Deliveries) -> DataFrame:
     """Each id that a withdrawn batch names, with its row ``before``, and ``after`` replaying the other batches."""
-    ids = withdrawn.sales.groupBy(trimmed("sales_id").alias("id")).agg(F.max("batch_id").alias("withdrawn_batch"))
-    ids = materialize(ids, "withdrawn-ids")
-    sales = skew_join(remaining.sales.withColumn("id", trimmed("sales_id")), ids, ["id"], "left_semi")
-    ids = ids.withColumnRenamed("id", "sales_id")
-    original = state.read(ORIGINAL_FACT).join(ids, "sales_id", "left_semi")
+    named = withdrawn.sales.groupBy(trimmed("sales_id").alias("id")).agg(F.max("batch_id").alias("withdrawn_batch"))
+    named = materialize(named, "withdrawn-ids")
+    sales = sifted_join(remaining.sales.withColumn("id", trimmed("sales_id")), named, ["id"], "left_semi")
+    ids = named.withColumnRenamed("id", "sales_id")
+    original = materialize(sifted_join(state.read(ORIGINAL_FACT), ids, ["sales_id"], "left_semi"), "original-rows")
     # Any part of a batch that committed commits too.
     replayed = fact_after(original, prepare_load(sales, remaining.books).writes)
     before = state.read(FACT).select("sales_id", F.struct(*FACT_COLUMNS).alias("before"))
     after = replayed.select("sales_id", F.struct(*FACT_COLUMNS).alias("after"), "batch_id")
-    return ids.join(before.join(ids, "sales_id", "left_semi"), "sales_id", "left").join(after, "sales_id", "left")
+    return ids.join(possibly_listed(before, ids, ["sales_id"]), "sales_id", "left").join(after, "sales_id", "left")
 
 
 def withdraw_batches(warehouse: Warehouse, deliveries: Deliveries, batch_ids: Collection[int]) -> DataFrame:

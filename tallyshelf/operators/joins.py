@@ -58,6 +58,20 @@ def sift(rows: DataFrame, listed: DataFrame, key: str, words: int) -> tuple[Data
     return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
 
+def _filter_words(listed: DataFrame, fewest_keys: int = 0) -> int:
+    """The size of the filter for a stored list; 0 if the list is shorter than ``fewest_keys`` or would saturate it."""
+    length = listed.count()
+    if not fewest_keys <= length <= MOST_KEYS_PER_WORD * _MOST_WORDS:
+        return 0
+    return min(length // _KEYS_PER_WORD + 1, _MOST_WORDS)
+
+
+def possibly_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose ``keys`` are ``listed``, and perhaps others. It thins them out ahead of an exact join."""
+    words = _filter_words(listed)
+    return sift(rows, listed, ", ".join(keys), words)[0] if words else rows
+
+
 def sifted_join(
     rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str, where: str | None = None
 ) -> DataFrame:
@@ -66,9 +80,8 @@ def sifted_join(
     Only the rows that pass a filter of bounded size are shuffled for the exact join. A list that would saturate the
     filter is just joined. The result is the same either way. ``rows`` may be read twice.
     """
-    length = listed.count()
-    if not _FEWEST_SIFTED_KEYS <= length <= MOST_KEYS_PER_WORD * _MOST_WORDS:
+    if not (words := _filter_words(listed, _FEWEST_SIFTED_KEYS)):
         return skew_join(rows, listed, keys, how, where)
-    possible, unlisted = sift(rows, listed, ", ".join(keys), min(length // _KEYS_PER_WORD + 1, _MOST_WORDS))
+    possible, unlisted = sift(rows, listed, ", ".join(keys), words)
     joined = skew_join(possible, listed, keys, how, where)
     return joined.unionByName(unlisted, allowMissingColumns=True) if how in ("left", "left_anti") else joined

@@ -8,6 +8,7 @@ import pytest
 
 from tallyshelf.jobs.publish import publish
 from tallyshelf.jobs.upsert import upsert_batches
+from tallyshelf.jobs.withdraw import withdraw_batches
 from tallyshelf.operators.joins import sifted_join, skew_join
 from tallyshelf.operators.reconcile import unloaded_sales
 from tallyshelf.operators.reports import BY_CLIENT, BY_COUNTRY, REPORTS
@@ -161,3 +162,12 @@ def test_reading_a_large_parent_back_shuffles_only_the_split_where_it_starts(spa
         found = rows(read_report(spark, BY_COUNTRY, str(tmp_path)), "sales_id", "country")
     assert found == sorted((str(n), "PL") for n in range(RESENT))
     assert work["shuffled"] < RESENT / 4
+
+
+def test_withdrawing_a_small_batch_does_not_shuffle_the_other_sales_by_id(spark, bulk, tmp_path):
+    warehouse = bulk.warehouse(FACT)
+    publish(warehouse, bulk.deliveries(), reports=False)
+    with measured(spark, tmp_path) as work:
+        withdraw_batches(warehouse, bulk.deliveries(), [2])
+    assert clients(warehouse.read(FACT)) == {"Shop": ROWS - RESENT, "First": ROWS}
+    assert work["shuffled"] < 4 * ROWS
