@@ -12,7 +12,8 @@ from tallyshelf.jobs.withdraw import withdraw_batches
 from tallyshelf.operators.joins import sifted_join, skew_join
 from tallyshelf.operators.reconcile import unloaded_sales
 from tallyshelf.operators.reports import BY_CLIENT, BY_COUNTRY, REPORTS
-from tallyshelf.plans.fact import reconcile_feeds_to_fact
+from tallyshelf.operators.validation import screen_sales
+from tallyshelf.plans.fact import reconcile_feeds_to_fact, upsert_with_quarantine
 from tallyshelf.plans.runs import feeds_to_reports_job
 from tallyshelf.plans.streams import stream_upsert_sales
 from tallyshelf.schemas import BOOKS, SALES
@@ -171,3 +172,22 @@ def test_withdrawing_a_small_batch_does_not_shuffle_the_other_sales_by_id(spark,
         withdraw_batches(warehouse, bulk.deliveries(), [2])
     assert clients(warehouse.read(FACT)) == {"Shop": ROWS - RESENT, "First": ROWS}
     assert work["shuffled"] < 4 * ROWS
+
+
+def test_loading_sound_rows_does_not_shuffle_uncontested_ones_by_id(spark, bulk, tmp_path):
+    with measured(spark, tmp_path) as work:
+        outcomes = rows(upsert_with_quarantine(spark, bulk.folder).groupBy("outcome").count())
+    assert outcomes == [("inserted", ROWS - RESENT), ("replaced", 2 * RESENT)]
+    assert work["shuffled"] < 7.5 * ROWS
+
+
+def test_screening_keeps_padded_and_missing_ids_as_sent(dataset):
+    wide = "1" + " " * 50
+    sales = [sale(None), sale("2 ", book_id=None), sale("3", book_id=wide), sale("4 ", book_id="1 ")]
+    screened = screen_sales(dataset(feed_batches=[batch(1)], books_feed=[book()], sales_feed=sales).deliveries())
+    assert rows(screened, "sales_id", "reason", "sent.sales_id", "sent.book_id") == [
+        ("", "sales_non_negative_id", None, "1"),
+        ("2", "sales_book_exists", "2 ", None),
+        ("3", "unfit", "3", wide),
+        ("4", None, None, None),
+    ]
