@@ -14,7 +14,7 @@ from tallyshelf.functions.evaluation import computed_once
 from tallyshelf.functions.text import trim_all
 from tallyshelf.operators.deliveries import Deliveries
 from tallyshelf.operators.fact import trim_sales, with_book
-from tallyshelf.operators.joins import skew_join
+from tallyshelf.operators.joins import sifted_join, skew_join
 from tallyshelf.operators.rules import RULES, SALE_ROW_RULES, SALES_UNIQUE_ID, Rule, Scope
 from tallyshelf.operators.upsert import MATCHED_COLUMNS
 from tallyshelf.schemas import BOOKS, SALES, Feed
@@ -169,12 +169,12 @@ def screen_sales(deliveries: Deliveries) -> DataFrame:
     ``reason`` is the first rule that the sale offends; failing that ``repeated_book`` if it has several
     pairs, ``unfit`` if its one pair is unfit, else null. A sale with a reason has its untrimmed fields in ``sent``.
     """
-    repeated = offending_values(deliveries, SALES_UNIQUE_ID)
+    repeated = materialize(offending_values(deliveries, SALES_UNIQUE_ID), "repeated-ids")
     # Fields go through the joins once, as sent. Only an id that trimming changes needs a second copy.
     ids = ("sales_id", "book_id")
     padded = F.expr(" OR ".join(f"{name} IS NULL OR endswith({name}, ' ')" for name in ids))
     sales = deliveries.listed().sales.withColumns({"sent_ids": F.when(padded, F.struct(*ids)), **trim_all(ids)})
-    sales = with_book(skew_join(sales, repeated, ["batch_id", "sales_id"], "left"), deliveries.books)
+    sales = with_book(sifted_join(sales, repeated, ["batch_id", "sales_id"], "left"), deliveries.books)
     sales = sales.withColumns({name: F.expr(f"if(sent_ids IS NULL, {name}, sent_ids.{name})") for name in ids})
     sales = _with_today(trim_sales(sales.withColumn("sent", F.struct(*SALES.columns))), deliveries.batches)
     checks = {rule.name: rule.offends() for rule in SALE_ROW_RULES if rule is not SALES_UNIQUE_ID}

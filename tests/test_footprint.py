@@ -9,6 +9,7 @@ import pytest
 from tallyshelf.jobs.publish import publish
 from tallyshelf.jobs.upsert import upsert_batches
 from tallyshelf.jobs.withdraw import withdraw_batches
+from tallyshelf.operators.deliveries import Deliveries
 from tallyshelf.operators.joins import sifted_join, skew_join
 from tallyshelf.operators.reconcile import unloaded_sales
 from tallyshelf.operators.reports import BY_CLIENT, BY_COUNTRY, REPORTS
@@ -191,3 +192,12 @@ def test_screening_keeps_padded_and_missing_ids_as_sent(dataset):
         ("3", "unfit", "3", wide),
         ("4", None, None, None),
     ]
+
+
+def test_screening_shuffles_only_repeated_sales_to_mark_them(spark, bulk, tmp_path):
+    sent = bulk.deliveries()
+    deliveries = Deliveries(sent.batches, sent.books, sent.sales.union(sent.only([2]).sales))
+    with measured(spark, tmp_path) as work:
+        reasons = rows(screen_sales(deliveries).groupBy("reason").count())
+    assert reasons == [(None, ROWS), ("sales_unique_id", 2 * RESENT)]
+    assert work["shuffled"] < 2.75 * ROWS
