@@ -201,3 +201,13 @@ def test_screening_shuffles_only_repeated_sales_to_mark_them(spark, bulk, tmp_pa
         reasons = rows(screen_sales(deliveries).groupBy("reason").count())
     assert reasons == [(None, ROWS), ("sales_unique_id", 2 * RESENT)]
     assert work["shuffled"] < 2.75 * ROWS
+
+
+def test_a_weekly_load_finds_its_files_without_shuffling_the_stored_ids(spark, bulk, tmp_path):
+    week = bulk.deliveries().only([2])
+    with bulk.warehouse(FACT).update() as update:
+        update.replace(FACT, update.read(FACT))
+        with measured(spark, tmp_path) as work:
+            upsert_batches(update, week.sales, week.books)
+    assert clients(update.read(FACT)) == {"Shop": ROWS - RESENT, "Second": RESENT}
+    assert work["shuffled"] < 3 * ROWS
