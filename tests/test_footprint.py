@@ -5,6 +5,7 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyshelf.jobs.publish import publish
 from tallyshelf.jobs.upsert import upsert_batches
@@ -13,6 +14,7 @@ from tallyshelf.operators.deliveries import Deliveries
 from tallyshelf.operators.joins import sifted_join, skew_join
 from tallyshelf.operators.reconcile import unloaded_sales
 from tallyshelf.operators.reports import BY_CLIENT, BY_COUNTRY, REPORTS
+from tallyshelf.operators.upsert import net_changes, prepare_load
 from tallyshelf.operators.validation import screen_sales
 from tallyshelf.plans.fact import reconcile_feeds_to_fact, upsert_with_quarantine
 from tallyshelf.plans.runs import feeds_to_reports_job
@@ -211,3 +213,14 @@ def test_a_weekly_load_finds_its_files_without_shuffling_the_stored_ids(spark, b
             upsert_batches(update, week.sales, week.books)
     assert clients(update.read(FACT)) == {"Shop": ROWS - RESENT, "Second": RESENT}
     assert work["shuffled"] < 3 * ROWS
+
+
+def test_net_changes_shuffle_the_values_of_contested_sales_only(spark, bulk):
+    # Long names that do not compress make whole rows stand out from ids.
+    sales = bulk.read("sales_feed").withColumn("client_name", F.substring(F.sha2("sales_id", 256), 1, 50))
+    fact = bulk.read("sales_fact").withColumn("client_name", F.sha2("sales_id", 256))
+    writes = prepare_load(sales, bulk.read("books_feed")).writes
+    earlier = shuffle_files(spark)
+    counted = net_changes(fact, writes).agg(F.count("before"), F.count("after"))
+    assert rows(counted) == [(2 * RESENT, ROWS + RESENT)]
+    assert shuffle_bytes_left(spark, earlier) < 80 * ROWS
